@@ -1,0 +1,117 @@
+"""Everything that the daily job reads and writes under one storage root."""
+
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from dripmeter import schemas
+from dripmeter.operators.campaigns import one_per_day
+from dripmeter.operators.completion import REPORT_ORDER
+from dripmeter.schemas import TEXT, Feed, struct
+from dripmeter.sources.csv_reports import DatedReport
+from dripmeter.sources.filesystem import Location, StorageError
+from dripmeter.sources.journal import RunJournal
+from dripmeter.sources.tables import DatedTable, empty
+
+
+class ReceivedFeed:
+    """The Parquet copy of a feed's files, which spares every later step the JSON parsing."""
+
+    def __init__(self, folder: Location, feed: Feed):
+        self.feed = feed
+        content = struct(schemas.RECORD_ORIGIN, feed.record)
+        self.contents = DatedTable(folder / "contents", "file_date", content)
+        self.file_log = DatedTable(folder / "file_log", "file_date", schemas.FILE_LOG)
+
+    def records(self, day: date | None = None) -> DataFrame:
+        """The records as they were sent, with ``file_name`` and ``file_date``."""
+        if day is None:
+            contents = self.contents.read()
+        else:
+            contents = self.contents.read_day(day).withColumn("file_date", F.lit(day))
+        records = contents.where(F.col("position").isNotNull())
+        return records.select("file_name", "file_date", *self.feed.record.names)
+
+
+class Store:
+    """The tables and reports under a storage root."""
+
+    def __init__(self, root: Location):
+        self.spark = root.spark
+        self.root = root
+
+        # The folder names on which the vendor's uploads and the readers of reports rely.
+        self.landing = root / "input/daily_files"
+        internal = root / "internal"
+        reports = root / "output/reports"
+        self.overview = DatedReport(reports, "campaign_overview", schemas.OVERVIEW, ["campaign_id"])
+        self.engagement_report = DatedReport(
+            reports, "current_campaign_engagement_report", schemas.ENGAGEMENT_REPORT, REPORT_ORDER
+        )
+
+        self.journal = RunJournal(internal / "runs")
+        self.activity = DatedTable(internal / "daily_activity", "file_date", schemas.USER_STATE)
+        self.states = DatedTable(internal / "user_state", "as_of_date", schemas.USER_STATE)
+        self.snapshots = DatedTable(
+            internal / "campaign_snapshot", "snapshot_date", schemas.OVERVIEW
+        )
+        self.opening_snapshots = DatedTable(
+            internal / "opening_snapshots", "as_of_date", schemas.SNAPSHOTS
+        )
+        self.rejected_events = self._quarantine("events", schemas.EVENTS)
+        self.rejected_listings = self._quarantine("listings", schemas.LISTINGS)
+        self.rejected_states = self._quarantine("user_state", schemas.USER_STATE)
+        self.rejected_snapshots = self._quarantine("snapshots", schemas.SNAPSHOTS)
+
+    def received(self, feed: Feed) -> ReceivedFeed:
+        return ReceivedFeed(self.root / "internal/received" / feed.name, feed)
+
+    def current_state(self) -> DataFrame:
+        """User state after the latest date that no unfinished run affects."""
+        day = self.journal.last_settled_day()
+        return self.states.read_day(day) if day else empty(self.root, schemas.USER_STATE)
+
+    def campaign_history(self, through: date = date.max) -> DataFrame:
+        """The imported snapshots and those of the dates up to ``through``."""
+        lost = {day for day in self.journal.days() if day <= through} - set(self.snapshots.days())
+        if lost:
+            raise StorageError(f"{self.snapshots.folder_of(min(lost)).path} is missing")
+        daily = self.snapshots.read().where(F.col("snapshot_date") <= F.lit(through))
+        opened_on = self.journal.opened_on()
+        if opened_on is None:
+            return daily
+        return one_per_day(self.opening_snapshots.read_day(opened_on).unionByName(daily))
+
+    def begin_opening(self, day: date) -> None:
+        """Announce an import of history up to ``day``. Only that same import can be redone."""
+        self._refuse_unknown_tables()
+        if self.journal.days() or self.journal.opened_on() not in (None, day):
+            raise StorageError(f"{self.root.path} is in use; import history into a new root")
+        self.journal.open_on(day)
+
+    def begin_run(self, days: Collection[date]) -> None:
+        """Announce a run of ``days``, after checking that it cannot corrupt the totals."""
+        self._refuse_unknown_tables()
+        opened_on = self.journal.opened_on()
+        if opened_on and any(day <= opened_on for day in days):
+            raise StorageError(f"the imported state already counts all dates up to {opened_on}")
+        skipped = set(self.journal.unfinished_days()) - set(days)
+        if skipped:
+            raise StorageError(f"the run of {min(skipped)} did not finish; start it again first")
+        for day in sorted(days):
+            self.journal.start(day)
+
+    def _refuse_unknown_tables(self) -> None:
+        """Tables that no run accounts for must not pass for day one."""
+        if self.journal.folder.exists():
+            return
+        for table in (self.states, self.snapshots):
+            if table.folder.exists():
+                raise StorageError(f"{table.folder.path} was not written by a recorded run")
+
+    def _quarantine(self, name: str, row: StructType) -> DatedTable:
+        folder = self.root / "internal/quarantine" / name
+        return DatedTable(folder, "run_date", struct(row, reason=TEXT))
