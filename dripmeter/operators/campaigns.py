@@ -96,6 +96,14 @@ def longest_step_lists(listings: DataFrame) -> DataFrame:
     )
 
 
+def latest_schedules(listings: DataFrame) -> DataFrame:
+    """Per listed campaign, its latest schedule with two real dates; nulls if it never had one."""
+    readable = F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+    latest = F.max(F.when(readable, F.struct("snapshot_date", "start_date", "end_date")))
+    schedules = dated_listings(listings).groupBy("campaign_id").agg(latest.alias("latest"))
+    return schedules.select("campaign_id", "latest.start_date", "latest.end_date")
+
+
 def catalog_of(snapshots: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Each campaign's latest values and the span of its dates, merged with an ``earlier`` catalog.
 

@@ -61,6 +61,15 @@ def shared_weight(baskets: DataFrame, weight: Column, width: int = DENSE_CAMPAIG
     )
 
 
+def dense_matrix(weights: DataFrame, campaigns: pa.Array) -> np.ndarray:
+    """Collect ``shared_weight`` as a matrix over ``campaigns``, which must name all that occur."""
+    entries = weights.toArrow()
+    a, b = (pc.index_in(entries[side], campaigns) for side in ("campaign_a", "campaign_b"))
+    matrix = np.zeros((len(campaigns), len(campaigns)))
+    matrix[a.to_numpy(), b.to_numpy()] = entries["weight"].to_numpy()
+    return matrix
+
+
 def diffuse(
     baskets: DataFrame,
     weight: Column,
@@ -82,11 +91,8 @@ def diffuse(
     if len(terms) > dense_limit:
         return _diffuse_by_joins(baskets, weight, campaigns, steps, tolerance)
 
-    entries = shared_weight(baskets, weight).toArrow()
     names = terms["campaign"].combine_chunks()
-    a, b = (pc.index_in(entries[side], names).to_numpy() for side in ("campaign_a", "campaign_b"))
-    matrix = np.zeros((len(names), len(names)))
-    matrix[a, b] = entries["weight"].to_numpy()
+    matrix = dense_matrix(shared_weight(baskets, weight), names)
     base, gain = terms["base"].to_numpy(), terms["gain"].to_numpy()
     values = base
     for _ in range(steps):

@@ -8,8 +8,8 @@ from dripmeter.functions.labels import labels_that_hold
 from dripmeter.operators.campaigns import (
     CAMPAIGN_VALUES,
     PRECEDENCE,
-    dated_listings,
     flatten_listings,
+    latest_schedules,
     overview_columns,
 )
 from dripmeter.operators.events import event_defect, usable_events, with_times
@@ -179,18 +179,15 @@ def arrival_profile(events: DataFrame) -> DataFrame:
 
 def events_off_schedule(events: DataFrame, listings: DataFrame) -> DataFrame:
     """Count the events of unknown campaigns, and those outside the latest readable schedule."""
-    readable = F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
-    latest = F.max(F.when(readable, F.struct("snapshot_date", "start_date", "end_date")))
-    schedules = dated_listings(listings).groupBy("campaign_id").agg(latest.alias("schedule"))
     verdict = (
         F.when(F.col("campaign_id").isNull(), "unknown_campaign")
-        .when(F.col("schedule").isNull(), "no_schedule")
-        .when(F.col("event_date") < F.col("schedule.start_date"), "before_start")
-        .when(F.col("event_date") > F.col("schedule.end_date"), "after_end")
+        .when(F.col("start_date").isNull(), "no_schedule")
+        .when(F.col("event_date") < F.col("start_date"), "before_start")
+        .when(F.col("event_date") > F.col("end_date"), "after_end")
     )
     return (
         usable_events(events)
-        .join(schedules, F.col("campaign") == F.col("campaign_id"), "left")
+        .join(latest_schedules(listings), F.col("campaign") == F.col("campaign_id"), "left")
         .select(*EVENT_KEY, "event_date", verdict.alias("verdict"))
         .where(F.col("verdict").isNotNull())
         .distinct()
