@@ -35,8 +35,7 @@ def fit_probability(examples: DataFrame, features: list[Column], label: str) ->
 
 def smoothed_log_odds(successes: Column, trials: Column) -> Column:
     """The log-odds of success after adding one of each outcome; 0 without any trials."""
-    wins = F.coalesce(successes, F.lit(0))
-    return F.log1p(wins) - F.log1p(F.greatest(trials - wins, F.lit(0)))
+    return F.log1p(successes) - F.log1p(F.greatest(trials - successes, F.lit(0)))
 
 
 def daily_cycle(second: Column) -> list[Column]:

@@ -27,6 +27,7 @@ def score_deliveries(events: DataFrame, cutoff: date, days: int = 7) -> DataFram
         F.col("pair_odds"),
         F.col("campaign_odds"),
         F.log1p("pair_deliveries"),
+        F.log1p("user_deliveries"),
         F.weekday("event_date") >= 5,
         *daily_cycle(F.col("second")),
     ]
@@ -55,7 +56,8 @@ def _described_deliveries(events: DataFrame) -> DataFrame:
         "event_date",
         _earlier_odds("userId").alias("user_odds"),
         _earlier_odds(*PAIR).alias("pair_odds"),
-        F.coalesce(_earlier_total("delivered", *PAIR), F.lit(0)).alias("pair_deliveries"),
+        _earlier_total("delivered", "userId").alias("user_deliveries"),
+        _earlier_total("delivered", *PAIR).alias("pair_deliveries"),
     )
     campaign_records = (
         pair_days.groupBy("campaign", "event_date")
@@ -76,4 +78,4 @@ def _earlier_odds(*keys: str) -> Column:
 
 def _earlier_total(name: str, *keys: str) -> Column:
     by_day = Window.partitionBy(*keys).orderBy(F.unix_date("event_date"))
-    return F.sum(name).over(by_day.rangeBetween(Window.unboundedPreceding, -1))
+    return F.zeroifnull(F.sum(name).over(by_day.rangeBetween(Window.unboundedPreceding, -1)))

@@ -36,7 +36,8 @@ def segment_users(events: DataFrame, segments: int = 5, seed: int = 1) -> DataFr
     users = materialize(user_traits(events), "user-traits")
     points = users.groupBy(*TRAITS).count().persist()
     try:
-        if points.count() < 2:
+        segments = min(segments, points.count())
+        if segments < 2:
             return users.withColumn("segment", F.lit(0))
         spreads = points.select(Summarizer.std(_scaled([1.0] * len(TRAITS)), F.col("count"))).first()
         features = _scaled(spreads[0].toArray().tolist())

@@ -18,59 +18,80 @@ from dripmeter.sources.scratch import materialize
 # Users belong to a campaign for this long after their last delivery or open in it.
 AUDIENCE_DAYS = 28
 FOLLOW_DAYS = 7
+# An addition this many days from a date reaches into the week from it or the week before.
+DISTURBING_OFFSETS = (1 - 2 * FOLLOW_DAYS, FOLLOW_DAYS - 1)
 STRATUM = ["day", "idle_band", "is_opener"]
 OUTCOMES = ("opens", "lapses")
 
 
 def step_uplift(events: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per step addition: the audience's outcomes in the week from it, and the share it caused.
+    """Per step addition: the audience's outcomes in the week from it, and the part it caused.
 
     ``opens`` counts opens in the campaign and ``lapses`` users without an open in any campaign.
     ``extra_*`` is the estimated effect with its standard error. It is null if the week has not
-    ended, or if there is no comparable audience on the day or a week before.
+    ended, or if there is no comparable audience on the day or a week before. Unless an addition
+    ``is_isolated``, another one to the same campaign is mixed into its estimate.
     """
-    additions = step_additions(listings)
-    cells = materialize(_audience_cells(events), "audience-cells")
-    same_campaign = F.col("campaign") == F.col("campaign_id")
-    disturbed = same_campaign & (F.abs(F.datediff("day", "added_on")) < FOLLOW_DAYS)
-    users = F.sum("users")
-    controls = (
-        cells.join(additions, disturbed, "left_anti")
-        .groupBy(*STRATUM)
-        .agg(
-            users.alias("control_users"),
-            *[(F.sum(name) / users).alias(f"control_{name}") for name in OUTCOMES],
-            *[_variance(F.sum(name), F.sum(f"{name}_squared"), users).alias(f"{name}_variance") for name in OUTCOMES],
-        )
+    nearby = (
+        Window.partitionBy("campaign_id")
+        .orderBy(F.unix_date("added_on"))
+        .rangeBetween(*DISTURBING_OFFSETS)
     )
-
-    lead = F.datediff("added_on", "day")
-    after, before = lead == 0, lead == FOLLOW_DAYS
-    size = F.col("users")
-
-    def total(value: Column, period: Column) -> Column:
-        return F.sum(F.when(period, value))
-
-    growth = total(size, after) / total(size, before)
-    estimates = [total(size, after).alias("users")]
-    for name in OUTCOMES:
-        excess = F.col(name) - size * F.col(f"control_{name}")
-        own_noise = size * _variance(F.col(name), F.col(f"{name}_squared"), size)
-        noise = own_noise + F.pow(size, 2) * F.col(f"{name}_variance") / F.col("control_users")
-        error = F.sqrt(total(noise, after) + F.pow(growth, 2) * total(noise, before))
-        estimates += [
-            total(F.col(name), after).alias(name),
-            (total(excess, after) - growth * total(excess, before)).alias(f"extra_{name}"),
-            error.alias(f"extra_{name}_error"),
-        ]
+    additions = step_additions(listings).withColumn("is_isolated", F.count("*").over(nearby) == 1)
+    # A day serves as the start of an addition on that day, and as the baseline of one a week later.
+    cells = (
+        materialize(_audience_cells(events), "audience-cells")
+        .withColumnRenamed("campaign", "campaign_id")
+        .withColumn("added_on", F.explode(F.array("day", F.date_add("day", FOLLOW_DAYS))))
+        .where(F.date_add("added_on", FOLLOW_DAYS - 1) <= latest_file_date(events))
+    )
+    addition = ["campaign_id", "added_on"]
     effects = (
-        additions.where(F.date_add("added_on", FOLLOW_DAYS - 1) <= latest_file_date(events))
-        .join(cells, same_campaign & (after | before))
-        .join(controls, STRATUM)
-        .groupBy("campaign_id", "added_on")
-        .agg(*estimates)
+        cells.join(additions, addition, "left_semi")
+        .join(_controls(cells, additions), ["added_on", *STRATUM])
+        .groupBy(*addition)
+        .agg(_after(F.col("users")).alias("users"), *_effect_on("opens"), *_effect_on("lapses"))
+    )
+    return additions.join(effects, addition, "left")
+
+
+def _controls(cells: DataFrame, additions: DataFrame) -> DataFrame:
+    """Per addition date and stratum, the mean outcomes in campaigns undisturbed in both weeks."""
+    others = additions.select(F.col("campaign_id").alias("changed"), F.col("added_on").alias("on"))
+    is_near = F.datediff("on", "added_on").between(*DISTURBING_OFFSETS)
+    users = F.sum("users")
+    means = [(F.sum(name) / users).alias(f"control_{name}") for name in OUTCOMES]
+    noises = [
+        (_variance(F.sum(name), F.sum(f"{name}_squared"), users) / users).alias(f"{name}_noise")
+        for name in OUTCOMES
+    ]
+    return (
+        cells.join(others, (F.col("campaign_id") == F.col("changed")) & is_near, "left_anti")
+        .groupBy("added_on", *STRATUM)
+        .agg(*means, *noises)
     )
-    return additions.join(effects, ["campaign_id", "added_on"], "left")
+
+
+def _effect_on(outcome: str) -> list[Column]:
+    """Aggregates over one addition's cells: the outcome, the part of it caused, and its error."""
+    users, observed = F.col("users"), F.col(outcome)
+    growth = _after(users) / _before(users)
+    excess = observed - users * F.col(f"control_{outcome}")
+    own_noise = users * _variance(observed, F.col(f"{outcome}_squared"), users)
+    noise = own_noise + F.pow(users, 2) * F.col(f"{outcome}_noise")
+    return [
+        _after(observed).alias(outcome),
+        (_after(excess) - growth * _before(excess)).alias(f"extra_{outcome}"),
+        F.sqrt(_after(noise) + F.pow(growth, 2) * _before(noise)).alias(f"extra_{outcome}_error"),
+    ]
+
+
+def _after(value: Column) -> Column:
+    return F.sum(F.when(F.col("day") == F.col("added_on"), value))
+
+
+def _before(value: Column) -> Column:
+    return F.sum(F.when(F.col("day") < F.col("added_on"), value))
 
 
 def _audience_cells(events: DataFrame) -> DataFrame:

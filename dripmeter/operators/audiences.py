@@ -76,7 +76,9 @@ def adjusted_open_rates(events: DataFrame, penalty: float = 5.0) -> DataFrame:
     raw = rates.groupBy("campaign").agg(F.count("*").alias("users"), F.avg("rate").alias("raw_rate"))
     gain = 1 / (F.col("users") + penalty)
     unexplained = (F.col("raw_rate") - mean) * F.col("users") - F.col("due")
-    terms = raw.join(due_to_users, "campaign").withColumns({"base": unexplained * gain, "gain": gain})
+    terms = raw.join(due_to_users, "campaign").withColumns(
+        {"value": F.lit(0.0), "base": unexplained * gain, "gain": gain}
+    )
     effects = diffuse(baskets, shrinkage, terms, MAX_EFFECT_STEPS, EFFECT_TOLERANCE)
     return raw.join(effects, "campaign").select(
         *raw.columns, (F.col("value") + mean).alias("adjusted_rate")
@@ -98,9 +100,11 @@ def lookalike_scores(
         target = biggest["campaign"] if biggest else ""
     is_seed = F.array_contains("campaigns", target)
     share = 1 / F.size("campaigns")
-    # A campaign's value is what it hands to each of its users; the base is that of the first step.
+    # A campaign's value is what it hands to each of its users.
+    from_seeds = F.avg(F.when(is_seed, share).otherwise(0.0))
     terms = links.groupBy("campaign").agg(
-        F.avg(F.when(is_seed, share).otherwise(0.0)).alias("base"),
+        from_seeds.alias("value"),
+        ((1 - damping) * from_seeds).alias("base"),
         (damping / F.count("*")).alias("gain"),
     )
     return (

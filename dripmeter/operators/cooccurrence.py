@@ -80,21 +80,21 @@ def diffuse(
 ) -> DataFrame:
     """Pass a ``value`` from campaigns to their users and back, ``steps`` times.
 
-    ``campaigns`` has ``campaign``, ``base`` and ``gain``, and a value starts at its base. In a step,
+    ``campaigns`` has ``campaign``, its first ``value``, a ``base`` and a ``gain``. In a step,
     each basket hands the sum of its campaigns' values, times ``weight``, to each of them; a new
     value is ``base + gain * received``. It ends early once no value moves more than ``tolerance``.
 
     With at most ``dense_limit`` campaigns the baskets are read just once, into ``shared_weight``.
     With more, each step is a pair of joins.
     """
-    terms = campaigns.select("campaign", "base", "gain").limit(dense_limit + 1).toArrow()
+    campaigns = campaigns.select("campaign", "value", "base", "gain")
+    terms = campaigns.limit(dense_limit + 1).toArrow()
     if len(terms) > dense_limit:
         return _diffuse_by_joins(baskets, weight, campaigns, steps, tolerance)
 
     names = terms["campaign"].combine_chunks()
     matrix = dense_matrix(shared_weight(baskets, weight), names)
-    base, gain = terms["base"].to_numpy(), terms["gain"].to_numpy()
-    values = base
+    values, base, gain = (terms[name].to_numpy() for name in ("value", "base", "gain"))
     for _ in range(steps):
         values, before = base + gain * (matrix @ values), values
         if np.abs(values - before).max(initial=0.0) <= tolerance:
@@ -106,7 +106,7 @@ def _diffuse_by_joins(
     baskets: DataFrame, weight: Column, campaigns: DataFrame, steps: int, tolerance: float
 ) -> DataFrame:
     links = baskets.select("userId", weight.alias("weight"), F.explode("campaigns").alias("campaign"))
-    values = campaigns.select("campaign", "base", "gain", F.col("base").alias("value"))
+    values = campaigns
     for _ in range(steps):
         handed = (
             links.join(values, "campaign")

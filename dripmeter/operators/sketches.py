@@ -108,6 +108,8 @@ def estimate_heavy_users(events: DataFrame, one_in: int = 2000) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(userId, {counters})").alias("sketch"),
             F.count("*").alias("rows"),
         )
+        # Grouping by a constant gives no row for no input, where there is no sketch to read.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
             F.sum("rows").alias("rows"),

@@ -16,9 +16,9 @@ from dripmeter.sources.inputs import Inputs
 
 
 def open_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the last week's deliveries, the chance of an open within 24 hours."""
+    """The chance of an open within 24 hours, for the last week of deliveries that had that long."""
     events = Inputs(spark, data_dir).events
-    return score_deliveries(events, _holding_out(events, days=7))
+    return score_deliveries(events, _holding_out(events, days=8), days=7)
 
 
 def completion_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from dripmeter.sources.landing import zero_byte_files
 from dripmeter.streaming.horizon import first_sightings, refused_events
 from dripmeter.streaming.job import MergingJob, StreamingJob
 
+_HAS_GLOB_CHARACTER = r"*[\*\?\[\]\{\}\\]*"
+
 
 class FileIntake(MergingJob):
     """Loads each file of a feed once, as it lands. Takes the stream of ``watch_files(landing)``."""
@@ -29,6 +31,9 @@ class FileIntake(MergingJob):
         self._log = tables.BatchLog(folder / "file_log", schemas.FILE_LOG)
 
     def merge(self, rows: DataFrame, batch: int) -> bool:
+        if self.landing.names(_HAS_GLOB_CHARACTER):
+            # One such name in a batch makes Spark's file source repeat the batch's other files.
+            rows = rows.dropDuplicates(["file_name"])
         problem = name_problem(F.col("file_name"), self.feed.name)
         files = rows.withColumn("body", F.when(problem.isNull(), F.col("body")))
         contents = self._contents.write(batch, unpack_files(files, self.feed.record))
