@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dripmeter.functions.times import HOUR, hour_of_day
+from dripmeter.operators.inboxes import Inboxes, per_user
 from dripmeter.operators.messages import message_timeline
 from dripmeter.sources.scratch import materialize
 
@@ -30,13 +31,16 @@ def best_send_hours(events: DataFrame) -> DataFrame:
     waited = first_open & (F.col("second") - sent > SOON)
     hour = hour_of_day(F.when(waited, F.col("second")).otherwise(sent))
     counts = {"deliveries": F.col("delivered"), "prompt": first_open & ~waited, "looks": waited}
-    user_hours = materialize(
-        message_timeline(events)
-        .where(F.col("delivered") | first_open)
-        .groupBy("userId", hour.alias("hour"))
-        .agg(*[F.count_if(condition).alias(name) for name, condition in counts.items()]),
-        "user-hours",
-    )
+
+    def count_by_hour(inboxes: Inboxes) -> DataFrame:
+        return (
+            message_timeline(inboxes)
+            .where(F.col("delivered") | first_open)
+            .groupBy("userId", hour.alias("hour"))
+            .agg(*[F.count_if(condition).alias(name) for name, condition in counts.items()])
+        )
+
+    user_hours = materialize(per_user(events, count_by_hour), "user-hours")
     totals = {row["hour"]: row for row in user_hours.groupBy("hour").sum(*counts).collect()}
     deliveries, prompt, looks = (
         [totals[at][f"sum({name})"] if at in totals else 0 for at in HOURS] for name in counts

@@ -11,10 +11,11 @@ from dripmeter.functions.actions import (
     is_delivery,
     is_failure,
 )
-from dripmeter.functions.times import DAY, WEEK, period_of, second_to_time
+from dripmeter.functions.times import DAY, WEEK, leading_date, period_of, second_to_time
 from dripmeter.operators.events import unique_events, usable_events
+from dripmeter.operators.inboxes import Inboxes, per_user
 from dripmeter.operators.timelines import with_wait_for
-from dripmeter.schemas import PAIR
+from dripmeter.schemas import EVENT_KEY, PAIR
 
 
 def delivery_rollup(events: DataFrame) -> DataFrame:
@@ -25,34 +26,37 @@ def delivery_rollup(events: DataFrame) -> DataFrame:
     """
     cell = ["campaign", "event_date"]
     grains = ["campaign_day", "campaign", "day", "all"]
-    by_campaign = Window.partitionBy("userId").orderBy("campaign", "event_date")
-    by_day = Window.partitionBy("userId").orderBy("event_date", "campaign")
+    reached = F.col("reached")
+    by_campaign = Window.partitionBy("userId", reached).orderBy("campaign", "event_date")
+    by_day = Window.partitionBy("userId", reached).orderBy("event_date", "campaign")
     last_campaign, last_day = F.lag("campaign").over(by_campaign), F.lag("event_date").over(by_day)
     credited = {
-        "campaign_day_users": F.lit(True),
-        "campaign_users": ~last_campaign.eqNullSafe(F.col("campaign")),
-        "day_users": ~last_day.eqNullSafe(F.col("event_date")),
-        "all_users": last_campaign.isNull(),
+        "campaign_day_users": reached,
+        "campaign_users": reached & ~last_campaign.eqNullSafe(F.col("campaign")),
+        "day_users": reached & ~last_day.eqNullSafe(F.col("event_date")),
+        "all_users": reached & last_campaign.isNull(),
     }
-    reach = (
-        usable_events(events, DELIVERED, OPENED)
-        .select("userId", *cell)
-        .distinct()
-        .withColumns(credited)
-        .groupBy(*cell)
-        .agg(*[F.count_if(name).alias(name) for name in credited])
-    )
-    counts = unique_events(events, DELIVERED, OPENED, FAILED).groupBy(*cell).agg(*action_counts())
+
+    def user_days(inboxes: Inboxes) -> DataFrame:
+        rows = usable_events(inboxes.rows, DELIVERED, OPENED, FAILED).select(*EVENT_KEY)
+        return (
+            inboxes.gather(rows)
+            .distinct()
+            .groupBy(*PAIR, leading_date(F.col("eventTimestamp")).alias("event_date"))
+            .agg(*action_counts(), F.bool_or(~is_failure()).alias("reached"))
+            .withColumns(credited)
+        )
+
     delivered, opened, failed = F.sum("delivered"), F.sum("opened"), F.sum("failed")
+    counts = [delivered.alias("delivered"), opened.alias("opened"), failed.alias("failed")]
     level = F.grouping_id().cast("int")
     totals = (
-        counts.unionByName(reach, allowMissingColumns=True)
-        .fillna(0)
+        per_user(events, user_days)
+        .groupBy(*cell)
+        .agg(*counts, *[F.count_if(name).alias(name) for name in credited])
         .cube(*cell)
         .agg(
-            delivered.alias("delivered"),
-            opened.alias("opened"),
-            failed.alias("failed"),
+            *counts,
             F.array(*[F.sum(name) for name in credited])[level].alias("reached_users"),
             F.try_divide(opened, delivered).alias("open_rate"),
             F.try_divide(failed, delivered + failed).alias("failure_rate"),
@@ -64,33 +68,48 @@ def delivery_rollup(events: DataFrame) -> DataFrame:
 
 def recovery_after_failures(events: DataFrame, within: int = DAY) -> DataFrame:
     """Per campaign: how many failures a delivery followed ``within`` seconds, and how soon."""
-    failure = F.when(is_failure(), F.col("eventTimestamp"))
-    attempts = (
-        usable_events(events, DELIVERED, FAILED)
-        .groupBy(*PAIR, "second")
-        .agg(F.count_distinct(failure).alias("failed"), F.bool_or(is_delivery()).alias("delivered"))
-    )
     failed, wait = F.col("failed"), F.col("wait")
-    recovered = F.sum(F.when(wait.isNotNull(), failed).otherwise(0))
-    recoveries = (
-        with_wait_for(attempts, PAIR, F.col("delivered"), within)
-        .where(failed > 0)
+
+    def pair_totals(inboxes: Inboxes) -> DataFrame:
+        rows = usable_events(inboxes.rows, DELIVERED, OPENED, FAILED).select(
+            *PAIR,
+            "second",
+            is_delivery().alias("delivered"),
+            F.when(is_failure(), F.col("eventTimestamp")).alias("failure"),
+        )
+        marks = (
+            inboxes.gather(rows)
+            .groupBy(*PAIR, "second")
+            .agg(
+                F.count_distinct("failure").alias("failed"),
+                F.bool_or("delivered").alias("delivered"),
+                F.bool_or(F.col("failure").isNull()).alias("reached"),
+            )
+        )
+        return (
+            with_wait_for(marks, PAIR, F.col("delivered"), within)
+            .groupBy(*PAIR)
+            .agg(
+                F.sum(failed).alias("failures"),
+                F.sum(F.when(wait.isNotNull(), failed).otherwise(0)).alias("recovered"),
+                F.sum(wait * failed).alias("waited"),
+                F.bool_or("reached").alias("reached"),
+            )
+        )
+
+    failures, recovered = F.sum("failures"), F.sum("recovered")
+    return (
+        per_user(events, pair_totals)
+        .where(F.col("failures") > 0)
         .groupBy("campaign")
         .agg(
-            F.sum(failed).alias("failures"),
+            failures.alias("failures"),
             recovered.alias("recovered"),
-            (recovered / F.sum(failed)).alias("recovery_rate"),
-            F.try_divide(F.sum(wait * failed), recovered).alias("mean_wait_seconds"),
+            (recovered / failures).alias("recovery_rate"),
+            F.try_divide(F.sum("waited"), recovered).alias("mean_wait_seconds"),
+            F.count_if(~F.col("reached")).alias("never_reached_users"),
         )
     )
-    never_reached = (
-        usable_events(events, DELIVERED, OPENED, FAILED)
-        .groupBy(*PAIR)
-        .agg(F.bool_and(is_failure()).alias("only_failures"))
-        .groupBy("campaign")
-        .agg(F.count_if("only_failures").alias("never_reached_users"))
-    )
-    return recoveries.join(never_reached, "campaign")
 
 
 def failure_spikes(

@@ -1,64 +1,128 @@
-"""What a limit of one message per user in a given time would cost each campaign."""
+"""What a limit of one message per user in a given time would cost each campaign.
 
+Whether a message gets through depends on the last one that did, which no window can express. So
+sorted deliveries are streamed through a walk that remembers nothing but the end of the last pause.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dripmeter.functions.actions import DELIVERED
-from dripmeter.functions.times import DAY, MINUTE
+from dripmeter.functions.times import DAY
 from dripmeter.operators.events import usable_events
-from dripmeter.operators.messages import message_timeline
-
-
-def allowed_seconds(events: DataFrame, pause: int = DAY) -> DataFrame:
-    """The seconds in which a user would get a message, if each began a ``pause`` without any.
-
-    Each decision depends on the one before, so a user's deliveries are walked in order. They are
-    first reduced to one bit mask per minute, which leaves even a flooded inbox at most 1,440 small
-    entries per day.
-    """
-    if pause < MINUTE:
-        raise ValueError("the pause must be a minute or longer")
-    offset = F.pmod("second", F.lit(MINUTE))
-    inboxes = (
-        usable_events(events, DELIVERED)
-        .groupBy("userId", (F.col("second") - offset).alias("start"))
-        .agg(F.bit_or(_shifted(1, offset)).alias("seconds"))
-        .groupBy("userId")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "seconds"))).alias("minutes"))
-    )
+from dripmeter.operators.inboxes import Inboxes, per_user
+from dripmeter.operators.messages import delivered_messages
+from dripmeter.schemas import BOOLEAN, LONG, PAIR, TEXT, struct
 
-    def admit(allowed: Column, minute: Column) -> Column:
-        free_from = F.try_element_at(allowed, F.lit(-1)) + pause
-        blocked = F.least(F.greatest(free_from - minute["start"], F.lit(0)), F.lit(MINUTE))
-        eligible = minute["seconds"].bitwiseAND(_shifted(-1, blocked))
-        earliest = minute["start"] + F.bit_count(eligible.bitwiseAND(-eligible) - 1)
-        return F.when(eligible == 0, allowed).otherwise(F.array_append(allowed, earliest))
+# The bits in one of Spark's bitmaps.
+_BITMAP_SECONDS = 2**15
+# More seconds than lie between any two times with four-digit years.
+_ETERNITY = 2**39
 
-    walked = F.aggregate("minutes", F.array().cast("array<bigint>"), admit)
-    return inboxes.select("userId", F.explode(walked).alias("delivery_second"))
+Blocks = Iterator[pa.RecordBatch]
 
 
 def cap_losses(events: DataFrame, pause: int = DAY) -> DataFrame:
     """Per campaign: its deliveries, those the cap holds back, and how many of these were opened.
 
-    Of several campaigns in an allowed second, the one with the least id gets through.
+    A message that gets through starts a ``pause`` of so many seconds for its user. Of several
+    campaigns in one second, the one with the least id goes first.
     """
-    moment = ["userId", "delivery_second"]
-    goes_first = F.col("campaign") == F.min("campaign").over(Window.partitionBy(*moment))
-    held = F.col("held")
+    if not 0 < pause < _ETERNITY:
+        raise ValueError(f"a pause of {pause} seconds is out of range")
+
+    def decide(inboxes: Inboxes) -> DataFrame:
+        messages = delivered_messages(inboxes).select("userId", "second", "campaign", "opened")
+        if inboxes.flooded:
+            return _decide_from_bitmaps(messages, inboxes.rows, pause)
+        return (
+            messages.sortWithinPartitions("userId", "second", "campaign")
+            .mapInArrow(_walker(pause), struct(messages.schema, allowed=BOOLEAN))
+            .groupBy("campaign", "opened", "allowed")
+            .count()
+        )
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    held = ~F.col("allowed")
     return (
-        message_timeline(events)
-        .where(F.col("delivered") | F.col("first_open"))
-        .join(allowed_seconds(events, pause).withColumn("allowed", F.lit(True)), moment, "left")
-        .withColumn("held", F.col("allowed").isNull() | ~goes_first)
+        per_user(events, decide)
         .groupBy("campaign")
         .agg(
-            F.count_if("delivered").alias("deliveries"),
-            F.count_if(held & F.col("delivered")).alias("held_back"),
-            F.count_if(held & F.col("first_open")).alias("opened_held_back"),
+            F.sum("count").alias("deliveries"),
+            total(held).alias("held_back"),
+            total(held & F.col("opened")).alias("opened_held_back"),
         )
     )
 
 
-def _shifted(bits: int, places: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(bits).cast("long"), places.cast("int"))
+def _decide_from_bitmaps(messages: DataFrame, events: DataFrame, pause: int) -> DataFrame:
+    """Walk over one bit per second, which is three rows for a day of any flood, and join back."""
+    bit = F.pmod("second", F.lit(_BITMAP_SECONDS))
+    walk = _walker(pause)
+
+    def seconds_in(bitmaps: Blocks) -> Blocks:
+        for block in bitmaps:
+            for row in block.to_pylist():
+                bits = np.unpackbits(np.frombuffer(row["bitmap"], np.uint8), bitorder="little")
+                seconds = row["start"] + np.flatnonzero(bits)
+                users = pa.repeat(row["userId"], len(seconds))
+                yield pa.record_batch({"userId": users, "second": seconds})
+
+    def allowed_seconds(bitmaps: Blocks) -> Blocks:
+        for block in walk(seconds_in(bitmaps)):
+            yield block.filter(block["allowed"])
+
+    allowed = (
+        usable_events(events, DELIVERED)
+        .groupBy("userId", (F.col("second") - bit).alias("start"))
+        .agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+        .repartition("userId")
+        .sortWithinPartitions("userId", "start")
+        .mapInArrow(allowed_seconds, struct(userId=TEXT, second=LONG, allowed=BOOLEAN))
+    )
+    turn = Window.partitionBy("userId", "turn")
+    goes_first = F.col("turn").isNotNull() & (F.col("campaign") == F.min("campaign").over(turn))
+    return (
+        messages.join(allowed, ["userId", "second"], "left")
+        .groupBy(*PAIR, "opened", F.when(F.col("allowed"), F.col("second")).alias("turn"))
+        .count()
+        .select("campaign", "opened", goes_first.alias("allowed"), "count")
+    )
+
+
+def _walker(pause: int) -> Callable[[Blocks], Blocks]:
+    """A task that adds ``allowed`` to deliveries that come sorted by ``userId`` and ``second``.
+
+    All users of a block advance together, each from one allowed delivery straight to the next.
+    """
+
+    def walk(blocks: Blocks) -> Blocks:
+        paused_user, free_from = None, 0
+        for block in filter(len, blocks):
+            users, second = block["userId"], block["second"].to_numpy()
+            user = users.dictionary_encode().indices.to_numpy().astype(np.int64)
+            place = user * 2 * _ETERNITY + second
+            following = np.searchsorted(place, place + pause)
+
+            reached = np.flatnonzero(np.diff(user, prepend=-1))
+            if users[0].as_py() == paused_user:
+                reached[0] = np.searchsorted(place, free_from)
+            # The extra entry ends a walk at the end of the block, as the next user's first does.
+            visited = np.append(np.zeros(len(block), bool), True)
+            while len(reached := reached[~visited[reached]]):
+                visited[reached] = True
+                reached = following[reached]
+
+            allowed = visited[:-1]
+            if allowed.any():
+                last = np.flatnonzero(allowed)[-1]
+                paused_user, free_from = users[last].as_py(), second[last] + pause
+            yield block.append_column("allowed", pa.array(allowed))
+
+    return walk

@@ -4,52 +4,90 @@ Events carry no message id, so an open belongs to the latest delivery of its use
 or before it. Deliveries in the same second are one message.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dripmeter.functions.actions import DELIVERED, OPENED, is_delivery, is_open
 from dripmeter.functions.times import DAY, hour_of_day, second_to_date, second_to_time
 from dripmeter.operators.campaigns import listed_steps
-from dripmeter.operators.events import unique_events, usable_events
+from dripmeter.operators.events import drop_failures, usable_events
+from dripmeter.operators.inboxes import Inboxes, per_user
 from dripmeter.operators.percentiles import histogram, percentile
-from dripmeter.operators.timelines import with_earlier, with_wait_for, with_week_before
+from dripmeter.operators.timelines import with_wait_for, with_week_before
 from dripmeter.schemas import PAIR
 
 
-def message_marks(events: DataFrame) -> DataFrame:
-    """Per pair and ``second``: whether a message was ``delivered`` and whether one was ``opened``."""
-    return (
-        usable_events(events, DELIVERED, OPENED)
-        .groupBy(*PAIR, "second")
-        .agg(F.bool_or(is_delivery()).alias("delivered"), F.bool_or(is_open()).alias("opened"))
-    )
-
-
-def message_timeline(events: DataFrame) -> DataFrame:
-    """``message_marks`` with the message that each belongs to.
+def message_timeline(inboxes: Inboxes) -> DataFrame:
+    """Each pair's activity without copies, with the message that every row belongs to.
 
-    ``delivery_second`` and ``delivery_number`` are null before a pair's first delivery.
-    ``first_open`` is true on one mark of each message that was opened.
+    A row is a message that was ``delivered``, an open with its ``open_timestamp``, or some other
+    action. ``delivery_second`` and ``delivery_number`` are null before a pair's first delivery.
+    ``first_open`` is true on one row of each message that was opened, and ``opens_so_far``
+    includes the row itself. Spark computes only those of the columns that are used.
     """
-    delivered, opened, second = F.col("delivered"), F.col("opened"), F.col("second")
-    timeline = with_earlier(
-        message_marks(events),
+    delivered, second = F.col("delivered"), F.col("second")
+    opened = F.col("open_timestamp").isNotNull()
+    activity = usable_events(drop_failures(inboxes.rows)).select(
+        *PAIR,
+        second,
+        is_delivery().alias("delivered"),
+        F.when(is_open(), F.col("eventTimestamp")).alias("open_timestamp"),
+    )
+    timeline = inboxes.with_earlier(
+        inboxes.gather(activity).distinct(),
         PAIR,
+        "open_timestamp",
         last_delivery=(F.max, F.when(delivered, second)),
         last_open=(F.max, F.when(opened, second)),
         deliveries=(F.sum, delivered.cast("long")),
+        opens=(F.sum, opened.cast("long")),
     )
     delivery_second = F.when(delivered, second).otherwise(F.col("last_delivery"))
-    number = F.coalesce("deliveries", F.lit(0)) + delivered.cast("long")
     unread = F.coalesce(F.col("last_open") < delivery_second, delivery_second.isNotNull())
     return timeline.select(
-        *PAIR,
-        second,
-        delivered,
-        opened,
+        *activity.columns,
+        opened.alias("opened"),
         delivery_second.alias("delivery_second"),
-        F.when(number > 0, number).alias("delivery_number"),
+        F.nullifzero(F.zeroifnull("deliveries") + delivered.cast("long")).alias("delivery_number"),
         (opened & unread).alias("first_open"),
+        (F.zeroifnull("opens") + opened.cast("long")).alias("opens_so_far"),
+    )
+
+
+def delivered_messages(inboxes: Inboxes) -> DataFrame:
+    """One row per message: its ``second``, whether it was ``opened``, and after what ``delay``.
+
+    This looks ahead from each delivery, by looking back over negated times.
+    """
+    sent, is_opening = F.col("sent"), F.col("is_open")
+    moments = usable_events(inboxes.rows, DELIVERED, OPENED).select(
+        *PAIR, F.col("second").alias("sent"), is_open().alias("is_open")
+    )
+    backwards = {"second": -sent, "is_delivery": ~is_opening}
+    ahead = inboxes.with_earlier(
+        inboxes.gather(moments).distinct().withColumns(backwards),
+        PAIR,
+        "is_delivery",
+        next_open=(F.min, F.when(is_opening, sent)),
+        next_delivery=(F.min, F.when(~is_opening, sent)),
+    )
+    next_open = F.col("next_open")
+    opened = F.coalesce(next_open < F.col("next_delivery"), next_open.isNotNull())
+    return ahead.where("is_delivery").select(
+        *PAIR,
+        sent.alias("second"),
+        opened.alias("opened"),
+        F.when(opened, next_open - sent).alias("delay"),
+        "next_delivery",
+    )
+
+
+def message_marks(events: DataFrame) -> DataFrame:
+    """Per pair and ``second``: whether a message was ``delivered`` and whether one ``opened``."""
+    return (
+        usable_events(events, DELIVERED, OPENED)
+        .groupBy(*PAIR, "second")
+        .agg(F.bool_or(is_delivery()).alias("delivered"), F.bool_or(is_open()).alias("opened"))
     )
 
 
@@ -64,17 +102,18 @@ def deliveries_answered(marks: DataFrame, within: int = DAY) -> DataFrame:
 
 def attribute_opens(events: DataFrame) -> DataFrame:
     """Every open with the delivery that it follows, its delay, and whether it was the first."""
-    moment = [*PAIR, "second"]
-    opens = unique_events(events, OPENED).join(message_timeline(events).where("opened"), moment)
-    first_in_second = F.row_number().over(Window.partitionBy(*moment).orderBy("eventTimestamp")) == 1
     delivery = F.col("delivery_second")
-    return opens.select(
-        *PAIR,
-        "eventTimestamp",
-        second_to_time(delivery).alias("delivered_at"),
-        "delivery_number",
-        (F.col("second") - delivery).alias("delay_seconds"),
-        F.when(delivery.isNotNull(), F.col("first_open") & first_in_second).alias("is_first_open"),
+    return (
+        per_user(events, message_timeline)
+        .where("opened")
+        .select(
+            *PAIR,
+            F.col("open_timestamp").alias("eventTimestamp"),
+            second_to_time(delivery).alias("delivered_at"),
+            "delivery_number",
+            (F.col("second") - delivery).alias("delay_seconds"),
+            F.when(delivery.isNotNull(), F.col("first_open")).alias("is_first_open"),
+        )
     )
 
 
@@ -85,30 +124,35 @@ def open_rates_by_template(
 
     Pairs in ``earlier_state`` are left out: their first deliveries are not in the log.
     """
+    step = ["campaign", "delivery_number"]
     templates = (
         listed_steps(listings)
         .where(F.col("template_id").isNotNull())
-        .groupBy(F.col("campaign_id").alias("campaign"), F.col("step_number").alias("delivery_number"))
-        .agg(F.max(F.struct("file_date", "template_id"))["template_id"].alias("template_id"))
+        .groupBy("campaign_id", "step_number")
+        .agg(F.max(F.struct("file_date", "template_id"))["template_id"])
+        .toDF(*step, "template_id")
     )
     return _with_open_rate(
-        message_timeline(events)
-        .join(templates, ["campaign", "delivery_number"])
+        per_user(events, message_timeline)
+        .join(templates, step)
         .where(F.col("delivered") | F.col("first_open"))
         .join(earlier_state.select(*PAIR).distinct(), PAIR, "left_anti")
         .groupBy("template_id")
-        .agg(F.count_distinct("campaign").alias("campaigns"), *_aliased(_message_counts()))
+        .agg(
+            F.count_distinct("campaign").alias("campaigns"),
+            F.count_if("delivered").alias("deliveries"),
+            F.count_if("first_open").alias("opened_deliveries"),
+        )
     )
 
 
 def open_rates_by_send_time(events: DataFrame) -> DataFrame:
     """Per weekday and hour of delivery: the open rate and the median wait for the first open."""
-    sent = F.col("delivery_second")
+    sent = F.col("second")
     slot = {"iso_weekday": F.weekday(second_to_date(sent)) + 1, "hour_of_day": hour_of_day(sent)}
-    messages = message_timeline(events).where(sent.isNotNull()).withColumns(slot)
-    delay = F.when(F.col("first_open"), F.col("second") - sent)
+    messages = per_user(events, delivered_messages).withColumns(slot)
     slots = (
-        histogram(messages, list(slot), delay, **_message_counts())
+        histogram(messages, list(slot), F.col("delay"), *_message_counts())
         .groupBy(*slot)
         .agg(*_summed_message_counts(), percentile(0.5).alias("median"))
     )
@@ -120,29 +164,26 @@ def open_rates_by_load(events: DataFrame, top_band: int = 20) -> DataFrame:
 
     The last row stands for ``top_band`` messages or more.
     """
-    inboxes = (
-        message_timeline(events)
-        .where(F.col("delivered") | F.col("first_open"))
-        .groupBy("userId", F.col("delivery_second").alias("second"))
-        .agg(*_aliased(_message_counts()))
-    )
+    band = F.least("load", F.lit(top_band)).cast("int").alias("prior_deliveries")
+
+    def bands(inboxes: Inboxes) -> DataFrame:
+        marks = delivered_messages(inboxes).groupBy("userId", "second").agg(*_message_counts())
+        loaded = with_week_before(marks, ["userId"], "deliveries", "load")
+        return loaded.groupBy("userId", band).agg(*_summed_message_counts())
+
     return _with_open_rate(
-        with_week_before(inboxes, ["userId"], "deliveries", "load")
-        .groupBy(F.least("load", F.lit(top_band)).cast("int").alias("prior_deliveries"))
-        .agg(*_summed_message_counts(), F.count_distinct("userId").alias("users"))
+        per_user(events, bands)
+        .groupBy("prior_deliveries")
+        .agg(*_summed_message_counts(), F.count("*").alias("users"))
     )
 
 
-def _message_counts() -> dict[str, Column]:
-    return {"deliveries": F.count_if("delivered"), "opened_deliveries": F.count_if("first_open")}
+def _message_counts() -> list[Column]:
+    return [F.count("*").alias("deliveries"), F.count_if("opened").alias("opened_deliveries")]
 
 
 def _summed_message_counts() -> list[Column]:
-    return [F.sum(name).alias(name) for name in _message_counts()]
-
-
-def _aliased(columns: dict[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
+    return [F.sum(name).alias(name) for name in ("deliveries", "opened_deliveries")]
 
 
 def _with_open_rate(counts: DataFrame) -> DataFrame:

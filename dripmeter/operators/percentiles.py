@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def histogram(rows: DataFrame, keys: list[str], value: Column, **totals: Column) -> DataFrame:
+def histogram(rows: DataFrame, keys: list[str], value: Column, *totals: Column) -> DataFrame:
     """One row per group and different ``value``, for ``percentile`` to aggregate.
 
     ``frequency`` is 0 for the null value. Only the different values are sorted, so a group costs
@@ -13,10 +13,7 @@ def histogram(rows: DataFrame, keys: list[str], value: Column, **totals: Column)
     bins = (
         rows.withColumn("value", value)
         .groupBy(*keys, "value")
-        .agg(
-            F.count("value").alias("frequency"),
-            *[total.alias(name) for name, total in totals.items()],
-        )
+        .agg(F.count("value").alias("frequency"), *totals)
     )
     ascending = Window.partitionBy(*keys).orderBy("value")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,17 +1,16 @@
 """The detail behind a campaign's average completion."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dripmeter.functions.actions import DELIVERED, OPENED, is_delivery, is_open
 from dripmeter.functions.times import second_to_date, valid_on
 from dripmeter.operators.campaigns import longest_step_lists, steps_in_force
 from dripmeter.operators.completion import match_snapshots, with_completion
-from dripmeter.operators.events import drop_failures, unique_events, usable_events
+from dripmeter.operators.events import usable_events
+from dripmeter.operators.inboxes import Inboxes, per_user
 from dripmeter.operators.messages import message_timeline
 from dripmeter.operators.percentiles import histogram, percentile
-from dripmeter.operators.state import activity_counted_once
-from dripmeter.operators.timelines import with_earlier
 from dripmeter.schemas import PAIR
 
 
@@ -62,18 +61,27 @@ def completion_spread(state: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def completion_by_messages(events: DataFrame, listings: DataFrame) -> DataFrame:
     """Mean completion by raw opens, beside that by messages that were opened at all."""
-    opened = message_timeline(events).where("first_open").groupBy(*PAIR).count()
-    in_force = (F.col("campaign") == F.col("campaign_id")) & valid_on(F.col("last_event_date"))
+
+    def totals(inboxes: Inboxes) -> DataFrame:
+        return (
+            message_timeline(inboxes)
+            .groupBy(*PAIR)
+            .agg(
+                F.count_if("opened").alias("opens"),
+                F.count_if("first_open").alias("opened_messages"),
+                F.max("second").alias("second"),
+            )
+        )
+
     steps = F.col("number_of_steps")
     return (
-        activity_counted_once(events)
-        .join(opened, PAIR, "left")
-        .join(steps_in_force(listings), in_force)
+        per_user(events, totals)
+        .join(steps_in_force(listings), _in_force())
         .groupBy("campaign_id")
         .agg(
             F.count("*").alias("users"),
-            F.avg(F.col("open_count") / steps).alias("raw_completion"),
-            F.avg(F.coalesce("count", F.lit(0)) / steps).alias("message_completion"),
+            F.avg(F.col("opens") / steps).alias("raw_completion"),
+            F.avg(F.col("opened_messages") / steps).alias("message_completion"),
         )
     )
 
@@ -136,20 +144,22 @@ def step_funnel(state: DataFrame, listings: DataFrame) -> DataFrame:
     ).where(step > 0)
 
 
-def opens_per_second(opens: DataFrame) -> DataFrame:
-    """Marks for ``first_completions``, from open events that are free of copies."""
-    return opens.groupBy(*PAIR, "second").agg(F.count("*").alias("opens"))
-
-
 def first_completions(marks: DataFrame, steps: DataFrame) -> DataFrame:
-    """Per pair, the first ``second`` at which its opens reached that day's ``steps_in_force``."""
-    in_force = (F.col("campaign") == F.col("campaign_id")) & valid_on(second_to_date(F.col("second")))
-    return earliest_completions(
-        with_earlier(marks, PAIR, opens_before=(F.sum, F.col("opens")))
-        .withColumn("open_count", F.col("opens") + F.coalesce("opens_before", F.lit(0)))
-        .join(steps, in_force)
-        .where(F.col("open_count") >= F.col("number_of_steps"))
-    )
+    """Per pair, the first ``second`` at which its opens reached that day's ``steps_in_force``.
+
+    ``marks`` has the number of ``opens`` per pair and second.
+    """
+
+    def completions(inboxes: Inboxes) -> DataFrame:
+        opens = F.col("opens")
+        return earliest_completions(
+            inboxes.with_earlier(inboxes.rows, PAIR, opens_before=(F.sum, opens))
+            .withColumn("open_count", opens + F.zeroifnull("opens_before"))
+            .join(steps, _in_force())
+            .where(F.col("open_count") >= F.col("number_of_steps"))
+        )
+
+    return per_user(marks, completions)
 
 
 def earliest_completions(completions: DataFrame) -> DataFrame:
@@ -164,11 +174,16 @@ def earliest_completions(completions: DataFrame) -> DataFrame:
 
 def completion_times(events: DataFrame, listings: DataFrame) -> DataFrame:
     """Per campaign: starters, finishers, and the time from the first message to finishing."""
-    starts = usable_events(drop_failures(events)).groupBy(*PAIR).agg(F.min("second").alias("start"))
-    marks = opens_per_second(unique_events(events, OPENED))
-    journeys = starts.join(first_completions(marks, steps_in_force(listings)), PAIR, "left")
+    has_finished = F.col("opened") & (F.col("opens_so_far") >= F.col("number_of_steps"))
+    duration = F.min(F.when(has_finished, F.col("second"))) - F.min("second")
+
+    def durations(inboxes: Inboxes) -> DataFrame:
+        timeline = message_timeline(inboxes).join(steps_in_force(listings), _in_force(), "left")
+        return timeline.groupBy(*PAIR).agg(duration.alias("duration"))
+
+    journeys = per_user(events, durations)
     return (
-        histogram(journeys, ["campaign"], F.col("second") - F.col("start"), users=F.count("*"))
+        histogram(journeys, ["campaign"], F.col("duration"), F.count("*").alias("users"))
         .groupBy("campaign")
         .agg(
             F.sum("users").alias("starters"),
@@ -177,3 +192,8 @@ def completion_times(events: DataFrame, listings: DataFrame) -> DataFrame:
             percentile(0.9).alias("p90_seconds"),
         )
     )
+
+
+def _in_force() -> Column:
+    """Joins a row to the one of ``steps_in_force`` that held at its ``second``."""
+    return (F.col("campaign") == F.col("campaign_id")) & valid_on(second_to_date(F.col("second")))

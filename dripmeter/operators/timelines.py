@@ -1,49 +1,49 @@
 """Looking back and ahead in time per key, when one key may hold a large share of all rows.
 
-A plain window sends all rows of a key to one task. These functions take *marks*, which are rows
-already aggregated to one per key and ``second``, and cut each key's marks into weeks. No window
-then holds more than a week's worth of seconds, whatever the volume.
+A plain window sends all rows of a key to one task. Apart from ``with_earlier``, the functions here
+cut a key's rows into periods instead. *Marks* are rows aggregated to one per key and ``second``,
+so a period of them is never longer than its number of seconds, whatever the volume.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dripmeter.functions.times import WEEK, period_of
+from dripmeter.functions.times import HOUR, WEEK, period_of
 
 # An aggregate that can be applied to its own partial results, and the value to aggregate.
 Measure = tuple[Callable[[str], Column], Column]
 
 
-def with_earlier(marks: DataFrame, keys: list[str], **measures: Measure) -> DataFrame:
-    """Add each measure, taken over all earlier marks of the key; null if there are none.
+def with_earlier(rows: DataFrame, keys: list[str], *ties: str, **measures: Measure) -> DataFrame:
+    """Add each measure, taken over all earlier rows of the key; null if there are none.
 
-    Each week starts with a helper row that carries the totals of the weeks before it.
+    Rows are ordered by ``second`` and then by the ``ties``, nulls first.
     """
-    weekly = marks.withColumns(
-        {"week": _week(), **{name: value for name, (_, value) in measures.items()}}
-    )
-    totals = {name: combine(name) for name, (combine, _) in measures.items()}
+    in_order = Window.partitionBy(*keys).orderBy("second", *ties)
+    return rows.withColumns(_values(measures)).withColumns(_over_earlier(measures, in_order))
+
 
-    def over_earlier(order: Window) -> dict[str, Column]:
-        earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: total.over(earlier) for name, total in totals.items()}
+def with_earlier_by_hour(
+    rows: DataFrame, keys: list[str], *ties: str, **measures: Measure
+) -> DataFrame:
+    """``with_earlier`` for keys that are too large for one task.
 
-    across_weeks = Window.partitionBy(*keys).orderBy("week")
+    Each hour is a window of its own, led by a helper row with the totals of the hours before it.
+    """
+    hourly = rows.withColumns({"hour": period_of(F.col("second"), HOUR), **_values(measures)})
     carried = (
-        weekly.groupBy(*keys, "week")
-        .agg(*[total.alias(name) for name, total in totals.items()])
-        .withColumns({**over_earlier(across_weeks), "last_week": F.lag("week").over(across_weeks)})
-        .where(F.col("last_week").isNotNull())
-        .drop("last_week")
+        hourly.groupBy(*keys, "hour")
+        .agg(*[combine(name).alias(name) for name, (combine, _) in measures.items()])
+        .withColumns(_over_earlier(measures, Window.partitionBy(*keys).orderBy("hour")))
     )
-    within_week = Window.partitionBy(*keys, "week").orderBy(F.asc_nulls_first("second"))
+    within_hour = Window.partitionBy(*keys, "hour").orderBy("second", *ties)
     return (
-        weekly.unionByName(carried, allowMissingColumns=True)
-        .withColumns(over_earlier(within_week))
+        hourly.unionByName(carried, allowMissingColumns=True)
+        .withColumns(_over_earlier(measures, within_hour))
         .where(F.col("second").isNotNull())
-        .drop("week")
+        .drop("hour")
     )
 
 
@@ -97,3 +97,12 @@ def with_week_before(marks: DataFrame, keys: list[str], amount: str, name: str)
 
 def _week() -> Column:
     return period_of(F.col("second"), WEEK)
+
+
+def _values(measures: dict[str, Measure]) -> dict[str, Column]:
+    return {name: value for name, (_, value) in measures.items()}
+
+
+def _over_earlier(measures: dict[str, Measure], order: WindowSpec) -> dict[str, Column]:
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    return {name: combine(name).over(earlier) for name, (combine, _) in measures.items()}

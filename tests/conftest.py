@@ -1,3 +1,4 @@
+import contextlib
 import os
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from tests.support.rows import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
+    builder = (
         session_builder("dripmeter-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -22,8 +23,10 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with daylight saving, which must not affect any result.
         .config("spark.sql.session.timeZone", "America/New_York")
-        .getOrCreate()
     )
+    # Started elsewhere, executors cannot import the library, and must not need to.
+    with contextlib.chdir(tmp_path_factory.mktemp("executors")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,10 +1,14 @@
 """Comparing results regardless of row order."""
 
+import importlib
+import importlib.util
+
 import duckdb
 import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
+from dripmeter.queries.catalog import all_queries
 from tests.support.rows import TABLES
 
 
@@ -23,6 +27,14 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
     assert len(actual) == len(expected)
 
 
+def statement_of(query: str) -> str | None:
+    """The SQL that stands beside a ready-made query, if any does."""
+    module = f"{all_queries()[query].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), query.upper(), None)
+
+
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:

@@ -1,23 +1,11 @@
 """Every query that has a SQL statement returns the rows of that statement."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from dripmeter.queries.catalog import all_queries
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.compare import assert_same_rows, run_sql, statement_of
 
 QUERIES = all_queries()
-
-
-def statement_of(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), name.upper(), None)
-
-
 WITH_SQL = [name for name in QUERIES if statement_of(name)]
 
 
