@@ -2,6 +2,9 @@
 
 A campaign may gain steps while it runs. So that this does not set back users who had finished, a
 user is measured against the campaign as it stood on the day of their last activity.
+
+Users with the same last day share a snapshot, so the reports total them first and join only the
+totals. Their cost is one scan of the state, however long the campaign history is.
 """
 
 from datetime import date
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 from dripmeter.functions.times import valid_on
 from dripmeter.operators.campaigns import catalog_of, daily_snapshots, dated_listings
 from dripmeter.operators.events import latest_file_date
+from dripmeter.operators.state import summarize_state
 from dripmeter.schemas import USER_STATE
 
 REPORT_ORDER = ["rank", "campaign_name"]
@@ -66,19 +70,28 @@ def with_completion(matched: DataFrame) -> DataFrame:
 
 def rank_campaigns(completions: DataFrame) -> DataFrame:
     """Per campaign id and name: ``users``, ``average_percent_completion`` and a dense ``rank``."""
-    means = _mean_completion(completions, "campaign_id", "campaign_name")
+    means = completions.groupBy("campaign_id", "campaign_name").agg(
+        F.count("*").alias("users"), F.avg("percent_completion").alias("mean")
+    )
     return _ranked(means).orderBy(*REPORT_ORDER)
 
 
 def engagement_report(state: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Campaigns ranked by the completion of users whose last activity has a snapshot."""
-    return rank_campaigns(with_completion(match_snapshots(state, snapshots)))
+    """``rank_campaigns`` for the users whose last activity has a snapshot."""
+    return report_from_summary(summarize_state(state), snapshots)
+
+
+def report_from_summary(summary: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """``engagement_report``, given the result of ``summarize_state``."""
+    matched = summary.join(snapshots, _same_campaign_and_date())
+    means = _mean_completion(matched, "campaign_id", "campaign_name")
+    return _ranked(means).orderBy(*REPORT_ORDER)
 
 
 def carried_forward_report(state: DataFrame, versions: DataFrame) -> DataFrame:
     """The report on change-only history: a missing day loses nobody and a rename splits nothing."""
-    completions = with_completion(match_versions(state, versions).where("has_snapshot"))
-    means = _mean_completion(completions.withColumnRenamed("campaign", "campaign_id"), "campaign_id")
+    matched = match_versions(summarize_state(state), versions).where("has_snapshot")
+    means = _mean_completion(matched.withColumnRenamed("campaign", "campaign_id"), "campaign_id")
     names = versions.where(F.col("valid_to").isNull()).select("campaign_id", "campaign_name")
     return _ranked(names.join(means, "campaign_id"))
 
@@ -91,10 +104,10 @@ def running_campaigns_report(state: DataFrame, listings: DataFrame) -> DataFrame
         today.between(F.col("start_date"), F.col("end_date"))
     )
     running = daily_snapshots(latest_list).join(scheduled, "campaign_id", "left_semi")
-    completions = with_completion(match_snapshots(state, daily_snapshots(listings)))
+    matched = summarize_state(state).join(daily_snapshots(listings), _same_campaign_and_date())
     return _ranked(
         running.select("campaign_id", "campaign_name")
-        .join(_mean_completion(completions, "campaign_id"), "campaign_id", "left")
+        .join(_mean_completion(matched, "campaign_id"), "campaign_id", "left")
         .fillna({"users": 0})
     )
 
@@ -118,7 +131,10 @@ def reports_by_date(versions: DataFrame, snapshots: DataFrame, days: list[date])
         .select(*campaign, "open_count", F.inline(movements))
         .where(F.col("day").isNotNull())
         .groupBy(*campaign, "day")
-        .agg(F.sum("sign").alias("users"), F.sum(F.col("sign") * F.col("open_count")).alias("opens"))
+        .agg(
+            F.sum("sign").alias("users"),
+            F.sum(F.col("sign") * F.col("open_count")).alias("opens"),
+        )
     )
     by_day = Window.partitionBy(*campaign).orderBy("day")
     totals = changes.select(
@@ -128,17 +144,12 @@ def reports_by_date(versions: DataFrame, snapshots: DataFrame, days: list[date])
         F.sum("users").over(by_day).alias("users"),
         F.sum("opens").over(by_day).alias("opens"),
     )
-    measured_users = F.sum(F.when(F.col("number_of_steps") > 0, F.col("users")))
-    means = (
+    by_date = (
         totals.where(F.col("users") > 0)
         .withColumn("report_date", F.explode(F.lit(days).cast("array<date>")))
         .where(valid_on(F.col("report_date")))
-        .groupBy("report_date", "campaign_id", "campaign_name")
-        .agg(
-            F.sum("users").alias("users"),
-            (F.sum(_per_step("opens")) / measured_users).alias("mean"),
-        )
     )
+    means = _mean_completion(by_date, "report_date", "campaign_id", "campaign_name")
     return _ranked(means, "report_date")
 
 
@@ -152,9 +163,11 @@ def _per_step(opens: str) -> Column:
     return F.when(steps > 0, F.col(opens) / steps)
 
 
-def _mean_completion(completions: DataFrame, *keys: str) -> DataFrame:
-    return completions.groupBy(*keys).agg(
-        F.count("*").alias("users"), F.avg("percent_completion").alias("mean")
+def _mean_completion(totals: DataFrame, *keys: str) -> DataFrame:
+    """From rows that total the ``users`` and ``opens`` with one ``number_of_steps``."""
+    measured_users = F.sum(F.when(F.col("number_of_steps") > 0, F.col("users")))
+    return totals.groupBy(*keys).agg(
+        F.sum("users").alias("users"), (F.sum(_per_step("opens")) / measured_users).alias("mean")
     )
 
 

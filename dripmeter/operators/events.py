@@ -3,6 +3,8 @@
 The vendor delivers at least once, so a raw log holds copies, on the same day or weeks later.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +23,14 @@ def drop_failures(events: DataFrame) -> DataFrame:
     return events.where(~is_failure())
 
 
+@cache
 def event_defect() -> Column:
     """The first reason why a row cannot be counted, or null if it can."""
     return (
         F.when(F.col("userId").isNull(), "null_user")
         .when(F.col("campaign").isNull(), "null_campaign")
         .when(F.col("action").isNull(), "null_action")
-        .when(~starts_with_time(F.col("eventTimestamp")), "bad_timestamp")
+        .when(~_has_time(), "bad_timestamp")
     )
 
 
@@ -44,7 +47,7 @@ def usable_events(events: DataFrame, *actions: str) -> DataFrame:
             F.col("userId").isNotNull()
             & F.col("campaign").isNotNull()
             & (action.isin(*actions) if actions else action.isNotNull())
-            & starts_with_time(F.col("eventTimestamp"))
+            & _has_time()
         )
     )
 
@@ -56,8 +59,7 @@ def unique_events(events: DataFrame, *actions: str) -> DataFrame:
 
 def with_times(events: DataFrame) -> DataFrame:
     """Add ``event_date`` and ``second`` to rows whose timestamp is known to be readable."""
-    text = F.col("eventTimestamp")
-    return events.withColumns({"event_date": leading_date(text), "second": leading_second(text)})
+    return events.withColumns(_times())
 
 
 def file_date_if_any(events: DataFrame) -> list[str]:
@@ -68,3 +70,14 @@ def file_date_if_any(events: DataFrame) -> list[str]:
 def latest_file_date(table: DataFrame) -> Column:
     """The greatest ``file_date`` of ``table``, as a value for use in any other frame."""
     return table.select(F.max("file_date")).scalar()
+
+
+@cache
+def _has_time() -> Column:
+    return starts_with_time(F.col("eventTimestamp"))
+
+
+@cache
+def _times() -> dict[str, Column]:
+    text = F.col("eventTimestamp")
+    return {"event_date": leading_date(text), "second": leading_second(text)}

@@ -1,5 +1,7 @@
 """What the vendor's files contain. All input frames have ``file_name`` and ``body``."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
@@ -17,11 +19,11 @@ def unpack_files(files: DataFrame, record: StructType) -> DataFrame:
 
     A file that gives no record still leaves one row, in which ``position`` is null.
     """
-    body = F.col("body")
+    records, layout = _parsed_body(record)
     origin = [name for name in files.columns if name != "body"]
     return (
-        files.withColumn("records", json_text.records_of(body, record))
-        .withColumn("layout", json_text.layout_of(body, F.col("records")))
+        files.withColumn("records", records)
+        .withColumn("layout", layout)
         .select(*origin, "layout", F.posexplode_outer("records").alias("position", "record"))
         .select(*origin, "layout", "position", "record.*")
     )
@@ -128,6 +130,13 @@ def field_census(files: DataFrame, record: StructType) -> DataFrame:
     )
 
 
+@cache
+def _parsed_body(record: StructType) -> tuple[Column, Column]:
+    """A body's records, and its layout given a column of those ``records``."""
+    body = F.col("body")
+    return json_text.records_of(body, record), json_text.layout_of(body, F.col("records"))
+
+
 def _json_type(initial: Column) -> Column:
     return (
         F.when(initial.isNull(), "null")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dripmeter.operators.timelines import Measure, with_earlier, with_earlier_by_hour
+from dripmeter.session import shuffle_partitions
 
 SAMPLED_SHARE = 0.01
 # So few rows strain no task, whatever their share of the input.
@@ -53,7 +54,7 @@ def flooded_users(rows: DataFrame) -> list[str]:
 
     That leaves at most two per partition, however large the input is.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     sample = rows.select("userId").dropna().sample(SAMPLED_SHARE, seed=1)
     largest = (
         sample.rollup("userId")

@@ -15,17 +15,19 @@ from dripmeter.operators.campaigns import (
 from dripmeter.operators.events import event_defect, usable_events, with_times
 from dripmeter.operators.state import UNDATED, has_pair
 from dripmeter.schemas import EVENT_KEY, EVENTS, PAIR
+from dripmeter.session import shuffle_partitions
 
 # The most campaigns that the vendor allows in one list.
 CAMPAIGN_LIMIT = 256
 VOLUME_BASELINE_DAYS = 7
+COPIES_PER_TASK = 20_000
 ACCEPTED_VERDICTS = ("accepted", "accepted_unknown_action")
 
 
 def judge_events(events: DataFrame) -> DataFrame:
-    """Give every raw row a ``verdict``. Equal rows with equal verdicts become one, with ``copies``.
+    """Give every raw row a ``verdict``.
 
-    Counting copies, rather than numbering them, lets a flood of one event shrink before the shuffle.
+    Equal rows are counted rather than numbered, so that a flood of them shrinks before the shuffle.
     """
     rejection = F.coalesce(event_defect(), F.when(is_failure(), "failed_delivery"))
     acceptance = F.when(is_delivery() | is_open(), "accepted").otherwise("accepted_unknown_action")
@@ -38,7 +40,7 @@ def judge_events(events: DataFrame) -> DataFrame:
         F.col("rejection").isNull(),
         F.array(share(acceptance, F.lit(1)), share(F.lit("duplicate"), copies - 1)),
     ).otherwise(F.array(share(F.col("rejection"), copies)))
-    return (
+    return _spell_out(
         events.groupBy(*EVENTS.names)
         .count()
         .withColumn("rejection", rejection)
@@ -201,6 +203,25 @@ def events_off_schedule(events: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
+def _spell_out(counted: DataFrame) -> DataFrame:
+    """Repeat each row ``copies`` times. Many tasks share the work on a row with very many."""
+    copies = F.col("copies")
+    is_flood = copies > COPIES_PER_TASK
+    portions = (
+        counted.where(is_flood)
+        .withColumn("done", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_TASK))))
+        .withColumn("copies", F.least(copies - F.col("done"), F.lit(COPIES_PER_TASK)))
+        .repartition(shuffle_partitions(counted.sparkSession))
+        .drop("done")
+    )
+    return (
+        counted.where(~is_flood)
+        .unionByName(portions)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+        .drop("copy", "copies")
+    )
+
+
 def _count_bad_rows(groups: DataFrame, **bad_rows: Column) -> DataFrame:
     """One row per check, from groups of ``size`` rows and the number of bad rows in each."""
     totals = groups.agg(

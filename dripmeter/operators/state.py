@@ -12,6 +12,8 @@ from dripmeter.schemas import PAIR, USER_STATE
 
 # The last-activity date of a state for which no real date is known.
 UNDATED = date(1900, 1, 1)
+# The most campaign ids that are fetched to serve as a filter.
+MAX_FILTERED_CAMPAIGNS = 2048
 
 
 def daily_activity(events: DataFrame) -> DataFrame:
@@ -42,11 +44,21 @@ def add_activity(state: DataFrame, activity: DataFrame) -> DataFrame:
 
 
 def merge_state(state: DataFrame, activity: DataFrame) -> DataFrame:
-    """``add_activity`` for state from elsewhere: keyless rows go, dates are ``UNDATED`` or later."""
+    """``add_activity`` for imported state: keyless rows go, and no date precedes ``UNDATED``."""
     merged = add_activity(state.where(has_pair()), activity.where(has_pair()))
     return merged.withColumn("last_event_date", F.greatest("last_event_date", F.lit(UNDATED)))
 
 
+def touched_by(activity: DataFrame, limit: int = MAX_FILTERED_CAMPAIGNS) -> Column:
+    """A filter that keeps at least the states which ``activity`` can change.
+
+    State grows for ever, but only running campaigns have activity. With more than ``limit`` of
+    them the filter keeps everything.
+    """
+    campaigns = [row.campaign for row in activity.select("campaign").distinct().take(limit + 1)]
+    return F.col("campaign").isin(campaigns) if len(campaigns) <= limit else F.lit(True)
+
+
 def keyless_states(state: DataFrame) -> DataFrame:
     """The rows that ``merge_state`` leaves out, with a ``reason``."""
     reason = F.when(F.col("userId").isNull(), "null_user").otherwise("null_campaign")
@@ -88,6 +100,13 @@ def state_on(versions: DataFrame, day: date) -> DataFrame:
     return versions.where(valid_on(F.lit(day))).select(*USER_STATE.names)
 
 
+def summarize_state(state: DataFrame) -> DataFrame:
+    """``users`` and ``opens`` per campaign and last-activity date: all that a report needs."""
+    return state.groupBy("campaign", "last_event_date").agg(
+        F.count("*").alias("users"), F.sum("open_count").alias("opens")
+    )
+
+
 def state_totals(state: DataFrame, *keys: str) -> DataFrame:
     """Control totals per group: ``users``, ``opens`` and the latest ``last_event_date``."""
     return state.groupBy(*keys).agg(

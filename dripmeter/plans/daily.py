@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from dripmeter.concurrency import run_together
 from dripmeter.functions.file_names import NameRule, word_then_date
 from dripmeter.operators.campaigns import daily_snapshots
-from dripmeter.operators.completion import engagement_report
+from dripmeter.operators.completion import report_from_summary
 from dripmeter.operators.events import defective_events
 from dripmeter.operators.files import log_files, unpack_files
 from dripmeter.operators.quality import rejected_listings
-from dripmeter.operators.state import activity_counted_once, add_activity, merge_state
+from dripmeter.operators.state import activity_counted_once, summarize_state
 from dripmeter.plans.ingest import files_of_day, records_of_day
 from dripmeter.run_dates import parse_run_date
 from dripmeter.schemas import CAMPAIGN_FEED, FEEDS, Feed
@@ -27,9 +27,12 @@ from dripmeter.sources.store import Store
 Writes = list[Callable[[], None]]
 
 
-def run_daily_job(spark: SparkSession, root: str, run_date: str) -> None:
-    """Process the files of ``run_date`` (``yyyyMMdd``) under the storage ``root``."""
-    run_days(Store(Location(spark, root)), [parse_run_date(run_date)])
+def run_daily_job(spark: SparkSession, root: str, *run_dates: str) -> None:
+    """Process the files of a date (``yyyyMMdd``) under the storage ``root``.
+
+    Several dates, as after an outage, give the same tables and reports as one run after another.
+    """
+    run_days(Store(Location(spark, root)), [parse_run_date(text) for text in run_dates])
 
 
 def run_days(store: Store, days: Iterable[date], rule: NameRule = word_then_date) -> None:
@@ -71,7 +74,8 @@ def publish_reports(store: Store) -> None:
         store.overview.publish(day, store.snapshots.read_day(day))
 
     def engagement(day: date) -> None:
-        report = engagement_report(store.states.read_day(day), store.campaign_history(day))
+        store.summaries.replace(day, summarize_state(store.states.read_day(day)))
+        report = report_from_summary(store.summaries.read_day(day), store.campaign_history(day))
         store.engagement_report.publish(day, report)
 
     run_together(
@@ -114,9 +118,7 @@ def _listing_writes(store: Store, day: date, listings: DataFrame) -> Writes:
 
 
 def _carry_state_forward(store: Store) -> None:
-    # Only state that goes back to an import can lack a date.
-    combine = merge_state if store.journal.opened_on() else add_activity
     state = store.current_state()
     for day in store.journal.outdated_days():
-        store.states.replace(day, combine(state, store.activity.read_day(day)))
+        store.states.replace(day, store.continue_state(state, store.activity.read_day(day)))
         state = store.states.read_day(day)

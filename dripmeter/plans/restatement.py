@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dripmeter.functions.file_names import NameRule, name_date, name_digits, word_then_date
-from dripmeter.operators.state import state_totals
 from dripmeter.plans.daily import run_days
 from dripmeter.run_dates import distinct_dates
 from dripmeter.schemas import FEEDS
@@ -38,7 +37,8 @@ def restate(store: Store, rule: NameRule = word_then_date) -> DataFrame:
     version = ["as_of_date", "campaign"]
 
     def totals() -> DataFrame:
-        return state_totals(store.states.read(), *version).drop("last_event_date")
+        sums = [F.sum(name).alias(name) for name in ("users", "opens")]
+        return store.summaries.read().groupBy(*version).agg(*sums)
 
     before = materialize(totals().toDF(*version, "users_before", "opens_before"), "totals")
     run_days(store, days_with_late_files(store, rule), rule)

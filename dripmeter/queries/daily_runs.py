@@ -38,8 +38,8 @@ def campaign_overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every date, then the last and the first again; return the user state, unchanged."""
     store, days = _store_with_files(Inputs(spark, data_dir), *FEEDS)
-    for day in days + days[-1:] + days[:1]:
-        daily.run_daily_job(spark, store.root.path, format_run_date(day))
+    for run in (days, days[-1:], days[:1]):
+        daily.run_daily_job(spark, store.root.path, *map(format_run_date, run))
     return store.current_state()
 
 

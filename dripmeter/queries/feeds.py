@@ -49,7 +49,7 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split events into a clean table and a quarantine; return each date's rows by verdict."""
     screened = screening.screen_events(Inputs(spark, data_dir).events, new_folder(spark, "events"))
-    return screened.together().groupBy("file_date", "verdict").agg(F.sum("copies").alias("row_count"))
+    return screened.together().groupBy("file_date", "verdict").agg(F.count("*").alias("row_count"))
 
 
 def campaign_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,7 @@ OVERVIEW = struct(
 )
 SNAPSHOTS = struct(OVERVIEW, snapshot_date=DATE)
 USER_STATE = struct(userId=TEXT, campaign=TEXT, open_count=LONG, last_event_date=DATE)
+STATE_SUMMARY = struct(campaign=TEXT, last_event_date=DATE, users=LONG, opens=LONG)
 ENGAGEMENT_REPORT = struct(campaign_name=TEXT, average_percent_completion=DOUBLE, rank=INT)
 
 

@@ -12,3 +12,7 @@ SETTINGS = {
 def session_builder(app_name: str = "dripmeter") -> SparkSession.Builder:
     """Master, memory and parallelism are left to ``spark-submit`` or to the caller."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

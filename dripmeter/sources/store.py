@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from dripmeter import schemas
 from dripmeter.operators.campaigns import one_per_day
 from dripmeter.operators.completion import REPORT_ORDER
+from dripmeter.operators.state import add_activity, merge_state, touched_by
 from dripmeter.schemas import TEXT, Feed, struct
 from dripmeter.sources.csv_reports import DatedReport
 from dripmeter.sources.filesystem import Location, StorageError
@@ -55,6 +56,7 @@ class Store:
         self.journal = RunJournal(internal / "runs")
         self.activity = DatedTable(internal / "daily_activity", "file_date", schemas.USER_STATE)
         self.states = DatedTable(internal / "user_state", "as_of_date", schemas.USER_STATE)
+        self.summaries = DatedTable(internal / "state_summary", "as_of_date", schemas.STATE_SUMMARY)
         self.snapshots = DatedTable(
             internal / "campaign_snapshot", "snapshot_date", schemas.OVERVIEW
         )
@@ -72,7 +74,28 @@ class Store:
     def current_state(self) -> DataFrame:
         """User state after the latest date that no unfinished run affects."""
         day = self.journal.last_settled_day()
-        return self.states.read_day(day) if day else empty(self.root, schemas.USER_STATE)
+        return self.state_on(day) if day else empty(self.root, schemas.USER_STATE)
+
+    def state_on(self, day: date) -> DataFrame:
+        """User state after the run of ``day``.
+
+        Old versions may be left to expire: one that is gone is rebuilt from an earlier one and the
+        activity since. Only the version that an import stored has to stay.
+        """
+        runs = [run for run in self.journal.days() if run <= day]
+        base = max(set(runs) & set(self.states.days()), default=self.journal.opened_on())
+        if base and base > day:
+            raise StorageError(f"state was imported as of {base} and is unknown before that")
+        state = self.states.read_day(base) if base else empty(self.root, schemas.USER_STATE)
+        since = [run for run in runs if run > (base or date.min)]
+        return self.continue_state(state, self.activity.read_day(*since)) if since else state
+
+    def continue_state(self, state: DataFrame, activity: DataFrame) -> DataFrame:
+        """Add ``activity`` to stored state. Campaigns without any pass through unshuffled."""
+        # Only state that goes back to an import can lack a date.
+        combine = merge_state if self.journal.opened_on() else add_activity
+        is_touched = touched_by(activity)
+        return combine(state.where(is_touched), activity).unionByName(state.where(~is_touched))
 
     def campaign_history(self, through: date = date.max) -> DataFrame:
         """The imported snapshots and those of the dates up to ``through``."""

@@ -73,10 +73,10 @@ class DatedTable:
         """All dates, with the date column. Filters on that column skip whole folders."""
         return read(self.folder, struct(self.row, **{self.date_column: DATE}))
 
-    def read_day(self, day: date) -> DataFrame:
-        """What ``replace`` stored for ``day``; an error if it did not run to its end."""
-        folder = require_finished(self.folder_of(day))
-        return folder.spark.read.schema(self.row).parquet(folder.path)
+    def read_day(self, day: date, *more: date) -> DataFrame:
+        """What ``replace`` stored for the given dates; an error if it did not run to its end."""
+        paths = [require_finished(self.folder_of(one)).path for one in (day, *more)]
+        return self.folder.spark.read.schema(self.row).parquet(*paths)
 
     def days(self) -> list[date]:
         values = (name.removeprefix(f"{self.date_column}=") for name in self.folder.names())

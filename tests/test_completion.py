@@ -85,6 +85,13 @@ def test_campaigns_that_share_a_name_stay_apart(spark):
     assert rows_of(report, *REPORTED) == [("welcome", 0.25, 2), ("welcome", 1.0, 1)]
 
 
+def test_the_report_from_totals_equals_the_mean_over_users(awkward):
+    users, history = current_state(awkward), all_snapshots(awkward)
+    each_user = completion.with_completion(completion.match_snapshots(users, history))
+    report = completion.engagement_report(users, history)
+    assert_same_rows(report, completion.rank_campaigns(each_user))
+
+
 def test_matched_and_unmatched_states_are_all_states(awkward):
     users, history = current_state(awkward), all_snapshots(awkward)
     matched = completion.match_snapshots(users, history).select("userId", "campaign_id")

@@ -185,6 +185,17 @@ def test_damaged_state_stops_the_next_run(two_days):
         run(two_days, 2)
 
 
+@pytest.mark.parametrize("expired", [(1,), (2,), (1, 2)], ids=str)
+def test_expired_versions_are_rebuilt_from_the_daily_activity(two_days, tmp_path, expired):
+    daily.run_daily_job(two_days.spark, two_days.root.path, "20250301", "20250302")
+    for on in expired:
+        Path(two_days.states.folder_of(day(on)).path).rename(tmp_path / f"expired-{on}")
+    assert_both_days_counted_once(two_days)
+
+    run(two_days, 2)
+    assert_both_days_counted_once(two_days)
+
+
 def test_a_late_file_restates_its_date_and_later_ones_only(two_days):
     daily.run_days(two_days, [day(1), day(2), day(3)])
     untouched = files_under(two_days.states.folder_of(day(1)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dripmeter.functions.actions import DELIVERED, OPENED
 from dripmeter.functions.times import HOUR
-from dripmeter.operators import inboxes, messages
+from dripmeter.operators import inboxes, messages, quality
 from dripmeter.operators.frequency_cap import cap_losses
 from dripmeter.queries.catalog import all_queries
 from tests.support.compare import assert_same_rows, rows_of, run_sql, statement_of
@@ -66,6 +66,13 @@ def test_ordinary_users_are_shuffled_once(awkward, capsys):
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
+def test_a_flood_of_copies_is_judged_row_by_row_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "COPIES_PER_TASK", 10)
+    judged = quality.judge_events(events(*[delivered()] * 76, delivered("bob")))
+    assert rows_of(judged.groupBy("verdict").count()) == [("accepted", 2), ("duplicate", 75)]
+    assert judged.groupBy(F.spark_partition_id()).count().where("count > 10").isEmpty()
+
+
 @pytest.mark.parametrize("floods", [[], ["ann", "cy"]], ids=["ordinary", "flooded"])
 @pytest.mark.parametrize("pause", [1, HOUR, 30 * HOUR])
 def test_the_cap_follows_a_user_across_blocks(spark, monkeypatch, floods, pause):

@@ -117,9 +117,8 @@ def test_loading_a_folder_again_replaces_its_dates(folder):
 
 def test_screening_accounts_for_every_row(awkward, folder):
     screened = screening.screen_events(awkward.events, folder / "events")
-    restored = screened.together().select("*", F.explode(F.sequence(F.lit(1), "copies")))
-    assert_same_rows(restored.select(*awkward.events.columns), awkward.events)
-    assert screened.accepted.where("copies > 1").isEmpty()
+    assert_same_rows(screened.together().drop("verdict"), awkward.events)
+    assert_same_rows(screened.accepted, screened.accepted.distinct())
 
     lists = screening.screen_listings(awkward.listings, folder / "listings")
     keys = awkward.listings.select("id", "file_date").dropna().distinct()
