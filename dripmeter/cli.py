@@ -8,12 +8,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from dripmeter import schemas
+from dripmeter.operators.campaigns import daily_snapshots
 from dripmeter.plans import backfill, daily, restatement
+from dripmeter.plans.store import Store
 from dripmeter.queries.catalog import all_queries
-from dripmeter.run_dates import parse_run_date
+from dripmeter.run_dates import format_run_date, parse_run_date
 from dripmeter.session import session_builder
 from dripmeter.sources.filesystem import Location, StorageError
-from dripmeter.sources.store import Store
+from dripmeter.sources.watch import watch_files, watch_table
+from dripmeter.streaming import totals
+from dripmeter.streaming.completions import CompletionAlerts
+from dripmeter.streaming.intake import EventIntake, FileIntake
+from dripmeter.streaming.job import StreamingJob
+from dripmeter.streaming.reminders import ReminderCandidates
+from dripmeter.streaming.sessions import OpenSessions
 
 _HISTORY_TABLES = {
     "state": schemas.USER_STATE,
@@ -21,6 +29,13 @@ _HISTORY_TABLES = {
     "events": schemas.EVENTS,
     "listings": schemas.LISTINGS,
 }
+_EVENT_JOBS = {
+    "events": EventIntake,
+    "user-state": totals.LiveUserState,
+    "hourly-counts": totals.HourlyCounts,
+    "reminders": ReminderCandidates,
+    "sessions": OpenSessions,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -33,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _daily(options: argparse.Namespace) -> None:
     """Run the daily job for one or more dates."""
-    daily.run_days(_store(options), options.date)
+    daily.run_days(_store(options), options.date, resend_days=options.resend_days)
 
 
 def _overview(options: argparse.Namespace) -> None:
@@ -43,11 +58,25 @@ def _overview(options: argparse.Namespace) -> None:
 
 def _restate(options: argparse.Namespace) -> None:
     """Run the dates with late files again and show the totals that changed."""
-    totals = restatement.restate(_store(options))
-    changed = totals.where("users <> users_before OR opens <> opens_before")
+    versions = restatement.restate(_store(options), resend_days=options.resend_days)
+    changed = versions.where("users <> users_before OR opens <> opens_before")
     _emit(changed.orderBy("as_of_date", "campaign"), options)
 
 
+def _status(options: argparse.Namespace) -> None:
+    """Show how far a storage root has got, and which dates need attention."""
+    store = _store(options)
+    settled = store.journal.last_settled_day()
+    findings = {
+        "state as of": [settled] if settled else [],
+        "unfinished runs": store.journal.unfinished_days(),
+        "skipped dates": store.journal.skipped_days(),
+        "dates with late files": restatement.days_with_late_files(store),
+    }
+    for label, days in findings.items():
+        print(f"{label}: {' '.join(map(format_run_date, days)) or 'none'}")
+
+
 def _import_history(options: argparse.Namespace) -> None:
     """Open a new storage root with existing Parquet tables."""
     tables = {
@@ -58,6 +87,31 @@ def _import_history(options: argparse.Namespace) -> None:
     backfill.import_history(_store(options), options.through, **tables)
 
 
+def _stream(options: argparse.Namespace) -> None:
+    """Let a streaming job process what has arrived in a folder since its last start."""
+    job, stream = _streaming_job(options)
+    job.catch_up(stream)
+    _emit(job.read(), options)
+
+
+def _streaming_job(options: argparse.Namespace) -> tuple[StreamingJob, DataFrame]:
+    watched, folder = Location(_spark(), options.watch), Location(_spark(), options.folder)
+    if options.job == "files":
+        return FileIntake(folder, watched), watch_files(watched)
+    if options.job == "catalog":
+        return totals.CampaignCatalog(folder), watch_table(watched, schemas.LISTINGS)
+
+    events = watch_table(watched, schemas.EVENTS)
+    if options.job in _EVENT_JOBS:
+        return _EVENT_JOBS[options.job](folder), events
+    if not options.listings:
+        raise SystemExit(f"dripmeter: the job {options.job} needs --listings")
+    listings = _spark().read.schema(schemas.LISTINGS).parquet(options.listings)
+    if options.job == "completions":
+        return CompletionAlerts(folder, listings), events
+    return totals.LiveEngagementReport(folder, daily_snapshots(listings)), events
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder."""
     _emit(all_queries()[options.name](_spark(), options.data), options)
@@ -84,15 +138,37 @@ def _parser() -> argparse.ArgumentParser:
 
     run_date = {"type": _run_date, "required": True, "metavar": "yyyyMMdd"}
     output = {"help": "a new folder for the whole result as Parquet; by default 20 rows are shown"}
-    command("daily", _daily).add_argument("--date", nargs="+", **run_date)
+    resends = {
+        "type": int,
+        "default": 0,
+        "metavar": "N",
+        "help": "do not count opens again that were in the files of the N dates before",
+    }
+
+    running = command("daily", _daily)
+    running.add_argument("--date", nargs="+", **run_date)
+    running.add_argument("--resend-days", **resends)
     command("overview", _overview).add_argument("--date", **run_date)
-    command("restate", _restate).add_argument("--output", **output)
+    command("status", _status)
+
+    restating = command("restate", _restate)
+    restating.add_argument("--resend-days", **resends)
+    restating.add_argument("--output", **output)
 
     importing = command("import-history", _import_history)
     importing.add_argument("--through", help="the last date that the tables cover", **run_date)
     for name in _HISTORY_TABLES:
         importing.add_argument(f"--{name}", metavar="PATH")
 
+    streaming = command("stream", _stream, has_root=False)
+    streaming.add_argument(
+        "job", choices=["files", "catalog", *_EVENT_JOBS, "completions", "report"]
+    )
+    streaming.add_argument("--watch", required=True, help="the folder in which input appears")
+    streaming.add_argument("--folder", required=True, help="for the job's tables and checkpoints")
+    streaming.add_argument("--listings", metavar="PATH", help="for completions and report")
+    streaming.add_argument("--output", **output)
+
     querying = command("query", _query, has_root=False)
     querying.add_argument("name", choices=all_queries(), metavar="name")
     querying.add_argument("--data", required=True, help="the folder with the input tables")

@@ -28,12 +28,3 @@ def action_counts() -> list[Column]:
         F.count_if(is_open()).alias("opened"),
         F.count_if(is_failure()).alias("failed"),
     ]
-
-
-def distinct_opens(*told_apart_by: str) -> Column:
-    """Aggregate: the opens of one user in one campaign, with copies counted once.
-
-    Only opens keep their timestamp, so all other rows collapse before the shuffle.
-    """
-    identity = ("eventTimestamp", *told_apart_by)
-    return F.count_distinct(*[F.when(is_open(), F.col(name)) for name in identity])

@@ -23,7 +23,9 @@ PRIOR_OPENS = 50
 SPIKE_DEVIATIONS = 2
 
 
-def forecast_opens(events: DataFrame, listings: DataFrame, cutoff: date, days: int = 7) -> DataFrame:
+def forecast_opens(
+    events: DataFrame, listings: DataFrame, cutoff: date, days: int = 7
+) -> DataFrame:
     """Forecast the ``days`` from ``cutoff`` for each campaign opened in the week before it.
 
     Only events and lists dated before the cutoff are used. ``actual_opens`` is there for checking.
@@ -53,13 +55,12 @@ def forecast_opens(events: DataFrame, listings: DataFrame, cutoff: date, days: i
         return F.col("shape") * F.sum(weight * observed).over(campaign) / exposure
 
     is_scheduled = (F.col("stage") != "off").cast("int")
+    for_stage = factor(F.col("stage"), known, is_scheduled)
+    for_weekday = factor(F.weekday(day), is_steady, F.lit(1))
     expected = F.col("expected")
     return (
         staged.withColumn("steady_opens", F.avg(F.when(is_steady, opens)).over(campaign))
-        .withColumn(
-            "shape",
-            factor(F.col("stage"), known, is_scheduled) * factor(F.weekday(day), is_steady, F.lit(1)),
-        )
+        .withColumn("shape", for_stage * for_weekday)
         .withColumn("expected", expected_from(opens))
         .withColumn("usual", F.least(opens, expected + SPIKE_DEVIATIONS * F.sqrt(expected) + 1))
         .withColumn("forecast_opens", expected_from(F.col("usual")))

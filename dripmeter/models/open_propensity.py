@@ -5,14 +5,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dripmeter.functions.actions import DELIVERED, OPENED, is_delivery, is_open
-from dripmeter.functions.times import second_to_date, second_to_time
+from dripmeter.functions.times import DAY, period_of, second_to_date, second_to_time
 from dripmeter.models.logistic import daily_cycle, fit_probability, smoothed_log_odds
-from dripmeter.operators.events import usable_events
-from dripmeter.operators.messages import deliveries_answered, message_marks
+from dripmeter.operators.inboxes import Inboxes, per_user
+from dripmeter.operators.messages import delivered_messages, is_answered
 from dripmeter.schemas import PAIR
 from dripmeter.sources.scratch import materialize
 
+# At the start of a day, outcomes are known for the deliveries of this many days before it.
+SETTLED_AFTER_DAYS = 2
+
 
 def score_deliveries(events: DataFrame, cutoff: date, days: int = 7) -> DataFrame:
     """Learn from the events before ``cutoff`` and score the deliveries of the ``days`` from it.
@@ -21,18 +23,17 @@ def score_deliveries(events: DataFrame, cutoff: date, days: int = 7) -> DataFram
     on earlier days. ``opened`` is what really happened, for checking the ``probability``.
     """
     age = F.datediff("event_date", F.lit(cutoff))
-    examples = materialize(_described_deliveries(events).where(age < days), "deliveries")
+    deliveries = materialize(per_user(events, _with_user_records).where(age < days), "deliveries")
+    campaigns = materialize(_campaign_records(deliveries), "campaign-records")
+    examples = deliveries.join(campaigns, ["campaign", "event_date"])
     features = [
-        F.col("user_odds"),
-        F.col("pair_odds"),
-        F.col("campaign_odds"),
+        *[_odds_of(record) for record in ("user", "pair", "campaign")],
         F.log1p("pair_deliveries"),
         F.log1p("user_deliveries"),
         F.weekday("event_date") >= 5,
         *daily_cycle(F.col("second")),
     ]
-    # The outcome of the last day's deliveries is not known at the cutoff.
-    probability = fit_probability(examples.where(age < -1), features, "answered")
+    probability = fit_probability(examples.where(age <= -SETTLED_AFTER_DAYS), features, "answered")
     return examples.where(age >= 0).select(
         *PAIR,
         second_to_time(F.col("second")).alias("delivered_at"),
@@ -41,41 +42,51 @@ def score_deliveries(events: DataFrame, cutoff: date, days: int = 7) -> DataFram
     )
 
 
-def _described_deliveries(events: DataFrame) -> DataFrame:
-    """Track records count days, not events, so copies and floods carry no extra weight."""
-    pair_days = (
-        usable_events(events, DELIVERED, OPENED)
-        .groupBy(*PAIR, "event_date")
-        .agg(
-            F.max(is_delivery().cast("int")).alias("delivered"),
-            F.max(is_open().cast("int")).alias("opened"),
-        )
+def _with_user_records(inboxes: Inboxes) -> DataFrame:
+    """Each delivery with the messages that its pair and its user got and opened on earlier days.
+
+    A message enters the records on the day of its delivery, and again on that of its first open.
+    The events of a day come in one file, so none of them is known when another is sent.
+    """
+    sent, is_opening = F.col("sent"), F.col("is_opening")
+    happened = sent + F.when(is_opening, F.col("delay")).otherwise(0)
+    moments = (
+        delivered_messages(inboxes)
+        .withColumnRenamed("second", "sent")
+        .withColumn("is_opening", F.explode(F.lit([False, True])))
+        .where(F.col("opened") | ~is_opening)
+        .withColumn("second", period_of(happened, DAY) * DAY)
     )
-    user_records = pair_days.select(
+    records = []
+    for record, keys in {"pair": PAIR, "user": ["userId"]}.items():
+        counts = {
+            f"{record}_deliveries": (F.sum, (~is_opening).cast("int")),
+            f"{record}_opens": (F.sum, is_opening.cast("int")),
+        }
+        moments = inboxes.with_earlier(moments, keys, **counts)
+        records += [F.zeroifnull(name).alias(name) for name in counts]
+    return moments.where(~is_opening).select(
         *PAIR,
-        "event_date",
-        _earlier_odds("userId").alias("user_odds"),
-        _earlier_odds(*PAIR).alias("pair_odds"),
-        _earlier_total("delivered", "userId").alias("user_deliveries"),
-        _earlier_total("delivered", *PAIR).alias("pair_deliveries"),
+        sent.alias("second"),
+        second_to_date(sent).alias("event_date"),
+        is_answered(DAY).alias("answered"),
+        *records,
     )
-    campaign_records = (
-        pair_days.groupBy("campaign", "event_date")
-        .agg(F.sum("delivered").alias("delivered"), F.sum("opened").alias("opened"))
-        .select("campaign", "event_date", _earlier_odds("campaign").alias("campaign_odds"))
+
+
+def _campaign_records(deliveries: DataFrame) -> DataFrame:
+    settled = (
+        Window.partitionBy("campaign")
+        .orderBy(F.unix_date("event_date"))
+        .rangeBetween(Window.unboundedPreceding, -SETTLED_AFTER_DAYS)
     )
+    counts = {"campaign_deliveries": F.count("*"), "campaign_opens": F.count_if("answered")}
     return (
-        deliveries_answered(message_marks(events))
-        .withColumn("event_date", second_to_date(F.col("second")))
-        .join(user_records, [*PAIR, "event_date"])
-        .join(campaign_records, ["campaign", "event_date"])
+        deliveries.groupBy("campaign", "event_date")
+        .agg(*[count.alias(name) for name, count in counts.items()])
+        .withColumns({name: F.zeroifnull(F.sum(name).over(settled)) for name in counts})
     )
 
 
-def _earlier_odds(*keys: str) -> Column:
-    return smoothed_log_odds(_earlier_total("opened", *keys), _earlier_total("delivered", *keys))
-
-
-def _earlier_total(name: str, *keys: str) -> Column:
-    by_day = Window.partitionBy(*keys).orderBy(F.unix_date("event_date"))
-    return F.zeroifnull(F.sum(name).over(by_day.rangeBetween(Window.unboundedPreceding, -1)))
+def _odds_of(record: str) -> Column:
+    return smoothed_log_odds(F.col(f"{record}_opens"), F.col(f"{record}_deliveries"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dripmeter.functions.actions import DELIVERED, OPENED, is_delivery, is_open
 from dripmeter.models.logistic import fit_probability, smoothed_log_odds
 from dripmeter.operators.campaigns import dated_listings
-from dripmeter.operators.events import unique_events
+from dripmeter.operators.inboxes import Inboxes, per_user
 from dripmeter.schemas import PAIR
 from dripmeter.sources.scratch import materialize
 
@@ -32,16 +32,23 @@ def predict_completions(events: DataFrame, listings: DataFrame, cutoff: date) ->
         .agg(F.max("number_of_steps").alias("steps"), F.max(end).alias("end_date"))
     )
     user = Window.partitionBy("userId", "as_of")
-    examples = (
-        _aged_events(events, cutoff)
-        .groupBy(*PAIR, "as_of")
-        .agg(
-            _count_before(is_open()).alias("opens_before"),
-            _count_before(is_delivery()).alias("deliveries"),
-            _days_since(is_delivery()).alias("quiet_days"),
-            F.count_if(is_open()).alias("opens_by_end"),
+    keenness = smoothed_log_odds(F.sum(opens).over(user), F.sum(deliveries).over(user))
+
+    def describe(inboxes: Inboxes) -> DataFrame:
+        return (
+            _aged_events(inboxes, cutoff)
+            .groupBy(*PAIR, "as_of")
+            .agg(
+                _count_before(is_open()).alias("opens_before"),
+                _count_before(is_delivery()).alias("deliveries"),
+                _days_since(is_delivery()).alias("quiet_days"),
+                F.count_if(is_open()).alias("opens_by_end"),
+            )
+            .withColumn("keenness", keenness)
         )
-        .withColumn("keenness", smoothed_log_odds(F.sum(opens).over(user), F.sum(deliveries).over(user)))
+
+    examples = (
+        per_user(events, describe)
         .where(F.col("quiet_days") <= RECENT_DAYS)
         .join(campaigns, ["campaign", "as_of"])
         .where(opens < steps)
@@ -65,20 +72,23 @@ def predict_completions(events: DataFrame, listings: DataFrame, cutoff: date) ->
 
 def predict_lapses(events: DataFrame, cutoff: date) -> DataFrame:
     """For users who opened in the four weeks before ``cutoff``, the chance that they stop."""
-    examples = (
-        _aged_events(events, cutoff)
-        .groupBy("userId", "as_of")
-        .agg(
-            _count_before(is_open(), ENGAGED_DAYS).alias("recent_opens"),
-            _count_before(is_delivery(), ENGAGED_DAYS).alias("deliveries"),
-            _count_before(is_open(), RECENT_DAYS).alias("last_week_opens"),
-            _count_before(is_delivery(), RECENT_DAYS).alias("last_week_deliveries"),
-            _days_since(is_open()).alias("idle_days"),
-            F.least(_days_since(is_delivery()), F.lit(ENGAGED_DAYS)).alias("quiet_days"),
-            (~F.bool_or(is_open() & (F.col("age") <= 0))).alias("lapsed"),
+
+    def describe(inboxes: Inboxes) -> DataFrame:
+        return (
+            _aged_events(inboxes, cutoff)
+            .groupBy("userId", "as_of")
+            .agg(
+                _count_before(is_open(), ENGAGED_DAYS).alias("recent_opens"),
+                _count_before(is_delivery(), ENGAGED_DAYS).alias("deliveries"),
+                _count_before(is_open(), RECENT_DAYS).alias("last_week_opens"),
+                _count_before(is_delivery(), RECENT_DAYS).alias("last_week_deliveries"),
+                _days_since(is_open()).alias("idle_days"),
+                F.least(_days_since(is_delivery()), F.lit(ENGAGED_DAYS)).alias("quiet_days"),
+                (~F.bool_or(is_open() & (F.col("age") <= 0))).alias("lapsed"),
+            )
         )
-        .where(F.col("recent_opens") > 0)
-    )
+
+    examples = per_user(events, describe).where(F.col("recent_opens") > 0)
     measures = [name for name in examples.columns if name not in ("userId", "as_of", "lapsed")]
     scored = _learn_and_score(examples, [F.log1p(name) for name in measures], "lapsed", cutoff)
     return scored.select("userId", "recent_opens", "lapsed", "probability")
@@ -89,10 +99,10 @@ def _at_both_dates(rows: DataFrame, cutoff: date) -> DataFrame:
     return rows.withColumn("as_of", F.explode(F.lit(dates)))
 
 
-def _aged_events(events: DataFrame, cutoff: date) -> DataFrame:
+def _aged_events(inboxes: Inboxes, cutoff: date) -> DataFrame:
     """Events up to the end of each horizon. ``age`` is positive for those before ``as_of``."""
     return (
-        _at_both_dates(unique_events(events, DELIVERED, OPENED), cutoff)
+        _at_both_dates(inboxes.unique_events(DELIVERED, OPENED), cutoff)
         .withColumn("age", F.datediff("as_of", "event_date"))
         .where(F.col("age") > -HORIZON_DAYS)
     )

@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dripmeter.functions.actions import is_open
-from dripmeter.operators.cooccurrence import DENSE_CAMPAIGNS, baskets_of, dense_matrix, shared_weight
+from dripmeter.operators.cooccurrence import (
+    DENSE_CAMPAIGNS,
+    baskets_of,
+    dense_matrix,
+    shared_weight,
+)
 from dripmeter.operators.events import usable_events
 from dripmeter.schemas import PAIR
 from dripmeter.sources.scratch import materialize
@@ -55,11 +60,12 @@ def _priors(links: DataFrame) -> DataFrame:
     entrants = F.sum(F.pow(0.5, F.col("entered_ago") / ENTRANT_HALF_LIFE_DAYS)) + 0.01
     open_rate = (F.count("opened_ago") + 1) / (F.count("*") + 2)
     is_running = F.min("opened_ago") <= RUNNING_DAYS
-    return links.groupBy("campaign").agg(F.when(is_running, F.log(entrants * open_rate)).alias("prior"))
+    prior = F.when(is_running, F.log(entrants * open_rate))
+    return links.groupBy("campaign").agg(prior.alias("prior"))
 
 
 def _evidence(users: DataFrame) -> DataFrame:
-    """The smoothed log lift of ``campaign_b`` among the openers of ``campaign_a``, as ``weight``."""
+    """As ``weight``, the smoothed log lift of ``campaign_b`` among ``campaign_a``'s openers."""
     baskets = users.select(F.col("opened").alias("campaigns"))
     together = shared_weight(baskets, 1 / F.size("campaigns")).where(
         F.col("campaign_a") != F.col("campaign_b")
@@ -111,7 +117,7 @@ def _rank_by_joins(
     candidates = priors.where(F.col("prior").isNotNull()).withColumn(
         "standing", F.row_number().over(Window.orderBy(F.desc("prior"), "campaign"))
     )
-    received = users.select("userId", F.explode("campaigns").alias("campaign"), F.lit(1).alias("seen"))
+    received = users.select("userId", F.explode("campaigns"), F.lit(1)).toDF(*PAIR, "seen")
     personal = (
         users.select("userId", F.explode("opened").alias("campaign_a"))
         .join(evidence, "campaign_a")
@@ -123,7 +129,7 @@ def _rank_by_joins(
     leading = (
         personal.groupBy("userId")
         .count()
-        .select("userId", F.explode(F.sequence(F.lit(1), F.col("count") + places)).alias("standing"))
+        .withColumn("standing", F.explode(F.sequence(F.lit(1), F.col("count") + places)))
         .join(candidates, "standing")
         .select(*PAIR)
     )

@@ -39,7 +39,8 @@ def segment_users(events: DataFrame, segments: int = 5, seed: int = 1) -> DataFr
         segments = min(segments, points.count())
         if segments < 2:
             return users.withColumn("segment", F.lit(0))
-        spreads = points.select(Summarizer.std(_scaled([1.0] * len(TRAITS)), F.col("count"))).first()
+        unscaled = _scaled([1.0] * len(TRAITS))
+        spreads = points.select(Summarizer.std(unscaled, F.col("count"))).first()
         features = _scaled(spreads[0].toArray().tolist())
         search = KMeans(
             k=segments,

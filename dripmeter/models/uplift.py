@@ -9,8 +9,9 @@ subtracted: a difference in differences.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dripmeter.functions.actions import DELIVERED, OPENED, distinct_opens
-from dripmeter.operators.events import latest_file_date, usable_events
+from dripmeter.functions.actions import DELIVERED, OPENED, is_open
+from dripmeter.operators.events import latest_file_date
+from dripmeter.operators.inboxes import Inboxes, per_user
 from dripmeter.operators.progress import step_additions
 from dripmeter.schemas import PAIR
 from dripmeter.sources.scratch import materialize
@@ -95,51 +96,51 @@ def _before(value: Column) -> Column:
 
 
 def _audience_cells(events: DataFrame) -> DataFrame:
-    """Per campaign, ``day`` and stratum: its users, and their outcomes in the week from that day.
+    """Per campaign, ``day`` and stratum: its users, and their outcomes in the week from then."""
+    followed = [F.date_add("day", offset) for offset in range(FOLLOW_DAYS)]
+    opens = sum(F.zeroifnull(F.try_element_at("opens_ahead", day)) for day in followed)
+    lapses = ~F.arrays_overlap("any_opens_ahead", F.array(*followed))
+    return (
+        per_user(events, _stretches)
+        .withColumn("idle_days", F.explode(F.sequence(F.lit(1), "days")))
+        .withColumn("idle_band", F.floor(F.log2("idle_days")))
+        .withColumn("day", F.date_add("event_date", "idle_days"))
+        .withColumns({"opens": opens, "lapses": lapses.cast("long")})
+        .groupBy("campaign", *STRATUM)
+        .agg(
+            F.count("*").alias("users"),
+            *[F.sum(name).alias(name) for name in OUTCOMES],
+            *[F.sum(F.pow(name, 2)).alias(f"{name}_squared") for name in OUTCOMES],
+        )
+    )
+
 
-    A pair's day of activity stands for the pair until its next one. The windows hold one row per
-    campaign and day of a user.
+def _stretches(inboxes: Inboxes) -> DataFrame:
+    """Each day of a pair's activity, which stands for the pair for the ``days`` to its next one.
+
+    The windows hold one row per campaign and day of a user.
     """
     day, opens = F.col("event_date"), F.col("opens")
     reach = AUDIENCE_DAYS + FOLLOW_DAYS
     pair = Window.partitionBy(*PAIR).orderBy(F.unix_date(day))
-    user_ahead = Window.partitionBy("userId").orderBy(F.unix_date(day)).rangeBetween(1, reach)
-    stretches = (
-        usable_events(events, DELIVERED, OPENED)
+    user = Window.partitionBy("userId").orderBy(F.unix_date(day))
+    open_days = F.collect_set(F.when(opens > 0, day))
+    opens_by_day = F.collect_list(F.when(opens > 0, F.struct(day, opens)))
+    return (
+        inboxes.unique_events(DELIVERED, OPENED)
         .groupBy(*PAIR, day)
-        .agg(distinct_opens().alias("opens"))
-        .withColumn("any_opens_ahead", F.collect_set(F.when(opens > 0, day)).over(user_ahead))
+        .agg(F.count_if(is_open()).alias("opens"))
+        .withColumn("any_opens_ahead", open_days.over(user.rangeBetween(1, reach)))
         .select(
             "campaign",
             day,
             "any_opens_ahead",
-            F.collect_list(F.when(opens > 0, F.struct(day, opens)))
-            .over(pair.rangeBetween(1, reach))
-            .alias("opens_ahead"),
+            F.map_from_entries(opens_by_day.over(pair.rangeBetween(1, reach))).alias("opens_ahead"),
             (F.max(opens).over(pair) > 0).alias("is_opener"),
             F.least(F.datediff(F.lead(day).over(pair), day), F.lit(AUDIENCE_DAYS)).alias("days"),
         )
     )
 
-    def is_followed(other_day: Column) -> Column:
-        return F.datediff(other_day, "day").between(0, FOLLOW_DAYS - 1)
-
-    def add_followed(total: Column, ahead: Column) -> Column:
-        return total + F.when(is_followed(ahead["event_date"]), ahead["opens"]).otherwise(0)
-
-    return (
-        stretches.withColumn("idle_days", F.explode(F.sequence(F.lit(1), "days")))
-        .withColumns({"day": F.date_add(day, "idle_days"), "idle_band": F.floor(F.log2("idle_days"))})
-        .withColumn("opens", F.aggregate("opens_ahead", F.lit(0).cast("long"), add_followed))
-        .withColumn("lapses", (~F.exists("any_opens_ahead", is_followed)).cast("long"))
-        .groupBy("campaign", *STRATUM)
-        .agg(
-            F.count("*").alias("users"),
-            *[F.sum(name).alias(name) for name in OUTCOMES],
-            *[F.sum(F.pow(name, 2)).alias(f"{name}_squared") for name in OUTCOMES],
-        )
-    )
-
 
 def _variance(total: Column, squares: Column, users: Column) -> Column:
     return F.greatest(squares / users - F.pow(total / users, 2), F.lit(0.0))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from dripmeter.functions.actions import DELIVERED, OPENED, action_counts, is_open
 from dripmeter.operators.cooccurrence import baskets_of, diffuse, shared_weight
-from dripmeter.operators.events import unique_events, usable_events
+from dripmeter.operators.events import usable_events
+from dripmeter.operators.inboxes import Inboxes, per_user
 from dripmeter.schemas import DOUBLE, INT, LONG, PAIR, TEXT, struct
 from dripmeter.sources.scratch import materialize, temporary_folder
 from dripmeter.sources.tables import save
@@ -57,31 +58,36 @@ def adjusted_open_rates(events: DataFrame, penalty: float = 5.0) -> DataFrame:
     ridge ``penalty``. Given the campaign effects the user effects have a closed form; putting that
     in leaves a fixed point over campaigns alone, which ``diffuse`` finds.
     """
-    rates = materialize(
-        unique_events(events, DELIVERED, OPENED)
-        .groupBy(*PAIR)
-        .agg(*action_counts())
-        .where(F.col("delivered") > 0)
-        .select(*PAIR, F.least(F.col("opened") / F.col("delivered"), F.lit(1.0)).alias("rate")),
-        "open-rates",
-    )
-    mean = rates.agg(F.avg("rate")).first()[0] or 0.0
-    baskets = baskets_of(rates, F.sum(F.col("rate") - mean).alias("surplus"))
+    rate, users = F.col("rate"), F.col("users")
+
+    def rated_baskets(inboxes: Inboxes) -> DataFrame:
+        pairs = (
+            inboxes.unique_events(DELIVERED, OPENED)
+            .groupBy(*PAIR)
+            .agg(*action_counts())
+            .where(F.col("delivered") > 0)
+            .withColumn("rate", F.least(F.col("opened") / F.col("delivered"), F.lit(1.0)))
+        )
+        rates = F.collect_list(F.struct("campaign", rate)).alias("rates")
+        return baskets_of(pairs, rates, F.avg(rate).alias("user_rate"))
+
+    baskets = materialize(per_user(events, rated_baskets), "open-rates")
+    pairs = baskets.select("campaigns", "user_rate", F.inline("rates"))
+    mean = pairs.agg(F.avg(rate)).first()[0] or 0.0
     shrinkage = 1 / (F.size("campaigns") + penalty)
-    due_to_users = (
-        baskets.select(F.explode("campaigns").alias("campaign"), (F.col("surplus") * shrinkage).alias("due"))
-        .groupBy("campaign")
-        .agg(F.sum("due").alias("due"))
+    due_to_user = (F.col("user_rate") - mean) * F.size("campaigns") * shrinkage
+    raw = pairs.groupBy("campaign").agg(
+        F.count("*").alias("users"),
+        F.avg(rate).alias("raw_rate"),
+        F.sum(rate - mean - due_to_user).alias("unexplained"),
     )
-    raw = rates.groupBy("campaign").agg(F.count("*").alias("users"), F.avg("rate").alias("raw_rate"))
-    gain = 1 / (F.col("users") + penalty)
-    unexplained = (F.col("raw_rate") - mean) * F.col("users") - F.col("due")
-    terms = raw.join(due_to_users, "campaign").withColumns(
-        {"value": F.lit(0.0), "base": unexplained * gain, "gain": gain}
+    gain = 1 / (users + penalty)
+    terms = {"value": F.lit(0.0), "base": F.col("unexplained") * gain, "gain": gain}
+    effects = diffuse(
+        baskets, shrinkage, raw.withColumns(terms), MAX_EFFECT_STEPS, EFFECT_TOLERANCE
     )
-    effects = diffuse(baskets, shrinkage, terms, MAX_EFFECT_STEPS, EFFECT_TOLERANCE)
     return raw.join(effects, "campaign").select(
-        *raw.columns, (F.col("value") + mean).alias("adjusted_rate")
+        "campaign", users, "raw_rate", (F.col("value") + mean).alias("adjusted_rate")
     )
 
 

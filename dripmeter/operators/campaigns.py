@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dripmeter.functions.labels import labels_that_hold
 from dripmeter.functions.times import strict_date
+from dripmeter.operators.events import latest_file_date
 from dripmeter.schemas import OVERVIEW, SNAPSHOTS
 
 CAMPAIGN_VALUES = OVERVIEW.names[1:]
@@ -31,7 +32,8 @@ def overview_columns() -> dict[str, Column]:
 
 def flatten_listings(listings: DataFrame, *also: Column) -> DataFrame:
     """Id, name, number of steps and schedule of every listing."""
-    return listings.select(*[value.alias(name) for name, value in overview_columns().items()], *also)
+    flat = [value.alias(name) for name, value in overview_columns().items()]
+    return listings.select(*flat, *also)
 
 
 def dated_listings(listings: DataFrame) -> DataFrame:
@@ -56,6 +58,14 @@ def daily_snapshots(listings: DataFrame, earlier: DataFrame | None = None) -> Da
     return one_per_day(snapshots if earlier is None else snapshots.unionByName(earlier))
 
 
+def running_campaigns(listings: DataFrame) -> DataFrame:
+    """The latest list's snapshots of the campaigns that are scheduled to run on its date."""
+    latest_list = listings.where(F.col("file_date") == latest_file_date(listings))
+    is_running = F.col("snapshot_date").between(F.col("start_date"), F.col("end_date"))
+    scheduled = dated_listings(latest_list).where(is_running)
+    return daily_snapshots(latest_list).join(scheduled, "campaign_id", "left_semi")
+
+
 def changes_only(snapshots: DataFrame, values: list[str] = CAMPAIGN_VALUES) -> DataFrame:
     """Shrink daily snapshots to one version per change of ``values``.
 
@@ -132,7 +142,7 @@ def list_changes(listings: DataFrame) -> DataFrame:
     list_dates = (
         listings.select(F.col("file_date").alias("snapshot_date"))
         .distinct()
-        .select(day, F.lag(day).over(calendar).alias("last"), F.lead(day).over(calendar).alias("next"))
+        .withColumns({"last": F.lag(day).over(calendar), "next": F.lead(day).over(calendar)})
     )
     listed = daily_snapshots(listings).join(list_dates, "snapshot_date")
     values = F.struct(*CAMPAIGN_VALUES)
@@ -187,7 +197,7 @@ def step_catalog(listings: DataFrame) -> DataFrame:
             F.count_distinct("file_date").alias("days_listed"),
         )
     )
-    debuts = listings.groupBy(F.col("id").alias("campaign_id")).agg(F.min("file_date").alias("debut"))
+    debuts = listings.groupBy("id").agg(F.min("file_date")).toDF("campaign_id", "debut")
     reuse = steps.groupBy("template_id").agg(
         F.count_distinct("campaign_id").alias("template_campaigns")
     )

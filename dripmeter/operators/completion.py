@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dripmeter.functions.times import valid_on
-from dripmeter.operators.campaigns import catalog_of, daily_snapshots, dated_listings
-from dripmeter.operators.events import latest_file_date
+from dripmeter.operators.campaigns import catalog_of, daily_snapshots, running_campaigns
 from dripmeter.operators.state import summarize_state
 from dripmeter.schemas import USER_STATE
 
@@ -98,15 +97,10 @@ def carried_forward_report(state: DataFrame, versions: DataFrame) -> DataFrame:
 
 def running_campaigns_report(state: DataFrame, listings: DataFrame) -> DataFrame:
     """The report for the campaigns that run on the latest list's date, with or without users."""
-    today = F.col("snapshot_date")
-    latest_list = listings.where(F.col("file_date") == latest_file_date(listings))
-    scheduled = dated_listings(latest_list).where(
-        today.between(F.col("start_date"), F.col("end_date"))
-    )
-    running = daily_snapshots(latest_list).join(scheduled, "campaign_id", "left_semi")
     matched = summarize_state(state).join(daily_snapshots(listings), _same_campaign_and_date())
     return _ranked(
-        running.select("campaign_id", "campaign_name")
+        running_campaigns(listings)
+        .select("campaign_id", "campaign_name")
         .join(_mean_completion(matched, "campaign_id"), "campaign_id", "left")
         .fillna({"users": 0})
     )

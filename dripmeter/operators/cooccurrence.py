@@ -105,7 +105,7 @@ def diffuse(
 def _diffuse_by_joins(
     baskets: DataFrame, weight: Column, campaigns: DataFrame, steps: int, tolerance: float
 ) -> DataFrame:
-    links = baskets.select("userId", weight.alias("weight"), F.explode("campaigns").alias("campaign"))
+    links = baskets.withColumn("weight", weight).withColumn("campaign", F.explode("campaigns"))
     values = campaigns
     for _ in range(steps):
         handed = (
@@ -113,7 +113,8 @@ def _diffuse_by_joins(
             .groupBy("userId")
             .agg(F.sum(F.col("value") * F.col("weight")).alias("handed"))
         )
-        received = links.join(handed, "userId").groupBy("campaign").agg(F.sum("handed").alias("got"))
+        shares = links.join(handed, "userId")
+        received = shares.groupBy("campaign").agg(F.sum("handed").alias("got"))
         updated = F.col("base") + F.col("gain") * F.col("got")
         values = materialize(
             values.join(received, "campaign").select(

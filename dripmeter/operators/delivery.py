@@ -11,11 +11,10 @@ from dripmeter.functions.actions import (
     is_delivery,
     is_failure,
 )
-from dripmeter.functions.times import DAY, WEEK, leading_date, period_of, second_to_time
+from dripmeter.functions.times import DAY, WEEK, period_of, second_to_time
 from dripmeter.operators.events import unique_events, usable_events
 from dripmeter.operators.inboxes import Inboxes, per_user
-from dripmeter.operators.timelines import with_wait_for
-from dripmeter.schemas import EVENT_KEY, PAIR
+from dripmeter.schemas import PAIR
 
 
 def delivery_rollup(events: DataFrame) -> DataFrame:
@@ -38,11 +37,9 @@ def delivery_rollup(events: DataFrame) -> DataFrame:
     }
 
     def user_days(inboxes: Inboxes) -> DataFrame:
-        rows = usable_events(inboxes.rows, DELIVERED, OPENED, FAILED).select(*EVENT_KEY)
         return (
-            inboxes.gather(rows)
-            .distinct()
-            .groupBy(*PAIR, leading_date(F.col("eventTimestamp")).alias("event_date"))
+            inboxes.unique_events(DELIVERED, OPENED, FAILED)
+            .groupBy(*PAIR, "event_date")
             .agg(*action_counts(), F.bool_or(~is_failure()).alias("reached"))
             .withColumns(credited)
         )
@@ -68,33 +65,28 @@ def delivery_rollup(events: DataFrame) -> DataFrame:
 
 def recovery_after_failures(events: DataFrame, within: int = DAY) -> DataFrame:
     """Per campaign: how many failures a delivery followed ``within`` seconds, and how soon."""
-    failed, wait = F.col("failed"), F.col("wait")
+    time, failed = -F.col("second"), F.col("failure").isNotNull()
+    wait = F.col("next_delivery") - time
+    recovery = F.when(failed & (wait <= within), wait)
 
     def pair_totals(inboxes: Inboxes) -> DataFrame:
-        rows = usable_events(inboxes.rows, DELIVERED, OPENED, FAILED).select(
+        backwards = usable_events(inboxes.rows, DELIVERED, OPENED, FAILED).select(
             *PAIR,
-            "second",
+            time.alias("second"),
             is_delivery().alias("delivered"),
             F.when(is_failure(), F.col("eventTimestamp")).alias("failure"),
         )
-        marks = (
-            inboxes.gather(rows)
-            .groupBy(*PAIR, "second")
-            .agg(
-                F.count_distinct("failure").alias("failed"),
-                F.bool_or("delivered").alias("delivered"),
-                F.bool_or(F.col("failure").isNull()).alias("reached"),
-            )
+        ahead = inboxes.with_earlier(
+            inboxes.distinct(backwards),
+            PAIR,
+            "delivered",
+            next_delivery=(F.min, F.when(F.col("delivered"), time)),
         )
-        return (
-            with_wait_for(marks, PAIR, F.col("delivered"), within)
-            .groupBy(*PAIR)
-            .agg(
-                F.sum(failed).alias("failures"),
-                F.sum(F.when(wait.isNotNull(), failed).otherwise(0)).alias("recovered"),
-                F.sum(wait * failed).alias("waited"),
-                F.bool_or("reached").alias("reached"),
-            )
+        return ahead.groupBy(*PAIR).agg(
+            F.count_if(failed).alias("failures"),
+            F.count(recovery).alias("recovered"),
+            F.sum(recovery).alias("waited"),
+            F.bool_or(~failed).alias("reached"),
         )
 
     failures, recovered = F.sum("failures"), F.sum("recovered")

@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dripmeter.functions.actions import is_failure
+from dripmeter.functions.actions import is_failure, is_open
 from dripmeter.functions.times import leading_date, leading_second, starts_with_time
 from dripmeter.schemas import EVENT_KEY
 
@@ -18,6 +18,14 @@ def drop_copies(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(EVENT_KEY + file_date_if_any(events))
 
 
+def drop_resent_opens(events: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Leave out the opens that ``earlier`` holds too. No other copy can change user state."""
+    known = earlier.where(is_open()).select(*EVENT_KEY).distinct()
+    events = events.select(*EVENT_KEY)
+    new_opens = events.where(is_open()).distinct().join(known, EVENT_KEY, "left_anti")
+    return events.where(~is_open().eqNullSafe(True)).unionByName(new_opens)
+
+
 def drop_failures(events: DataFrame) -> DataFrame:
     """Leave out failed deliveries and rows without an action: neither reached the user."""
     return events.where(~is_failure())

@@ -37,10 +37,18 @@ def log_files(contents: DataFrame, names: DataFrame | None = None) -> DataFrame:
     rows = contents.select("file_name", "layout", "position")
     if names is not None:
         rows = rows.unionByName(names, allowMissingColumns=True)
-    layout = F.coalesce(F.get(F.collect_set("layout"), 0), F.lit("blank"))
-    return rows.groupBy("file_name").agg(
-        F.count("position").alias("records"), F.when(layout != "array", layout).alias("reason")
+
+    def has_layout(layout: str) -> Column:
+        return F.bool_or(F.col("layout") == layout)
+
+    reason = (
+        F.when(has_layout("array"), None)
+        .when(has_layout("lines"), "lines")
+        .when(has_layout("broken"), "broken")
+        .otherwise("blank")
     )
+    records = F.count("position").alias("records")
+    return rows.groupBy("file_name").agg(records, reason.alias("reason"))
 
 
 def describe_files(files: DataFrame) -> DataFrame:
@@ -105,9 +113,9 @@ def field_census(files: DataFrame, record: StructType) -> DataFrame:
     tagged = F.regexp_replace("body", _JSON_STRING, '"s$1"')
     objects = F.explode(json_text.object_array(tagged, MapType(TEXT, TEXT)))
     shapes = (
-        files.select(F.to_date("landed_at").alias("landed_date"), "file_name", objects.alias("fields"))
+        files.select("landed_at", "file_name", objects.alias("fields"))
         .groupBy(
-            "landed_date",
+            F.to_date("landed_at").alias("landed_date"),
             "file_name",
             F.map_keys("fields").alias("tagged_names"),
             F.transform(F.map_values("fields"), lambda text: text.substr(1, 1)).alias("initials"),

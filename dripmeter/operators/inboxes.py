@@ -9,10 +9,12 @@ routes give the same rows: which one a user takes affects only the speed.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dripmeter.operators.events import usable_events, with_times
 from dripmeter.operators.timelines import Measure, with_earlier, with_earlier_by_hour
+from dripmeter.schemas import EVENT_KEY, PAIR
 from dripmeter.session import shuffle_partitions
 
 SAMPLED_SHARE = 0.01
@@ -27,10 +29,29 @@ class Inboxes:
     rows: DataFrame
     flooded: bool
 
+    def where(self, condition: Column) -> "Inboxes":
+        return Inboxes(self.rows.where(condition), self.flooded)
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each user's share of ``rows`` into one task, if it fits. Narrow the rows first."""
         return rows if self.flooded else rows.repartition("userId")
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """``gather`` the different ``rows``.
+
+        Ordinary users' rows are sorted by pair and then by the other columns, from left to right,
+        which puts copies next to each other. A window in that order needs no further sort.
+        """
+        if self.flooded:
+            return rows.distinct()
+        in_order = Window.partitionBy(*PAIR).orderBy(*rows.drop(*PAIR).columns)
+        is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+        return self.gather(rows).withColumn("is_first", is_first).where("is_first").drop("is_first")
+
+    def unique_events(self, *actions: str) -> DataFrame:
+        """``events.unique_events`` of these users, gathered."""
+        return with_times(self.distinct(usable_events(self.rows, *actions).select(*EVENT_KEY)))
+
     def with_earlier(
         self, rows: DataFrame, keys: list[str], *ties: str, **measures: Measure
     ) -> DataFrame:

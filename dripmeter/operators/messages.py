@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dripmeter.functions.actions import DELIVERED, OPENED, is_delivery, is_open
-from dripmeter.functions.times import DAY, hour_of_day, second_to_date, second_to_time
+from dripmeter.functions.times import hour_of_day, second_to_date, second_to_time
 from dripmeter.operators.campaigns import listed_steps
 from dripmeter.operators.events import drop_failures, usable_events
 from dripmeter.operators.inboxes import Inboxes, per_user
 from dripmeter.operators.percentiles import histogram, percentile
-from dripmeter.operators.timelines import with_wait_for, with_week_before
+from dripmeter.operators.timelines import with_week_before
 from dripmeter.schemas import PAIR
 
 
@@ -30,11 +30,11 @@ def message_timeline(inboxes: Inboxes) -> DataFrame:
     activity = usable_events(drop_failures(inboxes.rows)).select(
         *PAIR,
         second,
-        is_delivery().alias("delivered"),
         F.when(is_open(), F.col("eventTimestamp")).alias("open_timestamp"),
+        is_delivery().alias("delivered"),
     )
     timeline = inboxes.with_earlier(
-        inboxes.gather(activity).distinct(),
+        inboxes.distinct(activity),
         PAIR,
         "open_timestamp",
         last_delivery=(F.max, F.when(delivered, second)),
@@ -57,47 +57,34 @@ def message_timeline(inboxes: Inboxes) -> DataFrame:
 def delivered_messages(inboxes: Inboxes) -> DataFrame:
     """One row per message: its ``second``, whether it was ``opened``, and after what ``delay``.
 
-    This looks ahead from each delivery, by looking back over negated times.
+    ``wait`` is the time to the pair's next open, even if that belongs to a later message. This
+    looks ahead from each delivery, by looking back over negated times.
     """
-    sent, is_opening = F.col("sent"), F.col("is_open")
-    moments = usable_events(inboxes.rows, DELIVERED, OPENED).select(
-        *PAIR, F.col("second").alias("sent"), is_open().alias("is_open")
+    time, delivered = -F.col("second"), F.col("delivered")
+    backwards = usable_events(inboxes.rows, DELIVERED, OPENED).select(
+        *PAIR, time.alias("second"), is_delivery().alias("delivered")
     )
-    backwards = {"second": -sent, "is_delivery": ~is_opening}
     ahead = inboxes.with_earlier(
-        inboxes.gather(moments).distinct().withColumns(backwards),
+        inboxes.distinct(backwards),
         PAIR,
-        "is_delivery",
-        next_open=(F.min, F.when(is_opening, sent)),
-        next_delivery=(F.min, F.when(~is_opening, sent)),
+        "delivered",
+        next_open=(F.min, F.when(~delivered, time)),
+        next_delivery=(F.min, F.when(delivered, time)),
     )
     next_open = F.col("next_open")
     opened = F.coalesce(next_open < F.col("next_delivery"), next_open.isNotNull())
-    return ahead.where("is_delivery").select(
+    return ahead.where(delivered).select(
         *PAIR,
-        sent.alias("second"),
+        time.alias("second"),
         opened.alias("opened"),
-        F.when(opened, next_open - sent).alias("delay"),
-        "next_delivery",
-    )
-
-
-def message_marks(events: DataFrame) -> DataFrame:
-    """Per pair and ``second``: whether a message was ``delivered`` and whether one ``opened``."""
-    return (
-        usable_events(events, DELIVERED, OPENED)
-        .groupBy(*PAIR, "second")
-        .agg(F.bool_or(is_delivery()).alias("delivered"), F.bool_or(is_open()).alias("opened"))
+        F.when(opened, next_open - time).alias("delay"),
+        (next_open - time).alias("wait"),
     )
 
 
-def deliveries_answered(marks: DataFrame, within: int = DAY) -> DataFrame:
-    """The deliveries in ``message_marks``; ``answered`` if any open came ``within`` seconds."""
-    return (
-        with_wait_for(marks, PAIR, F.col("opened"), within)
-        .where("delivered")
-        .select(*PAIR, "second", (F.col("opened") | F.col("wait").isNotNull()).alias("answered"))
-    )
+def is_answered(within: int) -> Column:
+    """Whether any open followed one of ``delivered_messages`` in at most ``within`` seconds."""
+    return F.coalesce(F.col("wait") <= within, F.lit(False))
 
 
 def attribute_opens(events: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dripmeter.functions.actions import DELIVERED, OPENED, is_delivery, is_open
-from dripmeter.functions.times import second_to_date, valid_on
-from dripmeter.operators.campaigns import longest_step_lists, steps_in_force
+from dripmeter.functions.times import DAY, date_to_second, period_of, second_to_date, valid_on
+from dripmeter.operators.campaigns import longest_step_lists, running_campaigns, steps_in_force
 from dripmeter.operators.completion import match_snapshots, with_completion
-from dripmeter.operators.events import usable_events
+from dripmeter.operators.events import latest_file_date, usable_events
 from dripmeter.operators.inboxes import Inboxes, per_user
 from dripmeter.operators.messages import message_timeline
 from dripmeter.operators.percentiles import histogram, percentile
@@ -36,7 +36,8 @@ def penalty_of_current_steps(state: DataFrame, snapshots: DataFrame) -> DataFram
 
 def completion_spread(state: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per campaign, its users by stage of completion, with the median and the 90th percentile."""
-    measured = with_completion(match_snapshots(state, snapshots.where(F.col("number_of_steps") > 0)))
+    with_steps = snapshots.where(F.col("number_of_steps") > 0)
+    measured = with_completion(match_snapshots(state, with_steps))
     completion = F.col("value")
     stages = {
         "not_started": completion <= 0,
@@ -144,6 +145,17 @@ def step_funnel(state: DataFrame, listings: DataFrame) -> DataFrame:
     ).where(step > 0)
 
 
+def stalled_states(state: DataFrame, listings: DataFrame, idle_days: int = 7) -> DataFrame:
+    """Users who began a running campaign but have had no activity in it for ``idle_days``."""
+    opens, steps = F.col("open_count"), F.col("number_of_steps")
+    idle = F.datediff("snapshot_date", "last_event_date")
+    return (
+        state.join(running_campaigns(listings), F.col("campaign") == F.col("campaign_id"))
+        .where((opens > 0) & (opens < steps) & (idle >= idle_days))
+        .select(*PAIR, opens, (steps - opens).alias("steps_left"), "last_event_date", "end_date")
+    )
+
+
 def first_completions(marks: DataFrame, steps: DataFrame) -> DataFrame:
     """Per pair, the first ``second`` at which its opens reached that day's ``steps_in_force``.
 
@@ -174,16 +186,9 @@ def earliest_completions(completions: DataFrame) -> DataFrame:
 
 def completion_times(events: DataFrame, listings: DataFrame) -> DataFrame:
     """Per campaign: starters, finishers, and the time from the first message to finishing."""
-    has_finished = F.col("opened") & (F.col("opens_so_far") >= F.col("number_of_steps"))
-    duration = F.min(F.when(has_finished, F.col("second"))) - F.min("second")
-
-    def durations(inboxes: Inboxes) -> DataFrame:
-        timeline = message_timeline(inboxes).join(steps_in_force(listings), _in_force(), "left")
-        return timeline.groupBy(*PAIR).agg(duration.alias("duration"))
-
-    journeys = per_user(events, durations)
+    duration = F.col("finished") - F.col("started")
     return (
-        histogram(journeys, ["campaign"], F.col("duration"), F.count("*").alias("users"))
+        histogram(_journeys(events, listings), ["campaign"], duration, F.count("*").alias("users"))
         .groupBy("campaign")
         .agg(
             F.sum("users").alias("starters"),
@@ -194,6 +199,42 @@ def completion_times(events: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
+def completion_curves(events: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per campaign, the share of starters who finish by each ``day`` from their own start.
+
+    Recent starters have had little time, and counting them as not finished would make a young
+    campaign look bad. As in Kaplan and Meier's estimate, a user counts only on the days for which
+    they were ``observed``. There is a row for each day on which somebody finished.
+    """
+    started, finished, end = F.col("started"), F.col("finished"), F.col("end")
+    days = (
+        _journeys(events, listings)
+        .withColumn("end", date_to_second(latest_file_date(events)) + DAY - 1)
+        .where(started <= end)
+        .groupBy("campaign", period_of(F.least(finished, end) - started, DAY).alias("day"))
+        .agg(F.count("*").alias("observed"), F.count_if(finished <= end).alias("finishers"))
+    )
+    campaign = Window.partitionBy("campaign")
+    unfinished = F.product(1 - F.col("finishers") / F.col("observed"))
+    return (
+        days.withColumn("observed", F.sum("observed").over(campaign.orderBy(F.desc("day"))))
+        .where(F.col("finishers") > 0)
+        .withColumn("finished_share", 1 - unfinished.over(campaign.orderBy("day")))
+    )
+
+
+def _journeys(events: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per pair, the second at which it ``started`` and that at which it ``finished``, if it did."""
+    has_finished = F.col("opened") & (F.col("opens_so_far") >= F.col("number_of_steps"))
+    finished = F.min(F.when(has_finished, F.col("second"))).alias("finished")
+
+    def journeys(inboxes: Inboxes) -> DataFrame:
+        timeline = message_timeline(inboxes).join(steps_in_force(listings), _in_force(), "left")
+        return timeline.groupBy(*PAIR).agg(F.min("second").alias("started"), finished)
+
+    return per_user(events, journeys)
+
+
 def _in_force() -> Column:
     """Joins a row to the one of ``steps_in_force`` that held at its ``second``."""
     return (F.col("campaign") == F.col("campaign_id")) & valid_on(second_to_date(F.col("second")))

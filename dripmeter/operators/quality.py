@@ -13,6 +13,7 @@ from dripmeter.operators.campaigns import (
     overview_columns,
 )
 from dripmeter.operators.events import event_defect, usable_events, with_times
+from dripmeter.operators.inboxes import Inboxes, per_user
 from dripmeter.operators.state import UNDATED, has_pair
 from dripmeter.schemas import EVENT_KEY, EVENTS, PAIR
 from dripmeter.session import shuffle_partitions
@@ -65,6 +66,11 @@ def rejected_listings(listings: DataFrame) -> DataFrame:
     return judge_listings(listings).where(F.col("reason").isNotNull())
 
 
+def rejected_snapshots(snapshots: DataFrame) -> DataFrame:
+    """The snapshots that belong to no campaign, with a ``reason``."""
+    return snapshots.where(F.col("campaign_id").isNull()).withColumn("reason", F.lit("null_id"))
+
+
 def listing_problems(listings: DataFrame) -> DataFrame:
     """Per date, campaign and problem, the number of listings that have it."""
     lacks_template = F.exists("steps", lambda step: step["templateId"].isNull())
@@ -135,12 +141,13 @@ def audit_tables(state: DataFrame, snapshots: DataFrame) -> DataFrame:
         .groupBy(*PAIR, "known")
         .agg(F.count("*").alias("size"), F.count_if(is_dated).alias("dated"))
     )
+    is_unknown = F.col("campaign").isNotNull() & F.col("known").isNull()
     state_checks = _count_bad_rows(
         pairs,
         state_null_key=F.when(~has_pair(), size),
         state_repeated_key=F.when(has_pair() & (size > 1), size),
         state_undated=size - F.col("dated"),
-        state_unknown_campaign=F.when(F.col("campaign").isNotNull() & F.col("known").isNull(), size),
+        state_unknown_campaign=F.when(is_unknown, size),
     )
 
     has_id = F.col("campaign_id").isNotNull()
@@ -161,11 +168,16 @@ def audit_tables(state: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def arrival_profile(events: DataFrame) -> DataFrame:
     """By days between an event and its file: first arrivals, copies, and the share in by then."""
-    deliveries = usable_events(events).groupBy(*EVENT_KEY, "file_date").count()
     is_first = F.col("file_date") == F.min("file_date").over(Window.partitionBy(*EVENT_KEY))
     first, copies = F.col("is_first"), F.col("count")
+
+    def arrivals_of(inboxes: Inboxes) -> DataFrame:
+        filed = usable_events(inboxes.rows).select(*EVENT_KEY, "file_date")
+        counted = inboxes.gather(filed).groupBy(*filed.columns).count()
+        return with_times(counted.withColumn("is_first", is_first))
+
     lags = (
-        with_times(deliveries.withColumn("is_first", is_first))
+        per_user(events, arrivals_of)
         .groupBy(F.datediff("file_date", "event_date").alias("lag_days"))
         .agg(
             F.count_if(first).alias("first_arrivals"),
@@ -174,9 +186,8 @@ def arrival_profile(events: DataFrame) -> DataFrame:
         )
     )
     arrivals = F.sum("first_arrivals")
-    return lags.withColumn(
-        "arrived_share", arrivals.over(Window.orderBy("lag_days")) / arrivals.over(Window.partitionBy())
-    )
+    share = arrivals.over(Window.orderBy("lag_days")) / arrivals.over(Window.partitionBy())
+    return lags.withColumn("arrived_share", share)
 
 
 def events_off_schedule(events: DataFrame, listings: DataFrame) -> DataFrame:

@@ -1,14 +1,22 @@
 """User state: opens so far and the date of the last activity, per user and campaign."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dripmeter.functions.actions import OPENED, distinct_opens
+from dripmeter.functions.actions import OPENED, is_open
 from dripmeter.functions.times import valid_on
-from dripmeter.operators.events import drop_failures, file_date_if_any, usable_events
-from dripmeter.schemas import PAIR, USER_STATE
+from dripmeter.operators.events import (
+    drop_copies,
+    drop_failures,
+    file_date_if_any,
+    usable_events,
+    with_times,
+)
+from dripmeter.operators.inboxes import Inboxes, per_user
+from dripmeter.schemas import EVENT_KEY, PAIR, USER_STATE
 
 # The last-activity date of a state for which no real date is known.
 UNDATED = date(1900, 1, 1)
@@ -16,31 +24,54 @@ UNDATED = date(1900, 1, 1)
 MAX_FILTERED_CAMPAIGNS = 2048
 
 
+def activity_entries(events: DataFrame, recount_copies: bool = False) -> DataFrame:
+    """Raw events as rows of user state, which are yet to be added up.
+
+    An open counts once or, with ``recount_copies``, once on each ``file_date`` that brought it,
+    as in daily runs. Other actions only move a date, which a copy cannot do twice. So only the
+    opens are shuffled to find copies.
+    """
+    day = file_date_if_any(events) if recount_copies else []
+    opens = drop_copies(usable_events(events, OPENED).select(*EVENT_KEY, *day))
+    others = usable_events(drop_failures(events).where(~is_open()))
+    return as_entries(with_times(opens), *day).unionByName(as_entries(others, *day))
+
+
+def as_entries(events: DataFrame, *also: str) -> DataFrame:
+    """Each of ``usable_events`` as the state that it would leave on its own."""
+    opens = is_open().cast("long").alias("open_count")
+    return events.select(*also, *PAIR, opens, F.col("event_date").alias("last_event_date"))
+
+
+def add_up(entries: DataFrame, *also: str) -> DataFrame:
+    """Per pair, and per value of the columns ``also``: all opens and the latest date."""
+    return entries.groupBy(*also, *PAIR).agg(
+        F.sum("open_count").alias("open_count"), F.max("last_event_date").alias("last_event_date")
+    )
+
+
 def daily_activity(events: DataFrame) -> DataFrame:
     """Each ``file_date``'s change to user state, from raw events."""
-    return _activity(events, ["file_date", *PAIR], distinct_opens())
+    return add_up(activity_entries(events, recount_copies=True), "file_date")
 
 
 def activity_as_received(events: DataFrame) -> DataFrame:
     """What daily runs over the raw events add up to: a copy on another day counts again."""
-    return _activity(events, PAIR, distinct_opens(*file_date_if_any(events)))
+    return add_up(activity_entries(events, recount_copies=True))
 
 
 def activity_counted_once(events: DataFrame) -> DataFrame:
     """User state from raw events, with each event counted once whichever files brought it."""
-    return _activity(events, PAIR, distinct_opens())
+    return add_up(activity_entries(events))
 
 
 def add_activity(state: DataFrame, activity: DataFrame) -> DataFrame:
     """Add up the opens and keep the later date, for every pair on either side.
 
     A union and an aggregate, unlike a full outer join, combine rows before the shuffle and
-    tolerate a pair that occurs more than once.
+    tolerate a pair that occurs more than once. So ``activity_entries`` can be added as they are.
     """
-    both = state.select(*USER_STATE.names).unionByName(activity.select(*USER_STATE.names))
-    return both.groupBy(*PAIR).agg(
-        F.sum("open_count").alias("open_count"), F.max("last_event_date").alias("last_event_date")
-    )
+    return add_up(state.select(*USER_STATE.names).unionByName(activity.select(*USER_STATE.names)))
 
 
 def merge_state(state: DataFrame, activity: DataFrame) -> DataFrame:
@@ -49,6 +80,16 @@ def merge_state(state: DataFrame, activity: DataFrame) -> DataFrame:
     return merged.withColumn("last_event_date", F.greatest("last_event_date", F.lit(UNDATED)))
 
 
+def continue_state(
+    state: DataFrame,
+    activity: DataFrame,
+    merge: Callable[[DataFrame, DataFrame], DataFrame] = merge_state,
+) -> DataFrame:
+    """Add stored ``activity`` to merged state. Campaigns without any pass through unshuffled."""
+    is_touched = touched_by(activity)
+    return merge(state.where(is_touched), activity).unionByName(state.where(~is_touched))
+
+
 def touched_by(activity: DataFrame, limit: int = MAX_FILTERED_CAMPAIGNS) -> Column:
     """A filter that keeps at least the states which ``activity`` can change.
 
@@ -95,6 +136,17 @@ def state_versions(activity: DataFrame) -> DataFrame:
     )
 
 
+def state_history(events: DataFrame) -> DataFrame:
+    """``state_versions`` straight from raw events, in one shuffle."""
+
+    def versions(inboxes: Inboxes) -> DataFrame:
+        filed = usable_events(drop_failures(inboxes.rows)).select("file_date", *EVENT_KEY)
+        entries = as_entries(with_times(inboxes.distinct(filed)), "file_date")
+        return state_versions(add_up(entries, "file_date"))
+
+    return per_user(events, versions)
+
+
 def state_on(versions: DataFrame, day: date) -> DataFrame:
     """User state as it stood after the run of ``day``, from ``state_versions``."""
     return versions.where(valid_on(F.lit(day))).select(*USER_STATE.names)
@@ -132,11 +184,3 @@ def double_counted_opens(events: DataFrame) -> DataFrame:
         )
         .where(F.col("first_wrong_date").isNotNull())
     )
-
-
-def _activity(events: DataFrame, keys: list[str], opens: Column) -> DataFrame:
-    return (
-        usable_events(drop_failures(events))
-        .groupBy(*keys)
-        .agg(opens.alias("open_count"), F.max("event_date").alias("last_event_date"))
-    )

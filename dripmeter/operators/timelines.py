@@ -19,10 +19,11 @@ Measure = tuple[Callable[[str], Column], Column]
 def with_earlier(rows: DataFrame, keys: list[str], *ties: str, **measures: Measure) -> DataFrame:
     """Add each measure, taken over all earlier rows of the key; null if there are none.
 
-    Rows are ordered by ``second`` and then by the ``ties``, nulls first.
+    Rows are ordered by ``second`` and then by the ``ties``, nulls first. Without ``ties``, no row
+    of the same second is earlier.
     """
-    in_order = Window.partitionBy(*keys).orderBy("second", *ties)
-    return rows.withColumns(_values(measures)).withColumns(_over_earlier(measures, in_order))
+    earlier = _earlier_rows(keys, "second", *ties)
+    return rows.withColumns(_values(measures)).withColumns(_taken_over(earlier, measures))
 
 
 def with_earlier_by_hour(
@@ -36,41 +37,16 @@ def with_earlier_by_hour(
     carried = (
         hourly.groupBy(*keys, "hour")
         .agg(*[combine(name).alias(name) for name, (combine, _) in measures.items()])
-        .withColumns(_over_earlier(measures, Window.partitionBy(*keys).orderBy("hour")))
+        .withColumns(_taken_over(_earlier_rows(keys, "hour"), measures))
     )
-    within_hour = Window.partitionBy(*keys, "hour").orderBy("second", *ties)
     return (
         hourly.unionByName(carried, allowMissingColumns=True)
-        .withColumns(_over_earlier(measures, within_hour))
+        .withColumns(_taken_over(_earlier_rows([*keys, "hour"], "second", *ties), measures))
         .where(F.col("second").isNotNull())
         .drop("hour")
     )
 
 
-def with_wait_for(marks: DataFrame, keys: list[str], awaited: Column, limit: int) -> DataFrame:
-    """Add ``wait``: the seconds to the key's next later mark that is ``awaited``.
-
-    It is null if that takes longer than ``limit``. So a week only has to see that far into the
-    next, whose first awaited marks are lent to it.
-    """
-    if limit > WEEK:
-        raise ValueError("the limit cannot exceed a week")
-    early_in_week = awaited & (F.pmod("second", F.lit(WEEK)) < limit)
-    weeks = F.when(early_in_week, F.array(_week() - 1, _week())).otherwise(F.array(_week()))
-    later = (
-        Window.partitionBy(*keys, "week")
-        .orderBy(F.desc("second"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        marks.withColumn("week", F.explode(weeks))
-        .withColumn("wait", F.min(F.when(awaited, F.col("second"))).over(later) - F.col("second"))
-        .where(F.col("week") == _week())
-        .withColumn("wait", F.when(F.col("wait") <= limit, F.col("wait")))
-        .drop("week")
-    )
-
-
 def with_week_before(marks: DataFrame, keys: list[str], amount: str, name: str) -> DataFrame:
     """Add ``name``: the key's total ``amount`` from one week to one second before the mark.
 
@@ -81,7 +57,7 @@ def with_week_before(marks: DataFrame, keys: list[str], amount: str, name: str)
     moments = (
         marks.withColumn("expires", F.explode(F.lit([False, True])))
         .withColumn("second", F.col("second") + F.when(expires, WEEK).otherwise(0))
-        .withColumn("week", _week())
+        .withColumn("week", period_of(F.col("second"), WEEK))
     )
     week = Window.partitionBy(*keys, "week").orderBy("second", expires)
     whole = week.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -95,14 +71,15 @@ def with_week_before(marks: DataFrame, keys: list[str], amount: str, name: str)
     )
 
 
-def _week() -> Column:
-    return period_of(F.col("second"), WEEK)
-
-
 def _values(measures: dict[str, Measure]) -> dict[str, Column]:
     return {name: value for name, (_, value) in measures.items()}
 
 
-def _over_earlier(measures: dict[str, Measure], order: WindowSpec) -> dict[str, Column]:
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    return {name: combine(name).over(earlier) for name, (combine, _) in measures.items()}
+def _earlier_rows(keys: list[str], time: str, *ties: str) -> WindowSpec:
+    in_order = Window.partitionBy(*keys).orderBy(time, *ties)
+    between = in_order.rowsBetween if ties else in_order.rangeBetween
+    return between(Window.unboundedPreceding, -1)
+
+
+def _taken_over(rows: WindowSpec, measures: dict[str, Measure]) -> dict[str, Column]:
+    return {name: combine(name).over(rows) for name, (combine, _) in measures.items()}

@@ -1,43 +1,47 @@
 """Who engages, for how long, and where they go next."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dripmeter.functions.actions import (
     DELIVERED,
     OPENED,
     action_counts,
-    distinct_opens,
     is_delivery,
     is_failure,
     is_open,
 )
 from dripmeter.functions.times import monday_of
 from dripmeter.operators.events import latest_file_date, unique_events, usable_events
+from dripmeter.operators.inboxes import Inboxes, per_user
 from dripmeter.schemas import PAIR
 
 
 def user_profiles(events: DataFrame) -> DataFrame:
     """One row per user: messages, open rate, days since the last open and favourite campaign."""
-    pairs = (
-        unique_events(events)
-        .groupBy(*PAIR)
-        .agg(
-            *action_counts(),
-            F.bool_or(~is_failure()).alias("reached"),
-            F.max(F.when(is_open(), F.col("event_date"))).alias("last_open"),
-        )
-    )
     most_opens_first = F.when(F.col("opened") > 0, F.struct(-F.col("opened"), "campaign"))
-    return (
-        pairs.groupBy("userId")
-        .agg(
-            F.count_if("reached").alias("campaigns"),
-            *[F.sum(name).alias(name) for name in ("delivered", "opened", "failed")],
-            F.try_divide(F.sum("opened"), F.sum("delivered")).alias("open_rate"),
-            F.max("last_open").alias("last_open"),
-            F.min(most_opens_first).alias("favourite"),
+
+    def profiles(inboxes: Inboxes) -> DataFrame:
+        return (
+            inboxes.unique_events()
+            .groupBy(*PAIR)
+            .agg(
+                *action_counts(),
+                F.bool_or(~is_failure()).alias("reached"),
+                F.max(F.when(is_open(), F.col("event_date"))).alias("last_open"),
+            )
+            .groupBy("userId")
+            .agg(
+                F.count_if("reached").alias("campaigns"),
+                *[F.sum(name).alias(name) for name in ("delivered", "opened", "failed")],
+                F.try_divide(F.sum("opened"), F.sum("delivered")).alias("open_rate"),
+                F.max("last_open").alias("last_open"),
+                F.min(most_opens_first).alias("favourite"),
+            )
         )
+
+    return (
+        per_user(events, profiles)
         .withColumn("days_since_open", F.datediff(latest_file_date(events), "last_open"))
         .withColumn("top_campaign", F.col("favourite.campaign"))
         .drop("last_open", "favourite")
@@ -87,17 +91,16 @@ def rolling_openers(events: DataFrame, spans: tuple[int, ...] = (1, 7, 28)) -> D
         .count()
     )
     first_file_date = events.select(F.min("file_date")).scalar()
+
+    def users_within(span: int) -> Column:
+        return F.sum(F.when(F.col("age") < span, F.col("count")).otherwise(0))
+
     return (
         stretches.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
         .withColumn("report_date", F.date_add("event_date", "age"))
         .where(F.col("report_date").between(first_file_date, latest_file_date(events)))
         .groupBy("campaign", "report_date")
-        .agg(
-            *[
-                F.sum(F.when(F.col("age") < span, F.col("count")).otherwise(0)).alias(f"users_{span}d")
-                for span in spans
-            ]
-        )
+        .agg(*[users_within(span).alias(f"users_{span}d") for span in spans])
     )
 
 
@@ -106,7 +109,7 @@ def top_openers(events: DataFrame, places: int = 10) -> DataFrame:
 
     Spark cuts each partition down to its own leaders before it shuffles by campaign.
     """
-    openers = usable_events(events, OPENED).groupBy(*PAIR).agg(distinct_opens().alias("open_count"))
+    openers = unique_events(events, OPENED).groupBy(*PAIR).agg(F.count("*").alias("open_count"))
     totals = openers.groupBy("campaign").agg(F.sum("open_count").alias("all_opens"))
     most_first = Window.partitionBy("campaign").orderBy(F.desc("open_count"), "userId")
     return (

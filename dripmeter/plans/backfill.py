@@ -11,19 +11,18 @@ from dripmeter.concurrency import run_together
 from dripmeter.operators.campaigns import daily_snapshots
 from dripmeter.operators.completion import REPORT_ORDER, reports_by_date
 from dripmeter.operators.events import defective_events
-from dripmeter.operators.quality import rejected_listings
+from dripmeter.operators.quality import rejected_listings, rejected_snapshots
 from dripmeter.operators.state import (
-    activity_as_received,
-    activity_counted_once,
-    daily_activity,
+    activity_entries,
+    add_up,
     keyless_states,
     merge_state,
-    state_versions,
+    state_history,
 )
+from dripmeter.plans.store import Store
 from dripmeter.run_dates import distinct_dates
 from dripmeter.sources.csv_reports import read_csv, write_csv, write_csv_by_date
 from dripmeter.sources.filesystem import Location
-from dripmeter.sources.store import Store
 from dripmeter.sources.tables import empty
 
 
@@ -47,13 +46,14 @@ def import_history(
     filed = F.col("file_date") <= F.lit(through)
     writes = {}
 
-    opening_state = empty(store.root, schemas.USER_STATE)
+    activity = empty(store.root, schemas.USER_STATE)
     if events is not None:
-        count = activity_as_received if recount_copies else activity_counted_once
-        opening_state = count(events.where(filed))
+        activity = activity_entries(events.where(filed), recount_copies)
         writes[store.rejected_events] = defective_events(events.where(filed)).hint("rebalance")
-    if state is not None:
-        opening_state = merge_state(state, opening_state)
+    if state is None:
+        writes[store.states] = add_up(activity)
+    else:
+        writes[store.states] = merge_state(state, activity)
         writes[store.rejected_states] = keyless_states(state).hint("rebalance")
 
     if listings is None:
@@ -61,15 +61,10 @@ def import_history(
     else:
         writes[store.rejected_listings] = rejected_listings(listings.where(filed))
     if snapshots is not None:
-        without_id = snapshots.where(F.col("campaign_id").isNull())
-        writes[store.rejected_snapshots] = without_id.withColumn("reason", F.lit("null_id"))
+        writes[store.rejected_snapshots] = rejected_snapshots(snapshots)
+    writes[store.opening_snapshots] = daily_snapshots(listings.where(filed), snapshots)
 
-    writes = {
-        store.states: opening_state,
-        store.opening_snapshots: daily_snapshots(listings.where(filed), snapshots),
-        **writes,
-    }
-    run_together(store.spark, [partial(table.replace, through, rows) for table, rows in writes.items()])
+    run_together(store.spark, [partial(table.replace, through, writes[table]) for table in writes])
 
 
 def republish_reports(events: DataFrame, listings: DataFrame, folder: Location) -> DataFrame:
@@ -79,8 +74,7 @@ def republish_reports(events: DataFrame, listings: DataFrame, folder: Location)
     """
     dates = events.select("file_date").union(listings.select("file_date"))
     days = distinct_dates(dates)
-    versions = state_versions(daily_activity(events))
-    reports = reports_by_date(versions, daily_snapshots(listings), days)
+    reports = reports_by_date(state_history(events), daily_snapshots(listings), days)
     write_csv_by_date(reports, folder, "report_date", REPORT_ORDER)
     for name in {f"report_date={day}" for day in days} - set(folder.names()):
         write_csv(reports.drop("report_date").limit(0), folder / name, REPORT_ORDER)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dripmeter.concurrency import run_together
 from dripmeter.operators.campaigns import CAMPAIGN_VALUES, extend_changes, one_per_day
+from dripmeter.operators.quality import rejected_snapshots
 from dripmeter.schemas import DATE, OVERVIEW, TEXT, struct
 from dripmeter.sources.filesystem import Location
 from dripmeter.sources.tables import DatedTable, RollingTable
@@ -24,16 +25,17 @@ class DailyHistory:
 
     def __init__(self, folder: Location):
         self.snapshots = DatedTable(folder / "snapshots", "snapshot_date", OVERVIEW)
-        self.rejected = DatedTable(folder / "rejected", "snapshot_date", struct(OVERVIEW, reason=TEXT))
+        self.rejected = DatedTable(
+            folder / "rejected", "snapshot_date", struct(OVERVIEW, reason=TEXT)
+        )
 
     def add(self, snapshots: DataFrame) -> None:
         """Store any number of dates in one job. They replace themselves and touch no other."""
-        without_id = snapshots.where(F.col("campaign_id").isNull())
         run_together(
             snapshots.sparkSession,
             [
                 lambda: self.snapshots.replace_days(one_per_day(snapshots)),
-                lambda: self.rejected.replace_days(without_id.withColumn("reason", F.lit("null_id"))),
+                lambda: self.rejected.replace_days(rejected_snapshots(snapshots)),
             ],
         )
 

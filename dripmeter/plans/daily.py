@@ -6,7 +6,7 @@ the date before. So any date can be run again, and a run that stopped anywhere i
 
 from collections.abc import Callable, Iterable
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,38 +14,60 @@ from dripmeter.concurrency import run_together
 from dripmeter.functions.file_names import NameRule, word_then_date
 from dripmeter.operators.campaigns import daily_snapshots
 from dripmeter.operators.completion import report_from_summary
-from dripmeter.operators.events import defective_events
+from dripmeter.operators.events import defective_events, drop_resent_opens
 from dripmeter.operators.files import log_files, unpack_files
 from dripmeter.operators.quality import rejected_listings
 from dripmeter.operators.state import activity_counted_once, summarize_state
 from dripmeter.plans.ingest import files_of_day, records_of_day
+from dripmeter.plans.store import Store
 from dripmeter.run_dates import parse_run_date
-from dripmeter.schemas import CAMPAIGN_FEED, FEEDS, Feed
+from dripmeter.schemas import CAMPAIGN_FEED, ENGAGEMENT_FEED, FEEDS, Feed
 from dripmeter.sources.filesystem import Location
-from dripmeter.sources.store import Store
 
-Writes = list[Callable[[], None]]
+Write = Callable[[], None]
 
 
-def run_daily_job(spark: SparkSession, root: str, *run_dates: str) -> None:
+def run_daily_job(spark: SparkSession, root: str, *run_dates: str, resend_days: int = 0) -> None:
     """Process the files of a date (``yyyyMMdd``) under the storage ``root``.
 
     Several dates, as after an outage, give the same tables and reports as one run after another.
+    An open does not count again if it was in the files of the ``resend_days`` before. By default
+    each date's files are trusted to hold only new events.
     """
-    run_days(Store(Location(spark, root)), [parse_run_date(text) for text in run_dates])
+    days = [parse_run_date(text) for text in run_dates]
+    run_days(Store(Location(spark, root)), days, resend_days=resend_days)
 
 
-def run_days(store: Store, days: Iterable[date], rule: NameRule = word_then_date) -> None:
+def run_days(
+    store: Store, days: Iterable[date], rule: NameRule = word_then_date, resend_days: int = 0
+) -> None:
     """Process the files of ``days``, and of any date whose run did not finish.
 
-    The state and the engagement report of every later date are brought up to date as well.
+    The state and the engagement report of every later date are brought up to date as well, and so
+    is the activity of the dates that look back on one of ``days`` for resent opens.
     """
-    days = sorted({*days, *store.journal.unfinished_days()})
-    if not days:
+    asked = {*days, *store.journal.unfinished_days()}
+    if not asked:
         return
+    events, listings = store.received(ENGAGEMENT_FEED), store.received(CAMPAIGN_FEED)
+    known = sorted(asked.union(events.contents.days()))
+
+    def looked_back_on(day: date) -> list[date]:
+        return [earlier for earlier in known if 0 < (day - earlier).days <= resend_days]
+
+    days = [day for day in known if asked.intersection([day, *looked_back_on(day)])]
     store.begin_run(days)
     loads = [partial(_load_files, store, feed, day, rule) for day in days for feed in FEEDS]
-    run_together(store.spark, loads)
+    logs = run_together(store.spark, loads)
+
+    def writes_of(day: date) -> list[Write]:
+        earlier = [events.records(one) for one in looked_back_on(day)]
+        return [
+            *_event_writes(store, day, events.records(day), *earlier),
+            *_listing_writes(store, day, listings.records(day)),
+        ]
+
+    run_together(store.spark, [write for day in days for write in writes_of(day)] + logs)
     _carry_state_forward(store)
     publish_reports(store)
 
@@ -91,26 +113,24 @@ def publish_overview(store: Store, day: date) -> None:
     store.overview.publish(day, daily_snapshots(records_of_day(store.landing, CAMPAIGN_FEED, day)))
 
 
-def _load_files(store: Store, feed: Feed, day: date, rule: NameRule) -> None:
+def _load_files(store: Store, feed: Feed, day: date, rule: NameRule) -> Write:
+    """Store the records of a date's files. Returns the write of their log, which can wait."""
     files = files_of_day(store.landing, feed, day, rule)
     received = store.received(feed)
     received.contents.replace(day, unpack_files(files.bodies, feed.record))
-
-    def log() -> None:
-        received.file_log.replace(day, log_files(received.contents.read_day(day), files.names))
-
-    writes_of = _listing_writes if feed is CAMPAIGN_FEED else _event_writes
-    run_together(store.spark, [*writes_of(store, day, received.records(day)), log])
+    log = log_files(received.contents.read_day(day), files.names)
+    return partial(received.file_log.replace, day, log)
 
 
-def _event_writes(store: Store, day: date, events: DataFrame) -> Writes:
+def _event_writes(store: Store, day: date, events: DataFrame, *earlier: DataFrame) -> list[Write]:
+    new = drop_resent_opens(events, reduce(DataFrame.union, earlier)) if earlier else events
     return [
-        lambda: store.activity.replace(day, activity_counted_once(events)),
+        lambda: store.activity.replace(day, activity_counted_once(new)),
         lambda: store.rejected_events.replace(day, defective_events(events).hint("rebalance")),
     ]
 
 
-def _listing_writes(store: Store, day: date, listings: DataFrame) -> Writes:
+def _listing_writes(store: Store, day: date, listings: DataFrame) -> list[Write]:
     return [
         lambda: store.snapshots.replace(day, daily_snapshots(listings)),
         lambda: store.rejected_listings.replace(day, rejected_listings(listings)),

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from dripmeter.functions.file_names import NameRule, name_date, name_problem, word_then_date
 from dripmeter.operators.files import log_files, unpack_files
+from dripmeter.plans.store import ReceivedFeed
 from dripmeter.run_dates import format_run_date
 from dripmeter.schemas import Feed
 from dripmeter.sources.filesystem import Location
 from dripmeter.sources.landing import LandedFiles, read_files
-from dripmeter.sources.store import ReceivedFeed
 
 
 def files_of_day(

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from dripmeter.functions.file_names import NameRule, name_date, name_digits, word_then_date
 from dripmeter.plans.daily import run_days
+from dripmeter.plans.store import Store
 from dripmeter.run_dates import distinct_dates
 from dripmeter.schemas import FEEDS
 from dripmeter.sources.landing import read_files
 from dripmeter.sources.scratch import materialize
-from dripmeter.sources.store import Store
 
 
 def days_with_late_files(store: Store, rule: NameRule = word_then_date) -> list[date]:
@@ -29,7 +29,7 @@ def days_with_late_files(store: Store, rule: NameRule = word_then_date) -> list[
     return sorted(set(days) & set(store.journal.days()))
 
 
-def restate(store: Store, rule: NameRule = word_then_date) -> DataFrame:
+def restate(store: Store, rule: NameRule = word_then_date, resend_days: int = 0) -> DataFrame:
     """Run the dates with late files again. Versions before the first of them are not touched.
 
     Returns each state version's users and opens per campaign, before and after.
@@ -41,5 +41,5 @@ def restate(store: Store, rule: NameRule = word_then_date) -> DataFrame:
         return store.summaries.read().groupBy(*version).agg(*sums)
 
     before = materialize(totals().toDF(*version, "users_before", "opens_before"), "totals")
-    run_days(store, days_with_late_files(store, rule), rule)
+    run_days(store, days_with_late_files(store, rule), rule, resend_days)
     return before.join(totals(), version, "full").fillna(0)

@@ -1,4 +1,4 @@
-"""Splitting raw input into a clean table and a quarantine."""
+"""Splitting raw input into a clean table and a quarantine, in a folder that is new."""
 
 from typing import NamedTuple
 

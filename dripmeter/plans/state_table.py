@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from dripmeter.concurrency import run_together
 from dripmeter.operators.events import defective_events
-from dripmeter.operators.state import activity_as_received, has_pair, keyless_states, merge_state
+from dripmeter.operators.state import activity_entries, has_pair, keyless_states, merge_state
 from dripmeter.schemas import EVENTS, TEXT, USER_STATE, struct
 from dripmeter.sources.filesystem import Location
 from dripmeter.sources.tables import BatchLog, RollingTable
@@ -31,12 +31,13 @@ class StateTable:
 
     def merge(self, events: DataFrame, load: int) -> None:
         """Add the raw events of any number of dates. A load number that was used adds nothing."""
-        activity = activity_as_received(events)
+        activity = activity_entries(events, recount_copies=True)
+        rejected = defective_events(events).hint("rebalance")
         run_together(
             self._spark,
             [
                 lambda: self._state.advance(load, lambda state: merge_state(state, activity)),
-                lambda: self.rejected_events.write(load, defective_events(events).hint("rebalance")),
+                lambda: self.rejected_events.write(load, rejected),
             ],
         )
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from dripmeter import schemas
 from dripmeter.operators.campaigns import one_per_day
 from dripmeter.operators.completion import REPORT_ORDER
-from dripmeter.operators.state import add_activity, merge_state, touched_by
+from dripmeter.operators.state import add_activity, continue_state, merge_state
 from dripmeter.schemas import TEXT, Feed, struct
 from dripmeter.sources.csv_reports import DatedReport
 from dripmeter.sources.filesystem import Location, StorageError
@@ -28,7 +28,7 @@ class ReceivedFeed:
         self.file_log = DatedTable(folder / "file_log", "file_date", schemas.FILE_LOG)
 
     def records(self, day: date | None = None) -> DataFrame:
-        """The records as they were sent, with ``file_name`` and ``file_date``."""
+        """The records of one date or of all, as sent, with ``file_name`` and ``file_date``."""
         if day is None:
             contents = self.contents.read()
         else:
@@ -91,11 +91,9 @@ class Store:
         return self.continue_state(state, self.activity.read_day(*since)) if since else state
 
     def continue_state(self, state: DataFrame, activity: DataFrame) -> DataFrame:
-        """Add ``activity`` to stored state. Campaigns without any pass through unshuffled."""
-        # Only state that goes back to an import can lack a date.
-        combine = merge_state if self.journal.opened_on() else add_activity
-        is_touched = touched_by(activity)
-        return combine(state.where(is_touched), activity).unionByName(state.where(~is_touched))
+        """Add ``activity`` to stored state. Only state that was imported can lack a date."""
+        merge = merge_state if self.journal.opened_on() else add_activity
+        return continue_state(state, activity, merge)
 
     def campaign_history(self, through: date = date.max) -> DataFrame:
         """The imported snapshots and those of the dates up to ``through``."""

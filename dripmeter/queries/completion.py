@@ -1,15 +1,18 @@
 """How far users got, from several angles."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dripmeter.operators import completion, progress
+from dripmeter.operators import completion, progress, standings, state
 from dripmeter.operators.campaigns import changes_only
-from dripmeter.operators.state import activity_as_received, activity_counted_once
 from dripmeter.queries.campaigns import all_snapshots
 from dripmeter.queries.state import current_state
+from dripmeter.run_dates import last_file_date
 from dripmeter.sources.csv_reports import read_csv, write_csv
 from dripmeter.sources.inputs import Inputs
-from dripmeter.sources.scratch import new_folder
+from dripmeter.sources.scratch import materialize, new_folder
 from dripmeter.sources.tables import save
 
 
@@ -46,7 +49,8 @@ def unmatched_user_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The engagement report for just the campaigns that are running today."""
     inputs = Inputs(spark, data_dir)
-    return completion.running_campaigns_report(activity_as_received(inputs.events), inputs.listings)
+    users = state.activity_as_received(inputs.events)
+    return completion.running_campaigns_report(users, inputs.listings)
 
 
 def retroactive_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,10 +80,43 @@ def step_addition_response(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_step_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users complete each step, and where they drop off."""
     inputs = Inputs(spark, data_dir)
-    return progress.step_funnel(activity_counted_once(inputs.events), inputs.listings)
+    return progress.step_funnel(state.activity_counted_once(inputs.events), inputs.listings)
 
 
 def time_to_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long users take from a campaign's first message to finishing it."""
     inputs = Inputs(spark, data_dir)
     return progress.completion_times(inputs.events, inputs.listings)
+
+
+def completion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of starters who finish by each day, allowing for those who only just began."""
+    inputs = Inputs(spark, data_dir)
+    return progress.completion_curves(inputs.events, inputs.listings)
+
+
+def stalled_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who are part of the way through a running campaign and have been idle for a week."""
+    inputs = Inputs(spark, data_dir)
+    return progress.stalled_states(current_state(inputs), inputs.listings)
+
+
+def rank_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure each campaign's average completion is, and which places it could really hold."""
+    return standings.possible_places(user_campaign_completion(spark, data_dir))
+
+
+def completion_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each campaign's average completion moved in the last week."""
+    inputs = Inputs(spark, data_dir)
+    week_ago = last_file_date(inputs.events, inputs.listings) - timedelta(days=7)
+    was_filed = F.col("file_date") <= week_ago
+    earlier, recent = (
+        state.activity_entries(inputs.events.where(part), recount_copies=True)
+        for part in (was_filed, ~was_filed)
+    )
+    then = materialize(state.merge_state(inputs.carried_state, earlier), "user-state")
+    snapshots = all_snapshots(inputs)
+    before = completion.match_snapshots(then, snapshots.where(F.col("snapshot_date") <= week_ago))
+    after = completion.match_snapshots(state.merge_state(then, recent), snapshots)
+    return standings.explain_change(*map(completion.with_completion, (before, after)))

@@ -25,6 +25,12 @@ matched AS (
     FROM state ASOF LEFT JOIN snapshots
          ON campaign = campaign_id AND last_event_date >= snapshot_date)"""
 
+_RUNNING = """
+running AS (
+    SELECT DISTINCT campaign_id, snapshot_date FROM flat
+    WHERE snapshot_date = (SELECT max(file_date) FROM campaign_lists)
+      AND snapshot_date BETWEEN start_date AND end_date)"""
+
 USER_CAMPAIGN_COMPLETION = f"WITH {_MATCHED} SELECT * FROM matched"
 
 USER_COMPLETION_AS_OF = f"WITH {_MATCHED_AS_OF} SELECT * FROM matched"
@@ -57,11 +63,7 @@ state AS (
 means AS (
     SELECT campaign_id, count(*) AS users, avg({COMPLETION}) AS mean
     FROM state JOIN listed ON campaign = campaign_id AND last_event_date = snapshot_date
-    GROUP BY ALL),
-running AS (
-    SELECT DISTINCT campaign_id, snapshot_date FROM flat
-    WHERE snapshot_date = (SELECT max(file_date) FROM campaign_lists)
-      AND snapshot_date BETWEEN start_date AND end_date)
+    GROUP BY ALL), {_RUNNING}
 SELECT campaign_id, campaign_name, coalesce(users, 0) AS users, {ranking()}
 FROM running JOIN listed USING (campaign_id, snapshot_date) LEFT JOIN means USING (campaign_id)"""
 
@@ -141,3 +143,72 @@ SELECT campaign, count(*) AS starters, count(completed_at) AS finishers,
        quantile_cont(epoch(completed_at) - epoch(started_at), 0.5) AS median_seconds,
        quantile_cont(epoch(completed_at) - epoch(started_at), 0.9) AS p90_seconds
 FROM starts LEFT JOIN finishes USING (userId, campaign) GROUP BY ALL"""
+
+COMPLETION_CURVE = f"""
+WITH {UNIQUE_EVENTS}, {LISTED}, {FINISHES},
+starts AS (
+    SELECT userId, campaign, min(t) AS started_at,
+           (SELECT max(file_date) FROM engagement_events) + INTERVAL 86399 SECOND AS ended_at
+    FROM ev WHERE action <> 'DELIVERY_FAILED' GROUP BY userId, campaign),
+journeys AS (
+    SELECT campaign, coalesce(completed_at <= ended_at, false) AS finished,
+           date_diff('second', started_at, least(completed_at, ended_at)) // 86400 AS last_day
+    FROM starts LEFT JOIN finishes USING (userId, campaign) WHERE started_at <= ended_at),
+days AS (
+    SELECT campaign, day, count(*) FILTER (last_day >= day) AS observed,
+           count(*) FILTER (finished AND last_day = day) AS finishers
+    FROM journeys JOIN (SELECT DISTINCT campaign, last_day AS day FROM journeys WHERE finished)
+         USING (campaign)
+    GROUP BY ALL)
+SELECT *, 1 - product(1 - finishers / observed) OVER w AS finished_share
+FROM days WINDOW w AS (PARTITION BY campaign ORDER BY day)"""
+
+STALLED_USERS = f"""
+WITH {STATE}, {LISTED}, {_RUNNING}
+SELECT userId, campaign, open_count, number_of_steps - open_count AS steps_left,
+       last_event_date, end_date
+FROM running JOIN listed USING (campaign_id, snapshot_date) JOIN state ON campaign = campaign_id
+WHERE open_count > 0 AND steps_left > 0 AND snapshot_date - last_event_date >= 7"""
+
+RANK_CONFIDENCE = f"""
+WITH {_MATCHED},
+means AS (
+    SELECT campaign_id, count(*) AS users, avg(percent_completion) AS mean_completion,
+           var_pop(percent_completion) * users AS squares
+    FROM matched WHERE number_of_steps > 0 GROUP BY campaign_id),
+margins AS (
+    SELECT *, (SELECT coalesce(sum(squares) / nullif(sum(users - 1), 0), 0) FROM means) AS pooled
+    FROM means),
+intervals AS (
+    SELECT campaign_id, users, mean_completion,
+           greatest(mean_completion - margin, 0) AS low, mean_completion + margin AS high
+    FROM (SELECT *, 1.96 * sqrt((squares + 2 * pooled) / (users + 1) / users) AS margin
+          FROM margins))
+SELECT *, (SELECT 1 + count(*) FROM intervals WHERE low > own.high)::INT AS best_place,
+       (SELECT count(*) FROM intervals WHERE high >= own.low)::INT AS worst_place
+FROM intervals own"""
+
+COMPLETION_CHANGE_CAUSES = f"""
+WITH {_MATCHED},
+cutoff AS (
+    SELECT max(file_date) - 7 FROM (FROM engagement_events UNION ALL BY NAME FROM campaign_lists)),
+old_state AS (
+    SELECT userId, campaign, sum(open_count) AS old_opens,
+           greatest(max(last_event_date), DATE '1900-01-01') AS last_event_date
+    FROM (FROM carried_user_state UNION ALL BY NAME FROM activity WHERE file_date <= (FROM cutoff))
+    WHERE userId IS NOT NULL GROUP BY ALL),
+old_matched AS (
+    SELECT userId, campaign_id, old_opens, number_of_steps AS old_steps,
+           old_opens / number_of_steps AS earlier
+    FROM old_state JOIN snapshots ON campaign = campaign_id AND last_event_date = snapshot_date
+    WHERE snapshot_date <= (FROM cutoff) AND number_of_steps > 0),
+pairs AS (
+    SELECT *, percent_completion AS later, avg(earlier) OVER (PARTITION BY campaign_id) AS base
+    FROM old_matched FULL JOIN (FROM matched WHERE number_of_steps > 0) USING (userId, campaign_id))
+SELECT campaign_id, count(earlier) AS users_before, count(later) AS users,
+       avg(earlier) AS mean_before, avg(later) AS mean_completion,
+       coalesce(sum(later - base) FILTER (earlier IS NULL), 0) / users AS from_new_users,
+       coalesce(sum(base - earlier) FILTER (later IS NULL), 0) / users AS from_lost_users,
+       coalesce(sum((open_count - old_opens) / number_of_steps), 0) / users AS from_opens,
+       coalesce(sum(old_opens * (1 / number_of_steps - 1 / old_steps)), 0) / users AS from_steps
+FROM pairs GROUP BY campaign_id HAVING users_before > 0 AND users > 0"""

@@ -12,12 +12,15 @@ from dripmeter.operators.state import state_totals
 from dripmeter.plans import daily
 from dripmeter.plans.backfill import import_history, republish_reports
 from dripmeter.plans.restatement import restate
+from dripmeter.plans.store import Store
 from dripmeter.run_dates import distinct_dates, format_run_date, last_file_date
 from dripmeter.schemas import CAMPAIGN_FEED, ENGAGEMENT_FEED, FEEDS, Feed
 from dripmeter.sources.inputs import Inputs
 from dripmeter.sources.landing import restore_files
 from dripmeter.sources.scratch import new_folder
-from dripmeter.sources.store import Store
+
+# The vendor has been seen to send an event again up to three weeks later.
+RESEND_DAYS = 21
 
 
 def daily_campaign_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +46,13 @@ def daily_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.current_state()
 
 
+def daily_run_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every date, passing over opens that an earlier date brought; return the user state."""
+    store, days = _store_with_files(Inputs(spark, data_dir), *FEEDS)
+    daily.run_days(store, days, resend_days=RESEND_DAYS)
+    return store.current_state()
+
+
 def campaign_engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the latest date on top of all earlier history; return its ranking of campaigns."""
     inputs = Inputs(spark, data_dir)

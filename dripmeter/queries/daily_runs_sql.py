@@ -18,20 +18,23 @@ _RUN_LISTINGS = f"""
 run_listings AS (
     SELECT run_date AS file_date, o->>'id' AS id,
            {{'name': o->>'$.details.name', 'schedule': o->>'$.details.schedule[*]'}} AS details,
-           CASE WHEN json_type(o, '$.steps') = 'ARRAY' THEN json_extract(o, '$.steps[*]') END AS steps
+           CASE WHEN json_type(o, '$.steps') = 'ARRAY'
+                THEN json_extract(o, '$.steps[*]') END AS steps
     FROM runs JOIN file_objects
       ON file_name LIKE '%campaign%' || strftime(run_date, '%Y%m%d') || '%.json'),
 {listed_from("run_listings")}"""
 
 _RUN_ACTIVITY = f"""{FILES},
 runs AS (SELECT DISTINCT landed_at::DATE AS run_date FROM files),
-activity AS (
-    SELECT run_date AS file_date, userId, campaign, max(t)::DATE AS last_event_date,
-           count(DISTINCT eventTimestamp) FILTER (action = 'MESSAGE_OPENED') AS open_count
+run_events AS (
+    SELECT DISTINCT run_date, userId, campaign, action, eventTimestamp, t
     FROM runs JOIN file_events
       ON file_name LIKE '%engagement%' || strftime(run_date, '%Y%m%d') || '%.json'
-    WHERE {_COUNTABLE}
-    GROUP BY ALL)"""
+    WHERE {_COUNTABLE}),
+activity AS (
+    SELECT run_date AS file_date, userId, campaign, max(t)::DATE AS last_event_date,
+           count(*) FILTER (action = 'MESSAGE_OPENED') AS open_count
+    FROM run_events GROUP BY ALL)"""
 
 _MEANS_BY_RUN = f"""
 states AS (
@@ -61,6 +64,15 @@ SELECT userId, campaign, sum(open_count)::BIGINT AS open_count,
        max(last_event_date) AS last_event_date
 FROM activity GROUP BY ALL"""
 
+DAILY_RUN_WITHOUT_RESENDS = f"""
+WITH {_RUN_ACTIVITY},
+judged AS (
+    SELECT *, coalesce(run_date - lag(run_date) OVER w > 21, true) AS is_new FROM run_events
+    WINDOW w AS (PARTITION BY userId, campaign, action, eventTimestamp ORDER BY run_date))
+SELECT userId, campaign, count(*) FILTER (is_new AND action = 'MESSAGE_OPENED') AS open_count,
+       max(t)::DATE AS last_event_date
+FROM judged GROUP BY ALL"""
+
 CAMPAIGN_ENGAGEMENT_REPORT = f"""
 WITH {STATE}, {SNAPSHOTS},
 means AS (

@@ -10,18 +10,19 @@ from dripmeter.functions.times import precise_time
 from dripmeter.operators import files, quality
 from dripmeter.plans import screening
 from dripmeter.plans.ingest import ingest_folder
+from dripmeter.plans.store import ReceivedFeed
 from dripmeter.schemas import ENGAGEMENT_FEED, FEEDS, Feed
 from dripmeter.sources.inputs import Inputs
 from dripmeter.sources.landing import restore_files
 from dripmeter.sources.scratch import materialize, new_folder, temporary_folder
-from dripmeter.sources.store import ReceivedFeed
 
 
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: which run would read it, whether it is usable, and whether it is a copy."""
     inputs = Inputs(spark, data_dir)
     described = _per_feed(lambda feed: files.describe_files(inputs.files(feed)))
-    return files.name_originals(materialize(described, "inventory")).drop("landed_at", "fingerprint")
+    inventory = files.name_originals(materialize(described, "inventory"))
+    return inventory.drop("landed_at", "fingerprint")
 
 
 def engagement_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def engagement_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_lines_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the engagement files that were sent as one object per line."""
     archived = Inputs(spark, data_dir).files(ENGAGEMENT_FEED)
-    lines = screening.screen_json_lines(archived, new_folder(spark, "json-lines"))
+    lines = screening.screen_json_lines(archived, new_folder(spark, "screened") / "lines")
     return lines.together().drop("corrupt_text")
 
 
@@ -48,14 +49,15 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split events into a clean table and a quarantine; return each date's rows by verdict."""
-    screened = screening.screen_events(Inputs(spark, data_dir).events, new_folder(spark, "events"))
+    events = Inputs(spark, data_dir).events
+    screened = screening.screen_events(events, new_folder(spark, "screened") / "events")
     return screened.together().groupBy("file_date", "verdict").agg(F.count("*").alias("row_count"))
 
 
 def campaign_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split listings into a clean table and a quarantine; return the problems found in either."""
     listings = Inputs(spark, data_dir).listings
-    screened = screening.screen_listings(listings, new_folder(spark, "listings"))
+    screened = screening.screen_listings(listings, new_folder(spark, "screened") / "listings")
     return quality.listing_problems(screened.together())
 
 

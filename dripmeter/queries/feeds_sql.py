@@ -70,7 +70,8 @@ judged AS (
         WHEN action IS NULL THEN 'null_action'
         WHEN t IS NULL THEN 'bad_timestamp'
         WHEN action = 'DELIVERY_FAILED' THEN 'failed_delivery'
-        WHEN row_number() OVER (PARTITION BY userId, campaign, action, eventTimestamp, file_date) > 1
+        WHEN row_number() OVER (
+                 PARTITION BY userId, campaign, action, eventTimestamp, file_date) > 1
             THEN 'duplicate'
         WHEN action IN ('MESSAGE_DELIVERED', 'MESSAGE_OPENED') THEN 'accepted'
         ELSE 'accepted_unknown_action' END AS verdict

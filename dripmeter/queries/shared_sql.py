@@ -85,7 +85,7 @@ listed AS (SELECT * EXCLUDE (steps) FROM flat {_BEST_OF_DAY})"""
 LISTED = listed_from("campaign_lists")
 
 SNAPSHOTS = f"""{LISTED},
-snapshots AS (SELECT * FROM (FROM carried_snapshots UNION ALL BY NAME FROM listed) {_BEST_OF_DAY})"""
+snapshots AS (FROM (FROM carried_snapshots UNION ALL BY NAME FROM listed) {_BEST_OF_DAY})"""
 
 COMPLETION = "CASE WHEN number_of_steps > 0 THEN open_count / number_of_steps END"
 

@@ -10,16 +10,17 @@ from dripmeter.plans.archive import StateArchive
 from dripmeter.plans.backfill import import_history
 from dripmeter.plans.ledger import EventLedger
 from dripmeter.plans.state_table import StateTable
+from dripmeter.plans.store import Store
 from dripmeter.run_dates import last_file_date
 from dripmeter.schemas import USER_STATE
 from dripmeter.sources.inputs import Inputs
 from dripmeter.sources.scratch import materialize, new_folder
-from dripmeter.sources.store import Store
 
 
 def current_state(inputs: Inputs) -> DataFrame:
     """User state as the daily runs leave it: the carried state and every date's activity."""
-    return state.merge_state(inputs.carried_state, state.activity_as_received(inputs.events))
+    activity = state.activity_entries(inputs.events, recount_copies=True)
+    return state.merge_state(inputs.carried_state, activity)
 
 
 def clean_daily_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +65,7 @@ def user_state_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_state_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every change of user state with the dates for which it held."""
-    activity = state.daily_activity(Inputs(spark, data_dir).events)
-    return materialize(state.state_versions(activity), "state-versions")
+    return materialize(state.state_history(Inputs(spark, data_dir).events), "state-versions")
 
 
 def double_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ FROM ev WHERE action <> 'DELIVERY_FAILED' GROUP BY ALL"""
 USER_STATE_VERSIONS = f"""
 WITH {ACTIVITY},
 totals AS (
-    SELECT userId, campaign, file_date AS valid_from, (sum(open_count) OVER w)::BIGINT AS open_count,
+    SELECT userId, campaign, file_date AS valid_from,
+           (sum(open_count) OVER w)::BIGINT AS open_count,
            max(last_event_date) OVER w AS last_event_date
     FROM activity WINDOW w AS (PARTITION BY userId, campaign ORDER BY file_date)),
 changes AS (

@@ -64,7 +64,8 @@ STREAM_COMPLETION_ALERTS = f"WITH {TIMELY_EVENTS}, {LISTED}, {FINISHES} SELECT *
 STREAM_OPEN_SESSIONS = f"""
 WITH {TIMELY_EVENTS},
 gaps AS (
-    SELECT *, date_diff('second', lag(t) OVER (PARTITION BY userId ORDER BY t), t) AS gap FROM opens),
+    SELECT *, date_diff('second', lag(t) OVER (PARTITION BY userId ORDER BY t), t) AS gap
+    FROM opens),
 sessions AS (
     SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY userId ORDER BY t) AS n FROM gaps)
 SELECT userId, min(t) AS session_start, max(t) AS session_end, count(*) AS opens,

@@ -1,5 +1,8 @@
-"""The Spark session of the command line. Library functions work with any session."""
+"""Spark sessions. The library works with any session and never changes its settings."""
 
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # A run is many short actions with recurring plans, so planning time matters.
@@ -14,5 +17,20 @@ def session_builder(app_name: str = "dripmeter") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
+def with_defaults(spark: SparkSession, defaults: dict[str, str]) -> SparkSession:
+    """A new session with the settings of ``spark``, and ``defaults`` for those that it lacks."""
+    sibling = spark.newSession()
+    wanted = defaults | spark.conf.getAll
+    for name, value in wanted.items() - sibling.conf.getAll.items():
+        # Spark refuses the settings of the whole application, which all sessions share anyway.
+        with suppress(AnalysisException):
+            sibling.conf.set(name, value)
+    return sibling
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

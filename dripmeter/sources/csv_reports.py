@@ -20,7 +20,7 @@ _READING = {**_FORMAT, "multiLine": True, "nullValue": "\0null\0", "mode": "FAIL
 
 def write_csv(report: DataFrame, folder: Location, order_by: list[str]) -> None:
     """Write a report of about one row per campaign as a single ordered file."""
-    ordered = report.repartition(1).sortWithinPartitions(*order_by)
+    ordered = report.coalesce(1).sortWithinPartitions(*order_by)
     ordered.write.mode("overwrite").options(**_WRITING, **MARK_SUCCESS).csv(folder.path)
 
 

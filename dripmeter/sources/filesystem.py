@@ -35,14 +35,15 @@ class Location:
         filesystem, path = self.resolve()
         if not filesystem.exists(path):
             return []
-        matching = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-        return sorted(entry.getPath().getName() for entry in filesystem.listStatus(path, matching))
+        matching = _java_class(self.spark, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        entries = filesystem.listStatus(path, matching)
+        paths = _java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        return sorted(base_names(self.spark, paths))
 
-    def empty_files(self) -> list[str]:
-        """The names of this folder's files of zero bytes."""
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder; 0 if there is neither."""
         filesystem, path = self.resolve()
-        entries = (entry for entry in filesystem.listStatus(path) if entry.getLen() == 0)
-        return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
+        return filesystem.getContentSummary(path).getLength() if filesystem.exists(path) else 0
 
     def make_folder(self) -> Location:
         filesystem, path = self.resolve()
@@ -54,7 +55,22 @@ class Location:
         filesystem, path = self.resolve()
         filesystem.createNewFile(path)
 
+    def move_to(self, target: Location) -> None:
+        filesystem, path = self.resolve()
+        if not filesystem.rename(path, target.resolve()[1]):
+            raise StorageError(f"{self.path} could not be moved to {target.path}")
+
     def resolve(self):
         """The Hadoop file system and path behind this location."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = _java_class(self.spark, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def base_names(spark: SparkSession, paths) -> list[str]:
+    """The last part of each path in a Java array, fetched in one call rather than one by one."""
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

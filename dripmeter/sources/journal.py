@@ -1,6 +1,6 @@
 """The record of which dates were run, and which runs came to their end."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from dripmeter.sources.filesystem import Location
 
@@ -34,6 +34,15 @@ class RunJournal:
     def unfinished_days(self) -> list[date]:
         return self._dates(f"{self._current()}.*.started")
 
+    def skipped_days(self) -> list[date]:
+        """The dates without a run that lie between others, or between an import and a run."""
+        covered = [*self._dates("*.opened"), *self.days()]
+        return [
+            earlier + timedelta(days=offset)
+            for earlier, later in zip(covered, covered[1:])
+            for offset in range(1, (later - earlier).days)
+        ]
+
     def outdated_days(self) -> list[date]:
         """The dates whose state and report an unfinished run has yet to bring up to date."""
         unfinished = self.unfinished_days()

@@ -4,17 +4,24 @@ A JSON array cannot be split, so the unit of parallel reading is the file.
 """
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dripmeter.schemas import TEXT, struct
-from dripmeter.sources.filesystem import Location
+from dripmeter.session import with_defaults
+from dripmeter.sources.filesystem import Location, base_names
 from dripmeter.sources.tables import empty
 
+# Most vendor files are a few kilobytes. By default a task would take only 32 of them, and leave a
+# tiny Parquet file behind.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 @dataclass(frozen=True)
 class LandedFiles:
@@ -33,21 +40,22 @@ def read_files(folder: Location, pattern: str = "*") -> LandedFiles:
     if not folder.exists():
         nothing = empty(folder, struct(file_name=TEXT, body=TEXT))
         return LandedFiles(nothing.select("file_name"), nothing)
-    scan = folder.spark.read.text(folder.path, wholetext=True, pathGlobFilter=pattern)
-    name = _decoded(F.substring_index("uri", "/", -1))
-    names = _text_column(folder, "uri", scan.inputFiles()).select(name.alias("file_name"))
-    return LandedFiles(names, _name_and_body(scan))
+    spark = with_defaults(folder.spark, SMALL_FILES)
+    scan = spark.read.text(folder.path, wholetext=True, pathGlobFilter=pattern)
+    names = map(unquote, base_names(spark, scan._jdf.inputFiles()))
+    return LandedFiles(name_table(spark, names), names_and_bodies(scan))
 
 
-def zero_byte_files(folder: Location) -> DataFrame:
-    """The ``file_name`` of each file of zero bytes, except the hidden ones that Spark ignores."""
-    names = [name for name in folder.empty_files() if not name.startswith((".", "_"))]
-    return _text_column(folder, "file_name", names)
+def names_and_bodies(scan: DataFrame) -> DataFrame:
+    """``file_name`` and ``body`` of a scan that reads each file as one text."""
+    # Spark reports names with the escapes of a URI, where a plus sign is no space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return scan.select(name.alias("file_name"), F.col("value").alias("body"))
 
 
-def watch_files(folder: Location) -> DataFrame:
-    """A stream of ``file_name`` and ``body`` with one row for each file that lands."""
-    return _name_and_body(folder.spark.readStream.text(folder.path, wholetext=True))
+def name_table(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """A folder's listing as the column ``file_name``."""
+    return spark.createDataFrame(pa.table({"file_name": pa.array(list(names), pa.string())}))
 
 
 def restore_files(archived: DataFrame, folder: Location) -> None:
@@ -69,17 +77,3 @@ def restore_files(archived: DataFrame, folder: Location) -> None:
             filesystem.move(unfinished, f"{path}/{name}")
 
     archived.select("file_name", "body").foreachPartition(write_files)
-
-
-def _text_column(folder: Location, name: str, values: list[str]) -> DataFrame:
-    return folder.spark.createDataFrame(pa.table({name: pa.array(values, pa.string())}))
-
-
-def _name_and_body(scan: DataFrame) -> DataFrame:
-    name = _decoded(F.col("_metadata.file_name"))
-    return scan.select(name.alias("file_name"), F.col("value").alias("body"))
-
-
-def _decoded(name: Column) -> Column:
-    """Undo the URI escapes in which Spark reports names. A plus sign there is no space."""
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dripmeter.session import is_local
 from dripmeter.sources.filesystem import Location, StorageError
 from dripmeter.sources.tables import save
 
@@ -19,7 +20,7 @@ def shared_root(spark: SparkSession) -> Location:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return Location(spark, configured)
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise StorageError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="dripmeter-"))
     return Location(spark, context.getCheckpointDir())

@@ -4,23 +4,27 @@ No write here targets a folder that its own input reads, so a failed write never
 from which it can be redone.
 """
 
+import math
 from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dripmeter.schemas import DATE, LONG, struct
+from dripmeter.schemas import DATE, struct
 from dripmeter.sources.filesystem import Location, StorageError
 
 SUCCESS_MARKER = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# A row group is the unit of parallel reading. These rows compress so well that one of the default
+# size would hold over ten million.
+ROW_GROUPS = {"parquet.block.row.count.limit": str(2**17)}
 
 
-def write(rows: DataFrame, folder: Location, *partition_by: str) -> None:
-    """Make ``rows`` the content of ``folder``."""
-    writer = rows.write.mode("overwrite").options(**MARK_SUCCESS)
-    writer.parquet(folder.path, partitionBy=list(partition_by) or None)
+def write(rows: DataFrame, folder: Location) -> None:
+    """Make ``rows`` the content of ``folder``, which holds one date, batch or version."""
+    rows.write.mode("overwrite").options(**MARK_SUCCESS, **ROW_GROUPS).parquet(folder.path)
 
 
 def read(folder: Location, schema: StructType) -> DataFrame:
@@ -31,14 +35,15 @@ def read(folder: Location, schema: StructType) -> DataFrame:
 
 
 def save(rows: DataFrame, folder: Location, *partition_by: str) -> DataFrame:
-    """Write ``rows`` and return them as stored."""
-    write(rows, folder, *partition_by)
+    """Write ``rows`` to a folder that does not exist yet, and return them as stored."""
+    rows.write.options(**ROW_GROUPS).parquet(folder.path, partitionBy=list(partition_by) or None)
     return read(folder, rows.schema)
 
 
 def empty(folder: Location, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    return folder.spark.createDataFrame([], schema).limit(0)
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return folder.spark.range(0).select(*columns).limit(0)
 
 
 def require_finished(folder: Location) -> Location:
@@ -65,7 +70,7 @@ class DatedTable:
             rows.select(*self.row.names, self.date_column)
             .hint("rebalance", self.date_column)
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .options(partitionOverwriteMode="dynamic", **ROW_GROUPS)
             .parquet(self.folder.path, partitionBy=self.date_column)
         )
 
@@ -95,14 +100,25 @@ class BatchLog:
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch and return it as stored."""
-        return save(rows.select(*self.row.names), self.folder / f"batch={batch}")
+        write(rows.select(*self.row.names), self._folder_of(batch))
+        return read(self._folder_of(batch), self.row)
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those numbered up to ``through``."""
-        rows = read(self.folder, struct(self.row, batch=LONG))
-        if through is not None:
-            rows = rows.where(rows["batch"] <= through)
-        return rows.drop("batch")
+    def read(self, after: float = -math.inf, through: float = math.inf) -> DataFrame:
+        """The rows of all batches, or of those numbered above ``after`` and up to ``through``."""
+        paths = [self._folder_of(batch).path for batch in self.batches(after, through)]
+        if not paths:
+            return empty(self.folder, self.row)
+        return self.folder.spark.read.schema(self.row).parquet(*paths)
+
+    def batches(self, after: float = -math.inf, through: float = math.inf) -> list[int]:
+        numbers = (int(name.removeprefix("batch=")) for name in self.folder.names("batch=*"))
+        return sorted(batch for batch in numbers if after < batch <= through)
+
+    def size(self, after: float = -math.inf, through: float = math.inf) -> int:
+        return sum(self._folder_of(batch).size() for batch in self.batches(after, through))
+
+    def _folder_of(self, batch: int) -> Location:
+        return self.folder / f"batch={batch}"
 
 
 class RollingTable:
@@ -123,6 +139,10 @@ class RollingTable:
     def version(self) -> int:
         return self._slots()[-1][0]
 
+    def size(self) -> int:
+        """The bytes of the latest version."""
+        return (self.folder / self._slots()[-1][1]).size()
+
     def read(self) -> DataFrame:
         """The latest complete version; no rows before the first."""
         version, slot = self._slots()[-1]

@@ -10,22 +10,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dripmeter.functions.times import date_to_second, leading_date, second_to_date
+from dripmeter.functions.times import date_to_second, leading_date, leading_second, second_to_date
 from dripmeter.operators.events import event_defect, usable_events, with_times
 from dripmeter.schemas import EVENT_KEY
 
 HORIZON_DAYS = 7
 
 
+def is_timely() -> Column:
+    """Whether a raw row is dated on its ``file_date`` or up to ``HORIZON_DAYS`` before it."""
+    return _lag().between(0, HORIZON_DAYS)
+
+
 def timely_events(events: DataFrame, *actions: str) -> DataFrame:
-    """The usable rows dated on their ``file_date`` or up to ``HORIZON_DAYS`` before it."""
-    lag = F.datediff("file_date", "event_date")
-    return usable_events(events, *actions).where(lag.between(0, HORIZON_DAYS))
+    """Those of ``usable_events`` that are timely."""
+    return usable_events(events, *actions).where(is_timely())
 
 
 def refused_events(events: DataFrame) -> DataFrame:
     """The rows that ``timely_events`` leaves out, with a ``reason``."""
-    lag = F.datediff("file_date", leading_date(F.col("eventTimestamp")))
+    lag = _lag()
     untimely = F.when(lag < 0, "future_dated").when(lag > HORIZON_DAYS, "too_late")
     judged = events.withColumn("reason", F.coalesce(event_defect(), untimely))
     return judged.where(F.col("reason").isNotNull())
@@ -44,9 +48,9 @@ def first_sightings(events: DataFrame, *actions: str) -> DataFrame:
             yield from rows.aggregate([]).to_batches()
 
     timely = timely_events(events, *actions).select(*EVENT_KEY)
-    return (
-        with_times(timely.mapInArrow(thin_out, timely.schema))
-        .withColumn("clock", F.timestamp_seconds("second"))
+    return with_times(
+        timely.mapInArrow(thin_out, timely.schema)
+        .withColumn("clock", F.timestamp_seconds(leading_second(F.col("eventTimestamp"))))
         .withWatermark("clock", f"{HORIZON_DAYS + 1} days")
         .dropDuplicates([*EVENT_KEY, "clock"])
         .drop("clock")
@@ -62,3 +66,7 @@ def is_beyond_change(second: Column, seen: DataFrame) -> Column:
     """Whether no event up to ``second`` can come any more, given a column of seconds ``seen``."""
     latest = seen.select(F.max(seen.columns[0])).scalar()
     return F.coalesce(second < earliest_possible_second(second_to_date(latest)), F.lit(False))
+
+
+def _lag() -> Column:
+    return F.datediff("file_date", leading_date(F.col("eventTimestamp")))

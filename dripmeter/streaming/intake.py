@@ -9,14 +9,14 @@ from dripmeter.functions.file_names import name_date, name_problem
 from dripmeter.functions.times import second_to_time
 from dripmeter.operators.events import drop_failures
 from dripmeter.operators.files import log_files, unpack_files
-from dripmeter.schemas import EVENT_KEY, TEXT, TIME, Feed, struct
+from dripmeter.schemas import DATE, EVENT_KEY, TEXT, TIME, Feed, struct
 from dripmeter.sources import tables
 from dripmeter.sources.filesystem import Location
-from dripmeter.sources.landing import zero_byte_files
+from dripmeter.sources.landing import name_table
 from dripmeter.streaming.horizon import first_sightings, refused_events
 from dripmeter.streaming.job import MergingJob, StreamingJob
 
-_HAS_GLOB_CHARACTER = r"*[\*\?\[\]\{\}\\]*"
+_GLOB_CHARACTERS = frozenset("*?[]{}\\")
 
 
 class FileIntake(MergingJob):
@@ -26,31 +26,41 @@ class FileIntake(MergingJob):
         super().__init__(folder)
         self.landing = landing
         self.feed = feed
-        content = struct(schemas.RECORD_ORIGIN, feed.record)
+        content = struct(schemas.RECORD_ORIGIN, feed.record, file_date=DATE)
         self._contents = tables.BatchLog(folder / "contents", content)
         self._log = tables.BatchLog(folder / "file_log", schemas.FILE_LOG)
 
     def merge(self, rows: DataFrame, batch: int) -> bool:
-        if self.landing.names(_HAS_GLOB_CHARACTER):
+        landed = self.landing.names("[!._]*")
+        if not all(map(_GLOB_CHARACTERS.isdisjoint, landed)):
             # One such name in a batch makes Spark's file source repeat the batch's other files.
             rows = rows.dropDuplicates(["file_name"])
-        problem = name_problem(F.col("file_name"), self.feed.name)
-        files = rows.withColumn("body", F.when(problem.isNull(), F.col("body")))
+        name = F.col("file_name")
+        problem = name_problem(name, self.feed.name)
+        files = rows.withColumns(
+            {"file_date": name_date(name), "body": F.when(problem.isNull(), F.col("body"))}
+        )
         contents = self._contents.write(batch, unpack_files(files, self.feed.record))
-        logged = self._log.read(through=batch - 1)
-        log = log_files(contents, zero_byte_files(self.landing).join(logged, "file_name", "anti"))
+        known = self._log.read(through=batch - 1).unionByName(log_files(contents))
+        log = log_files(contents, self._zero_byte_files(landed, known))
         self._log.write(batch, log.withColumn("reason", F.coalesce(problem, "reason")))
         return True
 
     def read(self) -> DataFrame:
         """The records as they were sent, with ``file_name`` and ``file_date``."""
         records = self._contents.read().where(F.col("position").isNotNull())
-        file_date = name_date(F.col("file_name")).alias("file_date")
-        return records.select("file_name", file_date, *self.feed.record.names)
+        return records.select("file_name", "file_date", *self.feed.record.names)
 
     def unusable_files(self) -> DataFrame:
         return self._log.read().where(F.col("reason").isNotNull()).select("file_name", "reason")
 
+    def _zero_byte_files(self, landed: list[str], known: DataFrame) -> DataFrame:
+        """Such files give a stream no row, so they are among those that no batch has shown."""
+        spark = self.landing.spark
+        unseen = name_table(spark, landed).join(known, "file_name", "left_anti")
+        names = (row.file_name for row in unseen.toLocalIterator())
+        return name_table(spark, (name for name in names if not (self.landing / name).size()))
+
 
 class EventIntake(StreamingJob):
     """Appends each timely event that reached a user to a table, once, and quarantines bad rows."""

@@ -4,17 +4,9 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from dripmeter.sources.filesystem import Location
 
-_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-
-
-def watch_table(folder: Location, schema: StructType) -> DataFrame:
-    """A stream of the rows of the Parquet files that appear in ``folder``."""
-    return folder.spark.readStream.schema(schema).parquet(folder.path)
-
 
 class StreamingJob(ABC):
     """A job that keeps its tables and checkpoints in one folder, and resumes from there."""
@@ -32,19 +24,12 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start processing ``stream``; ``trigger`` is as in ``DataStreamWriter.trigger``."""
-        # A batch without input would rewrite tables for nothing. Queries copy settings at start.
-        settings = stream.sparkSession.conf
-        previous = settings.get(_IDLE_BATCHES)
-        settings.set(_IDLE_BATCHES, False)
-        try:
-            return [
-                (writer.trigger(**trigger) if trigger else writer).start(
-                    checkpointLocation=(self.folder / "checkpoints" / name).path
-                )
-                for name, writer in self.writers(stream).items()
-            ]
-        finally:
-            settings.set(_IDLE_BATCHES, previous)
+        return [
+            (writer.trigger(**trigger) if trigger else writer).start(
+                checkpointLocation=(self.folder / "checkpoints" / name).path
+            )
+            for name, writer in self.writers(stream).items()
+        ]
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived, then stop."""

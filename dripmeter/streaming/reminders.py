@@ -5,12 +5,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dripmeter.functions.actions import DELIVERED, OPENED
 from dripmeter.functions.times import DAY, date_to_second, second_to_time
-from dripmeter.operators.messages import deliveries_answered, message_marks
-from dripmeter.schemas import BOOLEAN, LONG, PAIR, TEXT, TIME, struct
+from dripmeter.operators.inboxes import per_user
+from dripmeter.operators.messages import delivered_messages, is_answered
+from dripmeter.schemas import EVENTS, PAIR, TEXT, TIME, struct
 from dripmeter.sources.filesystem import Location, StorageError
 from dripmeter.sources.tables import BatchLog, RollingTable, SettlingTable, empty
-from dripmeter.streaming.horizon import earliest_possible_second, timely_events
+from dripmeter.streaming.horizon import earliest_possible_second, is_timely, timely_events
 from dripmeter.streaming.job import MergingJob
 
 
@@ -22,14 +24,13 @@ class ReminderCandidates(MergingJob):
     """
 
     ROW = struct(userId=TEXT, campaign=TEXT, delivered_at=TIME, due_at=TIME)
-    _MARK = struct(userId=TEXT, campaign=TEXT, second=LONG, delivered=BOOLEAN, opened=BOOLEAN)
     _CLOSING_BATCH = 2**62
 
     def __init__(self, folder: Location, patience: int = DAY):
         super().__init__(folder)
         self.patience = patience
         self._table = SettlingTable(
-            RollingTable(folder / "undecided", self._MARK), BatchLog(folder / "candidates", self.ROW)
+            RollingTable(folder / "undecided", EVENTS), BatchLog(folder / "candidates", self.ROW)
         )
 
     def merge(self, rows: DataFrame, batch: int) -> bool:
@@ -38,12 +39,11 @@ class ReminderCandidates(MergingJob):
         today = rows.agg(F.max("file_date")).first()[0]
         if today is None:
             return True
-        new = message_marks(timely_events(rows))
-        return self._decide(batch, new, earliest_possible_second(F.lit(today)))
+        return self._decide(batch, rows, earliest_possible_second(F.lit(today)))
 
     def close(self, last_day: date) -> None:
         """The feed ended on ``last_day``: decide all that was due by then, without more waiting."""
-        nothing = empty(self.folder, self._MARK)
+        nothing = empty(self.folder, EVENTS)
         self._decide(self._CLOSING_BATCH, nothing, date_to_second(F.lit(last_day)) + DAY)
 
     def read(self) -> DataFrame:
@@ -54,17 +54,16 @@ class ReminderCandidates(MergingJob):
         due = second + self.patience
 
         def split(known: DataFrame) -> tuple[DataFrame, DataFrame]:
-            marks = (
-                known.unionByName(new)
-                .groupBy(*PAIR, second)
-                .agg(*[F.bool_or(name).alias(name) for name in ("delivered", "opened")])
+            events = known.unionByName(new.select(*EVENTS.names))
+            messages = per_user(events, lambda users: delivered_messages(users.where(is_timely())))
+            candidates = messages.where(~is_answered(self.patience) & (due < due_before)).select(
+                *PAIR,
+                second_to_time(second).alias("delivered_at"),
+                second_to_time(due).alias("due_at"),
             )
-            unanswered = deliveries_answered(marks.where(second < due_before), self.patience).where(
-                ~F.col("answered") & (due < due_before)
-            )
-            candidates = unanswered.select(
-                *PAIR, second_to_time(second).alias("delivered_at"), second_to_time(due).alias("due_at")
-            )
-            return candidates, marks.where(due >= due_before)
+            # No timely event is dated after its file, so those of older files need no parsing.
+            file_end = date_to_second(F.col("file_date")) + DAY
+            recent = events.where(file_end + self.patience > due_before)
+            return candidates, timely_events(recent, DELIVERED, OPENED).where(due >= due_before)
 
         return self._table.advance(batch, split)

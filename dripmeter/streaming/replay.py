@@ -5,32 +5,43 @@ checkpoint for the next, as it would when started on a schedule.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dripmeter.concurrency import run_together
 from dripmeter.run_dates import distinct_dates
-from dripmeter.sources.landing import restore_files, watch_files
+from dripmeter.sources.landing import restore_files
 from dripmeter.sources.scratch import temporary_folder
+from dripmeter.sources.tables import write
+from dripmeter.sources.watch import watch_files, watch_table
 from dripmeter.streaming.intake import FileIntake
-from dripmeter.streaming.job import StreamingJob, watch_table
+from dripmeter.streaming.job import StreamingJob
 
 INSTALMENTS = 3
 
 
 def replay_table(table: DataFrame, job: StreamingJob, instalments: int = INSTALMENTS) -> None:
     """Feed ``job`` the rows of ``table`` in ``file_date`` order."""
-    with temporary_folder(table.sparkSession, "feed") as feed:
-        for part in _split_by_date(table, F.col("file_date"), instalments):
-            part.write.mode("append").parquet(feed.path)
-            job.catch_up(watch_table(feed, table.schema))
+    spark = table.sparkSession
+    parts = _split_by_date(table, F.col("file_date"), instalments)
+    with temporary_folder(spark, "replay") as folder:
+        staged = [folder / f"staged-{number}" for number in range(len(parts))]
+        run_together(spark, [partial(write, *each) for each in zip(parts, staged)])
+        feed = (folder / "feed").make_folder()
+        stream = watch_table(feed, table.schema)
+        for number, instalment in enumerate(staged):
+            instalment.move_to(feed / f"instalment-{number}")
+            job.catch_up(stream)
 
 
 def replay_files(archived: DataFrame, job: FileIntake, instalments: int = INSTALMENTS) -> None:
     """Let archived files land again, in the order in which they first did."""
+    stream = watch_files(job.landing.make_folder())
     for part in _split_by_date(archived, F.to_date("landed_at"), instalments):
         restore_files(part, job.landing)
-        job.catch_up(watch_files(job.landing))
+        job.catch_up(stream)
 
 
 def _split_by_date(table: DataFrame, day: Column, parts: int) -> list[DataFrame]:

@@ -68,15 +68,12 @@ class OpenSessions(MergingJob):
         return first_sightings(stream, OPENED)
 
     def merge(self, rows: DataFrame, batch: int) -> bool:
-        spans = self._table.pending().unionByName(spans_of(rows, self.gap))
-        sessions = join_spans(spans, self.gap).persist()
-        is_final = is_beyond_change(F.col("last") + self.gap, sessions.select("last"))
-        try:
-            return self._table.advance(
-                batch, lambda _: (sessions.where(is_final), sessions.where(~is_final))
-            )
-        finally:
-            sessions.unpersist()
+        def split(known: DataFrame) -> tuple[DataFrame, DataFrame]:
+            is_final = is_beyond_change(F.col("last") + self.gap, known.select("last"))
+            spans = known.where(~is_final).unionByName(spans_of(rows, self.gap))
+            return known.where(is_final), join_spans(spans, self.gap)
+
+        return self._table.advance(batch, split)
 
     def read(self) -> DataFrame:
         sessions = self._table.settled().unionByName(self._table.pending())

@@ -9,37 +9,57 @@ from dripmeter.functions.times import HOUR, period_of, second_to_time
 from dripmeter.operators.campaigns import catalog_of, dated_listings
 from dripmeter.operators.completion import REPORT_ORDER, engagement_report
 from dripmeter.operators.events import drop_failures
-from dripmeter.operators.state import merge_state
-from dripmeter.schemas import DATE, DOUBLE, INT, LONG, PAIR, TEXT, TIME, struct
+from dripmeter.operators.state import add_up, as_entries, continue_state, merge_state
+from dripmeter.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, struct
 from dripmeter.sources.csv_reports import read_csv, write_csv
 from dripmeter.sources.filesystem import Location
-from dripmeter.sources.tables import RollingTable, empty
+from dripmeter.sources.tables import BatchLog, RollingTable, empty
 from dripmeter.streaming.horizon import first_sightings, timely_events
 from dripmeter.streaming.job import MergingJob
 
+# User state of up to this size is cheap enough to rewrite for every batch.
+SMALL_STATE_BYTES = 2**30
+# Larger state is rewritten once the activity that waits beside it has reached this share of it.
+WAITING_SHARE = 0.25
+
 
 class LiveUserState(MergingJob):
-    """Cumulative user state from a stream of events, continuing ``opening_state`` if given."""
+    """Cumulative user state from a stream of events, continuing ``opening_state`` if given.
+
+    Each batch is merged into the table. Once that is large, a batch's activity first waits in a
+    table beside it, which ``read`` adds on, so the writing per event does not grow with the state.
+    """
 
     def __init__(self, folder: Location, opening_state: DataFrame | None = None):
         super().__init__(folder)
         self._opening_state = opening_state
         self._state = RollingTable(folder / "user_state", schemas.USER_STATE)
+        self._waiting = BatchLog(folder / "activity", schemas.USER_STATE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Other actions only move a date, which a copy cannot do twice, so they need no memory.
-        others = timely_events(drop_failures(stream).where(~is_open())).drop("file_date")
-        events = first_sightings(stream, OPENED).unionByName(others)
-        opens = is_open().cast("long").alias("open_count")
-        return events.select(*PAIR, opens, F.col("event_date").alias("last_event_date"))
+        others = timely_events(drop_failures(stream).where(~is_open()))
+        return as_entries(first_sightings(stream, OPENED)).unionByName(as_entries(others))
 
     def merge(self, rows: DataFrame, batch: int) -> bool:
+        merged = self._state.version()
+        if batch <= merged:
+            return False
         if batch == 0 and self._opening_state is not None:
             rows = rows.unionByName(self._opening_state)
-        return self._state.advance(batch, lambda state: merge_state(state, rows))
+        worthwhile_bytes = self._waiting.size(merged, batch - 1) / WAITING_SHARE
+        if self._state.size() > max(SMALL_STATE_BYTES, worthwhile_bytes):
+            self._waiting.write(batch, add_up(rows))
+        else:
+            activity = rows.unionByName(self._waiting.read(merged, batch - 1))
+            self._state.advance(batch, lambda state: merge_state(state, activity))
+        return True
 
     def read(self) -> DataFrame:
-        return self._state.read()
+        merged = self._state.version()
+        if not self._waiting.batches(merged):
+            return self._state.read()
+        return continue_state(self._state.read(), self._waiting.read(merged))
 
 
 class LiveEngagementReport(MergingJob):

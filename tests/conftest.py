@@ -10,6 +10,8 @@ from dripmeter.sources.inputs import Inputs
 from tests.support.awkward_data import write_awkward_tables
 from tests.support.rows import write_tables
 
+QUICK_STARTING_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +20,8 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Tests run much new code on few rows, where optimising it costs more than it gains.
+        .config("spark.driver.extraJavaOptions", QUICK_STARTING_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

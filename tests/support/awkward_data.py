@@ -5,7 +5,7 @@ coarse grid, so that ties and gaps of exactly half an hour, a day or a week are
 """
 
 import json
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from random import Random
 
@@ -16,7 +16,7 @@ LAST_DAY = 45
 # The last two ids sort differently by code point than by UTF-16 unit.
 ODD_IDS = ["", " ", "é", "é", "ｚ", "\U0001f600"]
 USERS = [f"u{at}" for at in range(14)] + ["U1", None, *ODD_IDS]
-CAMPAIGNS = ["a", "A", "b", "007", "retired", "stepless", "unlisted", None, *ODD_IDS[:1], *ODD_IDS[4:]]
+CAMPAIGNS = ["a", "A", "b", "007", "retired", "stepless", "unlisted", None, "", *ODD_IDS[4:]]
 ACTIONS = [DELIVERED] * 9 + [OPENED] * 8 + [FAILED] * 4 + [None, "", "message_opened", "CLICKED"]
 SECONDS = [0, 0, 1, 59, 60, 1800, 1801, 3601, 9000, 86399]
 SUFFIXES = ["", "", ".5", ".0000", ".1234567", "Z", ".25-05:00", " late"]
@@ -80,8 +80,8 @@ def _event(random: Random, on: int) -> dict:
 def _event_log(random: Random) -> list[dict]:
     log = [_event(random, random.randint(-1, LAST_DAY + 1)) for _ in range(3000)]
     for original in random.choices(log[:200], k=300):
-        later = min(original["file_date"].toordinal() + random.choice([0, 0, 1, 6, 16]), day(LAST_DAY).toordinal())
-        log.append({**original, "file_date": date.fromordinal(later)})
+        later = original["file_date"] + timedelta(days=random.choice([0, 0, 1, 6, 16]))
+        log.append({**original, "file_date": min(later, day(LAST_DAY))})
     return [row for row in log if row["file_date"] not in (day(12), day(20))]
 
 
@@ -128,6 +128,7 @@ def _engagement_files(random: Random) -> list[tuple]:
 
     first, second = batch(50, indent=2), batch(52, ensure_ascii=False)
     lines = "\n".join(map(json.dumps, json.loads(batch(50))[:4]))
+    flawed_lines = f"\n \r\n{lines}\r\n\n{lines[:50]}\n[]\n{{}}{{}}\n{{}}"
     drifted = (
         '[{"user_id": "u2", "campaign": 7, "eventTimestamp": 1741082400000, "action": true},'
         ' {"userId": {"id": [1]}, "extra": [], "q\\"\\\\": "{", "Action": null, "n": -1.5}, {}]'
@@ -151,7 +152,7 @@ def _engagement_files(random: Random) -> list[tuple]:
         ("number_engagement_20250419.json", 50, second[:-1] + ", 3]"),
         ("quotes_engagement_20250419.json", 50, "[{'userId': 'u2'}]"),
         ("error_engagement_20250419.json", 50, '{\n "status": 503\n}'),
-        ("lines_engagement_20250419.json", 50, f"\n \r\n{lines}\r\n\n{lines[:50]}\n[]\n{{}}{{}}\n{{}}"),
+        ("lines_engagement_20250419.json", 50, flawed_lines),
         ("a_engagement_20250419.json.tmp", 50, batch(50)),
         ("A_ENGAGEMENT_20250419.json", 50, batch(50)),
         ("engagement_20250230.json", 50, batch(50)),
@@ -161,10 +162,11 @@ def _engagement_files(random: Random) -> list[tuple]:
 
 
 def _campaign_files(random: Random) -> list[tuple]:
+    oddly_named = [listing(f"n{at}", 1, 50, name) for at, name in enumerate(NAMES)]
     misshapen = '[{"id": "odd", "details": "text", "steps": {"n": 2}, "more": 1}, {"id": 417}]'
     files = [
         ("a_campaign_20250419.json", 50, json_array(*_list_of(random, 50), indent=4)),
-        ("b_campaign_20250419.json", 50, json_array(*[listing(f"n{at}", 1, 50, name) for at, name in enumerate(NAMES)])),
+        ("b_campaign_20250419.json", 50, json_array(*oddly_named)),
         ("cut_campaign_20250420.json", 51, json_array(*_list_of(random, 51))[:400]),
         ("a_campaign_20250421.json", 52, json_array(*_list_of(random, 54))),
         ("odd_campaign_20250421.json", 52, misshapen),

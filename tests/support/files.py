@@ -17,7 +17,8 @@ def land(folder: Location, feed: str, on: int, *records: dict, tag: str = "a") -
 
 def files_under(folder: Location) -> dict[Path, int]:
     """Every file with its modification time, to tell whether anything was rewritten."""
-    files = {path: path.stat().st_mtime_ns for path in Path(folder.path).rglob("*") if path.is_file()}
+    paths = Path(folder.path).rglob("*")
+    files = {path: path.stat().st_mtime_ns for path in paths if path.is_file()}
     assert files, f"nothing in {folder.path}"
     return files
 

@@ -47,7 +47,8 @@ def test_of_two_listings_on_one_day_the_one_with_more_steps_wins(spark):
 
 
 def test_only_changes_start_a_version(spark):
-    history = snapshots(*[snapshot(steps=steps, on=on) for on, steps in [(1, 3), (4, 3), (5, 4), (6, 3)]])
+    steps_on = {1: 3, 4: 3, 5: 4, 6: 3}
+    history = snapshots(*[snapshot(steps=steps, on=on) for on, steps in steps_on.items()])
     versions = campaigns.changes_only(history)
     assert rows_of(versions, "valid_from", "valid_to", "number_of_steps") == [
         (day(1), day(5), 3),

@@ -3,13 +3,13 @@
 import pytest
 
 from dripmeter.cli import main
-from dripmeter.sources.store import Store
+from dripmeter.plans.store import Store
 from tests.support.compare import rows_of
 from tests.support.files import land
-from tests.support.rows import day, listing, opened, snapshot, snapshots, states
+from tests.support.rows import day, events, listing, listings, opened, snapshot, snapshots, states
 
 
-def test_import_run_and_restate(spark, folder):
+def test_import_run_and_restate(spark, folder, capsys):
     store = Store(folder / "root")
     root = ["--root", store.root.path]
     state, history, changes = ((folder / name).path for name in ("state", "history", "changes"))
@@ -17,7 +17,8 @@ def test_import_run_and_restate(spark, folder):
     snapshots(snapshot()).write.parquet(history)
     land(store.landing, "campaign", 2, listing())
 
-    main(["import-history", *root, "--through", "20250301", "--state", state, "--snapshots", history])
+    tables = ["--state", state, "--snapshots", history]
+    main(["import-history", *root, "--through", "20250301", *tables])
     main(["overview", *root, "--date", "20250302"])
     assert store.overview.read_day(day(2)).count() == 1
 
@@ -30,6 +31,30 @@ def test_import_run_and_restate(spark, folder):
     with pytest.raises(SystemExit, match="already counts"):
         main(["daily", *root, "--date", "20250301"])
 
+    main(["daily", *root, "--date", "20250305", "--resend-days", "7"])
+    land(store.landing, "campaign", 5, listing())
+    main(["status", *root])
+    assert capsys.readouterr().out.splitlines() == [
+        "state as of: 20250305",
+        "unfinished runs: none",
+        "skipped dates: 20250303 20250304",
+        "dates with late files: 20250305",
+    ]
+
+
+def test_a_streaming_job_resumes_where_it_stopped(spark, folder):
+    feed, lists, job, result = ((folder / name).path for name in ("feed", "lists", "job", "result"))
+    command = ["stream", "report", "--watch", feed, "--folder", job]
+    listings(listing()).write.parquet(lists)
+    events(opened()).write.parquet(feed)
+    with pytest.raises(SystemExit, match="needs --listings"):
+        main(command)
+
+    main([*command, "--listings", lists])
+    events(opened(), opened(second=1)).write.mode("append").parquet(feed)
+    main([*command, "--listings", lists, "--output", result])
+    assert rows_of(spark.read.parquet(result)) == [("c1", "welcome", 1, 0.5, 1)]
+
 
 def test_queries_are_listed_and_run_by_name(spark, small_dir, capsys):
     main(["list"])

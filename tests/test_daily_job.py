@@ -7,10 +7,10 @@ import pytest
 from dripmeter.plans import daily
 from dripmeter.plans.backfill import import_history, republish_reports
 from dripmeter.plans.restatement import days_with_late_files, restate
+from dripmeter.plans.store import Store
 from dripmeter.schemas import CAMPAIGN_FEED, ENGAGEMENT_FEED
 from dripmeter.sources.csv_reports import DatedReport
 from dripmeter.sources.filesystem import StorageError
-from dripmeter.sources.store import Store
 from dripmeter.sources.tables import DatedTable
 from tests.support.compare import rows_of
 from tests.support.files import csv_lines, files_under, land, put
@@ -98,6 +98,18 @@ def test_a_rerun_drops_what_its_files_no_longer_hold(two_days):
     assert rows_of(two_days.engagement_report.read()) == [(day(2), "welcome", 0.5, 1)]
 
 
+def test_a_resent_open_counts_once_within_the_look_back_even_if_its_first_file_is_late(store):
+    land(store.landing, "engagement", 3, opened(), opened(on=3))
+    land(store.landing, "engagement", 6, opened(on=3))
+    daily.run_days(store, [day(1), day(3), day(6)], resend_days=2)
+    land(store.landing, "engagement", 1, opened())
+    restate(store, resend_days=2)
+
+    opens = rows_of(store.activity.read(), "file_date", "open_count")
+    assert opens == [(day(1), 1), (day(3), 1), (day(6), 1)]
+    assert rows_of(store.current_state()) == [("ann", "c1", 3, day(3))]
+
+
 def crash_while_writing(monkeypatch, table: str, on: int) -> None:
     """Make one write leave a half-written folder, made up for the test, and fail."""
     for kind, method in ((DatedTable, "replace"), (DatedReport, "publish")):
@@ -224,8 +236,8 @@ def test_runs_continue_from_imported_history(two_days):
     run(two_days, 2)
 
     assert rows_of(two_days.engagement_report.read_day(day(2))) == [("welcome", 0.75, 1)]
-    for rejected in (two_days.rejected_states, two_days.rejected_snapshots, two_days.rejected_events):
-        assert rejected.read().count() == 1
+    quarantines = (two_days.rejected_states, two_days.rejected_snapshots, two_days.rejected_events)
+    assert [table.read().count() for table in quarantines] == [1, 1, 1]
     with pytest.raises(StorageError, match="already counts"):
         run(two_days, 1)
     with pytest.raises(StorageError, match="in use"):

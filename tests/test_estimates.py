@@ -29,7 +29,8 @@ def test_reach(spark, data_dir):
     )
     grains = {(1, 1): "campaign_week", (1, 0): "campaign", (0, 1): "week", (0, 0): "all"}
     expected = {(grains[a is not None, b is not None], a, b): users for a, b, users in exact}
-    estimated = {row[:3]: row[3] for row in rows_of(estimates.approx_campaign_reach(spark, data_dir))}
+    rows = rows_of(estimates.approx_campaign_reach(spark, data_dir))
+    estimated = {row[:3]: row[3] for row in rows}
     assert estimated == pytest.approx(expected, rel=0.05, abs=2)
 
 

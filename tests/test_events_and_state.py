@@ -105,7 +105,8 @@ def test_only_campaigns_with_activity_need_merging_unless_there_are_too_many(spa
 
 def test_the_order_of_merges_does_not_matter(awkward):
     is_early = F.col("file_date") <= day(22)
-    early, late = (state.activity_as_received(awkward.events.where(c)) for c in (is_early, ~is_early))
+    early = state.activity_as_received(awkward.events.where(is_early))
+    late = state.activity_as_received(awkward.events.where(~is_early))
     assert_same_rows(
         state.merge_state(state.merge_state(awkward.carried_state, late), early),
         state.merge_state(awkward.carried_state, state.daily_activity(awkward.events)),

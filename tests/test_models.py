@@ -56,7 +56,9 @@ def test_the_right_rows_get_an_estimate_in_range(spark, awkward_dir, query, fact
         (predictions.user_lapse_prediction, "lapsed", 0.65),
     ],
 )
-def test_probabilities_rank_and_match_held_out_outcomes(spark, medium_dir, query, outcome, least_area):
+def test_probabilities_rank_and_match_held_out_outcomes(
+    spark, medium_dir, query, outcome, least_area
+):
     scored = query(spark, medium_dir).toPandas()
     assert len(scored) >= 1000
     assert area_under_curve(scored[outcome], scored.probability) >= least_area

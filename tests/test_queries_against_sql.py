@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns the rows of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from dripmeter.queries.catalog import all_queries
@@ -7,21 +9,41 @@ from tests.support.compare import assert_same_rows, run_sql, statement_of
 
 QUERIES = all_queries()
 WITH_SQL = [name for name in QUERIES if statement_of(name)]
+CONCURRENT_QUERIES = 4
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The columns and rows that the selected tests will ask for, computed side by side."""
+
+    def run(name: str, data_dir: str) -> tuple[list[str], list]:
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, result.collect()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(CONCURRENT_QUERIES)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    columns, expected = run_sql(data_dir, statement_of(name))
-    result = QUERIES[name](spark, data_dir)
+def test_query_matches_its_sql(results, request, tables, name):
+    expected_columns, expected = run_sql(request.getfixturevalue(tables), statement_of(name))
+    columns, rows = results[name, tables].result()
 
-    assert result.columns == columns
-    assert_same_rows(result, expected)
+    assert columns == expected_columns
+    assert_same_rows(rows, expected)
     assert expected or tables == "small_dir", "the awkward tables should exercise every query"
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    expected = run_sql(empty_dir, statement_of(name))[1] if name in WITH_SQL else []
-    assert_same_rows(QUERIES[name](spark, empty_dir), expected)
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_query_copes_with_empty_tables(results, request, tables, name):
+    data_dir = request.getfixturevalue(tables)
+    expected = run_sql(data_dir, statement_of(name))[1] if name in WITH_SQL else []
+    assert_same_rows(results[name, tables].result()[1], expected)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dripmeter.functions.actions import DELIVERED, OPENED
 from dripmeter.functions.times import HOUR
-from dripmeter.operators import inboxes, messages, quality
+from dripmeter.operators import inboxes, messages, quality, state
 from dripmeter.operators.frequency_cap import cap_losses
 from dripmeter.queries.catalog import all_queries
 from tests.support.compare import assert_same_rows, rows_of, run_sql, statement_of
@@ -16,16 +16,30 @@ from tests.support.settings import setting
 
 PER_USER_QUERIES = [
     "campaign_delivery_rollup",
+    "completion_curve",
     "completion_without_reopens",
+    "event_arrival_profile",
     "failed_delivery_recovery",
     "frequency_cap_impact",
     "message_fatigue",
     "open_attribution",
     "send_time_open_rates",
     "stream_completion_alerts",
+    "stream_unopened_deliveries",
     "template_performance",
     "time_to_complete",
+    "user_engagement_profile",
+    "user_state_versions",
 ]
+PER_USER_MODELS = [
+    "audience_adjusted_scores",
+    "completion_prediction",
+    "open_propensity_model",
+    "personal_send_time",
+    "step_addition_uplift",
+    "user_lapse_prediction",
+]
+SOME_USERS = ["", "flooded", "u0", "u1", "u2"]
 
 
 @pytest.fixture
@@ -43,11 +57,18 @@ def flooded_log(spark):
 
 @pytest.mark.parametrize("name", PER_USER_QUERIES)
 def test_flooded_users_get_the_same_rows(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(inboxes, "flooded_users", lambda _: ["", "flooded", "u0", "u1", "u2"])
+    monkeypatch.setattr(inboxes, "flooded_users", lambda _: SOME_USERS)
     expected = run_sql(awkward_dir, statement_of(name))[1]
     assert_same_rows(all_queries()[name](spark, awkward_dir), expected)
 
 
+@pytest.mark.parametrize("name", PER_USER_MODELS)
+def test_flooded_users_get_the_same_estimates(spark, awkward_dir, monkeypatch, name):
+    expected = rows_of(all_queries()[name](spark, awkward_dir))
+    monkeypatch.setattr(inboxes, "flooded_users", lambda _: SOME_USERS)
+    assert_same_rows(all_queries()[name](spark, awkward_dir), expected)
+
+
 def test_only_a_flood_is_taken_for_one(flooded_log):
     assert inboxes.flooded_users(flooded_log) == ["flood"]
     assert inboxes.flooded_users(flooded_log.where("userId <> 'flood'")) == []
@@ -61,11 +82,17 @@ def test_a_flood_is_spread_over_all_tasks(spark, flooded_log):
     assert max(rows for _, rows in tasks) < 5_000
 
 
-def test_ordinary_users_are_shuffled_once(awkward, capsys):
-    messages.attribute_opens(awkward.events).explain()
+@pytest.mark.parametrize("operator", [messages.attribute_opens, state.state_history])
+def test_ordinary_users_are_shuffled_once(awkward, capsys, operator):
+    operator(awkward.events).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
+def test_finding_copies_and_following_messages_share_one_sort(awkward, capsys):
+    messages.attribute_opens(awkward.events).explain()
+    assert capsys.readouterr().out.count("Sort ") == 1
+
+
 def test_a_flood_of_copies_is_judged_row_by_row_in_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(quality, "COPIES_PER_TASK", 10)
     judged = quality.judge_events(events(*[delivered()] * 76, delivered("bob")))

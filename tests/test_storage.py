@@ -14,12 +14,12 @@ from dripmeter.plans.archive import StateArchive
 from dripmeter.plans.ingest import ingest_folder
 from dripmeter.plans.ledger import EventLedger
 from dripmeter.plans.state_table import StateTable
+from dripmeter.plans.store import ReceivedFeed
 from dripmeter.schemas import ARCHIVED_FILES, ENGAGEMENT_FEED, INT, LONG, TEXT, struct
 from dripmeter.sources import scratch
 from dripmeter.sources.csv_reports import read_csv, write_csv
 from dripmeter.sources.filesystem import StorageError
 from dripmeter.sources.landing import read_files, restore_files
-from dripmeter.sources.store import ReceivedFeed
 from dripmeter.sources.tables import BatchLog, RollingTable, SettlingTable
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.files import land, put
@@ -38,7 +38,8 @@ def archived(*files: tuple[str, str]):
 
 
 def test_any_text_survives_a_csv_round_trip(folder):
-    names = [None, "", " ", " a ", "a,b", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#", "null", "é"]
+    names = [None, "", " ", " a ", "a,b", '"', '""', "\\", '\\"']
+    names += ["a\nb", "a\r\nb", "\r", "#", "null", "é"]
     schema = struct(name=TEXT, place=INT)
     rows = [(name, place) for place, name in enumerate(names)]
     write_csv(frame(schema, rows), folder / "report", ["place"])
@@ -126,10 +127,17 @@ def test_screening_accounts_for_every_row(awkward, folder):
     assert lists.together().count() == awkward.listings.count()
 
 
+def test_screening_does_not_write_over_a_folder_that_exists(folder):
+    put(folder, "precious.txt", "kept")
+    with pytest.raises(PySparkException, match="PATH_ALREADY_EXISTS"):
+        screening.screen_events(events(opened()), folder)
+    assert folder.names() == ["precious.txt"]
+
+
 def test_a_corrupt_line_is_kept_as_text_and_costs_no_other(folder):
     # The cut-off line is made up for the test.
     body = '{"userId": "ann"}\n{"userId": "b\n\n{"userId": "cy"}'
-    screened = screening.screen_json_lines(archived(("lines.json", body)), folder)
+    screened = screening.screen_json_lines(archived(("lines.json", body)), folder / "lines")
     assert rows_of(screened.accepted, "line_number", "userId") == [(1, "ann"), (4, "cy")]
     assert rows_of(screened.rejected, "line_number", "corrupt_text") == [(2, '{"userId": "b')]
 

@@ -6,18 +6,19 @@ import pytest
 
 from dripmeter.operators.campaigns import daily_snapshots
 from dripmeter.queries import streams_sql
-from dripmeter.sources.landing import watch_files
+from dripmeter.sources import watch
+from dripmeter.sources.watch import watch_files, watch_table
 from dripmeter.streaming import totals
 from dripmeter.streaming.completions import CompletionAlerts
 from dripmeter.streaming.intake import EventIntake, FileIntake
-from dripmeter.streaming.job import StreamingJob, watch_table
+from dripmeter.streaming.job import StreamingJob
 from dripmeter.streaming.reminders import ReminderCandidates
 from dripmeter.streaming.replay import replay_table
 from dripmeter.streaming.sessions import OpenSessions
 from tests.support.awkward_data import LAST_DAY
 from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tests.support.files import csv_lines, land, put
-from tests.support.rows import day, delivered, events, listing, listings, moment, opened
+from tests.support.files import csv_lines, files_under, land, put
+from tests.support.rows import day, delivered, events, listing, listings, moment, opened, states
 
 JOBS = {
     "STREAM_EVENT_INTAKE": lambda folder, _: EventIntake(folder),
@@ -75,6 +76,33 @@ def test_intake_refuses_rows_outside_the_horizon_and_forgets_old_events(folder):
     assert remembered.count() == 2
 
 
+def test_on_a_cluster_events_are_remembered_on_disk(folder, monkeypatch):
+    monkeypatch.setattr(watch, "is_local", lambda _: False)
+    job = totals.HourlyCounts(folder)
+    feed(job, events(opened()))
+    feed(job, events(opened(filed=2), delivered(filed=2)))
+    assert rows_of(job.read()) == [("c1", moment(1), 1, 1, 0)]
+    assert any(Path(folder.path).rglob("*.changelog"))
+
+
+def test_large_state_is_rewritten_only_once_enough_activity_has_gathered(folder, monkeypatch):
+    monkeypatch.setattr(totals, "SMALL_STATE_BYTES", 0)
+    monkeypatch.setattr(totals, "WAITING_SHARE", 100)
+    job = totals.LiveUserState(folder, states(("bob", "c2", 1, day(0))))
+    feed(job, events(opened()))
+    untouched = files_under(folder / "user_state")
+    feed(job, events(opened(on=2), opened(filed=2)))
+    forget_last_commit(job)
+    feed(job, events(opened(on=3)))
+    assert files_under(folder / "user_state") == untouched
+    assert rows_of(job.read()) == [("ann", "c1", 3, day(3)), ("bob", "c2", 1, day(0))]
+
+    monkeypatch.setattr(totals, "WAITING_SHARE", 0.01)
+    feed(job, events(opened(on=4)))
+    assert files_under(folder / "user_state") != untouched
+    assert rows_of(job.read()) == [("ann", "c1", 4, day(4)), ("bob", "c2", 1, day(0))]
+
+
 def test_each_landed_file_is_loaded_or_listed_once(folder):
     landing = folder / "landing"
     job = FileIntake(folder / "job", landing)
