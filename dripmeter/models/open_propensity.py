@@ -28,8 +28,9 @@ def score_deliveries(events: DataFrame, cutoff: date, days: int = 7) -> DataFram
     examples = deliveries.join(campaigns, ["campaign", "event_date"])
     features = [
         *[_odds_of(record) for record in ("user", "pair", "campaign")],
-        F.log1p("pair_deliveries"),
-        F.log1p("user_deliveries"),
+        # Counts only grow, so scored days would lie outside of what was learned. These level off.
+        1 / (1 + F.col("pair_deliveries")),
+        1 / (1 + F.col("user_deliveries")),
         F.weekday("event_date") >= 5,
         *daily_cycle(F.col("second")),
     ]
@@ -45,16 +46,16 @@ def score_deliveries(events: DataFrame, cutoff: date, days: int = 7) -> DataFram
 def _with_user_records(inboxes: Inboxes) -> DataFrame:
     """Each delivery with the messages that its pair and its user got and opened on earlier days.
 
-    A message enters the records on the day of its delivery, and again on that of its first open.
-    The events of a day come in one file, so none of them is known when another is sent.
+    A message enters the records on the day of its delivery and, if an open answered it in time,
+    again on the day of that open. A day's events come in one file, so none is known before another.
     """
     sent, is_opening = F.col("sent"), F.col("is_opening")
-    happened = sent + F.when(is_opening, F.col("delay")).otherwise(0)
+    happened = sent + F.when(is_opening, F.col("wait")).otherwise(0)
     moments = (
         delivered_messages(inboxes)
         .withColumnRenamed("second", "sent")
         .withColumn("is_opening", F.explode(F.lit([False, True])))
-        .where(F.col("opened") | ~is_opening)
+        .where(is_answered(DAY) | ~is_opening)
         .withColumn("second", period_of(happened, DAY) * DAY)
     )
     records = []
