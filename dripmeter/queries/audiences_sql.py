@@ -75,3 +75,12 @@ SELECT a.campaign AS campaign_a, b.campaign AS campaign_b, a.users AS users_a, b
        count(*) / (a.users + b.users - count(*)) AS jaccard
 FROM members a JOIN members b ON a.userId = b.userId AND a.campaign < b.campaign
 GROUP BY a.campaign, b.campaign, a.users, b.users"""
+
+# What the iterative queries start from, for solving them directly.
+OPENER_LINKS = f"WITH {UNIQUE_EVENTS} SELECT userId, campaign FROM opens"
+
+PAIR_OPEN_RATES = f"""
+WITH {UNIQUE_EVENTS}
+SELECT userId, campaign, count(*) FILTER (action = 'MESSAGE_DELIVERED') AS n,
+       least(count(*) FILTER (action = 'MESSAGE_OPENED') / n, 1) AS y
+FROM ev GROUP BY userId, campaign HAVING n > 0"""

@@ -1,6 +1,6 @@
 """What the models are scored on, and the plain rules that they have to beat, in DuckDB's SQL."""
 
-from dripmeter.queries.shared_sql import UNIQUE_EVENTS
+from dripmeter.queries.shared_sql import MESSAGES, UNIQUE_EVENTS
 
 _TODAY = "(SELECT max(file_date) FROM engagement_events)"
 
@@ -65,3 +65,8 @@ SELECT userId, campaign,
        EXISTS (FROM opens o WHERE o.userId = offers.userId AND o.campaign = offers.campaign
                               AND {_TODAY} - d BETWEEN 0 AND 13) AS opened_later
 FROM offers ANTI JOIN (FROM ev WHERE {_TODAY} - d > 13) USING (userId, campaign)"""
+
+HELD_OUT_SEND_HOURS = f"""
+WITH {MESSAGES}
+SELECT userId, hour(t) AS hour, coalesce(opened_at <= t + INTERVAL 2 HOUR, false) AS soon
+FROM messages WHERE t >= (SELECT max(file_date) - 13 FROM engagement_events)"""

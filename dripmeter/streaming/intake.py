@@ -41,7 +41,8 @@ class FileIntake(MergingJob):
             {"file_date": name_date(name), "body": F.when(problem.isNull(), F.col("body"))}
         )
         contents = self._contents.write(batch, unpack_files(files, self.feed.record))
-        known = self._log.read(through=batch - 1).unionByName(log_files(contents))
+        loaded = contents.where(F.zeroifnull("position") == 0).select("file_name")
+        known = loaded.union(self._log.read(through=batch - 1).select("file_name"))
         log = log_files(contents, self._zero_byte_files(landed, known))
         self._log.write(batch, log.withColumn("reason", F.coalesce(problem, "reason")))
         return True
@@ -58,7 +59,7 @@ class FileIntake(MergingJob):
         """Such files give a stream no row, so they are among those that no batch has shown."""
         spark = self.landing.spark
         unseen = name_table(spark, landed).join(known, "file_name", "left_anti")
-        names = (row.file_name for row in unseen.toLocalIterator())
+        names = (row.file_name for row in unseen.collect())
         return name_table(spark, (name for name in names if not (self.landing / name).size()))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dripmeter.operators import audiences
 from dripmeter.operators.cooccurrence import baskets_of, diffuse, shared_weight
-from dripmeter.queries.shared_sql import UNIQUE_EVENTS
+from dripmeter.queries.audiences_sql import OPENER_LINKS, PAIR_OPEN_RATES
 from dripmeter.sources.inputs import Inputs
 from tests.support.compare import assert_same_rows, rows_of, sql_frame
 from tests.support.rows import events, opened
@@ -19,18 +19,12 @@ def tables(spark, request) -> Inputs:
 
 
 def opens_matrix(tables: Inputs) -> pd.DataFrame:
-    links = sql_frame(tables.folder, f"WITH {UNIQUE_EVENTS} SELECT userId, campaign FROM opens")
+    links = sql_frame(tables.folder, OPENER_LINKS)
     return pd.crosstab(links.userId, links.campaign).clip(upper=1)
 
 
 def test_adjusted_rates_solve_the_ridge_problem(tables):
-    seen = sql_frame(
-        tables.folder,
-        f"""WITH {UNIQUE_EVENTS}
-        SELECT userId, campaign, count(*) FILTER (action = 'MESSAGE_DELIVERED') AS n,
-               least(count(*) FILTER (action = 'MESSAGE_OPENED') / n, 1) AS y
-        FROM ev GROUP BY userId, campaign HAVING n > 0""",
-    )
+    seen = sql_frame(tables.folder, PAIR_OPEN_RATES)
     campaigns = pd.get_dummies(seen.campaign)
     design = np.hstack([campaigns, pd.get_dummies(seen.userId)]).astype(float)
     normal = design.T @ design + 5 * np.eye(design.shape[1])

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from dripmeter.functions.actions import DELIVERED
 from dripmeter.operators import sketches
-from dripmeter.queries import estimates
+from dripmeter.queries import estimates, estimates_sql
 from dripmeter.queries.delivery_sql import OPEN_ATTRIBUTION
-from dripmeter.queries.shared_sql import UNIQUE_EVENTS
 from tests.support.compare import rows_of, run_sql, sql_frame
 
 
@@ -20,13 +19,7 @@ def data_dir(request) -> str:
 
 
 def test_reach(spark, data_dir):
-    _, exact = run_sql(
-        data_dir,
-        f"""WITH {UNIQUE_EVENTS}
-        SELECT campaign, week, count(DISTINCT userId)
-        FROM (SELECT *, date_trunc('week', d)::DATE AS week FROM reached)
-        GROUP BY CUBE (campaign, week)""",
-    )
+    _, exact = run_sql(data_dir, estimates_sql.EXACT_REACH)
     grains = {(1, 1): "campaign_week", (1, 0): "campaign", (0, 1): "week", (0, 0): "all"}
     expected = {(grains[a is not None, b is not None], a, b): users for a, b, users in exact}
     rows = rows_of(estimates.approx_campaign_reach(spark, data_dir))
@@ -35,7 +28,7 @@ def test_reach(spark, data_dir):
 
 
 def test_overlap(spark, data_dir):
-    reached = sql_frame(data_dir, f"WITH {UNIQUE_EVENTS} SELECT campaign, userId FROM reached")
+    reached = sql_frame(data_dir, estimates_sql.AUDIENCE_MEMBERS)
     audience = reached.groupby("campaign").userId.agg(set).to_dict()
     rows = rows_of(estimates.approx_audience_overlap(spark, data_dir))
     assert [row[:2] for row in rows] == list(combinations(sorted(audience), 2))
@@ -80,8 +73,7 @@ def test_delay_quantiles(spark, data_dir):
 @pytest.mark.parametrize("scale", ["awkward", "sf0.1"])
 def test_heavy_users(spark, awkward_dir, data_root, scale):
     data_dir = awkward_dir if scale == "awkward" else str(data_root / scale)
-    statement = "SELECT userId, count(*) FROM engagement_events WHERE userId NOTNULL GROUP BY ALL"
-    exact = dict(run_sql(data_dir, statement)[1])
+    exact = dict(run_sql(data_dir, estimates_sql.ROWS_PER_USER)[1])
     total = sum(exact.values())
     found = rows_of(estimates.approx_heavy_users(spark, data_dir))
 

@@ -17,7 +17,6 @@ from dripmeter.models.segments import TRAITS, segment_users
 from dripmeter.models.send_time import best_send_hours
 from dripmeter.models.uplift import step_uplift
 from dripmeter.queries import predictions, predictions_sql
-from dripmeter.queries.shared_sql import MESSAGES
 from dripmeter.run_dates import last_file_date
 from dripmeter.sources.inputs import Inputs
 from tests.support.compare import assert_same_rows, rows_of, run_sql, sql_frame
@@ -148,12 +147,7 @@ def test_messages_sent_at_the_best_hour_are_opened_sooner_on_later_days(spark, m
     log = Inputs(spark, medium_dir).events
     cutoff: date = last_file_date(log) - timedelta(days=13)
     hours = best_send_hours(log.where(F.col("eventTimestamp") < cutoff.isoformat())).toPandas()
-    later = sql_frame(
-        medium_dir,
-        f"""WITH {MESSAGES}
-        SELECT userId, hour(t) AS hour, coalesce(opened_at <= t + INTERVAL 2 HOUR, false) AS soon
-        FROM messages WHERE t >= '{cutoff}'""",
-    ).merge(hours)
+    later = sql_frame(medium_dir, predictions_sql.HELD_OUT_SEND_HOURS).merge(hours)
     at_best = later[later.hour == later.best_hour]
     assert at_best.soon.mean() > 1.2 * later.soon.mean()
     assert at_best.probability.mean() == pytest.approx(at_best.soon.mean(), abs=0.05)
