@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dripmeter.functions.times import valid_on
 from dripmeter.operators.campaigns import catalog_of, daily_snapshots, running_campaigns
 from dripmeter.operators.state import summarize_state
+from dripmeter.run_dates import ANY_DATE
 from dripmeter.schemas import USER_STATE
 
 REPORT_ORDER = ["rank", "campaign_name"]
@@ -138,10 +139,11 @@ def reports_by_date(versions: DataFrame, snapshots: DataFrame, days: list[date])
         F.sum("users").over(by_day).alias("users"),
         F.sum("opens").over(by_day).alias("opens"),
     )
+    valid_through = F.coalesce(F.date_sub("valid_to", 1), F.lit(max(days, default=ANY_DATE)))
     by_date = (
-        totals.where(F.col("users") > 0)
-        .withColumn("report_date", F.explode(F.lit(days).cast("array<date>")))
-        .where(valid_on(F.col("report_date")))
+        totals.where((F.col("users") > 0) & (F.col("valid_from") <= valid_through))
+        .withColumn("report_date", F.explode(F.sequence("valid_from", valid_through)))
+        .where(F.col("report_date").isin(days))
     )
     means = _mean_completion(by_date, "report_date", "campaign_id", "campaign_name")
     return _ranked(means, "report_date")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dripmeter.functions.file_names import NameRule, name_date, name_problem, word_then_date
 from dripmeter.operators.files import log_files, unpack_files
 from dripmeter.plans.store import ReceivedFeed
-from dripmeter.run_dates import format_run_date
+from dripmeter.run_dates import distinct_dates, format_run_date
 from dripmeter.schemas import Feed
 from dripmeter.sources.filesystem import Location
 from dripmeter.sources.landing import LandedFiles, read_files
@@ -40,8 +40,9 @@ def ingest_folder(landing: Location, received: ReceivedFeed) -> None:
     day = name_date(F.col("file_name"))
     problem = name_problem(F.col("file_name"), received.feed.name)
     bodies = files.bodies.where(problem.isNull()).withColumn("file_date", day)
-    received.contents.replace_days(unpack_files(bodies, received.feed.record))
-    contents = received.contents.read().join(files.names, "file_name", "left_semi")
+    days = distinct_dates(files.names.select(day))
+    received.contents.replace_days(unpack_files(bodies, received.feed.record), len(days))
+    contents = received.contents.read().where(F.col("file_date").isin(days))
     log = log_files(contents, files.names)
     received.file_log.replace_days(
         log.withColumns({"file_date": day, "reason": F.coalesce(problem, "reason")})

@@ -1,9 +1,10 @@
 """A ledger that admits each event once, however late its copies come."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dripmeter.functions.times import leading_date
+from dripmeter.run_dates import distinct_dates
 from dripmeter.schemas import DATE, EVENT_KEY, INT, TEXT, struct
 from dripmeter.sources import tables
 from dripmeter.sources.filesystem import Location
@@ -30,18 +31,23 @@ class EventLedger:
 
         Doing so twice adds nothing, and doing so after a failed write adds what is still missing.
         """
-        week = F.floor(F.unix_date(leading_date(F.col("eventTimestamp"))) / 7)
-        shelf = F.coalesce(F.pmod(week, F.lit(self.SHELVES)), F.lit(self._NO_DATE)).cast("int")
+        shelf = self._shelf_of(leading_date(F.col("eventTimestamp")))
         new = events.groupBy(*EVENT_KEY).agg(F.min("file_date").alias("first_file_date"))
         if self.folder.exists():
             shelves = events.agg(F.collect_set(shelf)).first()[0]
             known = self._shelved().where(F.col("shelf").isin(shelves))
             new = new.join(known, [new[name].eqNullSafe(known[name]) for name in EVENT_KEY], "anti")
-        shelved = new.withColumn("shelf", shelf).hint("rebalance", "shelf")
-        shelved.write.mode("append").parquet(self.folder.path, partitionBy="shelf")
+        weeks = len(distinct_dates(events.select("file_date"))) / 7
+        shelved = tables.clustered(new.withColumn("shelf", shelf), "shelf", weeks)
+        writer = shelved.write.mode("append").options(**tables.PARQUET_LAYOUT)
+        writer.parquet(self.folder.path, partitionBy="shelf")
 
     def read(self) -> DataFrame:
         return self._shelved().drop("shelf")
 
     def _shelved(self) -> DataFrame:
         return tables.read(self.folder, struct(ENTRY, shelf=INT))
+
+    def _shelf_of(self, day: Column) -> Column:
+        week = F.floor(F.unix_date(day) / 7)
+        return F.coalesce(F.pmod(week, F.lit(self.SHELVES)), F.lit(self._NO_DATE)).cast("int")

@@ -1,8 +1,9 @@
 """User state on its own, for loads that do not come one date at a time."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from dripmeter.concurrency import run_together
 from dripmeter.operators.events import defective_events
 from dripmeter.operators.state import activity_entries, has_pair, keyless_states, merge_state
 from dripmeter.schemas import EVENTS, TEXT, USER_STATE, struct
@@ -14,32 +15,21 @@ class StateTable:
     """A cumulative state table that stays readable while numbered loads are merged into it."""
 
     def __init__(self, folder: Location):
-        self._spark = folder.spark
         self._state = RollingTable(folder / "user_state", USER_STATE)
         self.rejected_states = BatchLog(folder / "rejected_states", struct(USER_STATE, reason=TEXT))
         self.rejected_events = BatchLog(folder / "rejected_events", struct(EVENTS, reason=TEXT))
 
     def start_with(self, state: DataFrame) -> None:
         """Take over ``state`` as load 0."""
-        run_together(
-            self._spark,
-            [
-                lambda: self._state.advance(0, lambda _: state.where(has_pair())),
-                lambda: self.rejected_states.write(0, keyless_states(state)),
-            ],
-        )
+        quarantine = partial(self.rejected_states.write, 0, keyless_states(state))
+        self._state.advance(0, lambda _: state.where(has_pair()), quarantine)
 
     def merge(self, events: DataFrame, load: int) -> None:
         """Add the raw events of any number of dates. A load number that was used adds nothing."""
         activity = activity_entries(events, recount_copies=True)
         rejected = defective_events(events).hint("rebalance")
-        run_together(
-            self._spark,
-            [
-                lambda: self._state.advance(load, lambda state: merge_state(state, activity)),
-                lambda: self.rejected_events.write(load, rejected),
-            ],
-        )
+        quarantine = partial(self.rejected_events.write, load, rejected)
+        self._state.advance(load, lambda state: merge_state(state, activity), quarantine)
 
     def read(self) -> DataFrame:
         return self._state.read()

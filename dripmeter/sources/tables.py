@@ -7,24 +7,33 @@ from which it can be redone.
 import math
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dripmeter.concurrency import run_together
 from dripmeter.schemas import DATE, struct
 from dripmeter.sources.filesystem import Location, StorageError
 
 SUCCESS_MARKER = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-# A row group is the unit of parallel reading. These rows compress so well that one of the default
-# size would hold over ten million.
-ROW_GROUPS = {"parquet.block.row.count.limit": str(2**17)}
+PARQUET_LAYOUT = {
+    "compression": "zstd",
+    # A row group is the unit of parallel reading. One of the default size would hold ten million.
+    "parquet.block.row.count.limit": str(2**17),
+    # These values hardly repeat, so building a dictionary only takes time.
+    "parquet.enable.dictionary#userId": "false",
+    "parquet.enable.dictionary#eventTimestamp": "false",
+}
+# Every task leaves a file in each folder. Up to this many, that is cheaper than another shuffle.
+FEW_FOLDERS = 16
 
 
 def write(rows: DataFrame, folder: Location) -> None:
     """Make ``rows`` the content of ``folder``, which holds one date, batch or version."""
-    rows.write.mode("overwrite").options(**MARK_SUCCESS, **ROW_GROUPS).parquet(folder.path)
+    rows.write.mode("overwrite").options(**MARK_SUCCESS, **PARQUET_LAYOUT).parquet(folder.path)
 
 
 def read(folder: Location, schema: StructType) -> DataFrame:
@@ -36,10 +45,19 @@ def read(folder: Location, schema: StructType) -> DataFrame:
 
 def save(rows: DataFrame, folder: Location, *partition_by: str) -> DataFrame:
     """Write ``rows`` to a folder that does not exist yet, and return them as stored."""
-    rows.write.options(**ROW_GROUPS).parquet(folder.path, partitionBy=list(partition_by) or None)
+    writer = rows.write.options(**PARQUET_LAYOUT)
+    writer.parquet(folder.path, partitionBy=list(partition_by) or None)
     return read(folder, rows.schema)
 
 
+def clustered(rows: DataFrame, column: str, folders: float = math.inf) -> DataFrame:
+    """Arrange ``rows`` for a write into so many ``folders``, one per value of ``column``.
+
+    Large folders are split over several tasks.
+    """
+    return rows if folders <= FEW_FOLDERS else rows.hint("rebalance", column)
+
+
 def empty(folder: Location, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -64,13 +82,12 @@ class DatedTable:
         """Make ``rows``, which may be none, the content of ``day``."""
         write(rows.select(*self.row.names), self.folder_of(day))
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace every date that occurs in ``rows``, in one job. Large dates are split up."""
+    def replace_days(self, rows: DataFrame, days: float = math.inf) -> None:
+        """Replace every date in ``rows``, in one job. ``days`` is their number, if it is known."""
         (
-            rows.select(*self.row.names, self.date_column)
-            .hint("rebalance", self.date_column)
+            clustered(rows.select(*self.row.names, self.date_column), self.date_column, days)
             .write.mode("overwrite")
-            .options(partitionOverwriteMode="dynamic", **ROW_GROUPS)
+            .options(partitionOverwriteMode="dynamic", **PARQUET_LAYOUT)
             .parquet(self.folder.path, partitionBy=self.date_column)
         )
 
@@ -150,13 +167,19 @@ class RollingTable:
             return empty(self.folder, self.row)
         return read(self.folder / slot, self.row)
 
-    def advance(self, version: int, update: Callable[[DataFrame], DataFrame]) -> bool:
-        """Store ``update(current rows)`` as ``version``, unless that was done before."""
+    def advance(
+        self, version: int, update: Callable[[DataFrame], DataFrame], *also: Callable[[], object]
+    ) -> bool:
+        """Store ``update(current rows)`` as ``version``, unless that was done before.
+
+        The actions ``also`` run beside the write, and the version counts only if they succeed too.
+        """
         slots = self._slots()
         if version <= slots[-1][0]:
             return False
         target = self.folder / slots[0][1]
-        write(update(self.read()).select(*self.row.names), target)
+        rows = update(self.read()).select(*self.row.names)
+        run_together(self.folder.spark, [partial(write, rows, target), *also])
         (target / f"{self._LABEL}{version}").touch()
         return True
 
@@ -172,8 +195,8 @@ class RollingTable:
 class SettlingTable:
     """Rows that are pending for a while and then move, once, to a table that only grows.
 
-    A step first adds to the settled rows and then writes the next version of the pending ones. Its
-    settled rows count only once that version exists, so no row is ever in both tables or neither.
+    A step adds to the settled rows and writes the next version of the pending ones. Its settled
+    rows count only once that version exists, so no row is ever in both tables or in neither.
     """
 
     def __init__(self, pending: RollingTable, settled: BatchLog):
@@ -190,8 +213,8 @@ class SettlingTable:
         if version <= self.version():
             return False
         settled, pending = split(self.pending())
-        self._settled.write(version, settled)
-        return self._pending.advance(version, lambda _: pending)
+        settle = partial(self._settled.write, version, settled)
+        return self._pending.advance(version, lambda _: pending, settle)
 
     def pending(self) -> DataFrame:
         return self._pending.read()

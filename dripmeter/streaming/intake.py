@@ -75,7 +75,9 @@ class EventIntake(StreamingJob):
             "quarantine": refused_events(stream),
         }
         return {
-            name: rows.writeStream.format("parquet").option("path", (self.folder / name).path)
+            name: rows.writeStream.format("parquet").options(
+                path=(self.folder / name).path, **tables.PARQUET_LAYOUT
+            )
             for name, rows in outputs.items()
         }
 

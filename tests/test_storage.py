@@ -60,6 +60,9 @@ def test_a_failed_step_leaves_every_row_in_exactly_one_table(spark, folder):
     with pytest.raises(WRITE_FAILURE):
         table.advance(1, lambda rows: (rows.where("id < 3"), failing(rows)))
     assert (table.settled().count(), table.pending().count()) == (0, 4)
+    with pytest.raises(WRITE_FAILURE):
+        table.advance(1, lambda rows: (failing(rows), rows.where("id >= 3")))
+    assert (table.settled().count(), table.pending().count()) == (0, 4)
 
     table.advance(1, lambda rows: (rows.where("id < 3"), rows.where("id >= 3")))
     assert (table.settled().count(), table.pending().count()) == (3, 1)
