@@ -123,6 +123,11 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _describe(options: argparse.Namespace) -> None:
+    """Tell what a ready-made query is for and what its rows mean."""
+    print(inspect.getdoc(all_queries()[options.name]))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dripmeter")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -169,11 +174,13 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--listings", metavar="PATH", help="for completions and report")
     streaming.add_argument("--output", **output)
 
+    query_name = {"choices": all_queries(), "metavar": "name"}
     querying = command("query", _query, has_root=False)
-    querying.add_argument("name", choices=all_queries(), metavar="name")
+    querying.add_argument("name", **query_name)
     querying.add_argument("--data", required=True, help="the folder with the input tables")
     querying.add_argument("--output", **output)
     command("list", _list, has_root=False)
+    command("describe", _describe, has_root=False).add_argument("name", **query_name)
     return parser
 
 

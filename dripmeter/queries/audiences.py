@@ -7,45 +7,76 @@ from dripmeter.sources.inputs import Inputs
 
 
 def user_engagement_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One profile per user, across campaigns."""
+    """One profile per user, across campaigns.
+
+    For targeting: messages, open rate, days since the last open and the campaign opened most.
+    """
     return users.user_profiles(Inputs(spark, data_dir).events)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of a campaign's weekly entrants still open its messages in later weeks."""
+    """How many of a campaign's weekly entrants still open its messages in later weeks.
+
+    A user enters with their first delivery. A row is a campaign's cohort in one week of its life.
+    """
     return users.weekly_retention(Inputs(spark, data_dir).events)
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily, weekly and four-weekly openers per campaign and day."""
+    """Exact daily, weekly and four-weekly openers per campaign and day.
+
+    Opens count on the day they happened, not on the day they were filed.
+    """
     return users.rolling_openers(Inputs(spark, data_dir).events)
 
 
 def top_users_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten users with the most opens in each campaign."""
+    """The ten users with the most opens in each campaign.
+
+    A large ``open_share`` gives away a test inbox or bot that lifts the campaign's average.
+    """
     return users.top_openers(Inputs(spark, data_dir).events)
 
 
 def campaign_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which campaign users begin to open next after each campaign, and how soon."""
+    """Which campaign users begin to open next after each campaign, and how soon.
+
+    A user's campaigns are ordered by their first open. A row is one move from a campaign to the
+    next.
+    """
     return users.next_campaigns(Inputs(spark, data_dir).events)
 
 
 def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recipients and openers that campaigns have in common."""
+    """The recipients and openers that campaigns have in common.
+
+    For finding campaigns that compete for the same people. Counts are exact, with a row for every
+    two that share anybody.
+    """
     return audiences.shared_audiences(Inputs(spark, data_dir).events)
 
 
 def audience_adjusted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each campaign's own pull, apart from how keen its recipients are anyway."""
+    """Each campaign's own pull, apart from how keen its recipients are anyway.
+
+    A campaign sent to eager readers has a ``raw_rate`` above its ``adjusted_rate``.
+    """
     return audiences.adjusted_open_rates(Inputs(spark, data_dir).events)
 
 
 def lookalike_audience_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Other users, scored by their closeness to the biggest campaign's openers."""
+    """Other users, scored by their closeness to the biggest campaign's openers.
+
+    For widening that campaign's audience. A row is a user who has opened something, but not that
+    campaign.
+    """
     return audiences.lookalike_scores(Inputs(spark, data_dir).events)
 
 
 def greedy_reach_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten campaigns that together engage as many different users as possible."""
+    """Ten campaigns that together engage as many different users as possible.
+
+    Each pick is the one that adds the most openers to those before it. That is a good choice, but
+    not always the best ten.
+    """
     return audiences.widest_reach(Inputs(spark, data_dir).events)

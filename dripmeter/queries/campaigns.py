@@ -17,7 +17,10 @@ def all_snapshots(inputs: Inputs) -> DataFrame:
 
 
 def campaign_snapshot_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend the carried history by a snapshot of every daily list; return it as stored."""
+    """Extend the carried history by a snapshot of every daily list; return it as stored.
+
+    A row is a campaign on a date, changed or not. Users are matched to these rows by exact date.
+    """
     inputs = Inputs(spark, data_dir)
     history = DailyHistory(new_folder(spark, "campaign-history"))
     history.add(inputs.carried_snapshots.unionByName(campaigns.dated_listings(inputs.listings)))
@@ -25,7 +28,11 @@ def campaign_snapshot_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the campaigns' changes up to yesterday, merge in the rest and return the versions."""
+    """Store the campaigns' changes up to yesterday, merge in the rest and return the versions.
+
+    Most daily snapshots repeat the day before. A row here holds from ``valid_from`` until just
+    before ``valid_to``, across dates without a list.
+    """
     inputs = Inputs(spark, data_dir)
     history = ChangeHistory(new_folder(spark, "campaign-changes"))
     history.extend(all_snapshots(inputs), last_file_date(inputs.listings) - timedelta(days=1))
@@ -34,10 +41,18 @@ def campaign_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_list_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What changed from one daily list to the next."""
+    """What changed from one daily list to the next.
+
+    A row is one kind of change to a campaign: listed, delisted, renamed, rescheduled, or steps
+    added or removed.
+    """
     return campaigns.list_changes(Inputs(spark, data_dir).listings)
 
 
 def campaign_step_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every step of every campaign, with its template and how widely that is reused."""
+    """Every step of every campaign, with its template and how widely that is reused.
+
+    A step whose template was replaced has a row for each. ``added_later`` marks those that the
+    campaign did not start with.
+    """
     return campaigns.step_catalog(Inputs(spark, data_dir).listings)

@@ -17,21 +17,32 @@ from dripmeter.sources.tables import save
 
 
 def user_campaign_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's completion of each campaign, by its steps on their last-activity date."""
+    """Each user's completion of each campaign, by its steps on their last-activity date.
+
+    These are the rows that the engagement report averages. Users without a snapshot of that date
+    are left out.
+    """
     inputs = Inputs(spark, data_dir)
     matched = completion.match_snapshots(current_state(inputs), all_snapshots(inputs))
     return completion.with_completion(matched)
 
 
 def user_completion_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's completion by the last campaign version known on their last-activity date."""
+    """Each user's completion by the last campaign version known on their last-activity date.
+
+    Every state has a row, so a day without a list loses nobody.
+    """
     inputs = Inputs(spark, data_dir)
     matched = completion.match_versions(current_state(inputs), changes_only(all_snapshots(inputs)))
     return completion.with_completion(matched)
 
 
 def engagement_report_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the engagement report from stored change-only history; return the CSV's rows."""
+    """Publish the engagement report from stored change-only history; return the CSV's rows.
+
+    A row is a campaign under its latest name, with all users who were active after it was first
+    listed.
+    """
     inputs = Inputs(spark, data_dir)
     folder = new_folder(spark, "as-of-report")
     versions = save(changes_only(all_snapshots(inputs)), folder / "campaign_changes")
@@ -41,73 +52,115 @@ def engagement_report_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_user_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users missing from the engagement report for want of a snapshot, and why."""
+    """The users missing from the engagement report for want of a snapshot, and why.
+
+    The ``reason`` tells an unknown campaign from activity before, after or between its snapshots.
+    """
     inputs = Inputs(spark, data_dir)
     return completion.unmatched_states(current_state(inputs), all_snapshots(inputs))
 
 
 def live_campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The engagement report for just the campaigns that are running today."""
+    """The engagement report for just the campaigns that are running today.
+
+    Today is the date of the latest list. Campaigns that have reached nobody yet rank last.
+    """
     inputs = Inputs(spark, data_dir)
     users = state.activity_as_received(inputs.events)
     return completion.running_campaigns_report(users, inputs.listings)
 
 
 def retroactive_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much completion would fall if everybody were measured against today's steps."""
+    """How much completion would fall if everybody were measured against today's steps.
+
+    This is the error that matching by date avoids. ``penalised_users`` had finished and would no
+    longer count as such.
+    """
     inputs = Inputs(spark, data_dir)
     return progress.penalty_of_current_steps(current_state(inputs), all_snapshots(inputs))
 
 
 def completion_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of completion behind each campaign's average."""
+    """The spread of completion behind each campaign's average.
+
+    An average of one half can mean that all are halfway, or that half never opened. A row is a
+    campaign, with its users by stage and exact percentiles.
+    """
     inputs = Inputs(spark, data_dir)
     return progress.completion_spread(current_state(inputs), all_snapshots(inputs))
 
 
 def completion_without_reopens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completion by raw opens, and by messages opened at least once."""
+    """Completion by raw opens, and by messages opened at least once.
+
+    Events name no step, so opening one message twice looks like two steps. The gap between the two
+    means is what a campaign owes to that.
+    """
     inputs = Inputs(spark, data_dir)
     return progress.completion_by_messages(inputs.events, inputs.listings)
 
 
 def step_addition_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether users who had finished a campaign came back when it gained steps."""
+    """Whether users who had finished a campaign came back when it gained steps.
+
+    A row is one addition of steps, followed for a week.
+    """
     inputs = Inputs(spark, data_dir)
     return progress.response_to_new_steps(inputs.events, inputs.listings)
 
 
 def campaign_step_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many users complete each step, and where they drop off."""
+    """How many users complete each step, and where they drop off.
+
+    A row is a step of a campaign. A user with n opens has completed the first n.
+    """
     inputs = Inputs(spark, data_dir)
     return progress.step_funnel(state.activity_counted_once(inputs.events), inputs.listings)
 
 
 def time_to_complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long users take from a campaign's first message to finishing it."""
+    """How long users take from a campaign's first message to finishing it.
+
+    A row is a campaign. The percentiles cover finishers only; ``completion_curve`` allows for the
+    rest.
+    """
     inputs = Inputs(spark, data_dir)
     return progress.completion_times(inputs.events, inputs.listings)
 
 
 def completion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of starters who finish by each day, allowing for those who only just began."""
+    """The share of starters who finish by each day, allowing for those who only just began.
+
+    A row is a campaign and a number of days from each user's own start. With these, campaigns of
+    different ages can be compared.
+    """
     inputs = Inputs(spark, data_dir)
     return progress.completion_curves(inputs.events, inputs.listings)
 
 
 def stalled_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users who are part of the way through a running campaign and have been idle for a week."""
+    """Users who are part of the way through a running campaign and have been idle for a week.
+
+    A list to nudge, with the steps that each user has left and the date on which the campaign ends.
+    """
     inputs = Inputs(spark, data_dir)
     return progress.stalled_states(current_state(inputs), inputs.listings)
 
 
 def rank_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How sure each campaign's average completion is, and which places it could really hold."""
+    """How sure each campaign's average completion is, and which places it could really hold.
+
+    Small campaigns top or trail the report by chance. Here they get a wide range of places.
+    """
     return standings.possible_places(user_campaign_completion(spark, data_dir))
 
 
 def completion_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each campaign's average completion moved in the last week."""
+    """Why each campaign's average completion moved in the last week.
+
+    A row is a campaign, with the parts of the change that are due to new users, lost users, further
+    opens and changed steps.
+    """
     inputs = Inputs(spark, data_dir)
     week_ago = last_file_date(inputs.events, inputs.listings) - timedelta(days=7)
     was_filed = F.col("file_date") <= week_ago

@@ -24,7 +24,11 @@ RESEND_DAYS = 21
 
 
 def daily_campaign_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily job on the archived files, date by date; return every engagement report."""
+    """Run the daily job on the archived files, date by date; return every engagement report.
+
+    Starts from an empty root, with one run for each date on which a file landed. A row is a
+    campaign in the report of one ``report_date``.
+    """
     store, days = _store_with_files(Inputs(spark, data_dir), *FEEDS)
     for day in days:
         daily.run_daily_job(spark, store.root.path, format_run_date(day))
@@ -32,14 +36,20 @@ def daily_campaign_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each date's campaign overview from the archived files; return the CSVs' rows."""
+    """Publish each date's campaign overview from the archived files; return the CSVs' rows.
+
+    A row is a campaign as it was listed on one ``report_date``, whether or not it was running.
+    """
     store, days = _store_with_files(Inputs(spark, data_dir), CAMPAIGN_FEED)
     run_together(spark, [partial(daily.publish_overview, store, day) for day in days])
     return store.overview.read()
 
 
 def daily_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every date, then the last and the first again; return the user state, unchanged."""
+    """Run every date, then the last and the first again; return the user state, unchanged.
+
+    A scheduler's retry must not inflate the counts. A row is a user in a campaign.
+    """
     store, days = _store_with_files(Inputs(spark, data_dir), *FEEDS)
     for run in (days, days[-1:], days[:1]):
         daily.run_daily_job(spark, store.root.path, *map(format_run_date, run))
@@ -47,14 +57,21 @@ def daily_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_run_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every date, passing over opens that an earlier date brought; return the user state."""
+    """Run every date, passing over opens that an earlier date brought; return the user state.
+
+    Plain daily runs find copies only within a date. A row is a user in a campaign.
+    """
     store, days = _store_with_files(Inputs(spark, data_dir), *FEEDS)
     daily.run_days(store, days, resend_days=RESEND_DAYS)
     return store.current_state()
 
 
 def campaign_engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the latest date on top of all earlier history; return its ranking of campaigns."""
+    """Run the latest date on top of all earlier history; return its ranking of campaigns.
+
+    The carried tables and earlier dates are imported first, so the run continues from storage as it
+    would on any morning. A row is a campaign under one name: a renamed campaign can have several.
+    """
     inputs = Inputs(spark, data_dir)
     store, today = _store_on_the_eve(inputs)
     daily.run_on_records(store, today, inputs.events, inputs.listings)
@@ -62,7 +79,11 @@ def campaign_engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the latest date's run before its reports and start it again; return control totals."""
+    """Stop the latest date's run before its reports and start it again; return control totals.
+
+    The second attempt knows only what the first left in storage. A row is a campaign, with the
+    totals of its stored states and snapshots.
+    """
     inputs = Inputs(spark, data_dir)
     interrupted, today = _store_on_the_eve(inputs)
     daily.update_tables(interrupted, today, inputs.events, inputs.listings)
@@ -79,7 +100,11 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_file_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run each date with its punctual files, then restate; return the totals before and after."""
+    """Run each date with its punctual files, then restate; return the totals before and after.
+
+    A file is late if it lands after the date in its name. A row is a campaign in one version of the
+    state, and shows by how much figures that were already published have changed.
+    """
     files = Inputs(spark, data_dir).files(ENGAGEMENT_FEED)
     file_date = name_date(F.col("file_name"))
     is_late = F.coalesce(F.to_date("landed_at") > file_date, F.lit(False))
@@ -95,7 +120,11 @@ def late_file_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engagement_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the engagement report of every past date in one job."""
+    """Publish the engagement report of every past date in one job.
+
+    Each report sees only what had been filed by its date, so it equals what that day's run would
+    have written.
+    """
     inputs = Inputs(spark, data_dir)
     return republish_reports(inputs.events, inputs.listings, new_folder(spark, "reports"))
 

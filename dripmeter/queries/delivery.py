@@ -7,46 +7,76 @@ from dripmeter.sources.inputs import Inputs
 
 
 def campaign_delivery_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries, opens, failures and reach per campaign and day, with subtotals."""
+    """Deliveries, opens, failures and reach per campaign and day, with subtotals.
+
+    ``grain`` tells the subtotals apart. Reach is exact at each of them, so it does not add up.
+    """
     return delivery.delivery_rollup(Inputs(spark, data_dir).events)
 
 
 def open_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each open with the delivery that it follows, and its delay."""
+    """Each open with the delivery that it follows, and its delay.
+
+    Events carry no message id, so this link is inferred from time. It is null for an open that
+    precedes all deliveries.
+    """
     return messages.attribute_opens(Inputs(spark, data_dir).events)
 
 
 def template_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The open rate of each message template, across the campaigns that use it."""
+    """The open rate of each message template, across the campaigns that use it.
+
+    A user's n-th delivery is taken for the n-th step. Users in the carried state are left out for
+    that campaign, since their count would start in the middle.
+    """
     inputs = Inputs(spark, data_dir)
     return messages.open_rates_by_template(inputs.events, inputs.listings, inputs.carried_state)
 
 
 def send_time_open_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and how soon messages are opened, by weekday and hour of delivery."""
+    """How often and how soon messages are opened, by weekday and hour of delivery.
+
+    For choosing when to send. Hours are those that the vendor wrote.
+    """
     return messages.open_rates_by_send_time(Inputs(spark, data_dir).events)
 
 
 def message_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The open rate by the number of messages that a user got in the week before."""
+    """The open rate by the number of messages that a user got in the week before.
+
+    Messages of all campaigns count. The last row stands for twenty or more.
+    """
     return messages.open_rates_by_load(Inputs(spark, data_dir).events)
 
 
 def frequency_cap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each campaign would lose under a cap of one message per user in 24 hours."""
+    """What each campaign would lose under a cap of one message per user in 24 hours.
+
+    A message that is held back does not prolong the pause. A row is a campaign, with the deliveries
+    and the opened messages that it would not have had.
+    """
     return frequency_cap.cap_losses(Inputs(spark, data_dir).events)
 
 
 def failed_delivery_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and how fast a failed delivery is followed by a successful one."""
+    """How often and how fast a failed delivery is followed by a successful one.
+
+    A row is a campaign. A failure is recovered if the same user gets a message of it within a day.
+    """
     return delivery.recovery_after_failures(Inputs(spark, data_dir).events)
 
 
 def failure_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a campaign's failures jump far above its previous week."""
+    """The days on which a campaign's failures jump far above its previous week.
+
+    An alert takes three failures or more, at over three times the rate of the seven days before.
+    """
     return delivery.failure_spikes(Inputs(spark, data_dir).events)
 
 
 def unreachable_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users whose messages have kept failing since they were last reached."""
+    """Users whose messages have kept failing since they were last reached.
+
+    A suppression list: three failures or more in a row, over all campaigns.
+    """
     return delivery.suppression_list(Inputs(spark, data_dir).events)

@@ -8,22 +8,34 @@ from dripmeter.sources.scratch import materialize
 
 
 def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per campaign and day; estimate reach at coarser grains from these alone."""
+    """Store a sketch per campaign and day; estimate reach at coarser grains from these alone.
+
+    Estimates are typically within 1% of the number of different users.
+    """
     daily = sketches.daily_reach_sketches(Inputs(spark, data_dir).events)
     return sketches.estimate_reach(materialize(daily, "reach-sketches"))
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per campaign; estimate the audience that every two campaigns share."""
+    """Store a sketch per campaign; estimate the audience that every two campaigns share.
+
+    The error is relative to the joint audience, so small overlaps of large campaigns are vague.
+    """
     audiences = sketches.audience_sketches(Inputs(spark, data_dir).events)
     return sketches.estimate_overlaps(materialize(audiences, "audience-sketches"))
 
 
 def approx_open_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and the tail of the time from delivery to open, per campaign."""
+    """The median and the tail of the time from delivery to open, per campaign.
+
+    Opening a message again counts as well. The number of opens is exact.
+    """
     return sketches.estimate_open_delays(Inputs(spark, data_dir).events)
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test inboxes and bots that flood the raw feed."""
+    """Test inboxes and bots that flood the raw feed.
+
+    Finds every user with over one in 2,000 raw rows, without a count for each user.
+    """
     return sketches.estimate_heavy_users(Inputs(spark, data_dir).events)

@@ -18,7 +18,10 @@ from dripmeter.sources.scratch import materialize, new_folder, temporary_folder
 
 
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file: which run would read it, whether it is usable, and whether it is a copy."""
+    """Per file: which run would read it, whether it is usable, and whether it is a copy.
+
+    For finding out why a file's records are missing, or there twice. Nothing is loaded.
+    """
     inputs = Inputs(spark, data_dir)
     described = _per_feed(lambda feed: files.describe_files(inputs.files(feed)))
     inventory = files.name_originals(materialize(described, "inventory"))
@@ -26,7 +29,11 @@ def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engagement_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the engagement files into a dated table; return each record with its origin and time."""
+    """Load the engagement files into a dated table; return each record with its origin and time.
+
+    Records stay as they were sent, copies and bad values included. A file that is cut off gives
+    none at all, since half a file would pass for a quiet day.
+    """
     received = ReceivedFeed(new_folder(spark, "received"), ENGAGEMENT_FEED)
     with temporary_folder(spark, "landing") as landing:
         restore_files(Inputs(spark, data_dir).files(ENGAGEMENT_FEED), landing)
@@ -35,51 +42,80 @@ def engagement_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_lines_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the engagement files that were sent as one object per line."""
+    """Every line of the engagement files that were sent as one object per line.
+
+    The daily job sets such files aside. Here a line that ``is_corrupt`` is quarantined with its
+    text, and the lines around it are kept.
+    """
     archived = Inputs(spark, data_dir).files(ENGAGEMENT_FEED)
     lines = screening.screen_json_lines(archived, new_folder(spark, "screened") / "lines")
     return lines.together().drop("corrupt_text")
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed and date, the fields and JSON types that came, against the declared ones."""
+    """Per feed and date, the fields and JSON types that came, against the declared ones.
+
+    A declared schema reads a renamed field as null and raises no error. Here it shows as one field
+    that is ``missing`` and another that is not ``as_declared``.
+    """
     inputs = Inputs(spark, data_dir)
     return _per_feed(lambda feed: files.field_census(inputs.files(feed), feed.record))
 
 
 def event_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split events into a clean table and a quarantine; return each date's rows by verdict."""
+    """Split events into a clean table and a quarantine; return each date's rows by verdict.
+
+    Every raw row gets exactly one verdict, so a date's counts add up to what the vendor sent.
+    """
     events = Inputs(spark, data_dir).events
     screened = screening.screen_events(events, new_folder(spark, "screened") / "events")
     return screened.together().groupBy("file_date", "verdict").agg(F.count("*").alias("row_count"))
 
 
 def campaign_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split listings into a clean table and a quarantine; return the problems found in either."""
+    """Split listings into a clean table and a quarantine; return the problems found in either.
+
+    A row counts one campaign's listings with one problem on one date. ``steps_lost`` marks a breach
+    of the vendor's promise that steps are only ever added.
+    """
     listings = Inputs(spark, data_dir).listings
     screened = screening.screen_listings(listings, new_folder(spark, "screened") / "listings")
     return quality.listing_problems(screened.together())
 
 
 def input_day_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per date: missing feeds, unusual volume, and lists beyond the vendor's limit."""
+    """Per date: missing feeds, unusual volume, and lists beyond the vendor's limit.
+
+    Dates without any file have a row too. ``volume_ratio`` compares with the seven dates before.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.check_days(inputs.events, inputs.listings)
 
 
 def stored_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Damage in the carried user state and snapshots, by kind."""
+    """Damage in the carried user state and snapshots, by kind.
+
+    To be run before importing such tables. Every check has a row, even if nothing fails it.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.audit_tables(inputs.carried_state, inputs.carried_snapshots)
 
 
 def event_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late events and their copies arrive, for choosing a horizon."""
+    """How late events and their copies arrive, for choosing a horizon.
+
+    A row is a number of days from an event to its file. ``arrived_share`` is the share of events
+    that a horizon of that length would wait for.
+    """
     return quality.arrival_profile(Inputs(spark, data_dir).events)
 
 
 def off_schedule_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events of unknown campaigns and events outside a campaign's schedule."""
+    """Events of unknown campaigns and events outside a campaign's schedule.
+
+    These point to a list that is incomplete, or to sending that did not stop. A row is a campaign
+    with one verdict and action.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.events_off_schedule(inputs.events, inputs.listings)
 

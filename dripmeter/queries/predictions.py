@@ -16,49 +16,76 @@ from dripmeter.sources.inputs import Inputs
 
 
 def open_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of an open within 24 hours, for the last week of deliveries that had that long."""
+    """The chance of an open within 24 hours, for the last week of deliveries that had that long.
+
+    A row is a delivery. The model has not seen that week, so ``opened`` shows how well it does.
+    """
     events = Inputs(spark, data_dir).events
     return score_deliveries(events, _holding_out(events, days=8), days=7)
 
 
 def completion_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For users who were under way two weeks ago, the chance that they have finished by now."""
+    """For users who were under way two weeks ago, the chance that they have finished by now.
+
+    A row is a user in a campaign. Only what was known then is used, and ``completed`` is the
+    outcome.
+    """
     inputs = Inputs(spark, data_dir)
     cutoff = _holding_out(inputs.events, outlook.HORIZON_DAYS)
     return outlook.predict_completions(inputs.events, inputs.listings, cutoff)
 
 
 def user_lapse_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For users who were engaged two weeks ago, the chance that they have not opened since."""
+    """For users who were engaged two weeks ago, the chance that they have not opened since.
+
+    For reaching them before they go. Only what was known then is used, and ``lapsed`` is the
+    outcome.
+    """
     events = Inputs(spark, data_dir).events
     return outlook.predict_lapses(events, _holding_out(events, outlook.HORIZON_DAYS))
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments of users by message volume, open rate and recency."""
+    """Five segments of users by message volume, open rate and recency.
+
+    A row is a user who got a message. The segments' numbers mean nothing in themselves.
+    """
     return segment_users(Inputs(spark, data_dir).events)
 
 
 def campaign_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five running campaigns for each engaged user, as of two weeks ago."""
+    """Five running campaigns for each engaged user, as of two weeks ago.
+
+    A row is one ``place`` in a user's list. Campaigns that the user has had are never offered.
+    """
     events = Inputs(spark, data_dir).events
     return recommend_campaigns(events, _holding_out(events, days=14))
 
 
 def daily_opens_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each running campaign's opens on the days of the last week, as forecast before it."""
+    """Each running campaign's opens on the days of the last week, as forecast before it.
+
+    A row is a campaign and day, with the ``actual_opens`` beside the forecast.
+    """
     inputs = Inputs(spark, data_dir)
     return forecast_opens(inputs.events, inputs.listings, _holding_out(inputs.events, days=7))
 
 
 def step_addition_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extra opens and lapses that each added step caused."""
+    """The extra opens and lapses that each added step caused.
+
+    A row is one addition, compared with like users of unchanged campaigns. This is no experiment,
+    so read the estimates with their errors.
+    """
     inputs = Inputs(spark, data_dir)
     return step_uplift(inputs.events, inputs.listings)
 
 
 def personal_send_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's best hour of the day for a message to be opened soon."""
+    """Each user's best hour of the day for a message to be opened soon.
+
+    Users who have shown no habit yet get the hour that is best for everybody.
+    """
     return best_send_hours(Inputs(spark, data_dir).events)
 
 

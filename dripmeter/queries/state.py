@@ -24,13 +24,20 @@ def current_state(inputs: Inputs) -> DataFrame:
 
 
 def clean_daily_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each date's events without copies and failed deliveries."""
+    """Each date's events without copies and failed deliveries.
+
+    Values are not repaired, and a copy that comes on another date is a row of its own.
+    """
     cleaned = drop_copies(drop_failures(Inputs(spark, data_dir).events))
     return cleaned.select("file_date", "userId", "campaign", "action", "eventTimestamp")
 
 
 def dedupe_across_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the latest date into a ledger of all earlier events; return the ledger."""
+    """Merge the latest date into a ledger of all earlier events; return the ledger.
+
+    A row is an event with the date on which it first arrived. Unlike in the streaming jobs, no
+    horizon limits how late a copy is recognised.
+    """
     events = Inputs(spark, data_dir).events
     is_latest = F.col("file_date") == last_file_date(events)
     ledger = EventLedger(new_folder(spark, "ledger") / "events")
@@ -40,14 +47,20 @@ def dedupe_across_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each date's opens and last activity per user and campaign."""
+    """Store each date's opens and last activity per user and campaign.
+
+    These rows are what a date adds to user state. Users who only got messages have zero opens.
+    """
     activity = Store(new_folder(spark, "store")).activity
     activity.replace_days(state.daily_activity(Inputs(spark, data_dir).events))
     return activity.read().select("file_date", *USER_STATE.names)
 
 
 def user_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all events into the stored carried state; return the new version."""
+    """Merge all events into the stored carried state; return the new version.
+
+    The old version stays readable until the new one is complete. A row is a user in a campaign.
+    """
     inputs = Inputs(spark, data_dir)
     table = StateTable(new_folder(spark, "user-state"))
     table.start_with(inputs.carried_state)
@@ -56,7 +69,11 @@ def user_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_state_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open a store with user state rebuilt from all events, each counted once."""
+    """Open a store with user state rebuilt from all events, each counted once.
+
+    For starting over after state was lost or inflated. Files may overlap, and daily runs can
+    continue from the result.
+    """
     events = Inputs(spark, data_dir).events
     store = Store(new_folder(spark, "store"))
     import_history(store, last_file_date(events), events=events)
@@ -64,17 +81,29 @@ def user_state_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_state_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every change of user state with the dates for which it held."""
+    """Store every change of user state with the dates for which it held.
+
+    ``operators.state.state_on`` reads any past date's state from these rows, which take far less
+    space than a copy per date.
+    """
     return materialize(state.state_history(Inputs(spark, data_dir).events), "state-versions")
 
 
 def double_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users whose opens were inflated by copies in later files."""
+    """Users whose opens were inflated by copies in later files.
+
+    A row is a user in a campaign, with the count of the daily runs, the true count, and the date on
+    which the two parted.
+    """
     return state.double_counted_opens(Inputs(spark, data_dir).events)
 
 
 def retired_state_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the state of long-delisted campaigns; return where each campaign's state lies."""
+    """Archive the state of long-delisted campaigns; return where each campaign's state lies.
+
+    A campaign retires when it has not been listed for over 30 days. One that never was stays
+    active.
+    """
     inputs = Inputs(spark, data_dir)
     catalog = catalog_of(daily_snapshots(inputs.listings, inputs.carried_snapshots))
     tables = StateArchive(new_folder(spark, "state-archive"))

@@ -18,7 +18,10 @@ from dripmeter.streaming.sessions import OpenSessions
 
 
 def stream_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each engagement file once as it lands; return files, records and opens per date."""
+    """Load each engagement file once as it lands; return files, records and opens per date.
+
+    However late a file comes, it is loaded. Unusable ones are logged with the reason.
+    """
     with temporary_folder(spark, "landing") as landing:
         job = FileIntake(new_folder(spark, "file-intake"), landing)
         replay_files(Inputs(spark, data_dir).files(ENGAGEMENT_FEED), job)
@@ -31,14 +34,21 @@ def stream_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_event_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table that holds each timely event once."""
+    """A table that holds each timely event once.
+
+    Failed deliveries are dropped. Rows that are unreadable, too late or dated ahead of their file
+    are quarantined.
+    """
     job = EventIntake(new_folder(spark, "event-intake"))
     replay_table(Inputs(spark, data_dir).events, job)
     return job.read()
 
 
 def stream_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The carried user state, kept current with each timely event counted once."""
+    """The carried user state, kept current with each timely event counted once.
+
+    Unlike in plain daily runs, a copy on a later date adds nothing. A row is a user in a campaign.
+    """
     inputs = Inputs(spark, data_dir)
     job = totals.LiveUserState(new_folder(spark, "live-state"), inputs.carried_state)
     replay_table(inputs.events, job)
@@ -46,7 +56,10 @@ def stream_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The engagement report, published again after every batch."""
+    """The engagement report, published again after every batch.
+
+    It starts from no state, and knows all campaign lists from the outset.
+    """
     inputs = Inputs(spark, data_dir)
     snapshots = daily_snapshots(inputs.listings)
     job = totals.LiveEngagementReport(new_folder(spark, "live-report"), snapshots)
@@ -55,21 +68,31 @@ def stream_engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_campaign_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest known version of every campaign."""
+    """The latest known version of every campaign.
+
+    Lists may come in any order: an old one never replaces a newer one. Delisted campaigns stay.
+    """
     job = totals.CampaignCatalog(new_folder(spark, "catalog"))
     replay_table(Inputs(spark, data_dir).listings, job)
     return job.read()
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries, opens and failures per campaign and hour, corrected by late events."""
+    """Deliveries, opens and failures per campaign and hour, corrected by late events.
+
+    For watching a send while it runs. An hour is shown as soon as it has an event.
+    """
     job = totals.HourlyCounts(new_folder(spark, "hourly-counts"))
     replay_table(Inputs(spark, data_dir).events, job)
     return job.read()
 
 
 def stream_unopened_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A reminder candidate for every message that was not opened within 24 hours."""
+    """A reminder candidate for every message that was not opened within 24 hours.
+
+    A candidate is written once and never withdrawn, so it waits until no late open can come. When
+    the history ends, all that was due by then is decided.
+    """
     events = Inputs(spark, data_dir).events
     job = ReminderCandidates(new_folder(spark, "reminders"))
     replay_table(events, job)
@@ -78,7 +101,10 @@ def stream_unopened_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_completion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moment at which each user finished a campaign."""
+    """The moment at which each user finished a campaign.
+
+    A late open can bring that moment forward. Steps that are added afterwards do not undo it.
+    """
     inputs = Inputs(spark, data_dir)
     job = CompletionAlerts(new_folder(spark, "completions"), inputs.listings)
     replay_table(inputs.events, job)
@@ -86,7 +112,10 @@ def stream_completion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's opens, grouped into inbox sessions."""
+    """Each user's opens, grouped into inbox sessions.
+
+    A pause of over half an hour ends a session. A late open can unite two.
+    """
     job = OpenSessions(new_folder(spark, "sessions"))
     replay_table(Inputs(spark, data_dir).events, job)
     return job.read()

@@ -59,6 +59,8 @@ def test_a_streaming_job_resumes_where_it_stopped(spark, folder):
 def test_queries_are_listed_and_run_by_name(spark, small_dir, capsys):
     main(["list"])
     assert "stored_table_audit" in capsys.readouterr().out
+    main(["describe", "stored_table_audit"])
+    assert "Every check has a row" in capsys.readouterr().out
     main(["query", "stored_table_audit", "--data", small_dir])
     assert "snapshot_conflict" in capsys.readouterr().out
 
