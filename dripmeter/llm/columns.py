@@ -22,6 +22,18 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def whole_row() -> Column:
+    """All columns as the struct ``row``, where their names cannot clash with an operator's own."""
+    return F.struct("*").alias("row")
+
+
+def row_with(rows: DataFrame, added: dict[str, Column]) -> DataFrame:
+    """The columns in ``whole_row`` and the ``added`` ones, which replace any of their names."""
+    both = rows.select("row", F.struct(*(added[name].alias(name) for name in added)).alias("added"))
+    given = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
+    return both.select(*(both["row"][name].alias(name) for name in given), "added.*")
+
+
 def descending_batches(rows: DataFrame, count: int) -> list[DataFrame]:
     """All rows that have an id, in up to ``count`` id ranges of like size, largest ids first."""
     key = F.col(ID)

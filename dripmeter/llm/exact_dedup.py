@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dripmeter.llm.columns import ID, TEXT, descending_batches, doc_id, whole_text
+from dripmeter.llm.columns import ID, TEXT, descending_batches, doc_id, whole_row, whole_text
 from dripmeter.llm.digest_index import DigestIndex
 from dripmeter.sources.filesystem import Location
 from dripmeter.sources.scratch import materialize, temporary_folder
@@ -67,7 +67,7 @@ def copies_in_batch(
 def drop_exact_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
     """One row for each text, unchanged, and all rows without an id."""
     kept = exact_copies(docs, batches).where("kept").select(ID, "digest").distinct()
-    rows = docs.select(doc_id(), sha256(whole_text()).alias("digest"), F.struct("*").alias("row"))
+    rows = docs.select(doc_id(), sha256(whole_text()).alias("digest"), whole_row())
     once = rows.join(kept.hint("merge"), [ID, "digest"], "semi").dropDuplicates([ID, "digest"])
     return once.select("row.*").union(docs.where(F.col(ID).isNull()))
 
@@ -83,7 +83,7 @@ def _groups(keys: DataFrame) -> DataFrame:
 def _verdicts(keys: DataFrame, winners: DataFrame, texts: DataFrame, work: Location) -> DataFrame:
     claims = save(keys.join(winners, "digest", "left"), work / "claims")
     corrected = claims.join(_regroup_mismatches(claims, texts, work), [ID, "digest"], "left")
-    keep_id = F.coalesce("own_winner", "winner").alias("keep_id")
+    keep_id = F.when(F.col(ID).isNotNull(), F.coalesce("own_winner", "winner")).alias("keep_id")
     verdicts = materialize(corrected.select(ID, keep_id, "digest"), "copies")
     sizes = materialize(verdicts.groupBy("keep_id").count().where("count > 1"), "copy-groups")
     return verdicts.join(sizes, "keep_id", "left").select(

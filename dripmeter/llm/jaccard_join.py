@@ -116,8 +116,8 @@ class _Join:
             np.searchsorted(first_rows[texts], np.arange(len(text_of) + 1)),
             pa.StructArray.from_arrays([signatures, spares], ["signature", "spare"]),
         )
-        originals = shard.ids[first_rows[text_of]]
-        return [np.diff(offsets)[text_of], originals, signed]
+        sizes = np.diff(offsets)[text_of]
+        return [sizes, np.where(sizes > 0, shard.ids[first_rows[text_of]], shard.ids), signed]
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A tile's members come first and are held; then each pivot names those it is to meet."""

@@ -7,7 +7,15 @@ shuffled once, to meet the numbers of the lines that they lose.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dripmeter.llm.columns import ID, TEXT, descending_batches, doc_id, whole_text
+from dripmeter.llm.columns import (
+    ID,
+    TEXT,
+    descending_batches,
+    doc_id,
+    row_with,
+    whole_row,
+    whole_text,
+)
 from dripmeter.llm.line_runs import LineRuns
 from dripmeter.session import shuffle_partitions
 from dripmeter.sources.scratch import materialize, temporary_folder
@@ -67,7 +75,7 @@ def lost_lines(lines: DataFrame, common: DataFrame) -> DataFrame:
 
 def without_lines(docs: DataFrame, lost: DataFrame) -> DataFrame:
     """Add ``n_lines``, ``n_dropped`` and ``kept``, given the result of ``lost_lines``."""
-    rows = docs.select(doc_id(), _version().alias("version"), F.struct("*").alias("row"))
+    rows = docs.select(doc_id(), _version().alias("version"), whole_row())
     rows = rows.join(lost.hint("shuffle_hash"), [ID, "version"], "left")
     rows = rows.withColumn(TEXT, F.col("row")[TEXT])
     rows = rows.select("row", "numbers", whole_text(), F.split(whole_text(), "\n").alias("lines"))
@@ -80,8 +88,7 @@ def without_lines(docs: DataFrame, lost: DataFrame) -> DataFrame:
         "n_dropped": F.coalesce(F.array_size(numbers), F.lit(0)).cast("long"),
         "kept": F.when(numbers.isNull(), F.col(TEXT)).otherwise(shortened),
     }
-    given = {name: F.col("row")[name] for name in docs.columns if name.lower() not in added}
-    return rows.select(*(column.alias(name) for name, column in (given | added).items()))
+    return row_with(rows, added)
 
 
 def _version() -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dripmeter.llm.arrays import offsets_of, owners, ranges
 from dripmeter.llm.bin_plan import Pattern, plan_bins
-from dripmeter.llm.columns import ID, TEXT, doc_id
+from dripmeter.llm.columns import ID, TEXT, doc_id, row_with, whole_row
 from dripmeter.llm.strings import Strings
 from dripmeter.llm.tasks import PerWorker, text_portions
 from dripmeter.llm.vocabulary import WordMemo, WordSplitter, load_tokenizer
@@ -68,7 +68,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, per_lane: int = PIECES_PER_LAN
     their own. The table of places is broadcast: it has at most one row per length and pattern, and
     the capacity bounds both.
     """
-    keyed = pieces.select(ID, "piece", F.col("length").cast("long"), F.struct("*").alias("row"))
+    keyed = pieces.select(ID, "piece", F.col("length").cast("long"), whole_row())
     stored = materialize(keyed, "pieces")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = np.zeros(capacity + 1, np.int64)
@@ -86,8 +86,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, per_lane: int = PIECES_PER_LAN
         "sequence_id": F.expr("first_sequence + (rank - first_rank) div copies"),
         "offset": F.expr("first_offset + (rank - first_rank) % copies * length"),
     }
-    given = {name: F.col("row")[name] for name in pieces.columns if name.lower() not in added}
-    return placed.select(*(column.alias(name) for name, column in (given | added).items()))
+    return row_with(placed, added)
 
 
 def assemble(packed: DataFrame) -> DataFrame:

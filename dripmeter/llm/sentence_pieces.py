@@ -15,7 +15,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from dripmeter.llm.arrays import offsets_of, portions, sums
+from dripmeter.llm.arrays import offsets_of, portions, ranges, sums
 from dripmeter.llm.strings import Strings
 from dripmeter.llm.tasks import PerWorker, over_texts
 from dripmeter.llm.viterbi import MergeScores, Segmenter, UnigramScores
@@ -99,6 +99,9 @@ class PieceCodec:
             for number, piece in enumerate(names)
         ]
         self._surfaces = Strings.of(surfaces + openings)
+        # A model that trims white space is at the start of a text until it has decoded anything.
+        trims = not library.decode(self._ids.get(MARK, []) * 2)
+        self._ends_start = Strings.of(openings if trims else surfaces).sizes > 0
 
     def encode(self, texts: Strings) -> pa.Array:
         normalized = [self._library.normalize(text) for text in texts.arrow().to_pylist()]
@@ -118,9 +121,9 @@ class PieceCodec:
         ids = sequences.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < size), ids, self._unknown)
 
-        visible = np.append(np.flatnonzero((self._surfaces.sizes > 0)[ids]), len(ids))
-        first = visible[np.searchsorted(visible, offsets[:-1])]
-        ids[first[first < offsets[1:]]] += size
+        visible = np.append(np.flatnonzero(self._ends_start[ids]), len(ids))
+        started = np.minimum(visible[np.searchsorted(visible, offsets[:-1])] + 1, offsets[1:])
+        ids[ranges(offsets[:-1], started - offsets[:-1])] += size
         surfaces = Strings.of(self._surfaces.arrow().take(ids))
         texts = Strings(surfaces.data, surfaces.offsets[offsets]).arrow()
         try:

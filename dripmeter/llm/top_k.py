@@ -61,7 +61,9 @@ def top_k(
         blocks = math.ceil(queries.count() / queries_per_block)
         for number in range(blocks):
             chosen = queries.where(F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)) == number)
-            search = _Search.start(chosen.toArrow(), longest, k)
+            if not len(block := chosen.toArrow()):
+                continue
+            search = _Search.start(block, longest, k)
             while (search.low < search.high).any():
                 search = _refine(vectors, search)
             save(_select(vectors, search, k), results / f"block={number}")
