@@ -1,15 +1,22 @@
 """The opens and lapses that adding a step to a running campaign causes.
 
 A campaign's users on the day of an addition are compared with users of campaigns that gained no
-step around then, on the same day and matched by recency and by whether they open. The same
-comparison a week earlier, when nothing had changed, shows how the campaigns differ anyway and is
-subtracted: a difference in differences.
+step around then: on the same day, and matched by recency, by whether they open, by the steps that
+they have left, and by the campaign's age and remaining days. The same comparison a week earlier
+shows how the campaigns differ anyway, and is subtracted: a difference in differences.
+
+Campaigns also vary in ways that no matching sees. So the same estimate is made for every campaign
+and day without an addition, where the truth is zero, and the errors come from how far those stray.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dripmeter.functions.actions import DELIVERED, OPENED, is_open
+from dripmeter.functions.actions import DELIVERED, OPENED, is_delivery, is_open
+from dripmeter.functions.times import valid_on
+from dripmeter.operators.campaigns import changes_only, daily_snapshots, steps_in_force
 from dripmeter.operators.events import latest_file_date
 from dripmeter.operators.inboxes import Inboxes, per_user
 from dripmeter.operators.progress import step_additions
@@ -21,17 +28,25 @@ AUDIENCE_DAYS = 28
 FOLLOW_DAYS = 7
 # An addition this many days from a date reaches into the week from it or the week before.
 DISTURBING_OFFSETS = (1 - 2 * FOLLOW_DAYS, FOLLOW_DAYS - 1)
-STRATUM = ["day", "idle_band", "is_opener"]
+# Users without a control in their stratum are matched on fewer of these, from the last.
+STRATUM = ["running_band", "is_opener", "idle_band", "steps_left", "age_band"]
+MAX_STEPS_LEFT = 3
 OUTCOMES = ("opens", "lapses")
+# Two standard errors are to cover this share of the placebos.
+COVERAGE = 0.9545
+# With nothing to learn from, two standard errors are taken to be as much as the whole volume.
+SHARE_WITHOUT_PLACEBOS = 0.5
+
+_ADDITION = ["campaign_id", "added_on"]
 
 
 def step_uplift(events: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per step addition: the audience's outcomes in the week from it, and the part it caused.
+    """Per step addition: the whole audience's outcomes in the week from it, and the part it caused.
 
     ``opens`` counts opens in the campaign and ``lapses`` users without an open in any campaign.
-    ``extra_*`` is the estimated effect with its standard error. It is null if the week has not
-    ended, or if there is no comparable audience on the day or a week before. Unless an addition
-    ``is_isolated``, another one to the same campaign is mixed into its estimate.
+    ``extra_*`` is the estimated effect, never more than the outcome, with its standard error. All
+    are null if the week has not ended or there is no audience, and the effects also if there is no
+    control. Unless an addition ``is_isolated``, another to its campaign is mixed into its estimate.
     """
     nearby = (
         Window.partitionBy("campaign_id")
@@ -39,82 +54,140 @@ def step_uplift(events: DataFrame, listings: DataFrame) -> DataFrame:
         .rangeBetween(*DISTURBING_OFFSETS)
     )
     additions = step_additions(listings).withColumn("is_isolated", F.count("*").over(nearby) == 1)
+    offsets = F.explode(F.sequence(*map(F.lit, DISTURBING_OFFSETS)))
+    disturbed = additions.withColumn("offset", offsets).select(
+        "campaign_id", F.date_sub("added_on", "offset").alias("added_on")
+    )
     # A day serves as the start of an addition on that day, and as the baseline of one a week later.
     cells = (
-        materialize(_audience_cells(events), "audience-cells")
-        .withColumnRenamed("campaign", "campaign_id")
+        materialize(_audience_cells(events, listings), "audience-cells")
         .withColumn("added_on", F.explode(F.array("day", F.date_add("day", FOLLOW_DAYS))))
         .where(F.date_add("added_on", FOLLOW_DAYS - 1) <= latest_file_date(events))
+        .join(disturbed.distinct().withColumn("calm", F.lit(False)), _ADDITION, "left")
+        .fillna({"calm": True})
     )
-    addition = ["campaign_id", "added_on"]
-    effects = (
-        cells.join(additions, addition, "left_semi")
-        .join(_controls(cells, additions), ["added_on", *STRATUM])
-        .groupBy(*addition)
-        .agg(_after(F.col("users")).alias("users"), *_effect_on("opens"), *_effect_on("lapses"))
-    )
-    return additions.join(effects, addition, "left")
-
-
-def _controls(cells: DataFrame, additions: DataFrame) -> DataFrame:
-    """Per addition date and stratum, the mean outcomes in campaigns undisturbed in both weeks."""
-    others = additions.select(F.col("campaign_id").alias("changed"), F.col("added_on").alias("on"))
-    is_near = F.datediff("on", "added_on").between(*DISTURBING_OFFSETS)
-    users = F.sum("users")
-    means = [(F.sum(name) / users).alias(f"control_{name}") for name in OUTCOMES]
-    noises = [
-        (_variance(F.sum(name), F.sum(f"{name}_squared"), users) / users).alias(f"{name}_noise")
-        for name in OUTCOMES
-    ]
-    return (
-        cells.join(others, (F.col("campaign_id") == F.col("changed")) & is_near, "left_anti")
-        .groupBy("added_on", *STRATUM)
-        .agg(*means, *noises)
+    estimates = (
+        cells.withColumns({f"expected_{name}": _expected(name) for name in OUTCOMES})
+        .groupBy(*_ADDITION, "calm")
+        .agg(
+            _after("users").alias("users"),
+            F.bool_or(F.col("running_band") < _running_band(F.lit(FOLLOW_DAYS))).alias("stops"),
+            *_effect_on("opens"),
+            *_effect_on("lapses"),
+        )
+        .where(F.col("users").isNotNull())
     )
+    listed = listings.select("id", "file_date").distinct().toDF(*_ADDITION)
+    effects = reduce(_with_error, OUTCOMES, estimates.join(listed, _ADDITION, "left_semi"))
+    figures = [one for name in OUTCOMES for one in (name, f"extra_{name}", f"extra_{name}_error")]
+    return additions.join(effects.select(*_ADDITION, "users", *figures), _ADDITION, "left")
+
+
+def _expected(outcome: str) -> Column:
+    """A cell's outcome at the rate of like users in the other campaigns that are calm."""
+
+    def rate_among(traits: list[str]) -> Column:
+        alike = Window.partitionBy("added_on", "day", *traits)
+        own = Window.partitionBy("added_on", "day", *traits, "campaign_id")
+        sums = (F.sum(F.col("calm").cast("int") * F.col(name)) for name in (outcome, "users"))
+        return F.try_divide(*(total.over(alike) - total.over(own) for total in sums))
+
+    rates = [rate_among(STRATUM[:size]) for size in range(len(STRATUM), -1, -1)]
+    return F.col("users") * F.coalesce(*rates)
 
 
 def _effect_on(outcome: str) -> list[Column]:
-    """Aggregates over one addition's cells: the outcome, the part of it caused, and its error."""
-    users, observed = F.col("users"), F.col(outcome)
-    growth = _after(users) / _before(users)
-    excess = observed - users * F.col(f"control_{outcome}")
-    own_noise = users * _variance(observed, F.col(f"{outcome}_squared"), users)
-    noise = own_noise + F.pow(users, 2) * F.col(f"{outcome}_noise")
+    """Aggregates over a campaign's cells: the outcome and the part of it caused.
+
+    With them come the variance from counting, and the volume of what the comparison rests on.
+    """
+    growth = F.zeroifnull(_after("users") / _before("users"))
+    observed, expected = _after(outcome), _after(f"expected_{outcome}")
+    before, expected_before = (F.zeroifnull(_before(n)) for n in (outcome, f"expected_{outcome}"))
+
+    otherwise = F.greatest(expected + growth * (before - expected_before), F.lit(0.0))
+    if outcome == "lapses":
+        otherwise = F.least(otherwise, _after("users"))
+    baseline = growth * (before + expected_before)
     return [
-        _after(observed).alias(outcome),
-        (_after(excess) - growth * _before(excess)).alias(f"extra_{outcome}"),
-        F.sqrt(_after(noise) + F.pow(growth, 2) * _before(noise)).alias(f"extra_{outcome}_error"),
+        observed.alias(outcome),
+        F.when(expected.isNotNull(), observed - otherwise).alias(f"extra_{outcome}"),
+        (1 + observed + expected + growth * baseline).alias(f"noise_{outcome}"),
+        (1 + expected + baseline).alias(f"volume_{outcome}"),
     ]
 
 
-def _after(value: Column) -> Column:
-    return F.sum(F.when(F.col("day") == F.col("added_on"), value))
+def _with_error(estimates: DataFrame, outcome: str) -> DataFrame:
+    """Add the error: the noise of counting, and a share of the volume that covers the placebos.
 
+    Campaigns that stop within the week stray further, and get a share of their own. The days of one
+    campaign err alike, so each campaign counts as one placebo, and the one at hand as one more.
+    """
+    effect, noise, volume = (F.col(f"{part}_{outcome}") for part in ("extra", "noise", "volume"))
+    needed = F.sqrt(F.greatest(F.pow(effect / 2, 2) - noise, F.lit(0.0))) / volume
+    kind = Window.partitionBy("stops")
+    placebos = estimates.withColumn("needed", F.when(F.col("calm"), needed))
+    days = F.count("needed").over(Window.partitionBy("stops", "campaign_id"))
+    placebos = placebos.withColumn("weight", F.when(F.col("needed").isNotNull(), 1 / days))
 
-def _before(value: Column) -> Column:
-    return F.sum(F.when(F.col("day") < F.col("added_on"), value))
+    campaigns = F.round(F.sum("weight").over(kind))
+    covered = F.round(F.sum("weight").over(kind.orderBy("needed")), 9)
+    enough = F.when(covered >= F.least(COVERAGE * (campaigns + 1), campaigns), F.col("needed"))
+    share = F.coalesce(F.min("enough").over(kind), F.lit(SHARE_WITHOUT_PLACEBOS))
+    error = F.sqrt(noise + F.pow(share * volume, 2))
+    return placebos.withColumn("enough", enough).withColumn(f"extra_{outcome}_error", error)
 
 
-def _audience_cells(events: DataFrame) -> DataFrame:
-    """Per campaign, ``day`` and stratum: its users, and their outcomes in the week from then."""
+def _after(name: str) -> Column:
+    return F.sum(F.when(F.col("day") == F.col("added_on"), F.col(name)))
+
+
+def _before(name: str) -> Column:
+    return F.sum(F.when(F.col("day") < F.col("added_on"), F.col(name)))
+
+
+def _audience_cells(events: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per campaign, ``day`` and stratum: its users, and their outcomes in the week from then.
+
+    Strata know only what was so on the day before, since an addition would change them.
+    """
     followed = [F.date_add("day", offset) for offset in range(FOLLOW_DAYS)]
     opens = sum(F.zeroifnull(F.try_element_at("opens_ahead", day)) for day in followed)
     lapses = ~F.arrays_overlap("any_opens_ahead", F.array(*followed))
-    return (
+    totals = [F.sum(name).alias(name) for name in ("users", *OUTCOMES)]
+    by_messages = (
         per_user(events, _stretches)
         .withColumn("idle_days", F.explode(F.sequence(F.lit(1), "days")))
         .withColumn("idle_band", F.floor(F.log2("idle_days")))
         .withColumn("day", F.date_add("event_date", "idle_days"))
-        .withColumns({"opens": opens, "lapses": lapses.cast("long")})
-        .groupBy("campaign", *STRATUM)
-        .agg(
-            F.count("*").alias("users"),
-            *[F.sum(name).alias(name) for name in OUTCOMES],
-            *[F.sum(F.pow(name, 2)).alias(f"{name}_squared") for name in OUTCOMES],
-        )
+        .withColumns({"users": F.lit(1), "opens": opens, "lapses": lapses.cast("long")})
+        .groupBy("campaign", "day", "is_opener", "idle_band", "messages")
+        .agg(*totals)
+    )
+    first_listed = F.min("valid_from").over(Window.partitionBy("campaign_id"))
+    steps = steps_in_force(listings).withColumn("first_listed", first_listed)
+    in_force = (F.col("campaign") == F.col("campaign_id")) & valid_on(F.date_sub("day", 1))
+    left = F.greatest(F.col("number_of_steps") - F.col("messages"), F.lit(0))
+    weeks = F.ceil(F.datediff("day", "first_listed") / FOLLOW_DAYS)
+    ends = changes_only(daily_snapshots(listings).dropna(subset="end_date"), ["end_date"])
+    running = F.least(F.datediff("end_date", "day") + 1, F.lit(FOLLOW_DAYS))
+    return (
+        by_messages.join(ends, in_force, "left")
+        .drop("campaign_id", "valid_from", "valid_to")
+        .join(steps, in_force, "left")
+        .withColumn("running_band", _running_band(running))
+        .withColumn("steps_left", F.least(left, F.lit(MAX_STEPS_LEFT)))
+        .withColumn("age_band", F.floor(F.log2(weeks)))
+        .groupBy(F.col("campaign").alias("campaign_id"), "day", *STRATUM)
+        .agg(*totals)
     )
 
 
+def _running_band(days: Column) -> Column:
+    """Bands for the days of the week that a campaign still runs: none, 1-3, 4-6, all."""
+    return F.ceil(F.greatest(days, F.lit(0)) / 3)
+
+
 def _stretches(inboxes: Inboxes) -> DataFrame:
     """Each day of a pair's activity, which stands for the pair for the ``days`` to its next one.
 
@@ -129,7 +202,7 @@ def _stretches(inboxes: Inboxes) -> DataFrame:
     return (
         inboxes.unique_events(DELIVERED, OPENED)
         .groupBy(*PAIR, day)
-        .agg(F.count_if(is_open()).alias("opens"))
+        .agg(F.count_if(is_open()).alias("opens"), F.count_if(is_delivery()).alias("deliveries"))
         .withColumn("any_opens_ahead", open_days.over(user.rangeBetween(1, reach)))
         .select(
             "campaign",
@@ -137,10 +210,7 @@ def _stretches(inboxes: Inboxes) -> DataFrame:
             "any_opens_ahead",
             F.map_from_entries(opens_by_day.over(pair.rangeBetween(1, reach))).alias("opens_ahead"),
             (F.max(opens).over(pair) > 0).alias("is_opener"),
+            F.sum("deliveries").over(pair).alias("messages"),
             F.least(F.datediff(F.lead(day).over(pair), day), F.lit(AUDIENCE_DAYS)).alias("days"),
         )
     )
-
-
-def _variance(total: Column, squares: Column, users: Column) -> Column:
-    return F.greatest(squares / users - F.pow(total / users, 2), F.lit(0.0))

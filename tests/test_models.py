@@ -16,6 +16,7 @@ from dripmeter.models.recommendations import recommend_campaigns
 from dripmeter.models.segments import TRAITS, segment_users
 from dripmeter.models.send_time import best_send_hours
 from dripmeter.models.uplift import step_uplift
+from dripmeter.operators.progress import step_additions
 from dripmeter.queries import predictions, predictions_sql
 from dripmeter.run_dates import last_file_date
 from dripmeter.sources.inputs import Inputs
@@ -173,3 +174,41 @@ def test_uplift_finds_a_planted_effect_beside_a_keener_audience_and_a_general_ri
         effects.select("campaign_id", "users", "extra_opens"),
         [("extended", 40, 30.0), ("placebo", 40, 0.0), ("unfinished", None, None)],
     )
+
+
+def test_uplift_finds_planted_lapses_and_counts_users_who_have_no_like_control(spark):
+    random, log, lists = Random(0), [], [listing("c0", 4, on=20)]
+    for campaign in (f"c{at}" for at in range(12)):
+        lists += [listing(campaign, 3, on) for on in range(1, 20)]
+        for number in range(60):
+            user, leaves = f"{campaign}-{number}", campaign == "c0" and number < 30
+            for on in range(1, 29, 3):
+                opens = random.random() < 0.8 and not (leaves and on >= 20)
+                log += [delivered(user, campaign, on), *[opened(user, campaign, on)] * opens]
+    log.append(delivered("long idle", "c0", on=1))
+
+    (effect,) = step_uplift(events(*log), listings(*lists)).collect()
+    assert effect.users == 61
+    assert effect.extra_lapses == pytest.approx(30, abs=5)
+    assert effect.extra_lapses > 4 * effect.extra_lapses_error > 0
+
+
+def test_additions_that_never_happened_seldom_show_an_effect(spark, data_root):
+    inputs, random = Inputs(spark, str(data_root / "sf0.1")), Random(0)
+    unchanged = inputs.listings.join(
+        step_additions(inputs.listings), F.col("id") == F.col("campaign_id"), "anti"
+    )
+    dates = unchanged.dropna(subset="id").groupBy("id").agg(F.collect_set("file_date"))
+    fakes = {campaign: random.choice(sorted(listed)) for campaign, listed in rows_of(dates)}
+    added = spark.createDataFrame(fakes.items(), ["id", "on"])
+    pretended = inputs.listings.join(added, "id", "left")
+    longer = F.when(F.col("file_date") >= F.col("on"), F.concat("steps", F.slice("steps", 1, 1)))
+    pretended = pretended.withColumn("steps", longer.otherwise(F.col("steps"))).drop("on")
+
+    effects = step_uplift(inputs.events, pretended).where("users IS NOT NULL").toPandas()
+    placebos = effects[effects.campaign_id.isin(fakes)]
+    assert len(placebos) >= 30
+    for outcome in ("opens", "lapses"):
+        assert (effects[f"extra_{outcome}"] <= effects[outcome]).all()
+        within = placebos[f"extra_{outcome}"].abs() <= 2 * placebos[f"extra_{outcome}_error"]
+        assert within.mean() >= 0.9
