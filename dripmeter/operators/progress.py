@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from dripmeter.functions.actions import DELIVERED, OPENED, is_delivery, is_open
 from dripmeter.functions.times import DAY, date_to_second, period_of, second_to_date, valid_on
-from dripmeter.operators.campaigns import longest_step_lists, running_campaigns, steps_in_force
-from dripmeter.operators.completion import match_snapshots, with_completion
+from dripmeter.operators.campaigns import (
+    changes_only,
+    longest_step_lists,
+    running_campaigns,
+    steps_in_force,
+)
+from dripmeter.operators.completion import match_snapshots, match_versions, with_completion
 from dripmeter.operators.events import latest_file_date, usable_events
 from dripmeter.operators.inboxes import Inboxes, per_user
 from dripmeter.operators.messages import message_timeline
@@ -145,12 +150,21 @@ def step_funnel(state: DataFrame, listings: DataFrame) -> DataFrame:
     ).where(step > 0)
 
 
-def stalled_states(state: DataFrame, listings: DataFrame, idle_days: int = 7) -> DataFrame:
-    """Users who began a running campaign but have had no activity in it for ``idle_days``."""
+def stalled_states(
+    state: DataFrame, listings: DataFrame, snapshots: DataFrame, idle_days: int = 7
+) -> DataFrame:
+    """Users who began a running campaign but have had no activity in it for ``idle_days``.
+
+    Whoever had opened all the steps that there were at their last activity has finished, as in the
+    report, and steps added since do not undo that.
+    """
     opens, steps = F.col("open_count"), F.col("number_of_steps")
     idle = F.datediff("snapshot_date", "last_event_date")
+    then = match_versions(state, changes_only(snapshots.where(steps > 0)))
     return (
-        state.join(running_campaigns(listings), F.col("campaign") == F.col("campaign_id"))
+        then.where(steps.isNull() | (opens < steps))
+        .select(*state.columns)
+        .join(running_campaigns(listings), F.col("campaign") == F.col("campaign_id"))
         .where((opens > 0) & (opens < steps) & (idle >= idle_days))
         .select(*PAIR, opens, (steps - opens).alias("steps_left"), "last_event_date", "end_date")
     )
@@ -199,16 +213,18 @@ def completion_times(events: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def completion_curves(events: DataFrame, listings: DataFrame) -> DataFrame:
+def completion_curves(events: DataFrame, listings: DataFrame, carried: DataFrame) -> DataFrame:
     """Per campaign, the share of starters who finish by each ``day`` from their own start.
 
     Recent starters have had little time, and counting them as not finished would make a young
     campaign look bad. As in Kaplan and Meier's estimate, a user counts only on the days for which
-    they were ``observed``. There is a row for each day on which somebody finished.
+    they were ``observed``. There is a row for each day on which somebody finished. Pairs in the
+    ``carried`` state began before the events, at an unknown time, and are left out.
     """
     started, finished, end = F.col("started"), F.col("finished"), F.col("end")
     days = (
         _journeys(events, listings)
+        .join(carried, PAIR, "left_anti")
         .withColumn("end", date_to_second(latest_file_date(events)) + DAY - 1)
         .where(started <= end)
         .groupBy("campaign", period_of(F.least(finished, end) - started, DAY).alias("day"))

@@ -7,6 +7,8 @@ no steps are left out, as they are from the report's averages.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dripmeter.operators.completion import RANKING_DECIMALS
+
 # Standard errors on either side of a mean that make an interval of 95%.
 INTERVAL_WIDTH = 1.96
 # A campaign's variance starts from this many imagined users who vary as those of all campaigns do.
@@ -14,42 +16,43 @@ PRIOR_USERS = 2
 
 
 def possible_places(completions: DataFrame) -> DataFrame:
-    """Each campaign's mean completion with an interval, and the places that this leaves open.
+    """Each row of the report with its ``rank``, an interval, and the ranks that this leaves open.
 
     A campaign with three keen users can top the report by chance. Its ``best_place`` is behind
     all whose interval lies wholly above its own, and its ``worst_place`` ahead of all wholly below.
+    As in the report, tied rows take one place, and rows without a mean come last.
     """
     users, mean, squares = F.col("users"), F.col("mean_completion"), F.col("squares")
-    campaigns = (
-        _measured(completions)
-        .groupBy("campaign_id")
-        .agg(
-            F.count("*").alias("users"),
-            F.avg("percent_completion").alias("mean_completion"),
-            (F.var_pop("percent_completion") * F.count("*")).alias("squares"),
-        )
-    )
-    all_campaigns = Window.partitionBy()
-    pooled = F.try_divide(F.sum(squares).over(all_campaigns), F.sum(users - 1).over(all_campaigns))
-    variance = (squares + PRIOR_USERS * F.zeroifnull(pooled)) / (users - 1 + PRIOR_USERS)
-    margin = INTERVAL_WIDTH * F.sqrt(variance / users)
-    intervals = campaigns.select(
-        "campaign_id",
-        users,
-        mean,
-        F.greatest(mean - margin, F.lit(0.0)).alias("low"),
-        (mean + margin).alias("high"),
+    rows = completions.groupBy("campaign_id", "campaign_name").agg(
+        F.count("percent_completion").alias("users"),
+        F.round(F.avg("percent_completion"), RANKING_DECIMALS).alias("mean_completion"),
+        (F.var_pop("percent_completion") * F.count("percent_completion")).alias("squares"),
     )
+    all_rows = Window.partitionBy()
+    freedom = F.sum(F.greatest(users - 1, F.lit(0))).over(all_rows)
+    pooled = F.zeroifnull(F.try_divide(F.sum(squares).over(all_rows), freedom))
+    variance = (squares + PRIOR_USERS * pooled) / (users - 1 + PRIOR_USERS)
+    margin = INTERVAL_WIDTH * F.sqrt(F.try_divide(variance, users))
+    intervals = rows.withColumns(
+        {
+            "low": mean - F.least(margin, mean),
+            "high": mean + margin,
+            "rank": F.dense_rank().over(Window.orderBy(mean.desc_nulls_last())),
+        }
+    ).drop("squares")
 
-    # One sweep down over all ends of intervals, instead of comparing every two campaigns.
+    # One sweep down over all ends of intervals, instead of comparing every two rows. Of the rows
+    # that share a rank, only the highest end of each kind counts.
     is_low = F.col("is_low")
-    downwards = Window.orderBy(F.when(is_low, F.col("low")).otherwise(F.col("high")).desc(), is_low)
+    end = F.when(is_low, F.col("low")).otherwise(F.col("high")).desc()
+    downwards, counts = Window.orderBy(end, is_low), F.col("in_rank") == 1
     places = {
-        "best_place": F.when(~is_low, 1 + F.count_if(is_low).over(downwards)),
-        "worst_place": F.when(is_low, F.count_if(~is_low).over(downwards)),
+        "best_place": F.when(~is_low, 1 + F.count_if(counts & is_low).over(downwards)),
+        "worst_place": F.when(is_low, F.count_if(counts & ~is_low).over(downwards)),
     }
     return (
         intervals.withColumn("is_low", F.explode(F.lit([False, True])))
+        .withColumn("in_rank", F.row_number().over(Window.partitionBy("rank", is_low).orderBy(end)))
         .withColumns(places)
         .groupBy(*intervals.columns)
         .agg(*[F.max(name).cast("int").alias(name) for name in places])

@@ -132,25 +132,27 @@ def completion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of starters who finish by each day, allowing for those who only just began.
 
     A row is a campaign and a number of days from each user's own start. With these, campaigns of
-    different ages can be compared.
+    different ages can be compared. Users who began before the first of the events are left out.
     """
     inputs = Inputs(spark, data_dir)
-    return progress.completion_curves(inputs.events, inputs.listings)
+    return progress.completion_curves(inputs.events, inputs.listings, inputs.carried_state)
 
 
 def stalled_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who are part of the way through a running campaign and have been idle for a week.
 
     A list to nudge, with the steps that each user has left and the date on which the campaign ends.
+    Users who had finished before the campaign gained steps are not on it.
     """
     inputs = Inputs(spark, data_dir)
-    return progress.stalled_states(current_state(inputs), inputs.listings)
+    return progress.stalled_states(current_state(inputs), inputs.listings, all_snapshots(inputs))
 
 
 def rank_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sure each campaign's average completion is, and which places it could really hold.
 
-    Small campaigns top or trail the report by chance. Here they get a wide range of places.
+    Small campaigns top or trail the report by chance. Here they get a wide range of places. A row
+    is a row of the report, with its rank there.
     """
     return standings.possible_places(user_campaign_completion(spark, data_dir))
 

@@ -149,7 +149,8 @@ WITH {UNIQUE_EVENTS}, {LISTED}, {FINISHES},
 starts AS (
     SELECT userId, campaign, min(t) AS started_at,
            (SELECT max(file_date) FROM engagement_events) + INTERVAL 86399 SECOND AS ended_at
-    FROM ev WHERE action <> 'DELIVERY_FAILED' GROUP BY userId, campaign),
+    FROM ev ANTI JOIN carried_user_state USING (userId, campaign)
+    WHERE action <> 'DELIVERY_FAILED' GROUP BY userId, campaign),
 journeys AS (
     SELECT campaign, coalesce(completed_at <= ended_at, false) AS finished,
            date_diff('second', started_at, least(completed_at, ended_at)) // 86400 AS last_day
@@ -164,28 +165,40 @@ SELECT *, 1 - product(1 - finishers / observed) OVER w AS finished_share
 FROM days WINDOW w AS (PARTITION BY campaign ORDER BY day)"""
 
 STALLED_USERS = f"""
-WITH {STATE}, {LISTED}, {_RUNNING}
+WITH {STATE}, {SNAPSHOTS}, {_RUNNING},
+unfinished AS (
+    SELECT state.* FROM state ASOF LEFT JOIN (FROM snapshots WHERE number_of_steps > 0)
+         ON campaign = campaign_id AND last_event_date >= snapshot_date
+    WHERE coalesce(open_count < number_of_steps, true))
 SELECT userId, campaign, open_count, number_of_steps - open_count AS steps_left,
        last_event_date, end_date
-FROM running JOIN listed USING (campaign_id, snapshot_date) JOIN state ON campaign = campaign_id
+FROM running JOIN listed USING (campaign_id, snapshot_date)
+     JOIN unfinished ON campaign = campaign_id
 WHERE open_count > 0 AND steps_left > 0 AND snapshot_date - last_event_date >= 7"""
 
 RANK_CONFIDENCE = f"""
 WITH {_MATCHED},
 means AS (
-    SELECT campaign_id, count(*) AS users, avg(percent_completion) AS mean_completion,
+    SELECT campaign_id, campaign_name, count(percent_completion) AS users,
+           avg(percent_completion)::DECIMAL(30, 9)::DOUBLE AS mean_completion,
            var_pop(percent_completion) * users AS squares
-    FROM matched WHERE number_of_steps > 0 GROUP BY campaign_id),
+    FROM matched GROUP BY campaign_id, campaign_name),
+pooled AS (
+    SELECT coalesce(sum(squares) / nullif(sum(users - 1), 0), 0) FROM means WHERE users > 0),
 margins AS (
-    SELECT *, (SELECT coalesce(sum(squares) / nullif(sum(users - 1), 0), 0) FROM means) AS pooled
+    SELECT *, 1.96 * sqrt((squares + 2 * (FROM pooled)) / (users + 1) / users) AS margin
     FROM means),
 intervals AS (
-    SELECT campaign_id, users, mean_completion,
-           greatest(mean_completion - margin, 0) AS low, mean_completion + margin AS high
-    FROM (SELECT *, 1.96 * sqrt((squares + 2 * pooled) / (users + 1) / users) AS margin
-          FROM margins))
-SELECT *, (SELECT 1 + count(*) FROM intervals WHERE low > own.high)::INT AS best_place,
-       (SELECT count(*) FROM intervals WHERE high >= own.low)::INT AS worst_place
+    SELECT campaign_id, campaign_name, users, mean_completion,
+           mean_completion - least(margin, mean_completion) AS low,
+           mean_completion + margin AS high,
+           dense_rank() OVER (ORDER BY mean_completion DESC NULLS LAST)::INT AS rank
+    FROM margins)
+SELECT *,
+       (SELECT 1 + count(DISTINCT rank) FROM intervals
+        WHERE low > coalesce(own.high, -1))::INT AS best_place,
+       (SELECT count(DISTINCT rank) FROM intervals
+        WHERE coalesce(high, -1) >= coalesce(own.low, -1))::INT AS worst_place
 FROM intervals own"""
 
 COMPLETION_CHANGE_CAUSES = f"""

@@ -4,6 +4,8 @@ import pytest
 
 from dripmeter.operators import progress, standings
 from dripmeter.operators.completion import match_snapshots, with_completion
+from dripmeter.queries.completion import rank_confidence
+from dripmeter.queries.daily_runs import campaign_engagement_report
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import (
     day,
@@ -40,6 +42,26 @@ def test_a_lead_by_one_user_is_unsure_and_a_lead_by_many_is_not(spark):
     ]
 
 
+def test_places_are_the_reports_ranks_despite_a_tie_a_rename_and_no_steps(spark):
+    renamed = snapshot("c2", on=2, name="renamed")
+    history = snapshots(snapshot("c1"), snapshot("c2"), renamed, snapshot("c3", steps=0))
+    groups = [("c1", 4, 1), ("c2", 4, 1), ("c2", 1, 2), ("c3", 1, 1)]
+    users = states(*[(user, name, opens, day(on)) for name, opens, on in groups for user in "abc"])
+    places = standings.possible_places(with_completion(match_snapshots(users, history)))
+    assert rows_of(places, "campaign_id", "campaign_name", "rank", "best_place", "worst_place") == [
+        ("c1", "welcome", 1, 1, 1),
+        ("c2", "renamed", 2, 2, 2),
+        ("c2", "welcome", 1, 1, 1),
+        ("c3", "welcome", 3, 3, 3),
+    ]
+
+
+def test_every_rank_of_the_report_lies_within_its_range(spark, small_dir):
+    places = rank_confidence(spark, small_dir).where("rank BETWEEN best_place AND worst_place")
+    report = campaign_engagement_report(spark, small_dir)
+    assert rows_of(places, "campaign_name", "rank") == rows_of(report, "campaign_name", "rank")
+
+
 @pytest.mark.parametrize(
     ("others_after", "parts"),
     [
@@ -60,17 +82,25 @@ def test_a_change_is_put_down_to_its_causes(spark, others_after, parts):
 
 def test_users_who_only_just_began_do_not_lower_the_finished_share(spark):
     log = events(delivered(), opened(on=6), delivered("bob"), delivered("cy", on=9))
-    curve = progress.completion_curves(log, listings(listing(steps=1)))
+    curve = progress.completion_curves(log, listings(listing(steps=1)), states())
     assert_same_rows(curve, [("c1", 5, 2, 1, 0.5)])
 
 
+def test_users_who_began_before_the_events_are_no_starters(spark):
+    log, carried = events(opened(), delivered("bob")), states(("bob", "c1", 1, day(0)))
+    curve = progress.completion_curves(log, listings(listing(steps=1)), carried)
+    assert_same_rows(curve, [("c1", 0, 1, 1, 1.0)])
+
+
 def test_only_idle_users_part_of_the_way_through_a_running_campaign_have_stalled(spark):
     users = states(
         ("ann", "c1", 1, day(3)),
         ("active", "c1", 1, day(4)),
         ("unread", "c1", 0, day(3)),
         ("done", "c1", 4, day(3)),
+        ("done before the fourth step", "c1", 3, day(2)),
         ("ann", "over", 1, day(3)),
     )
     lists = listings(listing(on=10), listing("over", on=10, schedule=["2025-03-01", "2025-03-09"]))
-    assert rows_of(progress.stalled_states(users, lists)) == [("ann", "c1", 1, 3, day(3), day(31))]
+    stalled = progress.stalled_states(users, lists, snapshots(snapshot(steps=3), snapshot(on=3)))
+    assert rows_of(stalled) == [("ann", "c1", 1, 3, day(3), day(31))]
