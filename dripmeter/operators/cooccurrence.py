@@ -75,14 +75,15 @@ def diffuse(
     weight: Column,
     campaigns: DataFrame,
     steps: int,
-    tolerance: float = 0.0,
+    tolerance: float | None = None,
     dense_limit: int = DENSE_CAMPAIGNS,
 ) -> DataFrame:
     """Pass a ``value`` from campaigns to their users and back, ``steps`` times.
 
     ``campaigns`` has ``campaign``, its first ``value``, a ``base`` and a ``gain``. In a step,
     each basket hands the sum of its campaigns' values, times ``weight``, to each of them; a new
-    value is ``base + gain * received``. It ends early once no value moves more than ``tolerance``.
+    value is ``base + gain * received``. With a ``tolerance`` it ends once no value moves by more,
+    and fails if the steps run out before that.
 
     With at most ``dense_limit`` campaigns the baskets are read just once, into ``shared_weight``.
     With more, each step is a pair of joins.
@@ -97,13 +98,15 @@ def diffuse(
     values, base, gain = (terms[name].to_numpy() for name in ("value", "base", "gain"))
     for _ in range(steps):
         values, before = base + gain * (matrix @ values), values
-        if np.abs(values - before).max(initial=0.0) <= tolerance:
+        if np.abs(values - before).max(initial=0.0) <= (tolerance or 0.0):
             break
+    else:
+        _require_no_tolerance(tolerance, steps)
     return baskets.sparkSession.createDataFrame(pa.table({"campaign": names, "value": values}))
 
 
 def _diffuse_by_joins(
-    baskets: DataFrame, weight: Column, campaigns: DataFrame, steps: int, tolerance: float
+    baskets: DataFrame, weight: Column, campaigns: DataFrame, steps: int, tolerance: float | None
 ) -> DataFrame:
     links = baskets.withColumn("weight", weight).withColumn("campaign", F.explode("campaigns"))
     values = campaigns
@@ -126,6 +129,13 @@ def _diffuse_by_joins(
             ),
             "diffusion",
         )
-        if values.where(F.col("moved") > tolerance).isEmpty():
+        if values.where(F.col("moved") > (tolerance or 0.0)).isEmpty():
             break
+    else:
+        _require_no_tolerance(tolerance, steps)
     return values.select("campaign", "value")
+
+
+def _require_no_tolerance(tolerance: float | None, steps: int) -> None:
+    if tolerance is not None:
+        raise ArithmeticError(f"values did not settle to within {tolerance} in {steps} steps")

@@ -51,15 +51,18 @@ def judge_events(events: DataFrame) -> DataFrame:
 
 
 def judge_listings(listings: DataFrame) -> DataFrame:
-    """Add the ``reason`` why a listing is set aside; null for the one kept per id and date."""
+    """Add the ``reason`` why a listing is set aside; null for the one kept per id and date.
+
+    Events that are read as a list give any number of null ids, which therefore skip the window.
+    """
     flat = overview_columns()
     best_first = Window.partitionBy("id", "file_date").orderBy(
         *[flat[name].desc_nulls_last() for name in PRECEDENCE], "steps", "details"
     )
-    reason = F.when(F.col("id").isNull(), "null_id").when(
-        F.row_number().over(best_first) > 1, "repeated_id"
-    )
-    return listings.withColumn("reason", reason)
+    repeated = F.when(F.row_number().over(best_first) > 1, "repeated_id")
+    has_id = F.col("id").isNotNull()
+    unnamed = listings.where(~has_id).withColumn("reason", F.lit("null_id"))
+    return listings.where(has_id).withColumn("reason", repeated).union(unnamed)
 
 
 def rejected_listings(listings: DataFrame) -> DataFrame:
@@ -80,12 +83,14 @@ def listing_problems(listings: DataFrame) -> DataFrame:
         .orderBy(F.unix_date("file_date"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
+    has_id = F.col("campaign_id").isNotNull()
+    flat = flatten_listings(listings, F.col("file_date"), lacks_template.alias("lacks_template"))
     flat = (
-        flatten_listings(listings, F.col("file_date"), lacks_template.alias("lacks_template"))
+        flat.where(has_id)
         .withColumn("most_steps_before", F.max("number_of_steps").over(earlier_days))
         .withColumn("listed_that_day", F.count("*").over(same_day))
+        .unionByName(flat.where(~has_id), allowMissingColumns=True)
     )
-    has_id = F.col("campaign_id").isNotNull()
     steps, start, end = F.col("number_of_steps"), F.col("start_date"), F.col("end_date")
     problems = labels_that_hold(
         null_id=~has_id,

@@ -56,16 +56,18 @@ def estimate_overlaps(sketches: DataFrame) -> DataFrame:
     """The shared and the joint audience of every two campaigns.
 
     The result is cut into tiles, so a sketch is shuffled once per tile and not once per partner.
+    Sketches are small and slow to intersect, so the tiles are dealt to tasks whatever their size.
     """
 
     def side(own: str, other: str) -> DataFrame:
-        return sketches.select(
+        tiled = sketches.select(
             F.col("campaign").alias(f"campaign_{own}"),
             F.col("sketch").alias(f"sketch_{own}"),
             F.theta_sketch_estimate("sketch").alias(f"users_{own}"),
             F.pmod(F.hash("campaign"), F.lit(AUDIENCE_TILES)).alias(f"tile_{own}"),
             F.explode(F.lit(list(range(AUDIENCE_TILES)))).alias(f"tile_{other}"),
         )
+        return tiled.repartition(AUDIENCE_TILES**2, "tile_a", "tile_b")
 
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     union = F.col("users_a") + F.col("users_b") - F.col("shared_estimate")

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dripmeter.concurrency import run_together
+from dripmeter.functions.times import valid_on
 from dripmeter.operators.campaigns import CAMPAIGN_VALUES, extend_changes, one_per_day
 from dripmeter.operators.quality import rejected_snapshots
 from dripmeter.schemas import DATE, OVERVIEW, TEXT, struct
-from dripmeter.sources.filesystem import Location
+from dripmeter.sources.filesystem import Location, StorageError
 from dripmeter.sources.tables import DatedTable, RollingTable
 
 CAMPAIGN_VERSIONS = struct(
@@ -49,14 +50,26 @@ class ChangeHistory:
     def __init__(self, folder: Location):
         self._versions = RollingTable(folder, CAMPAIGN_VERSIONS)
 
-    def extend(self, snapshots: DataFrame, through: date) -> None:
-        """Merge in the snapshots up to ``through`` that are dated after the last merge."""
-        day = F.col("snapshot_date")
-        new = snapshots.where(day <= F.lit(through))
+    def extend(self, snapshots: DataFrame) -> None:
+        """Merge in the snapshots of later dates.
+
+        One of a date that was merged already must agree with the history. Otherwise it is refused,
+        because without the daily rows it is unknown for how long the change would hold.
+        """
+        day, snapshots = F.col("snapshot_date"), one_per_day(snapshots)
         merged_through = self._versions.version()
         if merged_through != RollingTable.NO_VERSION:
-            new = new.where(day > F.lit(date.fromordinal(merged_through)))
-        self._versions.advance(through.toordinal(), lambda known: extend_changes(known, new))
+            is_new = day > F.lit(date.fromordinal(merged_through))
+            self._require_known(snapshots.where(~is_new))
+            snapshots = snapshots.where(is_new)
+        if last := snapshots.agg(F.max(day)).first()[0]:
+            self._versions.advance(last.toordinal(), lambda known: extend_changes(known, snapshots))
 
     def read(self) -> DataFrame:
         return self._versions.read()
+
+    def _require_known(self, snapshots: DataFrame) -> None:
+        known = self.read()
+        same = [snapshots[name].eqNullSafe(known[name]) for name in OVERVIEW.names]
+        if late := snapshots.join(known, [*same, valid_on(F.col("snapshot_date"))], "anti").first():
+            raise StorageError(f"a list of {late.snapshot_date} came late; rebuild the history")

@@ -1,8 +1,7 @@
 """The history of the campaigns themselves."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dripmeter.operators import campaigns
 from dripmeter.plans.campaign_history import ChangeHistory, DailyHistory
@@ -35,8 +34,9 @@ def campaign_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     history = ChangeHistory(new_folder(spark, "campaign-changes"))
-    history.extend(all_snapshots(inputs), last_file_date(inputs.listings) - timedelta(days=1))
-    history.extend(all_snapshots(inputs), date.max)
+    is_earlier = F.col("snapshot_date") < last_file_date(inputs.listings)
+    for part in (is_earlier, ~is_earlier):
+        history.extend(all_snapshots(inputs).where(part))
     return history.read()
 
 

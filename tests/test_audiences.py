@@ -87,3 +87,6 @@ def test_diffusion_is_the_same_beyond_the_size_limit(awkward):
         for limit in (1000, 2)
     )
     assert_same_rows(joined, dense)
+    for limit in (1000, 2):
+        with pytest.raises(ArithmeticError, match="did not settle"):
+            diffuse(baskets_of(links), F.lit(1.0), terms, 1, tolerance=1e-9, dense_limit=limit)

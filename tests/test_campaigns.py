@@ -3,9 +3,12 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from dripmeter.operators import campaigns
+from dripmeter.operators.quality import rejected_listings
 from dripmeter.plans.campaign_history import ChangeHistory, DailyHistory
+from dripmeter.sources.filesystem import StorageError
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.files import files_under
 from tests.support.rows import day, listing, listings, snapshot, snapshots
@@ -61,10 +64,24 @@ def test_change_history_can_be_built_in_pieces_and_a_piece_repeated(awkward, fol
     daily = campaigns.daily_snapshots(awkward.listings)
     history = ChangeHistory(folder)
     for through in (10, 11, 11, 45):
-        history.extend(daily, day(through))
+        history.extend(daily.where(daily["snapshot_date"] <= day(through)))
     assert_same_rows(history.read(), campaigns.changes_only(daily))
 
 
+def test_change_history_takes_later_lists_and_refuses_a_late_one_that_disagrees(folder):
+    history = ChangeHistory(folder)
+    history.extend(snapshots(snapshot(on=1), snapshot(on=3)))
+    with pytest.raises(StorageError, match="came late"):
+        history.extend(snapshots(snapshot(on=2, steps=9)))
+    history.extend(snapshots(snapshot(on=2), snapshot(on=4, steps=5)))
+    assert rows_of(history.read(), "valid_from", "number_of_steps") == [(day(1), 4), (day(4), 5)]
+
+
+def test_listings_without_an_id_are_rejected_where_they_are_read(spark):
+    unnamed = listings(*[listing(None)] * 40).repartition(4)
+    assert rejected_listings(unnamed).groupBy(F.spark_partition_id()).count().count() == 4
+
+
 def test_adding_a_date_replaces_that_date_and_touches_no_other(folder):
     history = DailyHistory(folder)
     history.add(snapshots(snapshot(on=2), snapshot(on=1, steps=9), snapshot(None, on=2)))

@@ -82,3 +82,9 @@ def test_heavy_users(spark, awkward_dir, data_root, scale):
     for user, estimate in found:
         assert exact[user] >= total / 4000
         assert abs(estimate - exact[user]) <= total / 4000
+
+
+def test_sketches_are_intersected_in_many_tasks(spark, small_dir):
+    overlaps = estimates.approx_audience_overlap(spark, small_dir)
+    tasks = [rows for _, rows in overlaps.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(tasks) < 0.4 * sum(tasks)
