@@ -61,7 +61,8 @@ def _dominant_set(length: int, counts: np.ndarray) -> list[int] | None:
         return None
 
     # At most two more fit. Find each item's best partner among those no larger than itself.
-    partner = np.minimum(np.searchsorted(others, room - others, "right"), np.arange(len(others))) - 1
+    fitting = np.searchsorted(others, room - others, "right")
+    partner = np.minimum(fitting, np.arange(len(others))) - 1
     seconds = np.where(partner >= 0, others[partner], 0)
     if largest >= (others + seconds).max():
         return [length, largest]

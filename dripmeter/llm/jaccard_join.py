@@ -206,8 +206,9 @@ def _pivot_columns() -> list[Column]:
 def _pairs_with_typical(postings: DataFrame, threshold: Fraction) -> DataFrame:
     """Each signature's documents with the one that has the fewest rarer shingles before it."""
     typical = F.struct((F.col("spare") / F.col("size")).alias("share"), *_pivot_columns())
-    pivots = postings.groupBy("signature").agg(F.max(typical).alias("best"), F.count("*").alias("n"))
-    pivots = pivots.where("n > 1").select("signature", "best.*").hint("rebalance")
+    is_shared = (F.count("*") > 1).alias("is_shared")
+    pivots = postings.groupBy("signature").agg(F.max(typical).alias("best"), is_shared)
+    pivots = pivots.where("is_shared").select("signature", "best.*").hint("rebalance")
     pairs = postings.join(pivots, "signature").where(F.col(ID) != F.col("pivot"))
     return pairs.where(_may_link(threshold)).select("pivot", F.col(ID).alias("member"))
 

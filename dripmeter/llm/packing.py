@@ -90,11 +90,11 @@ def pack(pieces: DataFrame, capacity: int = 2048, per_lane: int = PIECES_PER_LAN
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """From packed pieces with their ids: ``sequence_id``, its ``ids`` and its pieces' ``offsets``."""
+    """From packed pieces: each ``sequence_id`` with its ``ids`` and its pieces' ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     sequences = packed.groupBy("sequence_id").agg(parts)
-    return sequences.select("sequence_id", joined.alias("ids"), F.col("parts.offset").alias("offsets"))
+    return sequences.withColumns({"ids": joined, "offsets": F.col("parts.offset")}).drop("parts")
 
 
 class _Encoder:
@@ -119,7 +119,7 @@ def _ranked(pieces: DataFrame, lanes: int) -> DataFrame:
     """Add each piece's ``rank`` among those of its length, from 0."""
     pieces = pieces.withColumn("lane", F.pmod(F.xxhash64(ID, "piece"), F.lit(lanes)))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    starts = pieces.groupBy("length", "lane").count().select("length", "lane", earlier.alias("base"))
+    starts = pieces.groupBy("length", "lane").count().withColumn("base", earlier).drop("count")
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy(ID, "piece"))
     return pieces.join(starts, ["length", "lane"]).withColumn("rank", F.col("base") + in_lane - 1)
 

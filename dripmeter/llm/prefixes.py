@@ -80,7 +80,8 @@ class PrefixScheme:
         shared = np.diff(offsets)
         spare = np.repeat(shared + coverage[offsets[:-1]], shared) - coverage[:-1]
 
-        sets, tokens, extras, rank, spare = (x[by_cell] for x in (sets, tokens, extras, rank, spare))
+        sets, tokens, extras = sets[by_cell], tokens[by_cell], extras[by_cell]
+        rank, spare = rank[by_cell], spare[by_cell]
         for extra in range(classes):
             last = np.flatnonzero((spare >= least[sets]) & (extras == extra))
             earliest, combined = last, tokens[last]

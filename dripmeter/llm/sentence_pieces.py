@@ -90,7 +90,7 @@ class PieceCodec:
             self._splits[left, right] = False
 
         # What each id decodes to, and after those what it decodes to at the start of a text.
-        surfaces = [piece.replace(MARK, " ").encode() if piece in scores else b"" for piece in names]
+        surfaces = [name.replace(MARK, " ").encode() if name in scores else b"" for name in names]
         surfaces[self._unknown] = library.decode([self._unknown]).encode()
         for byte, number in self._byte_ids.items():
             surfaces[number] = bytes([byte])
@@ -130,7 +130,7 @@ class PieceCodec:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
             escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
-            return pa.array([_INVALID_BYTE.sub("�", text) for text in escaped])
+            return pa.array([_INVALID_BYTE.sub("\ufffd", text) for text in escaped])
 
     def _marked_words(self, texts: Strings) -> tuple[Strings, np.ndarray]:
         data, cuts = texts.data, np.zeros(len(texts.data), bool)
@@ -158,11 +158,12 @@ class PieceCodec:
 def _read_kinds(model: bytes) -> tuple[int, list[int]]:
     """The kind of a model and of each of its pieces, which the library does not tell."""
     fields = list(_fields(model))
-    model_kind = dict(_fields(b"".join(v for n, v in fields if n == _TRAINER_SPEC))).get(_MODEL_TYPE)
+    trainer = b"".join(value for number, value in fields if number == _TRAINER_SPEC)
+    model_kind = dict(_fields(trainer)).get(_MODEL_TYPE, _UNIGRAM)
     pieces = [dict(_fields(v)).get(_PIECE_TYPE, _NORMAL) for n, v in fields if n == _PIECES]
-    if model_kind not in (None, _UNIGRAM, _BPE) or {_USER_DEFINED, _UNUSED} & set(pieces):
+    if model_kind not in (_UNIGRAM, _BPE) or {_USER_DEFINED, _UNUSED} & set(pieces):
         raise ValueError("expected a unigram or BPE model without user-defined or unused pieces")
-    return model_kind or _UNIGRAM, pieces
+    return model_kind, pieces
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

@@ -17,7 +17,7 @@ MEMO_BYTES = 16 << 20
 NEW_WORD_BYTES = 1 << 16
 
 # A tokenizer that treats this text as a whole and word by word alike can be given words.
-_TRIAL_TEXT = "It's a  test,\n\n of 12,345 words.\t(Déjà vu!) x_y  z;\r\nEnd.\n"
+_TRIAL_TEXT = "It's a  test,\n\n of 12,345 words.\t(Déjà vu!) x_y\u00a0 z;\r\nEnd.\n"
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> bytes:

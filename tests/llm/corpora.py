@@ -16,10 +16,10 @@ ODD_TEXTS = [
     " \t\r\n\v\f ",
     "x",
     "  It's   spaced\tout,\r\n\r\nisn't it?  ",
-    "Déjà vu, DÉJÀ VU; Straße İstanbul ΣΊΣΥΦΟΣ é ́x",
-    "日本語のテキスト。 🙂🙃 👩‍👩‍👧 \U0010ffff",
-    "no  break  em　 wide\u0085 next  line\x1c \x1f end \n\nx",
-    "nul\x00byte \x00\x00\x00 ﻿mark �",
+    "Déjà vu, DÉJÀ VU; Straße İstanbul ΣΊΣΥΦΟΣ e\u0301 \u0301x",
+    "日本語のテキスト。 🙂🙃 👩\u200d👩\u200d👧 \U0010ffff",
+    "no\u00a0 break\u2003 em\u3000 wide\u0085 next\u2028 line\x1c \x1f end\u00a0\n\nx",
+    "nul\x00byte \x00\x00\x00 \ufeffmark \ufffd",
     "a<|endoftext|>b <|endoftext|> <|startoftext|>, <|endoftext| <s></s> <unk> <0x41>",
     "1234567 3.14 1,000,000 x2 we'll I'M 'tis rock'n'roll a.b,c;d (e) [f] --- ... !!!",
     "ab" * 3000,

@@ -63,7 +63,8 @@ def test_the_largest_id_of_identical_texts_stays(spark, batches):
 def test_texts_whose_digests_collide_are_told_apart_by_their_bytes(spark):
     docs = frame(spark, list(enumerate(["ab", "cd", "ab", "ef", "cd", "cd"])))
     verdicts = exact_copies(docs, digest=lambda text: sha256(F.length(text).cast("string")))
-    assert [row[1:3] for row in rows_of(verdicts)] == [(2, 2), (5, 3), (2, 2), (3, 1), (5, 3), (5, 3)]
+    groups = [row[1:3] for row in rows_of(verdicts)]
+    assert groups == [(2, 2), (5, 3), (2, 2), (3, 1), (5, 3), (5, 3)]
 
 
 def test_a_new_batch_loses_what_the_history_holds(spark, folder):

@@ -29,9 +29,10 @@ def fewest_bins(lengths: list[int], capacity: int) -> int:
     def search(at: int, loads: tuple[int, ...]) -> int:
         if at == len(lengths):
             return len(loads)
-        options = [(*loads[:n], load + lengths[at], *loads[n + 1 :]) for n, load in enumerate(loads)]
+        item = lengths[at]
+        options = [(*loads[:n], load + item, *loads[n + 1 :]) for n, load in enumerate(loads)]
         fitting = [option for option in options if max(option) <= capacity]
-        return min(search(at + 1, tuple(sorted(o))) for o in [*fitting, (*loads, lengths[at])])
+        return min(search(at + 1, tuple(sorted(o))) for o in [*fitting, (*loads, item)])
 
     return search(0, ())
 
@@ -39,8 +40,8 @@ def fewest_bins(lengths: list[int], capacity: int) -> int:
 def test_the_reduction_never_costs_a_bin():
     chance, sizes = random.Random(0), Counter()
     for _ in range(1500):
-        least = chance.randint(1, 9)
-        lengths = [chance.randint(least, chance.choice([15, 30])) for _ in range(chance.randint(1, 9))]
+        least, count = chance.randint(1, 9), chance.randint(1, 9)
+        lengths = [chance.randint(least, chance.choice([15, 30])) for _ in range(count)]
         fixed, remaining = reduce_by_dominance(histogram(lengths, 30))
         rest = np.repeat(np.arange(31), remaining).tolist()
         assert sum(fills(fixed)) + sum(rest) == sum(lengths) and max(fills(fixed), default=0) <= 30

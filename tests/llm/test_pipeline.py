@@ -60,13 +60,15 @@ def stage_by_stage(spark, docs, data_dir: str, folder) -> list:
 
 
 def test_each_stage_removes_its_own_cases_and_leaves_the_rest(spark, planted_dir, texts, folder):
-    results = stage_by_stage(spark, read_table(spark, planted_dir, "documents"), planted_dir, folder)
+    docs = read_table(spark, planted_dir, "documents")
+    results = stage_by_stage(spark, docs, planted_dir, folder)
     ids = [{doc for (doc,) in rows_of(result, "doc_id")} for result in results]
     lost = [before - after for before, after in zip(ids, ids[1:])]
     assert lost == [set(JUNK), {0}, {NEAR_COPY}, {EXCERPT}, set()]
 
     expected = dict(enumerate(texts)) | {QUOTING: texts[QUOTING].replace(texts[EXCERPT] + " ", "")}
-    assert rows_of(results[-2]) == [(doc, expected[doc], len(expected[doc])) for doc in sorted(ids[-1])]
+    cleaned = [(doc, expected[doc], len(expected[doc])) for doc in sorted(ids[-1])]
+    assert rows_of(results[-2]) == cleaned
     assert rows_of(corpus_pipeline.run(spark, planted_dir)) == rows_of(results[-1])
 
 

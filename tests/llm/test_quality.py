@@ -54,7 +54,8 @@ def test_every_odd_row_gets_a_score_and_the_end_of_a_long_text_counts(spark):
     long = " ".join(example(chance, at < 500) for at in range(5000))
     docs = odd_documents() + [(at, example(chance, at % 2)) for at in range(200, 260)]
     labels = [(at, at % 2) for at in range(200, 260)] + [(None, 1), (3, None), (4, 7), (0, 0)]
-    model = fit_classifier(frame(spark, docs), spark.createDataFrame(labels, LABELS), settings=SMALL)
+    labels = spark.createDataFrame(labels, LABELS)
+    model = fit_classifier(frame(spark, docs), labels, settings=SMALL)
 
     scored = rows_of(with_score(frame(spark, [*docs, (300, long)]), model), "doc_id", "score")
     scores = dict(scored)
