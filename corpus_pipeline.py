@@ -47,7 +47,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     untouched = F.col("n_removed") == 0
     cleaned = cleaned.where(untouched | (F.col("n_removed") < F.col("n_words")))
 
-    columns = {name: F.col(TEXT) if name == TEXT else F.col("others")[name] for name in docs.columns}
+    columns = {name: cleaned["others"][name] for name in docs.columns} | {TEXT: cleaned[TEXT]}
     for name, value in ((TEXT, F.col("kept")), ("n_chars", F.length("kept"))):
         if name in columns:
             value = value.cast(docs.schema[name].dataType)
