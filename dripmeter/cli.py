@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dripmeter import schemas
 from dripmeter.operators.campaigns import daily_snapshots
-from dripmeter.plans import backfill, daily, restatement
+from dripmeter.plans import backfill, daily, erasure, restatement
 from dripmeter.plans.store import Store
 from dripmeter.queries.catalog import all_queries
 from dripmeter.run_dates import format_run_date, parse_run_date
@@ -19,7 +19,7 @@ from dripmeter.sources.watch import watch_files, watch_table
 from dripmeter.streaming import totals
 from dripmeter.streaming.completions import CompletionAlerts
 from dripmeter.streaming.intake import EventIntake, FileIntake
-from dripmeter.streaming.job import StreamingJob
+from dripmeter.streaming.job import MergingJob
 from dripmeter.streaming.reminders import ReminderCandidates
 from dripmeter.streaming.sessions import OpenSessions
 
@@ -48,17 +48,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _daily(options: argparse.Namespace) -> None:
     """Run the daily job for one or more dates."""
-    daily.run_days(_store(options), options.date, resend_days=options.resend_days)
+    daily.run_days(_store(options), options.date, skip_resends=options.skip_resends or None)
 
 
 def _overview(options: argparse.Namespace) -> None:
     """Publish only the campaign overview of a date."""
-    daily.publish_overview(_store(options), options.date)
+    daily.publish_overviews(_store(options), options.date)
 
 
 def _restate(options: argparse.Namespace) -> None:
     """Run the dates with late files again and show the totals that changed."""
-    versions = restatement.restate(_store(options), resend_days=options.resend_days)
+    versions = restatement.restate(_store(options))
     changed = versions.where("users <> users_before OR opens <> opens_before")
     _emit(changed.orderBy("as_of_date", "campaign"), options)
 
@@ -84,7 +84,14 @@ def _import_history(options: argparse.Namespace) -> None:
         for name, schema in _HISTORY_TABLES.items()
         if getattr(options, name)
     }
-    backfill.import_history(_store(options), options.through, **tables)
+    store = _store(options)
+    backfill.import_history(store, options.through, skip_resends=options.skip_resends, **tables)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Rebuild a storage root in a new place without some users, and restate its reports."""
+    users = _spark().read.schema(schemas.ERASURE_REQUESTS).parquet(options.users)
+    erasure.erase_users(_store(options), users, Location(_spark(), options.new_root))
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -94,7 +101,7 @@ def _stream(options: argparse.Namespace) -> None:
     _emit(job.read(), options)
 
 
-def _streaming_job(options: argparse.Namespace) -> tuple[StreamingJob, DataFrame]:
+def _streaming_job(options: argparse.Namespace) -> tuple[MergingJob, DataFrame]:
     watched, folder = Location(_spark(), options.watch), Location(_spark(), options.folder)
     if options.job == "files":
         return FileIntake(folder, watched), watch_files(watched)
@@ -144,27 +151,28 @@ def _parser() -> argparse.ArgumentParser:
     run_date = {"type": _run_date, "required": True, "metavar": "yyyyMMdd"}
     output = {"help": "a new folder for the whole result as Parquet; by default 20 rows are shown"}
     resends = {
-        "type": int,
-        "default": 0,
-        "metavar": "N",
-        "help": "do not count opens again that were in the files of the N dates before",
+        "action": "store_true",
+        "help": "for a new root, which remembers it: count an open only on its first date",
     }
 
     running = command("daily", _daily)
     running.add_argument("--date", nargs="+", **run_date)
-    running.add_argument("--resend-days", **resends)
+    running.add_argument("--skip-resends", **resends)
     command("overview", _overview).add_argument("--date", **run_date)
     command("status", _status)
 
-    restating = command("restate", _restate)
-    restating.add_argument("--resend-days", **resends)
-    restating.add_argument("--output", **output)
+    command("restate", _restate).add_argument("--output", **output)
 
     importing = command("import-history", _import_history)
     importing.add_argument("--through", help="the last date that the tables cover", **run_date)
+    importing.add_argument("--skip-resends", **resends)
     for name in _HISTORY_TABLES:
         importing.add_argument(f"--{name}", metavar="PATH")
 
+    erasing = command("erase", _erase)
+    erasing.add_argument("--users", required=True, metavar="PATH", help="Parquet with a userId")
+    erasing.add_argument("--new-root", required=True)
+
     streaming = command("stream", _stream, has_root=False)
     streaming.add_argument(
         "job", choices=["files", "catalog", *_EVENT_JOBS, "completions", "report"]

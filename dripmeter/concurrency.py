@@ -1,7 +1,8 @@
 """Submitting independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,11 +13,27 @@ MAX_CONCURRENT_ACTIONS = 8
 Result = TypeVar("Result")
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run ``actions`` concurrently, so that a small write does not leave the cluster idle.
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[[Callable[[], object]], Future]]:
+    """Gives a function that starts an action, so that a small write does not idle the cluster.
 
-    Every action has ended by the time this returns or raises the first failure.
+    Every action has ended by the time the block ends or raises the first failure.
     """
+    futures: list[Future] = []
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+
+        def start(action: Callable[[], object]) -> Future:
+            future = pool.submit(inheritable_thread_target(spark)(action))
+            futures.append(future)
+            return future
+
+        yield start
+    for future in futures:
+        future.result()
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run ``actions`` concurrently, and return their results once all have ended."""
+    with in_background(spark) as start:
+        futures = [start(action) for action in actions]
     return [future.result() for future in futures]

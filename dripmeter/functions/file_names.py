@@ -21,6 +21,11 @@ def name_date(name: Column) -> Column:
     return strict_date(F.regexp_replace(name_digits(name), "(....)(..)(..)", "$1-$2-$3"))
 
 
+def all_name_digits(name: Column) -> Column:
+    """Every eight consecutive digits of ``name``, wherever they start."""
+    return F.array_distinct(F.regexp_extract_all(name, F.lit(r"(?=(\d{8}))")))
+
+
 def is_feed_file(name: Column, word: str) -> Column:
     """Whether ``name`` matches ``*<word>*.json``."""
     return name.like(f"%{word}%.json")

@@ -1,5 +1,8 @@
 """Strict parsing of JSON text: a file or line is taken whole or not at all."""
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -12,42 +15,74 @@ _STRICT = {
     "columnNameOfCorruptRecord": "malformed",
 }
 _SPACE = r"[ \t\r\n]*+"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# No file can hold this text, since it is drawn anew by every process.
+_MARK = f"m{secrets.token_hex(16)}"
+
+# Read as text, ``from_json`` would respell a negative zero, a fraction or an exponent. This matches
+# all up to the next such number outside strings, and the number.
+_WHOLE = r"-?(?:0|[1-9]\d*+)"
+_RESPELLED = rf"(?:{_WHOLE}(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)(?={_SPACE}[,\]}}])"
+_NEXT_RESPELLED = rf'\G((?:[^"\d-]++|{_STRING}|(?!{_RESPELLED})[\d-]++)*+)({_RESPELLED})'
 
 
 def object_array(text: Column, element: DataType) -> Column:
     """The objects of ``text`` if it is one complete JSON array of objects, else null.
 
     On its own ``from_json`` takes a lone object for an array and ignores whatever follows the
-    first value. Set inside an outer document, either becomes an error.
+    first value. Set inside an outer document that no text can imitate, either becomes an error.
     """
+    field = element.names[0] if isinstance(element, StructType) else "end"
     document = F.from_json(
-        F.concat(F.lit('{"parts":['), text, F.lit(",null]}")),
-        struct(parts=ArrayType(ArrayType(element)), malformed=TEXT),
+        F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',[{{"{field}":"{_MARK}"}}]]}}')),
+        struct(**{_MARK: ArrayType(ArrayType(element))}, malformed=TEXT),
         _STRICT,
     )
 
     def objects_of(parsed: Column) -> Column:
-        objects = F.get(parsed["parts"], 0)
-        is_whole = parsed["malformed"].isNull() & (F.array_size(parsed["parts"]) == 2)
+        objects, closing = F.get(parsed[_MARK], 0), F.get(F.get(parsed[_MARK], 1), 0)
+        is_whole = parsed["malformed"].isNull() & (closing[field] == _MARK)
         return F.when(is_whole & F.forall(objects, lambda item: item.isNotNull()), objects)
 
-    # As a lambda's argument the document is parsed once, however often it is looked at.
-    return F.transform(F.array(document), objects_of)[0]
+    return _once(document, objects_of)
 
 
 def records_of(text: Column, record: StructType) -> Column:
-    """Like ``object_array``, but a nested field of another shape is null instead of an error."""
+    """Like ``object_array``, but a nested field of another shape is null instead of an error.
+
+    Take the values out of the records with ``fields_of``.
+    """
     flat = struct(**dict.fromkeys(record.names, TEXT))
+    text = F.regexp_replace(text, _NEXT_RESPELLED, f'$1"{_MARK}$3"')
     objects = object_array(text, flat)
     if flat == record:
         return objects
     return F.when(objects.isNotNull(), F.from_json(text, ArrayType(record)))
 
 
+def fields_of(parsed: Column, record: StructType) -> list[Column]:
+    """The fields of one of ``records_of``, with numbers spelled as they were in the text."""
+
+    def unmarked(value: Column, kind: DataType) -> Column:
+        if isinstance(kind, StructType):
+            return F.when(value.isNotNull(), F.struct(*fields_of(value, kind)))
+        if isinstance(kind, ArrayType):
+            return F.transform(value, lambda item: unmarked(item, kind.elementType))
+        bare = F.regexp_replace(value, f'"{_MARK}([^"]*)"|{_MARK}', "$1")
+        return F.when(value.contains(_MARK), bare).otherwise(value)
+
+    return [unmarked(parsed[field.name], field.dataType).alias(field.name) for field in record]
+
+
 def single_object(text: Column, record: StructType) -> Column:
-    """The record in ``text`` if it is exactly one complete JSON object, else null."""
+    """The one of ``records_of`` if ``text`` is exactly one complete JSON object, else null."""
     objects = records_of(F.concat(F.lit("["), text, F.lit("]")), record)
-    return F.transform(F.array(objects), lambda found: F.when(F.size(found) == 1, found[0]))[0]
+    return _once(objects, lambda found: F.when(F.size(found) == 1, found[0]))
+
+
+def tag_strings(text: Column) -> Column:
+    """Put an ``s`` in front of every string and name. Read as text, "1" and 1 then differ."""
+    return F.regexp_replace(text, _STRING, '"s$1"')
 
 
 def is_blank(text: Column) -> Column:
@@ -68,3 +103,8 @@ def layout_of(text: Column, records: Column) -> Column:
         .when(is_json_lines(text), "lines")
         .otherwise("broken")
     )
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """As a lambda's argument, ``value`` is computed once however often it is looked at."""
+    return F.transform(F.array(value), use)[0]

@@ -82,12 +82,23 @@ def engagement_report(state: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def report_from_summary(summary: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """``engagement_report``, given the result of ``summarize_state``."""
-    matched = summary.join(snapshots, _same_campaign_and_date())
+    """``engagement_report``, given the result of ``summarize_state``.
+
+    What matches is a row or a few per snapshot, which one task ranks without further shuffles.
+    """
+    matched = summary.join(snapshots, _same_campaign_and_date()).coalesce(1)
     means = _mean_completion(matched, "campaign_id", "campaign_name")
     return _ranked(means).orderBy(*REPORT_ORDER)
 
 
+def reports_from_summaries(summaries: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The report of each ``as_of_date`` of ``summaries``, from the snapshots known by then."""
+    summaries = summaries.withColumnRenamed("as_of_date", "report_date")
+    known = _same_campaign_and_date() & (F.col("snapshot_date") <= F.col("report_date"))
+    keys = ["report_date", "campaign_id", "campaign_name"]
+    return _ranked(_mean_completion(summaries.join(snapshots, known), *keys), "report_date")
+
+
 def carried_forward_report(state: DataFrame, versions: DataFrame) -> DataFrame:
     """The report on change-only history: a missing day loses nobody and a rename splits nothing."""
     matched = match_versions(summarize_state(state), versions).where("has_snapshot")

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from dripmeter.functions import json_text
+from dripmeter.functions.encodings import decoded
 from dripmeter.functions.file_names import name_date, name_digits, word_then_date
 from dripmeter.schemas import FEEDS, TEXT, struct
+from dripmeter.session import shuffle_partitions
 
 _DECLARED_TYPES = {StringType: "string", StructType: "object", ArrayType: "array"}
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def unpack_files(files: DataFrame, record: StructType) -> DataFrame:
@@ -19,13 +20,13 @@ def unpack_files(files: DataFrame, record: StructType) -> DataFrame:
 
     A file that gives no record still leaves one row, in which ``position`` is null.
     """
-    records, layout = _parsed_body(record)
+    records, layout, fields = _parsed_body(record)
     origin = [name for name in files.columns if name != "body"]
     return (
         files.withColumn("records", records)
         .withColumn("layout", layout)
         .select(*origin, "layout", F.posexplode_outer("records").alias("position", "record"))
-        .select(*origin, "layout", "position", "record.*")
+        .select(*origin, "layout", "position", *fields)
     )
 
 
@@ -51,6 +52,21 @@ def log_files(contents: DataFrame, names: DataFrame | None = None) -> DataFrame:
     return rows.groupBy("file_name").agg(records, reason.alias("reason"))
 
 
+def control_totals(files: DataFrame, id_field: str) -> DataFrame:
+    """Replace each body by its ``distinct_ids`` and ``greatest_id``; null if it is unusable.
+
+    Only ids that were sent as strings count.
+    """
+    field = f"s{id_field}"
+    objects = json_text.object_array(json_text.tag_strings(F.col("body")), struct(**{field: TEXT}))
+    ids = F.filter(F.col("objects")[field], lambda value: value.startswith("s"))
+    totals = {
+        "distinct_ids": F.array_size(F.array_distinct(ids)).cast("long"),
+        "greatest_id": F.substr(F.array_max(ids), F.lit(2)),
+    }
+    return files.withColumn("objects", objects).withColumns(totals).drop("body", "objects")
+
+
 def describe_files(files: DataFrame) -> DataFrame:
     """Replace each body by its layout, size and ``fingerprint``, and tell who would read it."""
     name, body = F.col("file_name"), F.col("body")
@@ -60,12 +76,12 @@ def describe_files(files: DataFrame) -> DataFrame:
         for feed in FEEDS
     }
     return (
-        files.withColumn("objects", json_text.object_array(body, struct(any_field=TEXT)))
+        files.withColumn("objects", json_text.object_array(_text(), struct(any_field=TEXT)))
         .withColumns(
             {
                 "name_date": name_date(name),
                 **read_by,
-                "layout": json_text.layout_of(body, F.col("objects")),
+                "layout": json_text.layout_of(_text(), F.col("objects")),
                 "records": F.array_size("objects").cast("long"),
                 "size_bytes": F.octet_length(body).cast("long"),
                 "fingerprint": F.sha2(body, 256),
@@ -98,7 +114,7 @@ def recover_json_lines(files: DataFrame, record: StructType) -> DataFrame:
         "file_name",
         (F.col("index") + 1).alias("line_number"),
         is_corrupt.alias("is_corrupt"),
-        "record.*",
+        *json_text.fields_of(F.col("record"), record),
         F.when(is_corrupt, F.col("line")).alias("corrupt_text"),
     )
 
@@ -106,14 +122,15 @@ def recover_json_lines(files: DataFrame, record: StructType) -> DataFrame:
 def field_census(files: DataFrame, record: StructType) -> DataFrame:
     """Per landing date, how often each top-level field came with each JSON type.
 
-    Objects are first counted by shape, so the work per field is done once per file and shape.
+    Archived files compress so well that a few splits hold them all, so they are dealt out before
+    they are parsed. Objects are counted by shape, and fields are looked at once per file and shape.
     """
     declared = {field.name: _DECLARED_TYPES[type(field.dataType)] for field in record.fields}
-    # Read as text, "1" and 1 look alike. A letter in front of every string keeps them apart.
-    tagged = F.regexp_replace("body", _JSON_STRING, '"s$1"')
+    tagged = json_text.tag_strings(_text())
     objects = F.explode(json_text.object_array(tagged, MapType(TEXT, TEXT)))
     shapes = (
-        files.select("landed_at", "file_name", objects.alias("fields"))
+        files.repartition(shuffle_partitions(files.sparkSession), "file_name")
+        .select("landed_at", "file_name", objects.alias("fields"))
         .groupBy(
             F.to_date("landed_at").alias("landed_date"),
             "file_name",
@@ -139,10 +156,19 @@ def field_census(files: DataFrame, record: StructType) -> DataFrame:
 
 
 @cache
-def _parsed_body(record: StructType) -> tuple[Column, Column]:
-    """A body's records, and its layout given a column of those ``records``."""
+def _parsed_body(record: StructType) -> tuple[Column, Column, list[Column]]:
+    """A body's records, its layout given those ``records``, and the fields of one ``record``."""
     body = F.col("body")
-    return json_text.records_of(body, record), json_text.layout_of(body, F.col("records"))
+    return (
+        json_text.records_of(body, record),
+        json_text.layout_of(body, F.col("records")),
+        json_text.fields_of(F.col("record"), record),
+    )
+
+
+def _text() -> Column:
+    """An archived body as a run would read it, without a byte-order mark."""
+    return decoded(F.col("body").cast("binary"))
 
 
 def _json_type(initial: Column) -> Column:

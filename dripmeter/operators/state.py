@@ -1,6 +1,5 @@
 """User state: opens so far and the date of the last activity, per user and campaign."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,8 +19,6 @@ from dripmeter.schemas import EVENT_KEY, PAIR, USER_STATE
 
 # The last-activity date of a state for which no real date is known.
 UNDATED = date(1900, 1, 1)
-# The most campaign ids that are fetched to serve as a filter.
-MAX_FILTERED_CAMPAIGNS = 2048
 
 
 def activity_entries(events: DataFrame, recount_copies: bool = False) -> DataFrame:
@@ -80,26 +77,6 @@ def merge_state(state: DataFrame, activity: DataFrame) -> DataFrame:
     return merged.withColumn("last_event_date", F.greatest("last_event_date", F.lit(UNDATED)))
 
 
-def continue_state(
-    state: DataFrame,
-    activity: DataFrame,
-    merge: Callable[[DataFrame, DataFrame], DataFrame] = merge_state,
-) -> DataFrame:
-    """Add stored ``activity`` to merged state. Campaigns without any pass through unshuffled."""
-    is_touched = touched_by(activity)
-    return merge(state.where(is_touched), activity).unionByName(state.where(~is_touched))
-
-
-def touched_by(activity: DataFrame, limit: int = MAX_FILTERED_CAMPAIGNS) -> Column:
-    """A filter that keeps at least the states which ``activity`` can change.
-
-    State grows for ever, but only running campaigns have activity. With more than ``limit`` of
-    them the filter keeps everything.
-    """
-    campaigns = [row.campaign for row in activity.select("campaign").distinct().take(limit + 1)]
-    return F.col("campaign").isin(campaigns) if len(campaigns) <= limit else F.lit(True)
-
-
 def keyless_states(state: DataFrame) -> DataFrame:
     """The rows that ``merge_state`` leaves out, with a ``reason``."""
     reason = F.when(F.col("userId").isNull(), "null_user").otherwise("null_campaign")
@@ -152,13 +129,24 @@ def state_on(versions: DataFrame, day: date) -> DataFrame:
     return versions.where(valid_on(F.lit(day))).select(*USER_STATE.names)
 
 
-def summarize_state(state: DataFrame) -> DataFrame:
+def summarize_state(state: DataFrame, *also: str | Column) -> DataFrame:
     """``users`` and ``opens`` per campaign and last-activity date: all that a report needs."""
-    return state.groupBy("campaign", "last_event_date").agg(
+    return state.groupBy(*also, "campaign", "last_event_date").agg(
         F.count("*").alias("users"), F.sum("open_count").alias("opens")
     )
 
 
+def summaries_by_date(versions: DataFrame, days: list[date]) -> DataFrame:
+    """``summarize_state`` for each of ``days`` (``as_of_date``), from ``state_versions``."""
+    spans = summarize_state(versions, "valid_from", "valid_to")
+    dates = F.filter(F.lit(days).cast("array<date>"), valid_on)
+    return (
+        spans.withColumn("as_of_date", F.explode(dates))
+        .groupBy("as_of_date", "campaign", "last_event_date")
+        .agg(F.sum("users").alias("users"), F.sum("opens").alias("opens"))
+    )
+
+
 def state_totals(state: DataFrame, *keys: str) -> DataFrame:
     """Control totals per group: ``users``, ``opens`` and the latest ``last_event_date``."""
     return state.groupBy(*keys).agg(

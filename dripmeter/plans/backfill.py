@@ -8,18 +8,24 @@ from pyspark.sql import functions as F
 
 from dripmeter import schemas
 from dripmeter.concurrency import run_together
+from dripmeter.functions.times import valid_on
 from dripmeter.operators.campaigns import daily_snapshots
-from dripmeter.operators.completion import REPORT_ORDER, reports_by_date
+from dripmeter.operators.completion import REPORT_ORDER, reports_by_date, reports_from_summaries
 from dripmeter.operators.events import defective_events
 from dripmeter.operators.quality import rejected_listings, rejected_snapshots
 from dripmeter.operators.state import (
+    UNDATED,
     activity_entries,
     add_up,
+    daily_activity,
     keyless_states,
     merge_state,
     state_history,
+    state_versions,
+    summaries_by_date,
 )
-from dripmeter.plans.store import Store
+from dripmeter.plans.resends import first_opens
+from dripmeter.plans.store import ReceivedFeed, Store
 from dripmeter.run_dates import distinct_dates
 from dripmeter.sources.csv_reports import read_csv, write_csv, write_csv_by_date
 from dripmeter.sources.filesystem import Location
@@ -35,14 +41,16 @@ def import_history(
     events: DataFrame | None = None,
     listings: DataFrame | None = None,
     recount_copies: bool = False,
+    skip_resends: bool = False,
 ) -> None:
     """Open a new store with what is known up to ``through``, for daily runs to continue from.
 
     ``state`` and ``snapshots`` are tables kept elsewhere so far. The raw ``events`` and
     ``listings`` filed up to ``through`` are added to them. An event counts once, unless
-    ``recount_copies`` asks for the totals of daily runs, which count it on each day it comes.
+    ``recount_copies`` asks for the totals of daily runs, which count it on each day it comes. With
+    ``skip_resends``, later runs pass over the opens that ``events`` or an earlier run brought.
     """
-    store.begin_opening(through)
+    store.begin_opening(through, skip_resends)
     filed = F.col("file_date") <= F.lit(through)
     writes = {}
 
@@ -50,6 +58,9 @@ def import_history(
     if events is not None:
         activity = activity_entries(events.where(filed), recount_copies)
         writes[store.rejected_events] = defective_events(events.where(filed)).hint("rebalance")
+        if skip_resends:
+            known = first_opens(events.where(filed))
+            writes[store.open_ledger] = known.sortWithinPartitions("event_date")
     if state is None:
         writes[store.states] = add_up(activity)
     else:
@@ -67,6 +78,49 @@ def import_history(
     run_together(store.spark, [partial(table.replace, through, writes[table]) for table in writes])
 
 
+def backfill_days(store: Store, events: DataFrame, listings: DataFrame) -> None:
+    """Fill a new store as a daily run for every ``file_date`` would, with one job per table."""
+    store.require_new()
+    days = distinct_dates(events.select("file_date").union(listings.select("file_date")))
+    store.begin_run(days)
+    run_date = {"run_date": F.col("file_date")}
+    writes = {
+        store.received(schemas.ENGAGEMENT_FEED).contents: ReceivedFeed.as_contents(events),
+        store.received(schemas.CAMPAIGN_FEED).contents: ReceivedFeed.as_contents(listings),
+        store.activity: daily_activity(events),
+        store.snapshots: daily_snapshots(listings),
+        store.rejected_events: defective_events(events).withColumns(run_date),
+        store.rejected_listings: rejected_listings(listings).withColumns(run_date),
+    }
+    run_together(store.spark, [partial(table.fill, writes[table], days) for table in writes])
+    derive_all_dates(store)
+
+
+def derive_all_dates(store: Store) -> None:
+    """Finish a new store that has all activity and snapshots: every date's state and reports."""
+    days, opened_on = store.journal.days(), store.journal.opened_on()
+    activity = store.activity.read()
+    touched = activity.select("file_date", store.states.shelf()).distinct()
+    touched = touched.withColumnRenamed("file_date", "as_of_date")
+    shelves = dict(touched.groupBy("as_of_date").agg(F.collect_list("shelf")).collect())
+    if opened_on:
+        opening = store.states.read(opened_on).withColumn("file_date", F.lit(opened_on))
+        dated = F.greatest("last_event_date", F.lit(UNDATED))
+        activity = activity.unionByName(opening).withColumn("last_event_date", dated)
+
+    def states_and_reports() -> None:
+        versions = state_versions(activity).select("*", store.states.shelf())
+        states = versions.join(touched, "shelf").where(valid_on(F.col("as_of_date")))
+        store.states.fill(states, opened_on, {day: set(shelves.get(day, ())) for day in days})
+        store.summaries.fill(summaries_by_date(state_versions(activity), days), days)
+        reports = reports_from_summaries(store.summaries.read(), store.campaign_history())
+        store.engagement_report.fill(reports, "report_date", days)
+
+    overviews = partial(store.overview.fill, store.snapshots.read(), "snapshot_date", days)
+    run_together(store.spark, [states_and_reports, overviews])
+    store.journal.finish()
+
+
 def republish_reports(events: DataFrame, listings: DataFrame, folder: Location) -> DataFrame:
     """Write the engagement report of every past date under ``report_date=<date>/``.
 

@@ -2,74 +2,91 @@
 
 Every write replaces the folder of one date, and a date's state is always derived from the state of
 the date before. So any date can be run again, and a run that stopped anywhere is simply restarted.
+A run reads and writes the state of only those campaigns that had activity.
 """
 
 from collections.abc import Callable, Iterable
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dripmeter.concurrency import run_together
+from dripmeter.concurrency import in_background, run_together
 from dripmeter.functions.file_names import NameRule, word_then_date
 from dripmeter.operators.campaigns import daily_snapshots
 from dripmeter.operators.completion import report_from_summary
-from dripmeter.operators.events import defective_events, drop_resent_opens
+from dripmeter.operators.events import defective_events
 from dripmeter.operators.files import log_files, unpack_files
 from dripmeter.operators.quality import rejected_listings
-from dripmeter.operators.state import activity_counted_once, summarize_state
-from dripmeter.plans.ingest import files_of_day, records_of_day
+from dripmeter.operators.state import activity_counted_once
+from dripmeter.plans.ingest import files_of_day, names_of_days, records_of_day
+from dripmeter.plans.resends import store_activity_without_resends
 from dripmeter.plans.store import Store
 from dripmeter.run_dates import parse_run_date
-from dripmeter.schemas import CAMPAIGN_FEED, ENGAGEMENT_FEED, FEEDS, Feed
+from dripmeter.schemas import CAMPAIGN_FEED, ENGAGEMENT_FEED, Feed
 from dripmeter.sources.filesystem import Location
 
-Write = Callable[[], None]
+Write = Callable[[], object]
 
 
-def run_daily_job(spark: SparkSession, root: str, *run_dates: str, resend_days: int = 0) -> None:
+def run_daily_job(
+    spark: SparkSession, root: str, *run_dates: str, skip_resends: bool | None = None
+) -> None:
     """Process the files of a date (``yyyyMMdd``) under the storage ``root``.
 
     Several dates, as after an outage, give the same tables and reports as one run after another.
-    An open does not count again if it was in the files of the ``resend_days`` before. By default
-    each date's files are trusted to hold only new events.
+    With ``skip_resends``, an open counts only on the first date whose files hold it. The root
+    remembers the choice of its first run; by default each date is trusted to bring new events.
     """
     days = [parse_run_date(text) for text in run_dates]
-    run_days(Store(Location(spark, root)), days, resend_days=resend_days)
+    run_days(Store(Location(spark, root)), days, skip_resends=skip_resends)
 
 
 def run_days(
-    store: Store, days: Iterable[date], rule: NameRule = word_then_date, resend_days: int = 0
+    store: Store,
+    days: Iterable[date],
+    rule: NameRule = word_then_date,
+    skip_resends: bool | None = None,
 ) -> None:
     """Process the files of ``days``, and of any date whose run did not finish.
 
-    The state and the engagement report of every later date are brought up to date as well, and so
-    is the activity of the dates that look back on one of ``days`` for resent opens.
+    The state and the engagement report of every later date are brought up to date as well.
     """
-    asked = {*days, *store.journal.unfinished_days()}
-    if not asked:
+    days = sorted({*days, *store.journal.unfinished_days()})
+    if not days:
         return
-    events, listings = store.received(ENGAGEMENT_FEED), store.received(CAMPAIGN_FEED)
-    known = sorted(asked.union(events.contents.days()))
-
-    def looked_back_on(day: date) -> list[date]:
-        return [earlier for earlier in known if 0 < (day - earlier).days <= resend_days]
-
-    days = [day for day in known if asked.intersection([day, *looked_back_on(day)])]
-    store.begin_run(days)
-    loads = [partial(_load_files, store, feed, day, rule) for day in days for feed in FEEDS]
-    logs = run_together(store.spark, loads)
-
-    def writes_of(day: date) -> list[Write]:
-        earlier = [events.records(one) for one in looked_back_on(day)]
-        return [
-            *_event_writes(store, day, events.records(day), *earlier),
-            *_listing_writes(store, day, listings.records(day)),
-        ]
-
-    run_together(store.spark, [write for day in days for write in writes_of(day)] + logs)
-    _carry_state_forward(store)
-    publish_reports(store)
+    store.begin_run(days, skip_resends)
+    landed = names_of_days(store.landing, days)
+
+    # Only events, state and report wait for one another. All else is written beside them.
+    with in_background(store.spark) as start:
+
+        def load(feed: Feed, day: date) -> DataFrame:
+            files = files_of_day(store.landing, landed, feed, day, rule)
+            contents = store.blank_erased(unpack_files(files.bodies, feed.record))
+            received = store.received(feed)
+            received.contents.replace(day, contents)
+            stored = received.contents.read_day(day)
+            start(lambda: received.file_log.replace(day, log_files(stored, files.names)))
+            return received.records(day)
+
+        def take_listings(day: date) -> None:
+            listings = load(CAMPAIGN_FEED, day)
+            start(partial(_reject_listings, store, day, listings))
+            store.snapshots.replace(day, daily_snapshots(listings))
+            start(partial(_publish_stored_overview, store, day))
+
+        def take_events(day: date) -> DataFrame:
+            events = load(ENGAGEMENT_FEED, day)
+            start(partial(_reject_events, store, day, events))
+            return events
+
+        lists = start(lambda: run_together(store.spark, [partial(take_listings, d) for d in days]))
+        events = run_together(store.spark, [partial(take_events, day) for day in days])
+        _update_state(store, dict(zip(days, events)))
+        lists.result()
+        run_together(store.spark, _engagement_writes(store))
+    store.journal.finish()
 
 
 def run_on_records(store: Store, day: date, events: DataFrame, listings: DataFrame) -> None:
@@ -81,64 +98,78 @@ def run_on_records(store: Store, day: date, events: DataFrame, listings: DataFra
 def update_tables(store: Store, day: date, events: DataFrame, listings: DataFrame) -> None:
     """The first half of ``run_on_records``. Of both tables it takes the rows filed on ``day``."""
     store.begin_run([day])
-    run_together(
-        store.spark,
-        _event_writes(store, day, events.where(events["file_date"] == day))
-        + _listing_writes(store, day, listings.where(listings["file_date"] == day)),
-    )
-    _carry_state_forward(store)
+    events = store.without_erased(events.where(events["file_date"] == day))
+    listings = listings.where(listings["file_date"] == day)
+    if store.journal.skips_resends():
+        received = store.received(ENGAGEMENT_FEED)
+        received.contents.replace(day, received.as_contents(events))
+    writes = [
+        partial(_update_state, store, {day: events}),
+        lambda: store.snapshots.replace(day, daily_snapshots(listings)),
+        partial(_reject_events, store, day, events),
+        partial(_reject_listings, store, day, listings),
+    ]
+    run_together(store.spark, writes)
 
 
 def publish_reports(store: Store) -> None:
     """The second half of a run: write the reports from the stored tables and record the end."""
+    days = store.journal.unfinished_days()
+    overviews = [partial(_publish_stored_overview, store, day) for day in days]
+    run_together(store.spark, _engagement_writes(store) + overviews)
+    store.journal.finish()
 
-    def overview(day: date) -> None:
-        store.overview.publish(day, store.snapshots.read_day(day))
 
-    def engagement(day: date) -> None:
-        store.summaries.replace(day, summarize_state(store.states.read_day(day)))
-        report = report_from_summary(store.summaries.read_day(day), store.campaign_history(day))
-        store.engagement_report.publish(day, report)
+def publish_overviews(store: Store, *days: date) -> None:
+    """Write just the campaign overviews of ``days``, which need not wait for their events."""
+    landed = names_of_days(store.landing, days)
 
-    run_together(
-        store.spark,
-        [partial(engagement, day) for day in store.journal.outdated_days()]
-        + [partial(overview, day) for day in store.journal.unfinished_days()],
-    )
-    store.journal.finish()
+    def publish(day: date) -> None:
+        listings = records_of_day(store.landing, landed, CAMPAIGN_FEED, day)
+        store.overview.publish(day, daily_snapshots(listings))
 
+    run_together(store.spark, [partial(publish, day) for day in days])
 
-def publish_overview(store: Store, day: date) -> None:
-    """Write just the campaign overview of ``day``, which need not wait for the day's events."""
-    store.overview.publish(day, daily_snapshots(records_of_day(store.landing, CAMPAIGN_FEED, day)))
 
+def _update_state(store: Store, events: dict[date, DataFrame]) -> None:
+    """Store the activity of the dates in ``events``, and carry the state forward through them."""
 
-def _load_files(store: Store, feed: Feed, day: date, rule: NameRule) -> Write:
-    """Store the records of a date's files. Returns the write of their log, which can wait."""
-    files = files_of_day(store.landing, feed, day, rule)
-    received = store.received(feed)
-    received.contents.replace(day, unpack_files(files.bodies, feed.record))
-    log = log_files(received.contents.read_day(day), files.names)
-    return partial(received.file_log.replace, day, log)
+    def store_activity(day: date) -> None:
+        store.activity.replace(day, activity_counted_once(events[day]))
 
+    def shelves_of(day: date) -> set[int]:
+        rows = events[day] if day in events else store.activity.read_day(day)
+        return store.states.shelves_of(rows)
 
-def _event_writes(store: Store, day: date, events: DataFrame, *earlier: DataFrame) -> list[Write]:
-    new = drop_resent_opens(events, reduce(DataFrame.union, earlier)) if earlier else events
-    return [
-        lambda: store.activity.replace(day, activity_counted_once(new)),
-        lambda: store.rejected_events.replace(day, defective_events(events).hint("rebalance")),
-    ]
+    outdated, writes = store.journal.outdated_days(), []
+    if store.journal.skips_resends():
+        store_activity_without_resends(store, outdated)
+    else:
+        writes = [partial(store_activity, day) for day in events]
+    touched = run_together(store.spark, [partial(shelves_of, day) for day in outdated] + writes)
+    store.carry_state_forward(dict(zip(outdated, touched)))
 
 
-def _listing_writes(store: Store, day: date, listings: DataFrame) -> list[Write]:
-    return [
-        lambda: store.snapshots.replace(day, daily_snapshots(listings)),
-        lambda: store.rejected_listings.replace(day, rejected_listings(listings)),
-    ]
+def _engagement_writes(store: Store) -> list[Write]:
+    def publish(day: date) -> None:
+        summary = store.summary_on(day)
+
+        def report() -> None:
+            ranking = report_from_summary(summary, store.campaign_history(day))
+            store.engagement_report.publish(day, ranking)
+
+        run_together(store.spark, [report, partial(store.summaries.replace, day, summary)])
+
+    return [partial(publish, day) for day in store.journal.outdated_days()]
+
+
+def _publish_stored_overview(store: Store, day: date) -> None:
+    store.overview.publish(day, store.snapshots.read_day(day))
+
+
+def _reject_events(store: Store, day: date, events: DataFrame) -> None:
+    store.rejected_events.replace(day, defective_events(events).hint("rebalance"))
 
 
-def _carry_state_forward(store: Store) -> None:
-    state = store.current_state()
-    for day in store.journal.outdated_days():
-        store.states.replace(day, store.continue_state(state, store.activity.read_day(day)))
-        state = store.states.read_day(day)
+def _reject_listings(store: Store, day: date, listings: DataFrame) -> None:
+    store.rejected_listings.replace(day, rejected_listings(listings))

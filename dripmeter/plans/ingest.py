@@ -1,31 +1,40 @@
 """Copying the vendor's JSON files into dated Parquet tables."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dripmeter.concurrency import run_together
+from dripmeter.functions.encodings import PLAIN
 from dripmeter.functions.file_names import NameRule, name_date, name_problem, word_then_date
-from dripmeter.operators.files import log_files, unpack_files
+from dripmeter.operators.files import control_totals, log_files, unpack_files
 from dripmeter.plans.store import ReceivedFeed
 from dripmeter.run_dates import distinct_dates, format_run_date
 from dripmeter.schemas import Feed
 from dripmeter.sources.filesystem import Location
-from dripmeter.sources.landing import LandedFiles, read_files
+from dripmeter.sources.landing import LandedFiles, landed_names, read_files
+from dripmeter.sources.tables import save
+
+
+def names_of_days(landing: Location, days: Iterable[date]) -> list[str]:
+    """The names that hold any of ``days``, from one listing of the folder."""
+    return landed_names(landing, f"*{{{','.join(map(format_run_date, days))}}}*")
 
 
 def files_of_day(
-    landing: Location, feed: Feed, day: date, rule: NameRule = word_then_date
+    landing: Location, landed: list[str], feed: Feed, day: date, rule: NameRule = word_then_date
 ) -> LandedFiles:
-    """The files that a run of ``day`` reads for ``feed``."""
+    """Those of the ``landed`` files that a run of ``day`` reads for ``feed``."""
     digits = format_run_date(day)
-    candidates = read_files(landing, f"{{*{feed.name}*{digits}*,*{digits}*{feed.name}*}}")
-    return candidates.where(rule(F.col("file_name"), feed.name, F.lit(digits)))
+    candidates = [name for name in landed if feed.name in name and digits in name]
+    return read_files(landing, candidates).where(rule(F.col("file_name"), feed.name, F.lit(digits)))
 
 
-def records_of_day(landing: Location, feed: Feed, day: date) -> DataFrame:
+def records_of_day(landing: Location, landed: list[str], feed: Feed, day: date) -> DataFrame:
     """The records of a date's usable files, read straight from the landing folder."""
-    contents = unpack_files(files_of_day(landing, feed, day).bodies, feed.record)
+    contents = unpack_files(files_of_day(landing, landed, feed, day).bodies, feed.record)
     records = contents.where(F.col("position").isNotNull())
     return records.select(*feed.record.names, F.lit(day).alias("file_date"))
 
@@ -47,3 +56,28 @@ def ingest_folder(landing: Location, received: ReceivedFeed) -> None:
     received.file_log.replace_days(
         log.withColumns({"file_date": day, "reason": F.coalesce(problem, "reason")})
     )
+
+
+def load_and_reconcile(landing: Location, feed: Feed, folder: Location) -> DataFrame:
+    """Load all files, whatever their names and encodings, into tables under the new ``folder``.
+
+    These are the ``records``, and a ``quarantine`` of the unusable files with the reason. Returns
+    each file's encoding and ``control_totals``, to hold against what the vendor says it has sent.
+    """
+    files = read_files(landing)
+    contents = save(unpack_files(files.bodies, feed.record), folder / "records")
+    log = log_files(contents, files.names)
+    _, totals = run_together(
+        landing.spark,
+        [
+            lambda: save(log.where(F.col("reason").isNotNull()), folder / "quarantine"),
+            lambda: save(control_totals(files.bodies, feed.id_field), folder / "totals"),
+        ],
+    )
+    return log.join(totals, "file_name", "left").select(
+        "file_name",
+        F.coalesce("encoding", F.lit(PLAIN)).alias("encoding"),
+        F.when(F.col("reason").isNull(), F.col("records")).alias("records"),
+        "distinct_ids",
+        "greatest_id",
+    )

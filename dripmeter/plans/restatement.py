@@ -6,30 +6,34 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dripmeter.functions.file_names import NameRule, name_date, name_digits, word_then_date
+from dripmeter.functions.file_names import NameRule, all_name_digits, word_then_date
 from dripmeter.plans.daily import run_days
 from dripmeter.plans.store import Store
-from dripmeter.run_dates import distinct_dates
+from dripmeter.run_dates import format_run_date
 from dripmeter.schemas import FEEDS
-from dripmeter.sources.landing import read_files
+from dripmeter.sources.landing import landed_names, name_table
 from dripmeter.sources.scratch import materialize
 
 
 def days_with_late_files(store: Store, rule: NameRule = word_then_date) -> list[date]:
     """The dates that were run, but have files in the landing folder that no run has read."""
     name = F.col("file_name")
-    landed = read_files(store.landing).names
+    runs = {format_run_date(day): day for day in store.journal.days()}
+    landed = name_table(store.spark, landed_names(store.landing))
+    dated = landed.withColumn("digits", F.explode(all_name_digits(name)))
+    dated = dated.where(F.col("digits").isin(*runs))
+    read_on = F.date_format("file_date", "yyyyMMdd").alias("digits")
     unread = [
-        landed.where(rule(name, feed.name, name_digits(name))).join(
-            store.received(feed).file_log.read(), "file_name", "left_anti"
+        dated.where(rule(name, feed.name, F.col("digits"))).join(
+            store.received(feed).file_log.read().select(name, read_on), dated.columns, "left_anti"
         )
         for feed in FEEDS
     ]
-    days = distinct_dates(reduce(DataFrame.union, unread).select(name_date(name)))
-    return sorted(set(days) & set(store.journal.days()))
+    late = reduce(DataFrame.union, unread).select("digits").distinct()
+    return sorted(runs[row.digits] for row in late.collect())
 
 
-def restate(store: Store, rule: NameRule = word_then_date, resend_days: int = 0) -> DataFrame:
+def restate(store: Store, rule: NameRule = word_then_date) -> DataFrame:
     """Run the dates with late files again. Versions before the first of them are not touched.
 
     Returns each state version's users and opens per campaign, before and after.
@@ -41,5 +45,5 @@ def restate(store: Store, rule: NameRule = word_then_date, resend_days: int = 0)
         return store.summaries.read().groupBy(*version).agg(*sums)
 
     before = materialize(totals().toDF(*version, "users_before", "opens_before"), "totals")
-    run_days(store, days_with_late_files(store, rule), rule, resend_days)
+    run_days(store, days_with_late_files(store, rule), rule)
     return before.join(totals(), version, "full").fillna(0)

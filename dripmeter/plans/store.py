@@ -1,21 +1,22 @@
 """Everything that the daily job reads and writes under one storage root."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dripmeter import schemas
 from dripmeter.operators.campaigns import one_per_day
 from dripmeter.operators.completion import REPORT_ORDER
-from dripmeter.operators.state import add_activity, continue_state, merge_state
+from dripmeter.operators.state import add_activity, merge_state, summarize_state
 from dripmeter.schemas import TEXT, Feed, struct
 from dripmeter.sources.csv_reports import DatedReport
 from dripmeter.sources.filesystem import Location, StorageError
 from dripmeter.sources.journal import RunJournal
-from dripmeter.sources.tables import DatedTable, empty
+from dripmeter.sources.shelves import ShelvedTable, on_shelves
+from dripmeter.sources.tables import DatedTable, empty, read
 
 
 class ReceivedFeed:
@@ -36,6 +37,18 @@ class ReceivedFeed:
         records = contents.where(F.col("position").isNotNull())
         return records.select("file_name", "file_date", *self.feed.record.names)
 
+    @staticmethod
+    def as_contents(records: DataFrame) -> DataFrame:
+        """Records that came in a table, in the form of those that came in files."""
+        return records.withColumns(
+            {"file_name": F.lit(None).cast(TEXT), "layout": F.lit("array"), "position": F.lit(0)}
+        )
+
+
+def user_digest() -> Column:
+    """What a root keeps of an erased user, to know their records when they come again."""
+    return F.sha2("userId", 256)
+
 
 class Store:
     """The tables and reports under a storage root."""
@@ -55,7 +68,9 @@ class Store:
 
         self.journal = RunJournal(internal / "runs")
         self.activity = DatedTable(internal / "daily_activity", "file_date", schemas.USER_STATE)
-        self.states = DatedTable(internal / "user_state", "as_of_date", schemas.USER_STATE)
+        self.open_ledger = DatedTable(internal / "open_ledger", "file_date", schemas.FIRST_OPEN)
+        self.erased_users = internal / "erased_users"
+        self.states = ShelvedTable(internal / "user_state", "as_of_date", schemas.USER_STATE)
         self.summaries = DatedTable(internal / "state_summary", "as_of_date", schemas.STATE_SUMMARY)
         self.snapshots = DatedTable(
             internal / "campaign_snapshot", "snapshot_date", schemas.OVERVIEW
@@ -71,6 +86,16 @@ class Store:
     def received(self, feed: Feed) -> ReceivedFeed:
         return ReceivedFeed(self.root / "internal/received" / feed.name, feed)
 
+    def dated_tables(self) -> list[DatedTable]:
+        """The tables from which state, summaries and reports follow, and the quarantines."""
+        feeds = [self.received(feed) for feed in schemas.FEEDS]
+        return [
+            *(table for feed in feeds for table in (feed.contents, feed.file_log)),
+            *(self.activity, self.open_ledger, self.snapshots, self.opening_snapshots),
+            *(self.rejected_events, self.rejected_listings),
+            *(self.rejected_states, self.rejected_snapshots),
+        ]
+
     def current_state(self) -> DataFrame:
         """User state after the latest date that no unfinished run affects."""
         day = self.journal.last_settled_day()
@@ -79,21 +104,51 @@ class Store:
     def state_on(self, day: date) -> DataFrame:
         """User state after the run of ``day``.
 
-        Old versions may be left to expire: one that is gone is rebuilt from an earlier one and the
+        Old versions may be left to expire: what is gone is rebuilt from an earlier version and the
         activity since. Only the version that an import stored has to stay.
         """
-        runs = [run for run in self.journal.days() if run <= day]
-        base = max(set(runs) & set(self.states.days()), default=self.journal.opened_on())
-        if base and base > day:
-            raise StorageError(f"state was imported as of {base} and is unknown before that")
-        state = self.states.read_day(base) if base else empty(self.root, schemas.USER_STATE)
-        since = [run for run in runs if run > (base or date.min)]
-        return self.continue_state(state, self.activity.read_day(*since)) if since else state
-
-    def continue_state(self, state: DataFrame, activity: DataFrame) -> DataFrame:
-        """Add ``activity`` to stored state. Only state that was imported can lack a date."""
-        merge = merge_state if self.journal.opened_on() else add_activity
-        return continue_state(state, activity, merge)
+        base, since = self._basis(day)
+        state = self.states.read(base)
+        return self._add(state, self.activity.read_day(*since)) if since else state
+
+    def carry_state_forward(self, touched: dict[date, set[int]]) -> None:
+        """Store the state of the outdated dates, given the shelves that their activity touches."""
+        base, since = self._basis(min(touched) - timedelta(days=1))
+        for day, shelves in touched.items():
+            activity = self.activity.read_day(*since, day)
+            shelves = self.states.shelves_of(activity) if since else shelves
+            changed = self._add(self.states.read(base, shelves), activity)
+            self.states.replace(day, changed, base, shelves)
+            base, since = day, []
+
+    def summary_on(self, day: date) -> DataFrame:
+        """``summarize_state`` for a stored date. Untouched campaigns keep their settled totals."""
+        settled = self.journal.last_settled_day()
+        if settled is None or not self.summaries.folder_of(settled).exists():
+            return summarize_state(self.states.read(day))
+        layers = self.states.layers(day)
+        changed = {shelf for x in layers if x.version > str(settled) for shelf in x.current}
+        carried = self.summaries.read_day(settled).withColumn("shelf", self.states.shelf())
+        carried = carried.where(~on_shelves(changed)).drop("shelf")
+        return summarize_state(self.states.read(day, changed)).unionByName(carried)
+
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """Leave out the rows of users who were erased from this root."""
+        if "userId" not in rows.columns or not self.erased_users.exists():
+            return rows
+        return rows.join(self.erased_digests(), user_digest() == F.col("digest"), "left_anti")
+
+    def blank_erased(self, contents: DataFrame) -> DataFrame:
+        """Like ``without_erased`` for unpacked files, each of which must keep a row."""
+        if "userId" not in contents.columns or not self.erased_users.exists():
+            return contents
+        marked = contents.join(self.erased_digests(), user_digest() == F.col("digest"), "left")
+        fields = ["position", *schemas.EVENT_RECORD.names]
+        stays = F.col("digest").isNull()
+        return marked.withColumns({name: F.when(stays, F.col(name)) for name in fields})
+
+    def erased_digests(self) -> DataFrame:
+        return read(self.erased_users, struct(digest=TEXT))
 
     def campaign_history(self, through: date = date.max) -> DataFrame:
         """The imported snapshots and those of the dates up to ``through``."""
@@ -106,14 +161,19 @@ class Store:
             return daily
         return one_per_day(self.opening_snapshots.read_day(opened_on).unionByName(daily))
 
-    def begin_opening(self, day: date) -> None:
+    def require_new(self) -> None:
+        if self.journal.folder.exists():
+            raise StorageError(f"{self.root.path} is in use; this job fills a new root")
+
+    def begin_opening(self, day: date, skip_resends: bool | None = None) -> None:
         """Announce an import of history up to ``day``. Only that same import can be redone."""
         self._refuse_unknown_tables()
         if self.journal.days() or self.journal.opened_on() not in (None, day):
             raise StorageError(f"{self.root.path} is in use; import history into a new root")
+        self._settle_resends(skip_resends)
         self.journal.open_on(day)
 
-    def begin_run(self, days: Collection[date]) -> None:
+    def begin_run(self, days: Collection[date], skip_resends: bool | None = None) -> None:
         """Announce a run of ``days``, after checking that it cannot corrupt the totals."""
         self._refuse_unknown_tables()
         opened_on = self.journal.opened_on()
@@ -122,8 +182,29 @@ class Store:
         skipped = set(self.journal.unfinished_days()) - set(days)
         if skipped:
             raise StorageError(f"the run of {min(skipped)} did not finish; start it again first")
-        for day in sorted(days):
-            self.journal.start(day)
+        self._settle_resends(skip_resends)
+        self.journal.start(*days)
+
+    def _settle_resends(self, skip: bool | None) -> None:
+        """Totals that were counted in two ways could not be added, so the first choice holds."""
+        if skip is None or skip == self.journal.skips_resends():
+            return
+        if not skip or self.journal.days() or self.journal.opened_on():
+            how = "counts resent opens again" if skip else "skips resent opens"
+            raise StorageError(f"{self.root.path} {how}; to count otherwise, use a new root")
+        self.journal.skip_resends()
+
+    def _basis(self, day: date) -> tuple[date | None, list[date]]:
+        """The latest version up to ``day`` that is still stored, and the runs since."""
+        runs = [run for run in self.journal.days() if run <= day]
+        base = next(filter(self.states.has, reversed(runs)), None) or self.journal.opened_on()
+        if base and base > day:
+            raise StorageError(f"state was imported as of {base} and is unknown before that")
+        return base, [run for run in runs if run > (base or date.min)]
+
+    def _add(self, state: DataFrame, activity: DataFrame) -> DataFrame:
+        """Only state that was imported can lack a date."""
+        return (merge_state if self.journal.opened_on() else add_activity)(state, activity)
 
     def _refuse_unknown_tables(self) -> None:
         """Tables that no run accounts for must not pass for day one."""

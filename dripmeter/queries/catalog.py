@@ -13,7 +13,9 @@ from dripmeter.queries import (
     delivery,
     estimates,
     feeds,
+    holdouts,
     predictions,
+    privacy,
     state,
     streams,
 )
@@ -31,6 +33,8 @@ _MODULES = (
     estimates,
     streams,
     predictions,
+    holdouts,
+    privacy,
 )
 
 

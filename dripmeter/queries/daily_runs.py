@@ -1,12 +1,11 @@
 """The daily job from end to end: first runs, reruns, restarts and restatements."""
 
 from datetime import date, timedelta
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dripmeter.concurrency import run_together
 from dripmeter.functions.file_names import first_date_in_name, name_date
 from dripmeter.operators.state import state_totals
 from dripmeter.plans import daily
@@ -19,9 +18,6 @@ from dripmeter.sources.inputs import Inputs
 from dripmeter.sources.landing import restore_files
 from dripmeter.sources.scratch import new_folder
 
-# The vendor has been seen to send an event again up to three weeks later.
-RESEND_DAYS = 21
-
 
 def daily_campaign_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job on the archived files, date by date; return every engagement report.
@@ -41,7 +37,7 @@ def campaign_overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     A row is a campaign as it was listed on one ``report_date``, whether or not it was running.
     """
     store, days = _store_with_files(Inputs(spark, data_dir), CAMPAIGN_FEED)
-    run_together(spark, [partial(daily.publish_overview, store, day) for day in days])
+    daily.publish_overviews(store, *days)
     return store.overview.read()
 
 
@@ -59,10 +55,11 @@ def daily_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every date, passing over opens that an earlier date brought; return the user state.
 
-    Plain daily runs find copies only within a date. A row is a user in a campaign.
+    Plain daily runs find copies only within a date. Here a ledger of opens finds them after any
+    length of time. A row is a user in a campaign.
     """
     store, days = _store_with_files(Inputs(spark, data_dir), *FEEDS)
-    daily.run_days(store, days, resend_days=RESEND_DAYS)
+    daily.run_days(store, days, skip_resends=True)
     return store.current_state()
 
 

@@ -36,7 +36,7 @@ activity AS (
            count(*) FILTER (action = 'MESSAGE_OPENED') AS open_count
     FROM run_events GROUP BY ALL)"""
 
-_MEANS_BY_RUN = f"""
+MEANS_BY_RUN = f"""
 states AS (
     SELECT run_date, userId, campaign,
            sum(open_count) AS open_count, max(last_event_date) AS last_event_date
@@ -50,7 +50,7 @@ means AS (
     GROUP BY ALL)"""
 
 DAILY_CAMPAIGN_JOB = f"""
-WITH {_RUN_ACTIVITY}, {_RUN_LISTINGS}, {_MEANS_BY_RUN}
+WITH {_RUN_ACTIVITY}, {_RUN_LISTINGS}, {MEANS_BY_RUN}
 SELECT report_date, campaign_name, {ranking("PARTITION BY report_date")} FROM means"""
 
 CAMPAIGN_OVERVIEW_REPORT = f"""
@@ -65,13 +65,11 @@ SELECT userId, campaign, sum(open_count)::BIGINT AS open_count,
 FROM activity GROUP BY ALL"""
 
 DAILY_RUN_WITHOUT_RESENDS = f"""
-WITH {_RUN_ACTIVITY},
-judged AS (
-    SELECT *, coalesce(run_date - lag(run_date) OVER w > 21, true) AS is_new FROM run_events
-    WINDOW w AS (PARTITION BY userId, campaign, action, eventTimestamp ORDER BY run_date))
-SELECT userId, campaign, count(*) FILTER (is_new AND action = 'MESSAGE_OPENED') AS open_count,
+WITH {_RUN_ACTIVITY}
+SELECT userId, campaign,
+       count(DISTINCT eventTimestamp) FILTER (action = 'MESSAGE_OPENED') AS open_count,
        max(t)::DATE AS last_event_date
-FROM judged GROUP BY ALL"""
+FROM run_events GROUP BY ALL"""
 
 CAMPAIGN_ENGAGEMENT_REPORT = f"""
 WITH {STATE}, {SNAPSHOTS},
@@ -110,5 +108,5 @@ GROUP BY ALL"""
 ENGAGEMENT_REPORT_BACKFILL = f"""
 WITH {ACTIVITY}, {LISTED},
 runs AS (SELECT file_date AS run_date FROM engagement_events
-         UNION SELECT file_date FROM campaign_lists), {_MEANS_BY_RUN}
+         UNION SELECT file_date FROM campaign_lists), {MEANS_BY_RUN}
 SELECT * EXCLUDE (mean), {ranking("PARTITION BY report_date")} FROM means"""

@@ -48,24 +48,28 @@ LISTINGS = struct(LISTING_RECORD, file_date=DATE)
 ARCHIVED_FILES = struct(file_name=TEXT, landed_at=TIME, body=TEXT)
 RECORD_ORIGIN = struct(file_name=TEXT, layout=TEXT, position=INT)
 FILE_LOG = struct(file_name=TEXT, records=LONG, reason=TEXT)
+ERASURE_REQUESTS = struct(userId=TEXT, requested_on=DATE)
+HOLDOUT_ASSIGNMENTS = struct(userId=TEXT, campaign=TEXT, is_held_out=BOOLEAN, assigned_on=DATE)
 
 OVERVIEW = struct(
     campaign_id=TEXT, campaign_name=TEXT, number_of_steps=INT, start_date=DATE, end_date=DATE
 )
 SNAPSHOTS = struct(OVERVIEW, snapshot_date=DATE)
 USER_STATE = struct(userId=TEXT, campaign=TEXT, open_count=LONG, last_event_date=DATE)
+FIRST_OPEN = struct(userId=TEXT, campaign=TEXT, eventTimestamp=TEXT, event_date=DATE)
 STATE_SUMMARY = struct(campaign=TEXT, last_event_date=DATE, users=LONG, opens=LONG)
 ENGAGEMENT_REPORT = struct(campaign_name=TEXT, average_percent_completion=DOUBLE, rank=INT)
 
 
 @dataclass(frozen=True)
 class Feed:
-    """One of the vendor's feeds: the word in its file names and the shape of its records."""
+    """One of the vendor's feeds: the word in its file names, its records, and the id in them."""
 
     name: str
     record: StructType
+    id_field: str
 
 
-CAMPAIGN_FEED = Feed("campaign", LISTING_RECORD)
-ENGAGEMENT_FEED = Feed("engagement", EVENT_RECORD)
+CAMPAIGN_FEED = Feed("campaign", LISTING_RECORD, "id")
+ENGAGEMENT_FEED = Feed("engagement", EVENT_RECORD, "userId")
 FEEDS = (CAMPAIGN_FEED, ENGAGEMENT_FEED)

@@ -1,6 +1,7 @@
 """Spark sessions. The library works with any session and never changes its settings."""
 
 from contextlib import suppress
+from functools import lru_cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -18,10 +19,14 @@ def session_builder(app_name: str = "dripmeter") -> SparkSession.Builder:
 
 
 def with_defaults(spark: SparkSession, defaults: dict[str, str]) -> SparkSession:
-    """A new session with the settings of ``spark``, and ``defaults`` for those that it lacks."""
+    """Another session with the settings of ``spark``, and ``defaults`` for those that it lacks."""
+    return _sibling(spark, frozenset((defaults | spark.conf.getAll).items()))
+
+
+@lru_cache(maxsize=8)
+def _sibling(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
     sibling = spark.newSession()
-    wanted = defaults | spark.conf.getAll
-    for name, value in wanted.items() - sibling.conf.getAll.items():
+    for name, value in settings - sibling.conf.getAll.items():
         # Spark refuses the settings of the whole application, which all sessions share anyway.
         with suppress(AnalysisException):
             sibling.conf.set(name, value)
@@ -29,7 +34,8 @@ def with_defaults(spark: SparkSession, defaults: dict[str, str]) -> SparkSession
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from dripmeter.run_dates import format_run_date
 from dripmeter.schemas import DATE, struct
 from dripmeter.sources.filesystem import Location
-from dripmeter.sources.tables import MARK_SUCCESS, empty, require_finished
+from dripmeter.sources.tables import MARK_SUCCESS, SUCCESS_MARKER, empty, require_finished
 
 # Quotes are doubled, as spreadsheets expect. A null is an empty field and empty text is "".
 _FORMAT = {"header": True, "escape": '"', "lineSep": "\n"}
@@ -50,6 +50,18 @@ class DatedReport:
     def publish(self, day: date, report: DataFrame) -> None:
         write_csv(report.select(*self.row.names), self.folder_of(day), self.order_by)
 
+    def fill(self, reports: DataFrame, date_column: str, days: list[date]) -> None:
+        """Publish ``days`` for the first time, in one job."""
+        reports = reports.select(date_column, *self.row.names)
+        write_csv_by_date(reports, self.folder, date_column, self.order_by)
+        written = self.folder.names(f"{date_column}=*")
+        for day in days:
+            if (name := f"{date_column}={day}") in written:
+                (self.folder / name / SUCCESS_MARKER).touch()
+                (self.folder / name).move_to(self.folder_of(day))
+            else:
+                self.publish(day, empty(self.folder, self.row))
+
     def read_day(self, day: date) -> DataFrame:
         return read_csv(self.row, require_finished(self.folder_of(day)))
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -38,12 +40,21 @@ class Location:
         matching = _java_class(self.spark, "org.apache.hadoop.fs.GlobFilter")(pattern)
         entries = filesystem.listStatus(path, matching)
         paths = _java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        return sorted(base_names(self.spark, paths))
+        return sorted(_base_names(self.spark, paths))
 
-    def size(self) -> int:
-        """The bytes of this file, or of all files in this folder; 0 if there is neither."""
+    def is_file(self) -> bool:
         filesystem, path = self.resolve()
-        return filesystem.getContentSummary(path).getLength() if filesystem.exists(path) else 0
+        return filesystem.isFile(path)
+
+    def read_bytes(self) -> bytes:
+        filesystem, path = self._resolve_unchecked()
+        with closing(filesystem.open(path)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write_bytes(self, content: bytes) -> None:
+        filesystem, path = self._resolve_unchecked()
+        with closing(filesystem.create(path)) as stream:
+            stream.write(content)
 
     def make_folder(self) -> Location:
         filesystem, path = self.resolve()
@@ -52,7 +63,7 @@ class Location:
 
     def touch(self) -> None:
         """Create an empty marker file. Having no content, it is either there or not."""
-        filesystem, path = self.resolve()
+        filesystem, path = self._resolve_unchecked()
         filesystem.createNewFile(path)
 
     def move_to(self, target: Location) -> None:
@@ -65,12 +76,20 @@ class Location:
         path = _java_class(self.spark, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _resolve_unchecked(self):
+        """Like ``resolve``, without local checksum files, which cannot have every name."""
+        filesystem, path = self.resolve()
+        checked = _java_class(self.spark, "org.apache.hadoop.fs.ChecksumFileSystem")
+        has_checksums = checked._java_lang_class.isInstance(filesystem)
+        return filesystem.getRawFileSystem() if has_checksums else filesystem, path
+
 
-def base_names(spark: SparkSession, paths) -> list[str]:
+def _base_names(spark: SparkSession, paths) -> list[str]:
     """The last part of each path in a Java array, fetched in one call rather than one by one."""
     joined = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
     return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
 
+@lru_cache(maxsize=64)
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)

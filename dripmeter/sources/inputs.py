@@ -1,4 +1,4 @@
-"""A data folder: the six input tables, each stored as ``<name>.parquet``."""
+"""A data folder: the input tables, each stored as ``<name>.parquet``."""
 
 from dataclasses import dataclass
 
@@ -33,6 +33,16 @@ class Inputs:
         """Campaign history from before the first of the lists."""
         return self._read("carried_snapshots", schemas.SNAPSHOTS)
 
+    @property
+    def erasure_requests(self) -> DataFrame:
+        """Users' requests to have their data removed."""
+        return self._read("erasure_requests", schemas.ERASURE_REQUESTS)
+
+    @property
+    def holdout_assignments(self) -> DataFrame:
+        """The users drawn into each campaign's test, with their arm."""
+        return self._read("holdout_assignments", schemas.HOLDOUT_ASSIGNMENTS)
+
     def files(self, feed: schemas.Feed) -> DataFrame:
         """The archived files of a feed, one per row."""
         return self._read(f"{feed.name}_files", schemas.ARCHIVED_FILES)

@@ -4,12 +4,15 @@ from datetime import date, timedelta
 
 from dripmeter.sources.filesystem import Location
 
+_RESENDS_SKIPPED = "resends.skipped"
+
 
 class RunJournal:
     """A folder of empty marker files that are only ever added.
 
     ``<n>.<date>.started`` precedes any write for that date, and ``<n>.finished`` follows the last
-    report of all dates with that number. ``<date>.opened`` marks history that was imported.
+    report of all dates with that number. ``<date>.opened`` marks history that was imported, and
+    ``resends.skipped`` a root in which an open counts only on the first date that brings it.
     """
 
     def __init__(self, folder: Location):
@@ -18,12 +21,20 @@ class RunJournal:
     def open_on(self, day: date) -> None:
         (self.folder / f"{day}.opened").touch()
 
-    def start(self, day: date) -> None:
-        (self.folder / f"{self._current()}.{day}.started").touch()
+    def start(self, *days: date) -> None:
+        number = self._current()
+        for day in sorted(days):
+            (self.folder / f"{number}.{day}.started").touch()
 
     def finish(self) -> None:
         (self.folder / f"{self._current()}.finished").touch()
 
+    def skip_resends(self) -> None:
+        (self.folder / _RESENDS_SKIPPED).touch()
+
+    def skips_resends(self) -> bool:
+        return (self.folder / _RESENDS_SKIPPED).exists()
+
     def opened_on(self) -> date | None:
         return max(self._dates("*.opened"), default=None)
 

@@ -3,54 +3,92 @@
 A JSON array cannot be split, so the unit of parallel reading is the file.
 """
 
+import re
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
-from urllib.parse import unquote
+from functools import cache, reduce
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dripmeter.functions.encodings import LENIENT_DECODING, decoded, encoding_of
 from dripmeter.schemas import TEXT, struct
 from dripmeter.session import with_defaults
-from dripmeter.sources.filesystem import Location, base_names
+from dripmeter.sources.filesystem import Location
 from dripmeter.sources.tables import empty
 
-# Most vendor files are a few kilobytes. By default a task would take only 32 of them, and leave a
-# tiny Parquet file behind.
-SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
+# Hadoop's ending for a file that is still being copied.
+IN_TRANSIT = "._COPYING_"
+# Names that Spark's scans hide, cannot open or take for patterns; as an expression and as a glob.
+AWKWARD_NAME = r"\A[._]|[:*?\[\]{}\\]"
+_AWKWARD_GLOB = r"{.*,_*,*:*,*\**,*\?*,*\[*,*\]*,*\{*,*\}*,*\\*}"
 
 
 @dataclass(frozen=True)
 class LandedFiles:
-    """A selection of files. Spark's scan skips files of zero bytes, so only ``names`` has those."""
+    """A selection of files: their ``names``, and ``bodies`` with name, encoding and text.
+
+    Spark's scan skips files of zero bytes, so only ``names`` is sure to have those.
+    """
 
     names: DataFrame
     bodies: DataFrame
 
     def where(self, condition: Column) -> "LandedFiles":
-        """Select by ``file_name``. Files that are left out are never opened."""
+        """Select by ``file_name``. A scan never opens the files that are left out."""
         return LandedFiles(self.names.where(condition), self.bodies.where(condition))
 
 
-def read_files(folder: Location, pattern: str = "*") -> LandedFiles:
-    """The files whose names match a glob; none if the folder does not exist."""
-    if not folder.exists():
-        nothing = empty(folder, struct(file_name=TEXT, body=TEXT))
-        return LandedFiles(nothing.select("file_name"), nothing)
-    spark = with_defaults(folder.spark, SMALL_FILES)
-    scan = spark.read.text(folder.path, wholetext=True, pathGlobFilter=pattern)
-    names = map(unquote, base_names(spark, scan._jdf.inputFiles()))
-    return LandedFiles(name_table(spark, names), names_and_bodies(scan))
+def reading_settings(spark: SparkSession) -> dict[str, str]:
+    return LENIENT_DECODING | {
+        # Most vendor files are a few kilobytes. By default a task would take only 32 of them, and
+        # leave a tiny Parquet file behind.
+        "spark.sql.files.openCostInBytes": "128k",
+        # By default Spark starts a task for each named file, only to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+            spark.sparkContext.defaultParallelism
+        ),
+    }
+
+
+def landed_names(folder: Location, pattern: str = "*") -> list[str]:
+    return [name for name in folder.names(pattern) if not name.endswith(IN_TRANSIT)]
+
+
+def awkward_names(folder: Location) -> list[str]:
+    return landed_names(folder, _AWKWARD_GLOB)
+
+
+def read_files(folder: Location, names: list[str] | None = None) -> LandedFiles:
+    """The files of these ``names``, or all that the folder holds, whatever they are called."""
+    spark = with_defaults(folder.spark, reading_settings(folder.spark))
+    listed = landed_names(folder) if names is None else names
+    awkward = {name for name in listed if re.search(AWKWARD_NAME, name)}
+    plain = [(folder / name).path for name in listed if name not in awkward]
+
+    parts = []
+    if plain:
+        paths = [folder.path] if names is None else plain
+        parts.append(names_and_bodies(spark.read.text(paths, wholetext=True)))
+    if awkward:
+        parts.append(fetch_files(name_table(spark, sorted(awkward)), folder))
+    parts = parts or [empty(folder, struct(file_name=TEXT, encoding=TEXT, body=TEXT))]
+    return LandedFiles(name_table(spark, listed), reduce(DataFrame.union, parts))
 
 
 def names_and_bodies(scan: DataFrame) -> DataFrame:
-    """``file_name`` and ``body`` of a scan that reads each file as one text."""
-    # Spark reports names with the escapes of a URI, where a plus sign is no space.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return scan.select(name.alias("file_name"), F.col("value").alias("body"))
+    """From a scan that reads each file as one text, the files whose names are not awkward."""
+    files = scan.select(name_in_uri(F.col("_metadata.file_name")), *_encoding_and_body())
+    return files.where(~F.col("file_name").rlike(AWKWARD_NAME))
+
+
+def name_in_uri(escaped: Column) -> Column:
+    """Spark reports names with the escapes of a URI, where a plus sign is no space."""
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def name_table(spark: SparkSession, names: Iterable[str]) -> DataFrame:
@@ -58,22 +96,75 @@ def name_table(spark: SparkSession, names: Iterable[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_name": pa.array(list(names), pa.string())}))
 
 
+def fetch_files(names: DataFrame, folder: Location) -> DataFrame:
+    """Read files by their exact ``file_name``, without a scan. Folders give no row."""
+    source, schema = _arrow_uri(folder), "file_name string, value binary"
+
+    def read(batches):
+        filesystem, path = FileSystem.from_uri(source)
+        for batch in batches:
+            for name in batch["file_name"].to_pylist():
+                if filesystem.get_file_info(f"{path}/{name}").is_file:
+                    with filesystem.open_input_stream(f"{path}/{name}", compression=None) as stream:
+                        yield pa.record_batch({"file_name": [name], "value": [stream.read()]})
+
+    if source:
+        tasks = folder.spark.sparkContext.defaultParallelism
+        files = names.repartition(tasks, "file_name").mapInArrow(read, schema)
+    else:
+        found = (name for (name,) in names.toLocalIterator() if (folder / name).is_file())
+        contents = [(name, (folder / name).read_bytes()) for name in found]
+        files = names.sparkSession.createDataFrame(contents, schema)
+    return files.select("file_name", *_encoding_and_body())
+
+
 def restore_files(archived: DataFrame, folder: Location) -> None:
-    """Put archived files (``file_name``, ``body``) back into a landing folder.
+    """Put files (``file_name``, and ``body`` as text or bytes) into a landing folder.
 
-    The executors write them. A file is written under a hidden name and then renamed, so that
-    neither a watcher nor a retried task can leave or see half of it.
+    A file is written as in transit and then renamed, so that neither a watcher nor a retried task
+    can leave or see half of it.
     """
-    target = folder.make_folder().uri()
+    target, in_transit = _arrow_uri(folder.make_folder()), IN_TRANSIT
+    name = F.col("file_name")
+    refusal = F.raise_error(F.format_string("'%s' is not the name of a file", name))
+    checked = F.when(~name.rlike(r"/|\A\.{0,2}\z"), name).otherwise(refusal)
+    files = archived.select(checked, F.col("body").cast("binary"))
 
-    def write_files(files):
+    def write(rows):
         filesystem, path = FileSystem.from_uri(target)
-        for name, body in files:
-            if "/" in name or name in ("", ".", ".."):
-                raise ValueError(f"{name!r} is not the name of a file")
-            unfinished = f"{path}/.{uuid.uuid4().hex}"
+        for file_name, body in rows:
+            unfinished = f"{path}/{uuid.uuid4().hex}{in_transit}"
             with filesystem.open_output_stream(unfinished, compression=None) as stream:
-                stream.write(body.encode())
-            filesystem.move(unfinished, f"{path}/{name}")
-
-    archived.select("file_name", "body").foreachPartition(write_files)
+                stream.write(body)
+            filesystem.move(unfinished, f"{path}/{file_name}")
+
+    if target:
+        files.foreachPartition(write)
+        return
+    for file_name, body in files.toLocalIterator():
+        if (folder / file_name).exists():
+            # Hadoop cannot rename onto a file.
+            (folder / file_name).write_bytes(body)
+        else:
+            unfinished = folder / f"{uuid.uuid4().hex}{IN_TRANSIT}"
+            unfinished.write_bytes(body)
+            unfinished.move_to(folder / file_name)
+
+
+def _arrow_uri(folder: Location) -> str | None:
+    """The address at which executors reach ``folder`` from Python, if Arrow can open it.
+
+    Otherwise only the session's Hadoop client can, and files pass through it one by one.
+    """
+    uri = re.sub(r"\As3[an]:", "s3:", folder.uri())
+    try:
+        filesystem, path = FileSystem.from_uri(uri)
+        return uri if filesystem.get_file_info(path).type == FileType.Directory else None
+    except (pa.ArrowException, OSError):
+        return None
+
+
+@cache
+def _encoding_and_body() -> tuple[Column, Column]:
+    content = F.col("value").cast("binary")
+    return encoding_of(content).alias("encoding"), decoded(content).alias("body")

@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,8 @@ from dripmeter.sources.tables import save
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_here: set[str] = set()
+
 
 def shared_root(spark: SparkSession) -> Location:
     """The folder named in ``spark.checkpoint.dir``; only a local session may do without one."""
@@ -22,13 +26,24 @@ def shared_root(spark: SparkSession) -> Location:
         return Location(spark, configured)
     if not is_local(spark):
         raise StorageError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="dripmeter-"))
-    return Location(spark, context.getCheckpointDir())
+    return Location(spark, _local_root())
 
 
 def new_folder(spark: SparkSession, purpose: str) -> Location:
     """Make an empty folder that no other job uses."""
-    return (shared_root(spark) / "dripmeter" / f"{purpose}-{uuid.uuid4().hex}").make_folder()
+    folder = (shared_root(spark) / "dripmeter" / f"{purpose}-{uuid.uuid4().hex}").make_folder()
+    _made_here.add(folder.path)
+    return folder
+
+
+def discard(location: Location) -> None:
+    """Remove a folder that ``new_folder`` made in this process, or part of it; nothing else."""
+    steps = location.path.split("/")
+    if ".." in steps or _made_here.isdisjoint(accumulate(steps, "{}/{}".format)):
+        raise StorageError(f"{location.path} was not made by this run, and is not removed")
+    filesystem, path = location.resolve()
+    filesystem.delete(path, True)
+    _made_here.discard(location.path)
 
 
 @contextmanager
@@ -38,10 +53,14 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
     try:
         yield folder
     finally:
-        filesystem, path = folder.resolve()
-        filesystem.delete(path, True)
+        discard(folder)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive any executor."""
     return save(rows, new_folder(rows.sparkSession, purpose) / "rows")
+
+
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="dripmeter-")

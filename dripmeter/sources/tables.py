@@ -40,7 +40,8 @@ def read(folder: Location, schema: StructType) -> DataFrame:
     """The rows under ``folder``; none if it does not exist."""
     if not folder.exists():
         return empty(folder, schema)
-    return folder.spark.read.schema(schema).parquet(folder.path).select(*schema.names)
+    rows = folder.spark.read.schema(schema).parquet(folder.path)
+    return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
 def save(rows: DataFrame, folder: Location, *partition_by: str) -> DataFrame:
@@ -91,6 +92,12 @@ class DatedTable:
             .parquet(self.folder.path, partitionBy=self.date_column)
         )
 
+    def fill(self, rows: DataFrame, days: list[date]) -> None:
+        """Start the table with ``days`` in one job, as if each had been stored by ``replace``."""
+        self.replace_days(rows, len(days))
+        for day in days:
+            (self.folder_of(day) / SUCCESS_MARKER).touch()
+
     def read(self) -> DataFrame:
         """All dates, with the date column. Filters on that column skip whole folders."""
         return read(self.folder, struct(self.row, **{self.date_column: DATE}))
@@ -131,8 +138,11 @@ class BatchLog:
         numbers = (int(name.removeprefix("batch=")) for name in self.folder.names("batch=*"))
         return sorted(batch for batch in numbers if after < batch <= through)
 
-    def size(self, after: float = -math.inf, through: float = math.inf) -> int:
-        return sum(self._folder_of(batch).size() for batch in self.batches(after, through))
+    def next_batch(self) -> int:
+        """The number after that of the last batch which was written to its end."""
+        newest_first = reversed(self.batches())
+        finished = (n for n in newest_first if (self._folder_of(n) / SUCCESS_MARKER).exists())
+        return next(finished, -1) + 1
 
     def _folder_of(self, batch: int) -> Location:
         return self.folder / f"batch={batch}"
@@ -156,10 +166,6 @@ class RollingTable:
     def version(self) -> int:
         return self._slots()[-1][0]
 
-    def size(self) -> int:
-        """The bytes of the latest version."""
-        return (self.folder / self._slots()[-1][1]).size()
-
     def read(self) -> DataFrame:
         """The latest complete version; no rows before the first."""
         version, slot = self._slots()[-1]

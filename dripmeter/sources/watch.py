@@ -1,11 +1,12 @@
 """Streams of what appears in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dripmeter.session import is_local, with_defaults
 from dripmeter.sources.filesystem import Location
-from dripmeter.sources.landing import SMALL_FILES, names_and_bodies
+from dripmeter.sources.landing import name_in_uri, names_and_bodies, reading_settings
 
 # The jobs remember a week of events, which on a cluster does not fit into the executors' heaps.
 STATE_ON_DISK = {
@@ -24,17 +25,21 @@ def watch_table(folder: Location, schema: StructType) -> DataFrame:
 
 
 def watch_files(folder: Location) -> DataFrame:
-    """``file_name`` and ``body``, with one row for each file that lands."""
-    reader = with_defaults(folder.spark, _stream_settings(folder.spark) | SMALL_FILES).readStream
+    """``file_name`` and ``body`` of each file that lands, unless it is empty or awkwardly named."""
+    reader = with_defaults(folder.spark, _stream_settings(folder.spark)).readStream
     return names_and_bodies(reader.text(folder.path, wholetext=True))
 
 
+def files_of_batch(checkpoint: Location, batch: int) -> DataFrame:
+    """The ``file_name`` of all that a batch has taken up, also of files that gave it no row."""
+    log = checkpoint / "sources/0"
+    (name,) = log.names(f"{{{batch},{batch}.compact}}")
+    entries = checkpoint.spark.read.schema("path string, batchId long").json((log / name).path)
+    entries = entries.where(F.col("batchId") == batch)
+    return entries.select(name_in_uri(F.substring_index("path", "/", -1)))
+
+
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    cores = spark.sparkContext.defaultParallelism
-    settings = {
-        # A batch without input would rewrite tables for nothing.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        # By default Spark starts a task for each new file, only to look up its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-    }
+    # A batch without input would rewrite tables for nothing.
+    settings = reading_settings(spark) | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     return settings if is_local(spark) else settings | STATE_ON_DISK

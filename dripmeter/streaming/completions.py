@@ -1,57 +1,60 @@
 """The moment at which each user finishes a campaign."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dripmeter.functions.actions import OPENED
+from dripmeter.functions.actions import is_open
 from dripmeter.functions.times import second_to_time
 from dripmeter.operators.campaigns import steps_in_force
 from dripmeter.operators.progress import earliest_completions, first_completions
 from dripmeter.schemas import INT, LONG, PAIR, TEXT, struct
 from dripmeter.sources.filesystem import Location
-from dripmeter.sources.tables import RollingTable
-from dripmeter.streaming.horizon import first_sightings, is_beyond_change
-from dripmeter.streaming.job import MergingJob
+from dripmeter.sources.shelves import RollingShelves
+from dripmeter.streaming.event_job import EventJob
+from dripmeter.streaming.horizon import is_beyond_change
 
 _MOMENT = struct(userId=TEXT, campaign=TEXT, second=LONG)
 
 
-class CompletionAlerts(MergingJob):
+class CompletionAlerts(EventJob):
     """Keeps a table of completions, judged by the steps in force on the day of the open.
 
     A late open can move a completion forward, so recent opens are kept by the second. Older ones
-    have had their effect and are folded into one row per user and campaign.
+    have had their effect and are folded into one row per user and campaign. A batch rewrites only
+    the shelves that it touches, and judges only the pairs that it has opens of.
     """
 
     def __init__(self, folder: Location, listings: DataFrame):
         super().__init__(folder)
         self._steps = steps_in_force(listings)
-        self._opens = RollingTable(folder / "opens", struct(_MOMENT, opens=LONG))
-        self._completions = RollingTable(
+        self._opens = RollingShelves(folder / "opens", struct(_MOMENT, opens=LONG))
+        self._completions = RollingShelves(
             folder / "completions", struct(_MOMENT, open_count=LONG, number_of_steps=INT)
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(stream, OPENED).select(*PAIR, "second", F.lit(1).alias("opens"))
+    def counts_once(self) -> Column:
+        return is_open()
+
+    def fold(self, events: DataFrame, batch: int) -> None:
+        second = F.col("second")
+        new = events.select(*PAIR, second, F.lit(1).alias("opens"), second.alias("kept_second"))
+        shelves = self._opens.table.shelves_of(events)
 
-    def merge(self, rows: DataFrame, batch: int) -> bool:
         def add_opens(known: DataFrame) -> DataFrame:
-            second = F.col("second")
             is_old = is_beyond_change(second, known.select(second))
             return (
                 known.withColumn("kept_second", F.when(~is_old, second))
-                .unionByName(rows.withColumn("kept_second", second))
+                .unionByName(new)
                 .groupBy(*PAIR, "kept_second")
                 .agg(F.max(second).alias("second"), F.sum("opens").alias("opens"))
             )
 
         def revise(known: DataFrame) -> DataFrame:
-            found = first_completions(self._opens.read(), self._steps)
-            return earliest_completions(known.unionByName(found))
+            changed = self._opens.read(shelves).join(events.select(*PAIR).distinct(), PAIR, "semi")
+            return earliest_completions(known.unionByName(first_completions(changed, self._steps)))
 
-        is_new = self._opens.advance(batch, add_opens)
-        self._completions.advance(batch, revise)
-        return is_new
+        self._opens.advance(batch, shelves, add_opens)
+        self._completions.advance(batch, shelves, revise)
 
     def read(self) -> DataFrame:
         completed_at = second_to_time(F.col("second")).alias("completed_at")

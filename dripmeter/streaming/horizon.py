@@ -4,14 +4,13 @@ A row is judged against its own ``file_date`` and not against other rows. So the
 depend on batch boundaries, and a clock that runs ahead cannot make anything else late.
 """
 
-from collections.abc import Iterator
+from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dripmeter.functions.times import date_to_second, leading_date, leading_second, second_to_date
-from dripmeter.operators.events import event_defect, usable_events, with_times
+from dripmeter.functions.times import date_to_second, leading_date, second_to_date
+from dripmeter.operators.events import event_defect, usable_events
 from dripmeter.schemas import EVENT_KEY
 
 HORIZON_DAYS = 7
@@ -27,33 +26,35 @@ def timely_events(events: DataFrame, *actions: str) -> DataFrame:
     return usable_events(events, *actions).where(is_timely())
 
 
-def refused_events(events: DataFrame) -> DataFrame:
-    """The rows that ``timely_events`` leaves out, with a ``reason``."""
+def refusal(date_reached: date | None) -> Column:
+    """Why a raw row cannot count in a stream that has reached a ``file_date``; null if it can."""
     lag = _lag()
-    untimely = F.when(lag < 0, "future_dated").when(lag > HORIZON_DAYS, "too_late")
-    judged = events.withColumn("reason", F.coalesce(event_defect(), untimely))
-    return judged.where(F.col("reason").isNotNull())
+    behind = F.datediff(F.lit(date_reached).cast("date"), leading_date(F.col("eventTimestamp")))
+    untimely = (
+        F.when(lag < 0, "future_dated")
+        .when(lag > HORIZON_DAYS, "too_late")
+        .when(behind > HORIZON_DAYS, "out_of_order")
+    )
+    return F.coalesce(event_defect(), untimely)
 
 
-def first_sightings(events: DataFrame, *actions: str) -> DataFrame:
-    """Each timely event of a stream once. Spark forgets it when no timely copy can come any more.
+def first_sightings(events: DataFrame) -> DataFrame:
+    """Each timely event of a stream once, in update mode.
 
-    The watermark trails by a day more than the horizon, since a file covers a whole day.
+    Unlike ``dropDuplicates`` on a stream, an aggregate combines rows before the shuffle, so a flood
+    of copies does not meet in one task. An event is new if only one batch has seen it, and a batch
+    is known by its ``current_timestamp``, which stays the same when it is redone. Spark forgets an
+    event when no timely copy can come: a day after the horizon, since a file covers a whole day.
     """
-
-    def thin_out(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Streaming deduplication has no map side, so a flood of copies would hit one task."""
-        for block in blocks:
-            rows = pa.table(block).group_by(block.schema.names, use_threads=False)
-            yield from rows.aggregate([]).to_batches()
-
-    timely = timely_events(events, *actions).select(*EVENT_KEY)
-    return with_times(
-        timely.mapInArrow(thin_out, timely.schema)
-        .withColumn("clock", F.timestamp_seconds(leading_second(F.col("eventTimestamp"))))
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return (
+        timely_events(events)
+        .withColumns({"clock": F.timestamp_seconds("second"), "batch_time": F.current_timestamp()})
         .withWatermark("clock", f"{HORIZON_DAYS + 1} days")
-        .dropDuplicates([*EVENT_KEY, "clock"])
-        .drop("clock")
+        .groupBy(*EVENT_KEY, "clock")
+        .agg(F.max("file_date").alias("file_date"), is_new.alias("is_new"))
+        .where("is_new")
+        .drop("clock", "is_new")
     )
 
 

@@ -1,88 +1,103 @@
 """Getting files and events into tables as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from dripmeter import schemas
+from dripmeter.functions.actions import is_failure
 from dripmeter.functions.file_names import name_date, name_problem
 from dripmeter.functions.times import second_to_time
-from dripmeter.operators.events import drop_failures
 from dripmeter.operators.files import log_files, unpack_files
 from dripmeter.schemas import DATE, EVENT_KEY, TEXT, TIME, Feed, struct
-from dripmeter.sources import tables
+from dripmeter.session import with_defaults
+from dripmeter.sources import landing
 from dripmeter.sources.filesystem import Location
-from dripmeter.sources.landing import name_table
-from dripmeter.streaming.horizon import first_sightings, refused_events
-from dripmeter.streaming.job import MergingJob, StreamingJob
+from dripmeter.sources.tables import BatchLog
+from dripmeter.sources.watch import files_of_batch
+from dripmeter.streaming.event_job import EventJob
+from dripmeter.streaming.job import MergingJob
 
-_GLOB_CHARACTERS = frozenset("*?[]{}\\")
+
+class _Loads:
+    """Numbered loads of files: their contents, and a log with a row for each file."""
+
+    def __init__(self, folder: Location, feed: Feed):
+        self.feed = feed
+        content = struct(schemas.RECORD_ORIGIN, feed.record, file_date=DATE)
+        self.contents = BatchLog(folder / "contents", content)
+        self.log = BatchLog(folder / "file_log", schemas.FILE_LOG)
+
+    def add(self, number: int, names: DataFrame, bodies: DataFrame) -> None:
+        name = F.col("file_name")
+        problem = name_problem(name, self.feed.name)
+        files = bodies.withColumns(
+            {"file_date": name_date(name), "body": F.when(problem.isNull(), F.col("body"))}
+        )
+        contents = self.contents.write(number, unpack_files(files, self.feed.record))
+        log = log_files(contents, names)
+        self.log.write(number, log.withColumn("reason", F.coalesce(problem, "reason")))
 
 
 class FileIntake(MergingJob):
-    """Loads each file of a feed once, as it lands. Takes the stream of ``watch_files(landing)``."""
+    """Loads each file of a feed once, as it lands. Takes the stream of ``watch_files(landing)``.
+
+    A batch works on its own files only. Those whose names a stream cannot take are swept up after.
+    """
 
     def __init__(self, folder: Location, landing: Location, feed: Feed = schemas.ENGAGEMENT_FEED):
         super().__init__(folder)
         self.landing = landing
         self.feed = feed
-        content = struct(schemas.RECORD_ORIGIN, feed.record, file_date=DATE)
-        self._contents = tables.BatchLog(folder / "contents", content)
-        self._log = tables.BatchLog(folder / "file_log", schemas.FILE_LOG)
+        self._streamed, self._swept = _Loads(folder, feed), _Loads(folder / "swept", feed)
 
-    def merge(self, rows: DataFrame, batch: int) -> bool:
-        landed = self.landing.names("[!._]*")
-        if not all(map(_GLOB_CHARACTERS.isdisjoint, landed)):
-            # One such name in a batch makes Spark's file source repeat the batch's other files.
+    def merge(self, rows: DataFrame, batch: int) -> None:
+        names = files_of_batch(self.checkpoint, batch)
+        is_awkward = F.col("file_name").rlike(landing.AWKWARD_NAME)
+        if not names.where(is_awkward).isEmpty():
+            # A name that looks like a pattern makes the file source repeat the batch's other files.
             rows = rows.dropDuplicates(["file_name"])
-        name = F.col("file_name")
-        problem = name_problem(name, self.feed.name)
-        files = rows.withColumns(
-            {"file_date": name_date(name), "body": F.when(problem.isNull(), F.col("body"))}
-        )
-        contents = self._contents.write(batch, unpack_files(files, self.feed.record))
-        loaded = contents.where(F.zeroifnull("position") == 0).select("file_name")
-        known = loaded.union(self._log.read(through=batch - 1).select("file_name"))
-        log = log_files(contents, self._zero_byte_files(landed, known))
-        self._log.write(batch, log.withColumn("reason", F.coalesce(problem, "reason")))
-        return True
+        self._streamed.add(batch, names.where(~is_awkward), rows)
+        self._sweep()
+
+    def catch_up(self, stream: DataFrame) -> None:
+        super().catch_up(stream)
+        self._sweep()
 
     def read(self) -> DataFrame:
         """The records as they were sent, with ``file_name`` and ``file_date``."""
-        records = self._contents.read().where(F.col("position").isNotNull())
+        contents = self._streamed.contents.read().union(self._swept.contents.read())
+        records = contents.where(F.col("position").isNotNull())
         return records.select("file_name", "file_date", *self.feed.record.names)
 
     def unusable_files(self) -> DataFrame:
-        return self._log.read().where(F.col("reason").isNotNull()).select("file_name", "reason")
+        log = self._streamed.log.read().union(self._swept.log.read())
+        return log.where(F.col("reason").isNotNull()).select("file_name", "reason")
 
-    def _zero_byte_files(self, landed: list[str], known: DataFrame) -> DataFrame:
-        """Such files give a stream no row, so they are among those that no batch has shown."""
-        spark = self.landing.spark
-        unseen = name_table(spark, landed).join(known, "file_name", "left_anti")
-        names = (row.file_name for row in unseen.collect())
-        return name_table(spark, (name for name in names if not (self.landing / name).size()))
+    def _sweep(self) -> None:
+        if not (awkward := landing.awkward_names(self.landing)):
+            return
+        spark = with_defaults(self.folder.spark, landing.reading_settings(self.folder.spark))
+        number = self._swept.log.next_batch()
+        loaded = self._swept.log.read(through=number - 1)
+        new = landing.name_table(spark, awkward).join(loaded, "file_name", "left_anti")
+        if not new.isEmpty():
+            self._swept.add(number, new, landing.fetch_files(new, self.landing))
 
 
-class EventIntake(StreamingJob):
-    """Appends each timely event that reached a user to a table, once, and quarantines bad rows."""
+class EventIntake(EventJob):
+    """Appends each timely event that reached a user to a table, once."""
 
     ROW = struct(**dict.fromkeys(EVENT_KEY, TEXT), event_time=TIME)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        event_time = second_to_time(F.col("second")).alias("event_time")
-        outputs = {
-            "events": first_sightings(drop_failures(stream)).select(*EVENT_KEY, event_time),
-            "quarantine": refused_events(stream),
-        }
-        return {
-            name: rows.writeStream.format("parquet").options(
-                path=(self.folder / name).path, **tables.PARQUET_LAYOUT
-            )
-            for name, rows in outputs.items()
-        }
+    def __init__(self, folder: Location):
+        super().__init__(folder)
+        self._events = BatchLog(folder / "events", self.ROW)
 
-    def read(self) -> DataFrame:
-        return tables.read(self.folder / "events", self.ROW)
+    def counts_once(self) -> Column:
+        return ~is_failure()
 
-    def quarantine(self) -> DataFrame:
-        return tables.read(self.folder / "quarantine", struct(schemas.EVENTS, reason=TEXT))
+    def fold(self, events: DataFrame, batch: int) -> None:
+        self._events.write(batch, events.withColumn("event_time", second_to_time(F.col("second"))))
+
+    def read(self) -> DataFrame:
+        return self._events.read()

@@ -3,60 +3,43 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from dripmeter.sources.filesystem import Location
 
 
-class StreamingJob(ABC):
-    """A job that keeps its tables and checkpoints in one folder, and resumes from there."""
+class MergingJob(ABC):
+    """Merges each micro-batch into stored tables, under the batch's number.
+
+    Tables and checkpoint lie in one folder, from which the job resumes.
+    """
 
     def __init__(self, folder: Location):
         self.folder = folder
+        self.checkpoint = folder / "checkpoints/merge"
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The streaming operators that precede ``merge``."""
+        return stream
 
     @abstractmethod
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's outputs, by the name of their checkpoint."""
+    def merge(self, rows: DataFrame, batch: int) -> None:
+        """Merge a batch, which after a crash may be one that was merged before."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result so far."""
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start processing ``stream``; ``trigger`` is as in ``DataStreamWriter.trigger``."""
-        return [
-            (writer.trigger(**trigger) if trigger else writer).start(
-                checkpointLocation=(self.folder / "checkpoints" / name).path
-            )
-            for name, writer in self.writers(stream).items()
-        ]
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.merge)
+        writer = writer.trigger(**trigger) if trigger else writer
+        return writer.start(checkpointLocation=self.checkpoint.path)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived, then stop."""
-        queries = self.start(stream, availableNow=True)
+        query = self.start(stream, availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
-
-
-class MergingJob(StreamingJob):
-    """A job that merges each micro-batch into stored tables, under the batch's number."""
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming operators that precede ``merge``."""
-        return stream
-
-    @abstractmethod
-    def merge(self, rows: DataFrame, batch: int) -> bool:
-        """Merge a batch. False means that it was merged before and ``rows`` were not read."""
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"merge": self.prepare(stream).writeStream.foreachBatch(self._on_batch)}
-
-    def _on_batch(self, rows: DataFrame, batch: int) -> None:
-        if not self.merge(rows, batch):
-            # Stateful operators commit a batch only when it is read.
-            rows.write.format("noop").mode("overwrite").save()
+            query.stop()

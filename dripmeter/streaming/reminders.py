@@ -12,11 +12,11 @@ from dripmeter.operators.messages import delivered_messages, is_answered
 from dripmeter.schemas import EVENTS, PAIR, TEXT, TIME, struct
 from dripmeter.sources.filesystem import Location, StorageError
 from dripmeter.sources.tables import BatchLog, RollingTable, SettlingTable, empty
+from dripmeter.streaming.event_job import EventJob
 from dripmeter.streaming.horizon import earliest_possible_second, is_timely, timely_events
-from dripmeter.streaming.job import MergingJob
 
 
-class ReminderCandidates(MergingJob):
+class ReminderCandidates(EventJob):
     """Writes, once, each delivery that had no open within ``patience`` seconds.
 
     A delivery is decided when no late open can change the outcome any more. Until then it is kept
@@ -33,13 +33,14 @@ class ReminderCandidates(MergingJob):
             RollingTable(folder / "undecided", EVENTS), BatchLog(folder / "candidates", self.ROW)
         )
 
-    def merge(self, rows: DataFrame, batch: int) -> bool:
+    def may_repeat(self) -> Column:
+        return F.col("action").isin(DELIVERED, OPENED)
+
+    def fold(self, events: DataFrame, batch: int) -> None:
         if self._table.version() == self._CLOSING_BATCH:
             raise StorageError(f"{self.folder.path} was closed and takes no more events")
-        today = rows.agg(F.max("file_date")).first()[0]
-        if today is None:
-            return True
-        return self._decide(batch, rows, earliest_possible_second(F.lit(today)))
+        if today := events.agg(F.max("file_date")).first()[0]:
+            self._decide(batch, events, earliest_possible_second(F.lit(today)))
 
     def close(self, last_day: date) -> None:
         """The feed ended on ``last_day``: decide all that was due by then, without more waiting."""
@@ -49,7 +50,7 @@ class ReminderCandidates(MergingJob):
     def read(self) -> DataFrame:
         return self._table.settled()
 
-    def _decide(self, batch: int, new: DataFrame, due_before: Column) -> bool:
+    def _decide(self, batch: int, new: DataFrame, due_before: Column) -> None:
         second = F.col("second")
         due = second + self.patience
 
@@ -66,4 +67,4 @@ class ReminderCandidates(MergingJob):
             recent = events.where(file_end + self.patience > due_before)
             return candidates, timely_events(recent, DELIVERED, OPENED).where(due >= due_before)
 
-        return self._table.advance(batch, split)
+        self._table.advance(batch, split)

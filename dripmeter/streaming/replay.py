@@ -17,12 +17,12 @@ from dripmeter.sources.scratch import temporary_folder
 from dripmeter.sources.tables import write
 from dripmeter.sources.watch import watch_files, watch_table
 from dripmeter.streaming.intake import FileIntake
-from dripmeter.streaming.job import StreamingJob
+from dripmeter.streaming.job import MergingJob
 
 INSTALMENTS = 3
 
 
-def replay_table(table: DataFrame, job: StreamingJob, instalments: int = INSTALMENTS) -> None:
+def replay_table(table: DataFrame, job: MergingJob, instalments: int = INSTALMENTS) -> None:
     """Feed ``job`` the rows of ``table`` in ``file_date`` order."""
     spark = table.sparkSession
     parts = _split_by_date(table, F.col("file_date"), instalments)

@@ -1,16 +1,16 @@
 """Inbox sessions: a user's opens, in any campaign, that follow each other closely."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from dripmeter.functions.actions import OPENED
+from dripmeter.functions.actions import is_open
 from dripmeter.functions.times import MINUTE, period_of, second_to_time
 from dripmeter.schemas import LONG, TEXT, struct
 from dripmeter.sources.filesystem import Location
 from dripmeter.sources.tables import BatchLog, RollingTable, SettlingTable
-from dripmeter.streaming.horizon import first_sightings, is_beyond_change
-from dripmeter.streaming.job import MergingJob
+from dripmeter.streaming.event_job import EventJob
+from dripmeter.streaming.horizon import is_beyond_change
 
 SESSION_GAP = 30 * MINUTE
 SPAN = struct(userId=TEXT, first=LONG, last=LONG, opens=LONG, campaigns=ArrayType(TEXT))
@@ -51,7 +51,7 @@ def join_spans(spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     )
 
 
-class OpenSessions(MergingJob):
+class OpenSessions(EventJob):
     """Sessions from a stream of events. One stays revisable while a late open can still join it.
 
     Spark's ``session_window`` would hide a session until the watermark passes it, a week later.
@@ -64,16 +64,16 @@ class OpenSessions(MergingJob):
             RollingTable(folder / "recent", SPAN), BatchLog(folder / "final", SPAN)
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(stream, OPENED)
+    def counts_once(self) -> Column:
+        return is_open()
 
-    def merge(self, rows: DataFrame, batch: int) -> bool:
+    def fold(self, events: DataFrame, batch: int) -> None:
         def split(known: DataFrame) -> tuple[DataFrame, DataFrame]:
             is_final = is_beyond_change(F.col("last") + self.gap, known.select("last"))
-            spans = known.where(~is_final).unionByName(spans_of(rows, self.gap))
+            spans = known.where(~is_final).unionByName(spans_of(events, self.gap))
             return known.where(is_final), join_spans(spans, self.gap)
 
-        return self._table.advance(batch, split)
+        self._table.advance(batch, split)
 
     def read(self) -> DataFrame:
         sessions = self._table.settled().unionByName(self._table.pending())

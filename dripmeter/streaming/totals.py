@@ -1,69 +1,57 @@
 """Running totals. Streaming state only remembers recent events; the totals live in tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dripmeter import schemas
-from dripmeter.functions.actions import DELIVERED, FAILED, OPENED, action_counts, is_open
+from dripmeter.functions import actions
 from dripmeter.functions.times import HOUR, period_of, second_to_time
 from dripmeter.operators.campaigns import catalog_of, dated_listings
-from dripmeter.operators.completion import REPORT_ORDER, engagement_report
-from dripmeter.operators.events import drop_failures
-from dripmeter.operators.state import add_up, as_entries, continue_state, merge_state
+from dripmeter.operators.completion import REPORT_ORDER, report_from_summary
+from dripmeter.operators.state import as_entries, merge_state, summarize_state
 from dripmeter.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, struct
 from dripmeter.sources.csv_reports import read_csv, write_csv
 from dripmeter.sources.filesystem import Location
-from dripmeter.sources.tables import BatchLog, RollingTable, empty
-from dripmeter.streaming.horizon import first_sightings, timely_events
+from dripmeter.sources.shelves import RollingShelves, on_shelves
+from dripmeter.sources.tables import RollingTable, empty
+from dripmeter.streaming.event_job import EventJob
 from dripmeter.streaming.job import MergingJob
 
-# User state of up to this size is cheap enough to rewrite for every batch.
-SMALL_STATE_BYTES = 2**30
-# Larger state is rewritten once the activity that waits beside it has reached this share of it.
-WAITING_SHARE = 0.25
 
-
-class LiveUserState(MergingJob):
+class LiveUserState(EventJob):
     """Cumulative user state from a stream of events, continuing ``opening_state`` if given.
 
-    Each batch is merged into the table. Once that is large, a batch's activity first waits in a
-    table beside it, which ``read`` adds on, so the writing per event does not grow with the state.
+    Every batch is merged into the table, and rewrites only the shelves that it touches.
     """
 
     def __init__(self, folder: Location, opening_state: DataFrame | None = None):
         super().__init__(folder)
         self._opening_state = opening_state
-        self._state = RollingTable(folder / "user_state", schemas.USER_STATE)
-        self._waiting = BatchLog(folder / "activity", schemas.USER_STATE)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        # Other actions only move a date, which a copy cannot do twice, so they need no memory.
-        others = timely_events(drop_failures(stream).where(~is_open()))
-        return as_entries(first_sightings(stream, OPENED)).unionByName(as_entries(others))
-
-    def merge(self, rows: DataFrame, batch: int) -> bool:
-        merged = self._state.version()
-        if batch <= merged:
-            return False
+        self.state = RollingShelves(folder / "user_state", schemas.USER_STATE)
+
+    def counts_once(self) -> Column:
+        return actions.is_open()
+
+    def may_repeat(self) -> Column:
+        """Other actions only move a date, which a copy cannot do twice."""
+        return ~actions.is_open() & ~actions.is_failure()
+
+    def fold(self, events: DataFrame, batch: int) -> None:
+        entries = as_entries(events)
         if batch == 0 and self._opening_state is not None:
-            rows = rows.unionByName(self._opening_state)
-        worthwhile_bytes = self._waiting.size(merged, batch - 1) / WAITING_SHARE
-        if self._state.size() > max(SMALL_STATE_BYTES, worthwhile_bytes):
-            self._waiting.write(batch, add_up(rows))
-        else:
-            activity = rows.unionByName(self._waiting.read(merged, batch - 1))
-            self._state.advance(batch, lambda state: merge_state(state, activity))
-        return True
+            entries = entries.unionByName(self._opening_state)
+        shelves = self.state.table.shelves_of(entries)
+        self.state.advance(batch, shelves, lambda state: merge_state(state, entries))
 
     def read(self) -> DataFrame:
-        merged = self._state.version()
-        if not self._waiting.batches(merged):
-            return self._state.read()
-        return continue_state(self._state.read(), self._waiting.read(merged))
+        return self.state.read()
 
 
-class LiveEngagementReport(MergingJob):
-    """Publishes the engagement report as CSV after every batch of events."""
+class LiveEngagementReport(LiveUserState):
+    """Publishes the engagement report as CSV after every batch of events.
+
+    The report is made from totals by shelf and date, of which a batch redoes those that it touches.
+    """
 
     ROW = struct(
         campaign_id=TEXT,
@@ -77,16 +65,15 @@ class LiveEngagementReport(MergingJob):
         super().__init__(folder)
         self.report_folder = folder / "report"
         self._snapshots = snapshots
-        self._state = LiveUserState(folder)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return self._state.prepare(stream)
-
-    def merge(self, rows: DataFrame, batch: int) -> bool:
-        is_new = self._state.merge(rows, batch)
-        report = engagement_report(self._state.read(), self._snapshots)
+        self._totals = RollingTable(folder / "totals", struct(schemas.STATE_SUMMARY, shelf=INT))
+
+    def fold(self, events: DataFrame, batch: int) -> None:
+        super().fold(events, batch)
+        changed = self.state.last_written()
+        new = summarize_state(self.state.read(changed), self.state.table.shelf())
+        self._totals.advance(batch, lambda old: old.where(~on_shelves(changed)).unionByName(new))
+        report = report_from_summary(self._totals.read(), self._snapshots)
         write_csv(report.select(*self.ROW.names), self.report_folder, REPORT_ORDER)
-        return is_new
 
     def read(self) -> DataFrame:
         if not self.report_folder.exists():
@@ -94,7 +81,7 @@ class LiveEngagementReport(MergingJob):
         return read_csv(self.ROW, self.report_folder)
 
 
-class HourlyCounts(MergingJob):
+class HourlyCounts(EventJob):
     """Deliveries, opens and failures per campaign and hour. Late events add to their own hour."""
 
     ROW = struct(campaign=TEXT, hour_start=TIME, delivered=LONG, opened=LONG, failed=LONG)
@@ -103,14 +90,14 @@ class HourlyCounts(MergingJob):
         super().__init__(folder)
         self._counts = RollingTable(folder / "counts", self.ROW)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(stream, DELIVERED, OPENED, FAILED)
+    def counts_once(self) -> Column:
+        return F.col("action").isin(actions.DELIVERED, actions.OPENED, actions.FAILED)
 
-    def merge(self, rows: DataFrame, batch: int) -> bool:
-        hour_start = second_to_time(period_of(F.col("second"), HOUR) * HOUR)
-        new = rows.groupBy("campaign", hour_start.alias("hour_start")).agg(*action_counts())
+    def fold(self, events: DataFrame, batch: int) -> None:
+        hour_start = second_to_time(period_of(F.col("second"), HOUR) * HOUR).alias("hour_start")
+        new = events.groupBy("campaign", hour_start).agg(*actions.action_counts())
         sums = [F.sum(name).alias(name) for name in ("delivered", "opened", "failed")]
-        return self._counts.advance(
+        self._counts.advance(
             batch, lambda known: known.unionByName(new).groupBy("campaign", "hour_start").agg(*sums)
         )
 
@@ -127,8 +114,8 @@ class CampaignCatalog(MergingJob):
         super().__init__(folder)
         self._catalog = RollingTable(folder / "catalog", self.ROW)
 
-    def merge(self, rows: DataFrame, batch: int) -> bool:
-        return self._catalog.advance(batch, lambda known: catalog_of(dated_listings(rows), known))
+    def merge(self, rows: DataFrame, batch: int) -> None:
+        self._catalog.advance(batch, lambda known: catalog_of(dated_listings(rows), known))
 
     def read(self) -> DataFrame:
         return self._catalog.read()

@@ -61,9 +61,16 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         carried_snapshots=[_carried_snapshot(random) for _ in range(90)],
         engagement_files=_engagement_files(random),
         campaign_files=_campaign_files(random),
+        erasure_requests=[(user, day(9)) for user in ("flooded", "u1", "u1", None, *ODD_IDS[::2])],
+        holdout_assignments=[_draw(random) for _ in range(200)],
     )
 
 
+def _draw(random: Random) -> tuple:
+    arm = random.choice([False, False, False, True, True, None])
+    return (random.choice(USERS), random.choice(CAMPAIGNS), arm, day(random.randint(1, LAST_DAY)))
+
+
 def _event(random: Random, on: int) -> dict:
     user = random.choice(["flooded", random.choice(USERS), f"rare{random.randrange(150)}"])
     action = FAILED if user == "u0" or (user == "u1" and on > 30) else random.choice(ACTIONS)
@@ -157,6 +164,10 @@ def _engagement_files(random: Random) -> list[tuple]:
         ("A_ENGAGEMENT_20250419.json", 50, batch(50)),
         ("engagement_20250230.json", 50, batch(50)),
         ("engagement.json", 50, batch(50)),
+        ("_engagement_20250419.json", 50, batch(50)),
+        (".engagement_20250419.json", 52, batch(50)),
+        ("engagement_20250421T16:20:30.json", 52, batch(52)),
+        ("junk_engagement_20250419.json", 50, second + ",null]} junk"),
     ]
     return [(name, moment(on, 86399), body) for name, on, body in files]
 

@@ -6,9 +6,9 @@ from dripmeter.sources.filesystem import Location
 from tests.support.rows import day, json_array
 
 
-def put(folder: Location, name: str, body: str) -> None:
+def put(folder: Location, name: str, body: str, encoding: str = "utf-8") -> None:
     Path(folder.path).mkdir(parents=True, exist_ok=True)
-    (Path(folder.path) / name).write_bytes(body.encode())
+    (Path(folder.path) / name).write_bytes(body.encode(encoding))
 
 
 def land(folder: Location, feed: str, on: int, *records: dict, tag: str = "a") -> None:

@@ -20,6 +20,8 @@ TABLES = {
     "carried_snapshots": schemas.SNAPSHOTS,
     "engagement_files": schemas.ARCHIVED_FILES,
     "campaign_files": schemas.ARCHIVED_FILES,
+    "erasure_requests": schemas.ERASURE_REQUESTS,
+    "holdout_assignments": schemas.HOLDOUT_ASSIGNMENTS,
 }
 
 

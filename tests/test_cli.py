@@ -31,7 +31,10 @@ def test_import_run_and_restate(spark, folder, capsys):
     with pytest.raises(SystemExit, match="already counts"):
         main(["daily", *root, "--date", "20250301"])
 
-    main(["daily", *root, "--date", "20250305", "--resend-days", "7"])
+    with pytest.raises(SystemExit, match="counts resent opens again"):
+        main(["daily", *root, "--date", "20250305", "--skip-resends"])
+
+    main(["daily", *root, "--date", "20250305"])
     land(store.landing, "campaign", 5, listing())
     main(["status", *root])
     assert capsys.readouterr().out.splitlines() == [
@@ -41,6 +44,9 @@ def test_import_run_and_restate(spark, folder, capsys):
         "dates with late files: 20250305",
     ]
 
+    main(["erase", *root, "--users", state, "--new-root", (folder / "clean").path])
+    assert rows_of(Store(folder / "clean").current_state()) == [("ann", "c1", 2, day(2))]
+
 
 def test_a_streaming_job_resumes_where_it_stopped(spark, folder):
     feed, lists, job, result = ((folder / name).path for name in ("feed", "lists", "job", "result"))

@@ -10,7 +10,8 @@ from dripmeter.plans.restatement import days_with_late_files, restate
 from dripmeter.plans.store import Store
 from dripmeter.schemas import CAMPAIGN_FEED, ENGAGEMENT_FEED
 from dripmeter.sources.csv_reports import DatedReport
-from dripmeter.sources.filesystem import StorageError
+from dripmeter.sources.filesystem import Location, StorageError
+from dripmeter.sources.shelves import ShelvedTable
 from dripmeter.sources.tables import DatedTable
 from tests.support.compare import rows_of
 from tests.support.files import csv_lines, files_under, land, put
@@ -19,6 +20,7 @@ from tests.support.rows import (
     delivered,
     events,
     failed,
+    json_array,
     listing,
     listings,
     opened,
@@ -98,24 +100,77 @@ def test_a_rerun_drops_what_its_files_no_longer_hold(two_days):
     assert rows_of(two_days.engagement_report.read()) == [(day(2), "welcome", 0.5, 1)]
 
 
-def test_a_resent_open_counts_once_within_the_look_back_even_if_its_first_file_is_late(store):
+def test_an_open_resent_after_60_days_counts_once_even_if_its_first_file_is_late(store):
     land(store.landing, "engagement", 3, opened(), opened(on=3))
-    land(store.landing, "engagement", 6, opened(on=3))
-    daily.run_days(store, [day(1), day(3), day(6)], resend_days=2)
+    land(store.landing, "engagement", 63, opened(on=3))
+    daily.run_days(store, [day(1), day(3)], skip_resends=True)
+    run(store, 63)
+    assert rows_of(store.current_state()) == [("ann", "c1", 2, day(3))]
     land(store.landing, "engagement", 1, opened())
-    restate(store, resend_days=2)
+    restate(store)
 
     opens = rows_of(store.activity.read(), "file_date", "open_count")
-    assert opens == [(day(1), 1), (day(3), 1), (day(6), 1)]
-    assert rows_of(store.current_state()) == [("ann", "c1", 3, day(3))]
+    assert opens == [(day(1), 1), (day(3), 1), (day(63), 0)]
+    assert rows_of(store.current_state()) == [("ann", "c1", 2, day(3))]
+    with pytest.raises(StorageError, match="skips resent opens"):
+        daily.run_days(store, [day(64)], skip_resends=False)
+
+
+def test_a_run_neither_reads_nor_writes_the_state_of_an_idle_campaign(store, monkeypatch):
+    for on, campaign in ((1, "ended"), (2, "c1"), (3, "c1")):
+        land(store.landing, "campaign", on, listing(campaign, name=campaign))
+        land(store.landing, "engagement", on, opened(campaign=campaign, on=on))
+    run(store, 1, 2)
+    ended = {path: path.read_bytes() for path in files_under(store.states.folder_of(day(1)))}
+    for path in ended:
+        if path.suffix == ".parquet":
+            path.write_bytes(b"made unreadable for the test")
+
+    listed, names = [], Location.names
+    monkeypatch.setattr(Location, "names", lambda at, *glob: listed.append(at) or names(at, *glob))
+    run(store, 3)
+    assert listed.count(store.landing) == 1
+    assert rows_of(store.engagement_report.read_day(day(3))) == [("c1", 0.5, 1), ("ended", 0.25, 2)]
+    written = store.spark.read.parquet(store.states.folder_of(day(3)).path)
+    assert rows_of(written, "campaign") == [("c1",)]
+
+    for path, content in ended.items():
+        path.write_bytes(content)
+    assert rows_of(store.current_state()) == [("ann", "c1", 2, day(3)), ("ann", "ended", 1, day(1))]
+    with pytest.raises(StorageError, match="counts resent opens again"):
+        daily.run_days(store, [day(4)], skip_resends=True)
+
+
+def test_files_are_loaded_whatever_their_names_and_encodings(store):
+    files = {
+        "_engagement_20250301.json": ("", "utf-8"),
+        ".engagement_20250301.json": ("\ufeff", "utf-16-le"),
+        "engagement_20250301T16:20:30.json": ("", "utf-8"),
+        "a_engagement_20250301.json": ("\ufeff", "utf-8"),
+        "b_engagement_20250301.json": ("\ufeff", "utf-16-be"),
+        "*_engagement_20250301.json": ("", "utf-8"),
+    }
+    for name, (mark, encoding) in files.items():
+        body = json_array(opened(f"é{name}"), ensure_ascii=False)
+        put(store.landing, name, mark + body, encoding)
+    put(store.landing, "campaign_20250301.json", "\ufeff" + json_array(listing()), "utf-16-le")
+    # Made up for the test: a file that ends within a character.
+    Path(store.landing.path, "cut_engagement_20250301.json").write_bytes(b"\xff\xfe[\0{")
+    run(store, 1)
+
+    assert rows_of(store.current_state(), "userId") == [(f"é{name}",) for name in sorted(files)]
+    assert rows_of(store.engagement_report.read_day(day(1))) == [("welcome", 0.25, 1)]
+    log = store.received(ENGAGEMENT_FEED).file_log.read()
+    assert rows_of(log, "reason") == [(None,)] * len(files) + [("broken",)]
 
 
 def crash_while_writing(monkeypatch, table: str, on: int) -> None:
     """Make one write leave a half-written folder, made up for the test, and fail."""
-    for kind, method in ((DatedTable, "replace"), (DatedReport, "publish")):
+    writers = {DatedTable: "replace", ShelvedTable: "replace", DatedReport: "publish"}
+    for kind, method in writers.items():
 
-        def write(self, date, rows, original=getattr(kind, method)):
-            original(self, date, rows)
+        def write(self, date, *arguments, original=getattr(kind, method)):
+            original(self, date, *arguments)
             if self.folder.path.endswith(table) and date == day(on):
                 (Path(self.folder_of(date).path) / "_SUCCESS").unlink()
                 put(self.folder_of(date), "part-half.parquet", "cut off")
@@ -211,7 +266,8 @@ def test_expired_versions_are_rebuilt_from_the_daily_activity(two_days, tmp_path
 def test_a_late_file_restates_its_date_and_later_ones_only(two_days):
     daily.run_days(two_days, [day(1), day(2), day(3)])
     untouched = files_under(two_days.states.folder_of(day(1)))
-    land(two_days.landing, "engagement", 2, opened(on=2), opened("cy", on=2), tag="late")
+    late = json_array(opened(on=2), opened("cy", on=2))
+    put(two_days.landing, "account12345678_engagement_20250302.json", late)
     land(two_days.landing, "engagement", 4, opened(on=4))
 
     assert days_with_late_files(two_days) == [day(2)]

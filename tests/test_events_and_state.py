@@ -95,14 +95,6 @@ def test_merging_repairs_damaged_state(spark):
     assert rows_of(state.keyless_states(damaged), "open_count", "reason") == [(5, "null_user")]
 
 
-def test_only_campaigns_with_activity_need_merging_unless_there_are_too_many(spark):
-    stored = states(*[("ann", campaign, 1, day(1)) for campaign in ("c1", "c2", "c3")])
-    activity = states(("bob", "c1", 0, day(2)), ("ann", "c3", 1, day(2)))
-    assert rows_of(stored.where(state.touched_by(activity)), "campaign") == [("c1",), ("c3",)]
-    assert stored.where(state.touched_by(activity, limit=1)).count() == 3
-    assert stored.where(~state.touched_by(states())).count() == 3
-
-
 def test_the_order_of_merges_does_not_matter(awkward):
     is_early = F.col("file_date") <= day(22)
     early = state.activity_as_received(awkward.events.where(is_early))

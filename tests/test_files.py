@@ -1,7 +1,7 @@
 """Reading the vendor's files. All bodies, the corrupted ones too, are made up for the tests."""
 
 from dripmeter.operators.campaigns import flatten_listings
-from dripmeter.operators.files import log_files, unpack_files
+from dripmeter.operators.files import log_files, recover_json_lines, unpack_files
 from dripmeter.schemas import EVENT_RECORD, LISTING_RECORD, TEXT, struct
 from tests.support.compare import rows_of
 from tests.support.rows import frame
@@ -18,6 +18,10 @@ def test_a_file_is_taken_whole_or_not_at_all(spark):
         '[{"userId": "ann"}, {"use': (0, "broken"),
         '[{"userId": "ann"}, 7]': (0, "broken"),
         "[{}] [{}]": (0, "broken"),
+        "[{}], [{}]": (0, "broken"),
+        "[{}],null]} junk": (0, "broken"),
+        '[{"userId": 01.5}]': (0, "broken"),
+        '[{1.5: "ann"}]': (0, "broken"),
     }
     log = log_files(unpack_files(frame(FILES, [(body, body) for body in outcomes]), EVENT_RECORD))
     assert {name: (records, reason) for name, records, reason in rows_of(log)} == outcomes
@@ -37,3 +41,19 @@ def test_a_field_of_another_shape_costs_no_other_field_or_listing(spark):
         ("c", None, None),
         ("d", "kept", 1),
     ]
+
+
+def test_numbers_keep_their_spelling_and_text_that_looks_like_one_is_left_alone(spark):
+    lines = [
+        '{"userId": 1.50, "campaign": 1e3 , "eventTimestamp": 1745830800.123, "action": -0}',
+        r'{"userId": "a\": 1.50,", "campaign": [2.0E+1,"3.10"], "eventTimestamp": -12}',
+    ]
+    expected = [
+        ("1.50", "1e3", "1745830800.123", "-0"),
+        ('a": 1.50,', '[2.0E+1,"3.10"]', "-12", None),
+    ]
+    long_array = "[" + '{"x": "y", "z": 1},' * 100_000 + ",".join(lines) + "]"
+    unpacked = unpack_files(frame(FILES, [("array", long_array)]), EVENT_RECORD)
+    recovered = recover_json_lines(frame(FILES, [("lines", "\n".join(lines))]), EVENT_RECORD)
+    for records in (unpacked.where("position >= 100000"), recovered):
+        assert rows_of(records, *EVENT_RECORD.names) == expected

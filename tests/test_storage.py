@@ -9,17 +9,19 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from dripmeter.operators.campaigns import catalog_of
+from dripmeter.operators.state import add_activity
 from dripmeter.plans import screening
 from dripmeter.plans.archive import StateArchive
 from dripmeter.plans.ingest import ingest_folder
 from dripmeter.plans.ledger import EventLedger
 from dripmeter.plans.state_table import StateTable
 from dripmeter.plans.store import ReceivedFeed
-from dripmeter.schemas import ARCHIVED_FILES, ENGAGEMENT_FEED, INT, LONG, TEXT, struct
+from dripmeter.schemas import ARCHIVED_FILES, ENGAGEMENT_FEED, INT, LONG, TEXT, USER_STATE, struct
 from dripmeter.sources import scratch
 from dripmeter.sources.csv_reports import read_csv, write_csv
-from dripmeter.sources.filesystem import StorageError
+from dripmeter.sources.filesystem import Location, StorageError
 from dripmeter.sources.landing import read_files, restore_files
+from dripmeter.sources.shelves import RollingShelves
 from dripmeter.sources.tables import BatchLog, RollingTable, SettlingTable
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.files import land, put
@@ -74,6 +76,19 @@ def test_scratch_folders_lie_in_the_shared_folder_and_only_they_are_removed(spar
         assert brief.path.startswith(scratch.shared_root(spark).path)
         (brief / "file").touch()
     assert kept.exists() and not brief.exists()
+    for foreign in (scratch.shared_root(spark), kept / "..", brief):
+        with pytest.raises(StorageError, match="not made by this run"):
+            scratch.discard(foreign)
+
+
+def test_rolling_shelves_reuse_folders_and_take_a_batch_once(folder):
+    table = RollingShelves(folder, USER_STATE)
+    everyone = states(*[(f"u{at}", f"c{at % 9}", 1, day(1)) for at in range(90)])
+    busy = everyone.where("campaign <> 'c0'")
+    for batch, rows in [(0, everyone), (1, busy), (1, busy), (2, busy), (3, busy), (4, states())]:
+        table.advance(batch, table.table.shelves_of(rows), lambda old: add_activity(old, rows))
+    assert rows_of(table.read().groupBy("open_count").count()) == [(1, 10), (4, 80)]
+    assert len(folder.names("slot=*")) == 3
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -86,12 +101,17 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_root(cluster({}))
 
 
-def test_restored_files_read_back_with_their_names_and_bodies(folder):
-    files = [("a +%20 [1].json", "é\r\n"), ("b.json", "")]
+@pytest.mark.parametrize("only_hadoop", [False, True])
+def test_restored_files_read_back_with_their_names_and_bodies(spark, folder, only_hadoop):
+    files = [("_a.json", "_"), ("a +%20 [1].json", "é\r\n"), ("a +%20.json", "+"), ("b.json", "")]
+    if only_hadoop:
+        mount = "fs.viewfs.mounttable.restored.link./files"
+        spark._jsc.hadoopConfiguration().set(mount, folder.uri())
+        folder = Location(spark, "viewfs://restored/files")
     landing = folder / "in put"
     restore_files(archived(*files), landing)
     assert rows_of(read_files(landing).names) == [(name,) for name, _ in files]
-    assert rows_of(read_files(landing).bodies) == files[:1]
+    assert rows_of(read_files(landing).bodies, "file_name", "body") == files[:-1]
 
 
 def test_a_file_name_cannot_lead_out_of_the_landing_folder(folder):

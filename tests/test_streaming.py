@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from dripmeter.operators.campaigns import daily_snapshots
@@ -11,14 +12,14 @@ from dripmeter.sources.watch import watch_files, watch_table
 from dripmeter.streaming import totals
 from dripmeter.streaming.completions import CompletionAlerts
 from dripmeter.streaming.intake import EventIntake, FileIntake
-from dripmeter.streaming.job import StreamingJob
+from dripmeter.streaming.job import MergingJob
 from dripmeter.streaming.reminders import ReminderCandidates
 from dripmeter.streaming.replay import replay_table
 from dripmeter.streaming.sessions import OpenSessions
 from tests.support.awkward_data import LAST_DAY
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.files import csv_lines, files_under, land, put
-from tests.support.rows import day, delivered, events, listing, listings, moment, opened, states
+from tests.support.rows import day, delivered, events, listing, listings, moment, opened
 
 JOBS = {
     "STREAM_EVENT_INTAKE": lambda folder, _: EventIntake(folder),
@@ -30,12 +31,12 @@ JOBS = {
 }
 
 
-def feed(job: StreamingJob, rows) -> None:
+def feed(job: MergingJob, rows) -> None:
     rows.write.mode("append").parquet((job.folder / "feed").path)
     job.catch_up(watch_table(job.folder / "feed", rows.schema))
 
 
-def forget_last_commit(job: StreamingJob) -> None:
+def forget_last_commit(job: MergingJob) -> None:
     """Leave the checkpoints as after a crash between a batch's writes and its commit."""
     for commits in Path(job.folder.path).glob("checkpoints/*/commits"):
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
@@ -72,7 +73,7 @@ def test_intake_refuses_rows_outside_the_horizon_and_forgets_old_events(folder):
 
     feed(job, events(opened(on=30)))
     feed(job, events(opened(on=31)))
-    remembered = folder.spark.read.format("statestore").load((folder / "checkpoints/events").path)
+    remembered = folder.spark.read.format("statestore").load(job.checkpoint.path)
     assert remembered.count() == 2
 
 
@@ -85,22 +86,31 @@ def test_on_a_cluster_events_are_remembered_on_disk(folder, monkeypatch):
     assert any(Path(folder.path).rglob("*.changelog"))
 
 
-def test_large_state_is_rewritten_only_once_enough_activity_has_gathered(folder, monkeypatch):
-    monkeypatch.setattr(totals, "SMALL_STATE_BYTES", 0)
-    monkeypatch.setattr(totals, "WAITING_SHARE", 100)
-    job = totals.LiveUserState(folder, states(("bob", "c2", 1, day(0))))
-    feed(job, events(opened()))
-    untouched = files_under(folder / "user_state")
-    feed(job, events(opened(on=2), opened(filed=2)))
-    forget_last_commit(job)
-    feed(job, events(opened(on=3)))
-    assert files_under(folder / "user_state") == untouched
-    assert rows_of(job.read()) == [("ann", "c1", 3, day(3)), ("bob", "c2", 1, day(0))]
+def test_a_file_that_comes_after_newer_ones_is_counted_or_quarantined(folder):
+    job = totals.LiveUserState(folder)
+    feed(job, events(opened(on=20)))
+    feed(job, events(opened(on=20, second=1)))
+    feed(job, events(opened(on=13, filed=17), opened(on=12, filed=17), opened(on=10, filed=17)))
+    assert rows_of(job.read()) == [("ann", "c1", 3, day(20))]
+    assert rows_of(job.quarantine(), "reason") == [("out_of_order",)] * 2
+
 
-    monkeypatch.setattr(totals, "WAITING_SHARE", 0.01)
-    feed(job, events(opened(on=4)))
-    assert files_under(folder / "user_state") != untouched
-    assert rows_of(job.read()) == [("ann", "c1", 4, day(4)), ("bob", "c2", 1, day(0))]
+@pytest.mark.parametrize("table", ["user_state", "opens"])
+def test_a_batch_of_one_event_is_merged_at_once_and_rewrites_little(folder, table):
+    lists = listings(*[listing(f"c{at}", steps=2) for at in range(10)])
+    if table == "opens":
+        job, column = CompletionAlerts(folder, lists), "open_count"
+    else:
+        job, column = totals.LiveEngagementReport(folder, daily_snapshots(lists)), "rank"
+    feed(job, events(*[opened(f"u{at}", f"c{at % 10}") for at in range(3000)]))
+    history = files_under(folder / table)
+    feed(job, events(opened("u1", second=1)))
+
+    files = files_under(folder / table)
+    assert history.items() <= files.items()
+    new = [path for path in files.keys() - history.keys() if path.suffix == ".parquet"]
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in new) < 40
+    assert rows_of(job.read(), column) == ([(2,)] if table == "opens" else [(1,)] + [(2,)] * 9)
 
 
 def test_each_landed_file_is_loaded_or_listed_once(folder):
@@ -114,8 +124,10 @@ def test_each_landed_file_is_loaded_or_listed_once(folder):
     land(landing, "engagement", 1, tag="[copy]")
     put(landing, "notes.txt", "[{}]")
     job.catch_up(watch_files(landing))
+    put(landing, "_engagement_20250303.json", "[{}]")
+    job.catch_up(watch_files(landing))
 
-    assert rows_of(job.read(), "file_date") == [(day(1),), (day(1),), (day(2),)]
+    assert rows_of(job.read(), "file_date") == [(day(1),), (day(1),), (day(2),), (day(3),)]
     assert rows_of(job.unusable_files(), "reason") == [("blank",), ("unexpected_name",)]
 
 
