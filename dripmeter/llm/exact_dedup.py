@@ -40,7 +40,7 @@ def exact_copies(docs: DataFrame, batches: int = 2, digest: Digest = sha256) ->
             if admitted:
                 history = reduce(DataFrame.union, admitted)
                 index = DigestIndex.build(history, work / f"index-{number}")
-                groups = index.resolve(groups).where(~F.col("known")).drop("known")
+                groups = _strangers(groups, index)
             admitted.append(save(groups, work / f"admitted-{number}"))
         return _verdicts(keys, reduce(DataFrame.union, admitted), texts, work)
 
@@ -50,6 +50,16 @@ def index_history(history: DataFrame, folder: Location, digest: Digest = sha256)
     return DigestIndex.build(_groups(_with_digest(history, digest)), folder)
 
 
+def extend_index(
+    index: DigestIndex, batch: DataFrame, folder: Location, digest: Digest = sha256
+) -> DigestIndex:
+    """Store in a new folder an index that also holds the texts which ``batch`` adds."""
+    with temporary_folder(batch.sparkSession, "digests") as work:
+        groups = save(_groups(_with_digest(batch, digest)), work / "groups")
+        added = save(_strangers(groups, index), work / "added")
+        return DigestIndex.build(index.entries().union(added), folder)
+
+
 def copies_in_batch(
     batch: DataFrame, history: DataFrame, index: DigestIndex, digest: Digest = sha256
 ) -> DataFrame:
@@ -80,6 +90,10 @@ def _groups(keys: DataFrame) -> DataFrame:
     return keys.where(F.col(ID).isNotNull()).groupBy("digest").agg(F.max(ID).alias("winner"))
 
 
+def _strangers(groups: DataFrame, index: DigestIndex) -> DataFrame:
+    return index.resolve(groups).where(~F.col("known")).drop("known")
+
+
 def _verdicts(keys: DataFrame, winners: DataFrame, texts: DataFrame, work: Location) -> DataFrame:
     claims = save(keys.join(winners, "digest", "left"), work / "claims")
     corrected = claims.join(_regroup_mismatches(claims, texts, work), [ID, "digest"], "left")

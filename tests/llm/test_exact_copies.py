@@ -11,6 +11,7 @@ from dripmeter.llm.exact_dedup import (
     copies_in_batch,
     drop_exact_copies,
     exact_copies,
+    extend_index,
     index_history,
     sha256,
 )
@@ -70,8 +71,11 @@ def test_texts_whose_digests_collide_are_told_apart_by_their_bytes(spark):
 def test_a_new_batch_loses_what_the_history_holds(spark, folder):
     history = frame(spark, [(1, "old"), (2, "old"), (3, "other")])
     batch = frame(spark, [(10, "old"), (11, "new"), (12, "new")])
-    verdicts = copies_in_batch(batch, history, index_history(history, folder / "index"))
+    index = index_history(history, folder / "index")
+    verdicts = copies_in_batch(batch, history, index)
     assert rows_of(verdicts, *VERDICT) == [(10, 2, 1, False), (11, 12, 2, False), (12, 12, 2, True)]
+    extended = extend_index(index, batch, folder / "extended")
+    assert rows_of(extended.entries(), "winner") == [(2,), (3,), (12,)]
 
 
 def test_dropping_leaves_one_row_of_a_repeated_one(spark):

@@ -19,7 +19,8 @@ from dripmeter.llm.vocabulary import WordMemo, WordSplitter, load_tokenizer, rea
 from tests.llm.corpora import ODD_TEXTS, frame, odd_documents
 from tests.support.compare import rows_of
 
-FRAGMENTS = [*" \n\t\r.,'!-<|>sAa1é \u0301 \u0085\u3000▁€", "  ", "the", "ing", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'!-<|>sAa1é \u0301 \u0085\u3000▁€"]
+FRAGMENTS += ["  ", "the", " The", "ing", "'ll", "<|endoftext|>"]
 CHARACTERS = st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")
 TEXTS = st.lists(st.lists(CHARACTERS, max_size=30).map("".join), max_size=6)
 LONG_TEXTS = [(200, "unbroken" * 20_000), (201, "Many short words, again. " * 20_000)]
