@@ -99,8 +99,9 @@ def _verdicts(keys: DataFrame, winners: DataFrame, texts: DataFrame, work: Locat
     corrected = claims.join(_regroup_mismatches(claims, texts, work), [ID, "digest"], "left")
     keep_id = F.when(F.col(ID).isNotNull(), F.coalesce("own_winner", "winner")).alias("keep_id")
     verdicts = materialize(corrected.select(ID, keep_id, "digest"), "copies")
-    sizes = materialize(verdicts.groupBy("keep_id").count().where("count > 1"), "copy-groups")
-    return verdicts.join(sizes, "keep_id", "left").select(
+    group = ["keep_id", "digest"]
+    sizes = materialize(verdicts.groupBy(*group).count().where("count > 1"), "copy-groups")
+    return verdicts.join(sizes, group, "left").select(
         ID,
         "keep_id",
         F.coalesce("count", F.lit(1)).alias("group_size"),
