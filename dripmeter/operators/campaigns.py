@@ -5,19 +5,22 @@ whatever the number of users, so Spark's own size check broadcasts them in joins
 to: beyond the threshold they are shuffled instead.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dripmeter.functions.labels import labels_that_hold
 from dripmeter.functions.times import strict_date
 from dripmeter.operators.events import latest_file_date
-from dripmeter.schemas import OVERVIEW, SNAPSHOTS
+from dripmeter.schemas import OVERVIEW
 
 CAMPAIGN_VALUES = OVERVIEW.names[1:]
 # Of listings that disagree, the greatest in this order wins. Steps lead, since they only grow.
 PRECEDENCE = ["number_of_steps", "campaign_name", "start_date", "end_date"]
 
 
+@cache
 def overview_columns() -> dict[str, Column]:
     """The flat view of a nested listing. A schedule entry that is no real date is null."""
     schedule = F.col("details.schedule")
@@ -47,8 +50,7 @@ def one_per_day(snapshots: DataFrame) -> DataFrame:
         snapshots.where(F.col("campaign_id").isNotNull())
         .groupBy("campaign_id", "snapshot_date")
         .agg(F.max(F.struct(*PRECEDENCE)).alias("best"))
-        .select("campaign_id", "snapshot_date", "best.*")
-        .select(*SNAPSHOTS.names)
+        .selectExpr("campaign_id", *(f"best.{name}" for name in CAMPAIGN_VALUES), "snapshot_date")
     )
 
 

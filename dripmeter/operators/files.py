@@ -38,18 +38,7 @@ def log_files(contents: DataFrame, names: DataFrame | None = None) -> DataFrame:
     rows = contents.select("file_name", "layout", "position")
     if names is not None:
         rows = rows.unionByName(names, allowMissingColumns=True)
-
-    def has_layout(layout: str) -> Column:
-        return F.bool_or(F.col("layout") == layout)
-
-    reason = (
-        F.when(has_layout("array"), None)
-        .when(has_layout("lines"), "lines")
-        .when(has_layout("broken"), "broken")
-        .otherwise("blank")
-    )
-    records = F.count("position").alias("records")
-    return rows.groupBy("file_name").agg(records, reason.alias("reason"))
+    return rows.groupBy("file_name").agg(*_records_and_reason())
 
 
 def control_totals(files: DataFrame, id_field: str) -> DataFrame:
@@ -155,6 +144,20 @@ def field_census(files: DataFrame, record: StructType) -> DataFrame:
     )
 
 
+@cache
+def _records_and_reason() -> tuple[Column, Column]:
+    def has_layout(layout: str) -> Column:
+        return F.bool_or(F.col("layout") == layout)
+
+    reason = (
+        F.when(has_layout("array"), None)
+        .when(has_layout("lines"), "lines")
+        .when(has_layout("broken"), "broken")
+        .otherwise("blank")
+    )
+    return F.count("position").alias("records"), reason.alias("reason")
+
+
 @cache
 def _parsed_body(record: StructType) -> tuple[Column, Column, list[Column]]:
     """A body's records, its layout given those ``records``, and the fields of one ``record``."""

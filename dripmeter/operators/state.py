@@ -68,7 +68,7 @@ def add_activity(state: DataFrame, activity: DataFrame) -> DataFrame:
     A union and an aggregate, unlike a full outer join, combine rows before the shuffle and
     tolerate a pair that occurs more than once. So ``activity_entries`` can be added as they are.
     """
-    return add_up(state.select(*USER_STATE.names).unionByName(activity.select(*USER_STATE.names)))
+    return add_up(state.selectExpr(USER_STATE.names).union(activity.selectExpr(USER_STATE.names)))
 
 
 def merge_state(state: DataFrame, activity: DataFrame) -> DataFrame:

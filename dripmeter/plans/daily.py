@@ -21,7 +21,7 @@ from dripmeter.operators.quality import rejected_listings
 from dripmeter.operators.state import activity_counted_once
 from dripmeter.plans.ingest import files_of_day, names_of_days, records_of_day
 from dripmeter.plans.resends import store_activity_without_resends
-from dripmeter.plans.store import Store
+from dripmeter.plans.store import ReceivedFeed, Store
 from dripmeter.run_dates import parse_run_date
 from dripmeter.schemas import CAMPAIGN_FEED, ENGAGEMENT_FEED, Feed
 from dripmeter.sources.filesystem import Location
@@ -66,8 +66,7 @@ def run_days(
             contents = store.blank_erased(unpack_files(files.bodies, feed.record))
             received = store.received(feed)
             received.contents.replace(day, contents)
-            stored = received.contents.read_day(day)
-            start(lambda: received.file_log.replace(day, log_files(stored, files.names)))
+            start(partial(_log_files, received, day, files.names))
             return received.records(day)
 
         def take_listings(day: date) -> None:
@@ -163,6 +162,10 @@ def _engagement_writes(store: Store) -> list[Write]:
     return [partial(publish, day) for day in store.journal.outdated_days()]
 
 
+def _log_files(received: ReceivedFeed, day: date, names: DataFrame) -> None:
+    received.file_log.replace(day, log_files(received.contents.read_day(day), names))
+
+
 def _publish_stored_overview(store: Store, day: date) -> None:
     store.overview.publish(day, store.snapshots.read_day(day))
 

@@ -34,8 +34,8 @@ class ReceivedFeed:
             contents = self.contents.read()
         else:
             contents = self.contents.read_day(day).withColumn("file_date", F.lit(day))
-        records = contents.where(F.col("position").isNotNull())
-        return records.select("file_name", "file_date", *self.feed.record.names)
+        records = contents.where("position IS NOT NULL")
+        return records.selectExpr("file_name", "file_date", *self.feed.record.names)
 
     @staticmethod
     def as_contents(records: DataFrame) -> DataFrame:

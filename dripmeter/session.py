@@ -20,13 +20,15 @@ def session_builder(app_name: str = "dripmeter") -> SparkSession.Builder:
 
 def with_defaults(spark: SparkSession, defaults: dict[str, str]) -> SparkSession:
     """Another session with the settings of ``spark``, and ``defaults`` for those that it lacks."""
-    return _sibling(spark, frozenset((defaults | spark.conf.getAll).items()))
+    # Fetching the settings as one text takes one call to the JVM, instead of several for each.
+    return _sibling(spark, spark.conf._jconf.getAll().toString(), tuple(defaults.items()))
 
 
 @lru_cache(maxsize=8)
-def _sibling(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+def _sibling(spark: SparkSession, _settings: str, defaults: tuple) -> SparkSession:
     sibling = spark.newSession()
-    for name, value in settings - sibling.conf.getAll.items():
+    wanted = dict(defaults) | spark.conf.getAll
+    for name, value in wanted.items() - sibling.conf.getAll.items():
         # Spark refuses the settings of the whole application, which all sessions share anyway.
         with suppress(AnalysisException):
             sibling.conf.set(name, value)

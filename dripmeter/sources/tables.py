@@ -40,7 +40,10 @@ def read(folder: Location, schema: StructType) -> DataFrame:
     """The rows under ``folder``; none if it does not exist."""
     if not folder.exists():
         return empty(folder, schema)
-    rows = folder.spark.read.schema(schema).parquet(folder.path)
+    return _shaped(folder.spark.read.schema(schema).parquet(folder.path), schema)
+
+
+def _shaped(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
@@ -81,7 +84,7 @@ class DatedTable:
 
     def replace(self, day: date, rows: DataFrame) -> None:
         """Make ``rows``, which may be none, the content of ``day``."""
-        write(rows.select(*self.row.names), self.folder_of(day))
+        write(_shaped(rows, self.row), self.folder_of(day))
 
     def replace_days(self, rows: DataFrame, days: float = math.inf) -> None:
         """Replace every date in ``rows``, in one job. ``days`` is their number, if it is known."""
