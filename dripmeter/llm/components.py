@@ -12,22 +12,30 @@ from pyspark.sql import functions as F
 from dripmeter.sources.filesystem import Location
 from dripmeter.sources.tables import save
 
+ROWS_PER_FILE = 1 << 20
+
 
 def components(links: DataFrame, folder: Location) -> DataFrame:
     """``node`` and ``root``, the smallest node that it reaches, for all nodes but the roots.
 
     ``links`` has two columns of node ids. Each step is written under the new ``folder``.
     """
-    ends = links.columns
+    ends, size = links.columns, links.count()
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     for step in count():
-        edges = save(edges.where(F.col("node") != F.col("root")).distinct(), folder / str(step))
-        neighbours = save(_neighbours(edges), folder / f"{step}-neighbours")
+        edges = edges.where(F.col("node") != F.col("root")).distinct()
+        edges = save_narrow(edges, folder / str(step), size)
+        neighbours = save_narrow(_neighbours(edges), folder / f"{step}-neighbours", size)
         if neighbours.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
             return edges
         edges = _small_star(_large_star(edges, neighbours))
 
 
+def save_narrow(rows: DataFrame, folder: Location, expected_rows: int) -> DataFrame:
+    """Store rows of a few numbers in as many files as they need, not one per shuffle partition."""
+    return save(rows.repartition(expected_rows // ROWS_PER_FILE + 1), folder)
+
+
 def _neighbours(edges: DataFrame) -> DataFrame:
     """For each node, its number of neighbours and the least among them and itself."""
     ends = edges.select(F.explode(F.array("node", "root")).alias("node"), "root")
@@ -43,5 +51,7 @@ def _large_star(edges: DataFrame, neighbours: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node and its smaller neighbours to the least of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    # Spark splits a hub's share of a join only if both sides come straight from a shuffle.
+    least = least.hint("rebalance")
     tied = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return edges.join(least, "node").select(tied.alias("node"), F.col("least").alias("root"))

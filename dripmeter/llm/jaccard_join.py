@@ -10,7 +10,6 @@ signatures. Then pairs that still join different groups are tried, in growing po
 is left. No link between two groups is missed.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dripmeter.llm.columns import ID, TEXT, doc_id, whole_text
-from dripmeter.llm.components import components
+from dripmeter.llm.components import components, save_narrow
 from dripmeter.llm.prefixes import PrefixScheme
 from dripmeter.llm.shards import NO_ID, Layout, Shard, Shards
 from dripmeter.llm.shingles import hashed_shingle_sets, shingle_set
@@ -145,28 +144,28 @@ def _connect(sets: DataFrame, join: _Join, work: Location) -> tuple[DataFrame, D
     """The verified links, and the components that they and the exact copies make."""
     threshold = join.scheme.threshold
     copies = sets.where(F.col(ID) != F.col("original")).select(ID, "original")
-    texts = sets.where(F.col(TEXT).isNotNull())
-    needed = math.ceil((texts.agg(F.sum("size")).first()[0] or 0) / TILE_SHINGLES)
-    tiles = max(needed, shuffle_partitions(sets.sparkSession))
+    signed = sets.where(F.size("signatures") > 0)
+    shingles, signatures = signed.agg(F.sum("size"), F.sum(F.size("signatures"))).first()
+    tiles = max((shingles or 0) // TILE_SHINGLES + 1, shuffle_partitions(sets.sparkSession))
 
-    def verified(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = save(pairs.distinct(), work / f"pairs-{name}")
-        return save(_verify(pairs, texts, tiles, join), work / f"links-{name}")
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        return save_narrow(rows, work / name, signatures or 0)
 
-    links = verified(_pairs_with_typical(_postings(sets), threshold), "typical")
+    pairs = stored(_pairs_with_typical(_postings(sets), threshold).distinct(), "pairs")
+    links = stored(_verify(pairs, sets, tiles, join), "links")
     roots = components(links.select("pivot", "member").union(copies), work / "roots")
-    grouped = sets.where(F.size("signatures") > 0).withColumn("group", F.col(ID))
-    postings = _postings(_regrouped(grouped, roots))
+    postings = _postings(_regrouped(signed, roots))
     for step in count(1):
-        rates = _pivot_rates(postings, threshold, PAIR_QUOTA**step)
-        rates = save(rates, work / f"rates-{step}")
+        rates = stored(_pivot_rates(postings, threshold, PAIR_QUOTA**step), f"rates-{step}")
         if rates.isEmpty():
             break
-        postings = save(postings.join(rates, "signature"), work / f"postings-{step}")
-        found = verified(_pairs_across_groups(postings, threshold), str(step))
-        if not found.isEmpty():
-            links = links.union(found)
-            roots = components(roots.union(found.select("pivot", "member")), work / f"roots-{step}")
+        postings = stored(postings.join(rates, "signature"), f"postings-{step}")
+        pairs = stored(_pairs_across_groups(postings, threshold).distinct(), f"pairs-{step}")
+        if not pairs.isEmpty():
+            found = stored(_verify(pairs, sets, tiles, join), f"links-{step}")
+            if not found.isEmpty():
+                links, edges = links.union(found), roots.union(found.select("pivot", "member"))
+                roots = components(edges, work / f"roots-{step}")
         postings = postings.where(F.col("rate") < 1).drop("rate")
         if postings.isEmpty():
             break
@@ -236,12 +235,13 @@ def _pairs_across_groups(postings: DataFrame, threshold: Fraction) -> DataFrame:
     return pairs.select("pivot", F.col(ID).alias("member"))
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, tiles: int, join: _Join) -> DataFrame:
+def _verify(pairs: DataFrame, sets: DataFrame, tiles: int, join: _Join) -> DataFrame:
     """The similar pairs. A member's text is sent once, and a pivot's once to a tile of members."""
     pairs = pairs.withColumn("tile", F.pmod(F.xxhash64("member"), F.lit(tiles)))
     members = pairs.select("tile", F.col("member").alias(ID)).distinct()
     pivots = pairs.groupBy("tile", F.col("pivot").alias(ID))
     pivots = pivots.agg(F.collect_list("member").alias("members"))
+    texts = sets.where(F.col(TEXT).isNotNull())
     rows = members.unionByName(pivots, allowMissingColumns=True).join(texts, ID)
     rows = rows.select("tile", ID, F.col(TEXT).cast("binary"), "members").repartition("tile")
     rows = rows.sortWithinPartitions("tile", F.col("members").isNotNull())
