@@ -162,6 +162,7 @@ def _connect(sets: DataFrame, join: _Join, work: Location) -> tuple[DataFrame, D
         postings = stored(postings.join(rates, "signature"), f"postings-{step}")
         pairs = stored(_pairs_across_groups(postings, threshold).distinct(), f"pairs-{step}")
         if not pairs.isEmpty():
+            pairs = stored(_hubs_as_pivots(pairs), f"turned-{step}")
             found = stored(_verify(pairs, sets, tiles, join), f"links-{step}")
             if not found.isEmpty():
                 links, edges = links.union(found), roots.union(found.select("pivot", "member"))
@@ -235,6 +236,18 @@ def _pairs_across_groups(postings: DataFrame, threshold: Fraction) -> DataFrame:
     return pairs.select("pivot", F.col(ID).alias("member"))
 
 
+def _hubs_as_pivots(pairs: DataFrame) -> DataFrame:
+    """Turn each pair so that its end with more pairs is the pivot, whose work is spread."""
+    degrees = pairs.select(F.explode(F.array("pivot", "member")).alias(ID)).groupBy(ID).count()
+    for end in ("pivot", "member"):
+        pairs = pairs.join(degrees.hint("rebalance").toDF(end, f"{end}_pairs"), end)
+    turn = F.col("member_pairs") > F.col("pivot_pairs")
+    return pairs.select(
+        F.when(turn, pairs["member"]).otherwise(pairs["pivot"]).alias("pivot"),
+        F.when(turn, pairs["pivot"]).otherwise(pairs["member"]).alias("member"),
+    )
+
+
 def _verify(pairs: DataFrame, sets: DataFrame, tiles: int, join: _Join) -> DataFrame:
     """The similar pairs. A member's text is sent once, and a pivot's once to a tile of members."""
     pairs = pairs.withColumn("tile", F.pmod(F.xxhash64("member"), F.lit(tiles)))
