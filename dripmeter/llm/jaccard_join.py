@@ -175,7 +175,13 @@ def _connect(sets: DataFrame, join: _Join, work: Location) -> tuple[DataFrame, D
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    return sets.select("*", F.inline("signatures")).drop("signatures", "original", TEXT)
+    """A row for each signature of a document, with the one that comes before it there."""
+
+    def with_previous(entry: Column, place: Column) -> Column:
+        return entry.withField("previous", F.get("signatures", place - 1)["signature"])
+
+    postings = sets.select("*", F.inline(F.transform("signatures", with_previous)))
+    return postings.drop("signatures", "original", TEXT)
 
 
 def _regrouped(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -193,14 +199,19 @@ def _may_link(threshold: Fraction) -> Column:
     return _enough(overlap, F.col("size") + F.col("pivot_size"), threshold)
 
 
+def _meet_earlier() -> Column:
+    """Two documents that both have the previous signature too are paired under that one."""
+    return F.coalesce(F.col("previous") == F.col("pivot_previous"), F.lit(False))
+
+
 def _may_be_smaller(threshold: Fraction) -> Column:
     """Whether a posting can serve the smaller set of a pair, whose prefix is the shorter one."""
     return _enough(F.col("spare"), 2 * F.col("size"), threshold)
 
 
 def _pivot_columns() -> list[Column]:
-    names = {ID: "pivot", "size": "pivot_size", "spare": "pivot_spare"}
-    return [F.col(name).alias(alias) for name, alias in names.items()]
+    traits = (F.col(name).alias(f"pivot_{name}") for name in ("size", "spare", "previous"))
+    return [F.col(ID).alias("pivot"), *traits]
 
 
 def _pairs_with_typical(postings: DataFrame, threshold: Fraction) -> DataFrame:
@@ -225,14 +236,25 @@ def _pivot_rates(postings: DataFrame, threshold: Fraction, quota: int) -> DataFr
 
 
 def _pairs_across_groups(postings: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pivots, drawn by hash at their signature's rate, with its members in other groups."""
+    """Pivots, drawn by hash at their signature's rate, with its members in other groups.
+
+    A member is first held against the most that any pivot of a group could offer.
+    """
     draw = F.shiftrightunsigned(F.xxhash64(ID), 11) / 2.0**53
     pivots = postings.where(_may_be_smaller(threshold) & (draw < F.col("rate")))
     pivots = pivots.select("signature", F.col("group").alias("pivot_group"), *_pivot_columns())
-    pivot_groups = pivots.select("signature", "pivot_group").distinct()
-    outside = postings.join(pivot_groups, "signature").where(F.col("group") != F.col("pivot_group"))
-    pairs = outside.join(pivots, ["signature", "pivot_group"])
-    pairs = pairs.where((F.col("pivot_size") <= F.col("size")) & _may_link(threshold))
+
+    previous = F.col("pivot_previous")
+    all_agree = (F.count(previous) == F.count("*")) & (F.min(previous) == F.max(previous))
+    best_cases = pivots.groupBy("signature", "pivot_group").agg(
+        F.min("pivot_size").alias("pivot_size"),
+        F.max("pivot_spare").alias("pivot_spare"),
+        F.when(all_agree, F.min(previous)).alias("pivot_previous"),
+    )
+    is_candidate = (F.col("pivot_size") <= F.col("size")) & _may_link(threshold) & ~_meet_earlier()
+    outside = postings.join(best_cases, "signature").where(F.col("group") != F.col("pivot_group"))
+    outside = outside.where(is_candidate).select(*postings.columns, "pivot_group")
+    pairs = outside.join(pivots, ["signature", "pivot_group"]).where(is_candidate)
     return pairs.select("pivot", F.col(ID).alias("member"))
 
 

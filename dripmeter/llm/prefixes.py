@@ -32,7 +32,7 @@ class PrefixScheme:
     def signatures(
         self, tokens: np.ndarray, frequencies: np.ndarray, offsets: np.ndarray
     ) -> np.ndarray:
-        """Three rows, in order of the first: set number, signature and spare.
+        """Three rows: set number, signature and spare; by set, and then by falling spare.
 
         ``tokens`` are the hashes of the sets at ``offsets``; a frequency of 0 marks one that no
         other set has. ``spare`` bounds the overlap with any set whose first common signature it is.
@@ -55,7 +55,8 @@ class PrefixScheme:
             found += self._sign(sets[part], tokens[part], extras[part], top[part] - drop, least)
         found = np.hstack(found)
         found = found[:, np.lexsort((-found[2], found[1], found[0]))]
-        return found[:, run_offsets(found[0], found[1])[:-1]]
+        found = found[:, run_offsets(found[0], found[1])[:-1]]
+        return found[:, np.lexsort((-found[2], found[0]))]
 
     def _sign(
         self,
