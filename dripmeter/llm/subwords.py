@@ -11,13 +11,15 @@ from itertools import pairwise
 
 import numpy as np
 
-from dripmeter.llm.arrays import GOLDEN, mix, offsets_of, ranges, rolling_hashes, sums
+from dripmeter.llm.arrays import GOLDEN, mix, offsets_of, portions, ranges, rolling_hashes, sums
 from dripmeter.llm.strings import Strings
 
 # Two buckets stand for no string. Averaging the end of the text in tells a text's length, and a
 # word that follows itself is one feature whatever the word, so that the model can know unseen ones.
 _END, _STUTTER = range(2)
 _RESERVED = 2
+# Working out features takes dozens of times the memory of their text, so it goes by portions.
+FEATURE_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -102,7 +104,8 @@ class SubwordModel:
         output = random.normal(0, settings.dimensions**-0.5, (2, settings.dimensions))
         output, bias = output.astype(np.float32), np.zeros(2, np.float32)
 
-        examples = list(Features(texts, settings).shares())
+        parts = (Strings.of(texts.arrow()[rows]) for rows in portions(texts.sizes, FEATURE_BYTES))
+        examples = [example for part in parts for example in Features(part, settings).shares()]
         visits = np.concatenate([random.permutation(len(texts)) for _ in range(settings.epochs)])
         rates = np.linspace(settings.learning_rate, 0, len(visits), endpoint=False).tolist()
         for example, rate in zip(visits, rates):
