@@ -22,7 +22,8 @@ from dripmeter.llm.viterbi import MergeScores, Segmenter, UnigramScores
 from dripmeter.llm.vocabulary import WordMemo, split_at
 
 MARK = "▁"
-IDS_AT_ONCE = 1 << 21
+BYTES_AT_ONCE = 3 << 20
+IDS_AT_ONCE = 1 << 20
 
 # Field numbers and values in the protocol buffer of a model file.
 _PIECES, _TRAINER_SPEC, _PIECE_TYPE, _MODEL_TYPE = 1, 2, 3, 3
@@ -46,7 +47,11 @@ class SentencePieces:
 
     def encode(self, text: Column) -> Column:
         codec = self._codec
-        return over_texts(text, lambda texts: codec.get().encode(texts), "array<int>")
+
+        def encode(texts: Strings) -> pa.Array:
+            return codec.get().encode(texts)
+
+        return over_texts(text, encode, "array<int>", BYTES_AT_ONCE)
 
     def decode(self, ids: Column) -> Column:
         codec = self._codec
@@ -66,7 +71,7 @@ class SentencePieces:
             ids = codec.get().encode(texts)
             return pa.StructArray.from_arrays([ids, codec.get().decode(ids)], ["ids", "decoded"])
 
-        return over_texts(text, there_and_back, "ids array<int>, decoded string")
+        return over_texts(text, there_and_back, "ids array<int>, decoded string", BYTES_AT_ONCE)
 
 
 class PieceCodec:
