@@ -18,6 +18,7 @@ from dripmeter.llm.columns import ID, TEXT, doc_id, row_with, whole_row
 from dripmeter.llm.strings import Strings
 from dripmeter.llm.tasks import PerWorker, text_portions
 from dripmeter.llm.vocabulary import WordMemo, WordSplitter, load_tokenizer
+from dripmeter.session import shuffle_partitions
 from dripmeter.sources.scratch import materialize
 
 PIECES_PER_LANE = 1 << 20
@@ -63,10 +64,10 @@ def cut_pieces(
 def pack(pieces: DataFrame, capacity: int = 2048, per_lane: int = PIECES_PER_LANE) -> DataFrame:
     """Add ``sequence_id`` and a gapless ``offset`` to rows with doc_id, piece and ``length``.
 
-    Lengths must be from 1 to ``capacity``. Pieces of one length are ranked in lanes of about
-    ``per_lane``, so a frequent length is spread over tasks; ties and repeated rows get places of
-    their own. The table of places is broadcast: it has at most one row per length and pattern, and
-    the capacity bounds both.
+    Lengths must be from 1 to ``capacity``. Pieces of one length are ranked in lanes of no more than
+    ``per_lane`` or a task's fair share, so a frequent length is spread; ties and repeated rows get
+    places of their own. The table of places is broadcast: it has at most one row per length and
+    pattern, and the capacity bounds both.
     """
     keyed = pieces.select(ID, "piece", F.col("length").cast("long"), whole_row())
     stored = materialize(keyed, "pieces")
@@ -78,7 +79,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, per_lane: int = PIECES_PER_LAN
         counts[length] = count
     places = pieces.sparkSession.createDataFrame(_places(plan_bins(counts)))
 
-    ranked = _ranked(stored, max(math.ceil(counts.max() / per_lane), 1))
+    fair_share = math.ceil((counts.sum() + 1) / shuffle_partitions(pieces.sparkSession))
+    ranked = _ranked(stored, int(counts.max()) // min(per_lane, fair_share) + 1)
     rank = F.col("rank")
     placed = ranked.join(F.broadcast(places), "length")
     placed = placed.where((rank >= F.col("first_rank")) & (rank < F.col("stop_rank")))
