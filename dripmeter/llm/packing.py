@@ -111,10 +111,15 @@ class _Encoder:
         return by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[offsets].astype(np.int64)
 
     def _encode_words(self, words: list[bytes]) -> pa.Array:
-        words = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.array(encoding.ids, np.uint32))
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for word in words:
+            if spelled := self._splitter.spell_if_plain(word):
+                ids += [token.id for token in tokenize(spelled)]
+            else:
+                text = word.decode(errors="replace")
+                ids += self._tokenizer.encode(text, add_special_tokens=False).ids
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(offsets, np.int32), np.array(ids, np.uint32))
 
 
 def _ranked(pieces: DataFrame, lanes: int) -> DataFrame:

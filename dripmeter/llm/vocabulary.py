@@ -81,6 +81,16 @@ class WordSplitter:
         alike = [number for word in words for number in ids(word.decode())] == ids(_TRIAL_TEXT)
         if not alike or any(character.isspace() for character in special):
             raise ValueError("this tokenizer's tokens reach across words")
+        self._spelling = _spelling_of_letters(tokenizer)
+
+    def spell_if_plain(self, word: bytes) -> str | None:
+        """What the tokenizer's model is given for a space and ASCII letters; else ``None``.
+
+        Most words are of that kind, and normalising and splitting them costs more than merging.
+        """
+        if self._spelling and word[0] == 0x20 and word[1:].isalpha():
+            return word.decode().translate(self._spelling)
+        return None
 
     def split(self, texts: Strings) -> tuple[Strings, np.ndarray]:
         data, space = texts.data, is_space(texts.data)
@@ -96,6 +106,20 @@ class WordSplitter:
         return split_at(texts, cuts)
 
 
+def _spelling_of_letters(tokenizer: Tokenizer) -> dict[int, str | None] | None:
+    """How a tokenizer spells a leading space and each letter, if it keeps these in one piece."""
+    letters, normalizer = string.ascii_letters, tokenizer.normalizer
+    word = normalizer.normalize_str(f" {letters}") if normalizer else f" {letters}"
+    pieces = tokenizer.pre_tokenizer.pre_tokenize_str(word) if tokenizer.pre_tokenizer else []
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if len(pieces) != 1 or any(content.isalpha() for content in added):
+        return None
+    space, spelled = pieces[0][0][: -len(letters)], pieces[0][0][-len(letters) :]
+    if spelled.lower() != letters.lower():
+        return None
+    return str.maketrans(letters, spelled) | {0x20: space or None}
+
+
 def load_tokenizer(content: bytes) -> Tokenizer:
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
