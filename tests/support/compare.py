@@ -37,7 +37,8 @@ def statement_of(query: str) -> str | None:
 
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a data folder."""
-    with duckdb.connect() as connection:
+    # With several threads, DuckDB now and then fails with an internal error in a full join.
+    with duckdb.connect(config={"threads": 1}) as connection:
         for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         result = connection.sql(statement)
