@@ -161,16 +161,16 @@ def _connect(sets: DataFrame, join: _Join, work: Location) -> tuple[DataFrame, D
             break
         postings = stored(postings.join(rates, "signature"), f"postings-{step}")
         pairs = stored(_pairs_across_groups(postings, threshold).distinct(), f"pairs-{step}")
+        postings = postings.where(F.col("rate") < 1).drop("rate")
         if not pairs.isEmpty():
             pairs = stored(_hubs_as_pivots(pairs), f"turned-{step}")
             found = stored(_verify(pairs, sets, tiles, join), f"links-{step}")
             if not found.isEmpty():
                 links, edges = links.union(found), roots.union(found.select("pivot", "member"))
                 roots = components(edges, work / f"roots-{step}")
-        postings = postings.where(F.col("rate") < 1).drop("rate")
-        if postings.isEmpty():
+                postings = _regrouped(postings, roots)
+        if rates.where(F.col("rate") < 1).isEmpty():
             break
-        postings = _regrouped(postings, roots)
     return links, roots
 
 
