@@ -1,5 +1,7 @@
 """What happened to a message."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,14 +11,17 @@ OPENED = "MESSAGE_OPENED"
 FAILED = "DELIVERY_FAILED"
 
 
+@cache
 def is_delivery() -> Column:
     return F.col("action") == DELIVERED
 
 
+@cache
 def is_open() -> Column:
     return F.col("action") == OPENED
 
 
+@cache
 def is_failure() -> Column:
     return F.col("action") == FAILED
 

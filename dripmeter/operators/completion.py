@@ -8,10 +8,12 @@ totals. Their cost is one scan of the state, however long the campaign history i
 """
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dripmeter.functions.names import columns
 from dripmeter.functions.times import valid_on
 from dripmeter.operators.campaigns import catalog_of, daily_snapshots, running_campaigns
 from dripmeter.operators.state import summarize_state
@@ -160,6 +162,7 @@ def reports_by_date(versions: DataFrame, snapshots: DataFrame, days: list[date])
     return _ranked(means, "report_date")
 
 
+@cache
 def _same_campaign_and_date() -> Column:
     same_date = F.col("last_event_date") == F.col("snapshot_date")
     return (F.col("campaign") == F.col("campaign_id")) & same_date
@@ -172,19 +175,25 @@ def _per_step(opens: str) -> Column:
 
 def _mean_completion(totals: DataFrame, *keys: str) -> DataFrame:
     """From rows that total the ``users`` and ``opens`` with one ``number_of_steps``."""
+    return totals.groupBy(*columns(*keys)).agg(*_users_and_mean())
+
+
+@cache
+def _users_and_mean() -> tuple[Column, Column]:
     measured_users = F.sum(F.when(F.col("number_of_steps") > 0, F.col("users")))
-    return totals.groupBy(*keys).agg(
-        F.sum("users").alias("users"), (F.sum(_per_step("opens")) / measured_users).alias("mean")
-    )
+    return F.sum("users").alias("users"), (F.sum(_per_step("opens")) / measured_users).alias("mean")
 
 
 def _ranked(means: DataFrame, *within: str) -> DataFrame:
     """Turn ``mean`` into the reported average and rank. The window sees one row per campaign."""
+    return means.withColumns(_average_and_rank(*within)).drop("mean")
+
+
+@cache
+def _average_and_rank(*within: str) -> dict[str, Column]:
     mean = F.round("mean", RANKING_DECIMALS)
     best_first = Window.partitionBy(*within).orderBy(mean.desc_nulls_last())
-    return means.withColumns(
-        {
-            "average_percent_completion": F.round(mean, REPORTED_DECIMALS),
-            "rank": F.dense_rank().over(best_first),
-        }
-    ).drop("mean")
+    return {
+        "average_percent_completion": F.round(mean, REPORTED_DECIMALS),
+        "rank": F.dense_rank().over(best_first),
+    }

@@ -36,20 +36,12 @@ def event_defect() -> Column:
 
 def defective_events(events: DataFrame) -> DataFrame:
     """The rows that ``usable_events`` leaves out, unchanged, with a ``reason``."""
-    return events.withColumn("reason", event_defect()).where(F.col("reason").isNotNull())
+    return events.withColumn("reason", event_defect()).where("reason IS NOT NULL")
 
 
 def usable_events(events: DataFrame, *actions: str) -> DataFrame:
     """Rows without a defect, of ``actions`` if any are named, with their times. Copies stay."""
-    action = F.col("action")
-    return with_times(
-        events.where(
-            F.col("userId").isNotNull()
-            & F.col("campaign").isNotNull()
-            & (action.isin(*actions) if actions else action.isNotNull())
-            & _has_time()
-        )
-    )
+    return with_times(events.where(_is_usable(*actions)))
 
 
 def unique_events(events: DataFrame, *actions: str) -> DataFrame:
@@ -72,6 +64,17 @@ def latest_file_date(table: DataFrame) -> Column:
     return table.select(F.max("file_date")).scalar()
 
 
+@cache
+def _is_usable(*actions: str) -> Column:
+    action = F.col("action")
+    return (
+        F.col("userId").isNotNull()
+        & F.col("campaign").isNotNull()
+        & (action.isin(*actions) if actions else action.isNotNull())
+        & _has_time()
+    )
+
+
 @cache
 def _has_time() -> Column:
     return starts_with_time(F.col("eventTimestamp"))

@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 from dripmeter.functions import json_text
 from dripmeter.functions.encodings import decoded
 from dripmeter.functions.file_names import name_date, name_digits, word_then_date
+from dripmeter.functions.names import columns
 from dripmeter.schemas import FEEDS, TEXT, struct
 from dripmeter.session import shuffle_partitions
 
@@ -20,13 +21,13 @@ def unpack_files(files: DataFrame, record: StructType) -> DataFrame:
 
     A file that gives no record still leaves one row, in which ``position`` is null.
     """
-    records, layout, fields = _parsed_body(record)
+    records, layout, each_record, fields = _parsed_body(record)
     origin = [name for name in files.columns if name != "body"]
     return (
         files.withColumn("records", records)
         .withColumn("layout", layout)
-        .select(*origin, "layout", F.posexplode_outer("records").alias("position", "record"))
-        .select(*origin, "layout", "position", *fields)
+        .select(*columns(*origin, "layout"), each_record)
+        .select(*columns(*origin, "layout", "position"), *fields)
     )
 
 
@@ -35,7 +36,7 @@ def log_files(contents: DataFrame, names: DataFrame | None = None) -> DataFrame:
 
     Any of ``names`` that has no contents is a file of zero bytes.
     """
-    rows = contents.select("file_name", "layout", "position")
+    rows = contents.select(*columns("file_name", "layout", "position"))
     if names is not None:
         rows = rows.unionByName(names, allowMissingColumns=True)
     return rows.groupBy("file_name").agg(*_records_and_reason())
@@ -159,12 +160,13 @@ def _records_and_reason() -> tuple[Column, Column]:
 
 
 @cache
-def _parsed_body(record: StructType) -> tuple[Column, Column, list[Column]]:
-    """A body's records, its layout given those ``records``, and the fields of one ``record``."""
+def _parsed_body(record: StructType) -> tuple[Column, Column, Column, list[Column]]:
+    """A body's ``records``; from those its layout and each ``record``; and that record's fields."""
     body = F.col("body")
     return (
         json_text.records_of(body, record),
         json_text.layout_of(body, F.col("records")),
+        F.posexplode_outer("records").alias("position", "record"),
         json_text.fields_of(F.col("record"), record),
     )
 

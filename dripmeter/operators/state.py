@@ -1,11 +1,13 @@
 """User state: opens so far and the date of the last activity, per user and campaign."""
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dripmeter.functions.actions import OPENED, is_open
+from dripmeter.functions.names import columns
 from dripmeter.functions.times import valid_on
 from dripmeter.operators.events import (
     drop_copies,
@@ -29,22 +31,19 @@ def activity_entries(events: DataFrame, recount_copies: bool = False) -> DataFra
     opens are shuffled to find copies.
     """
     day = file_date_if_any(events) if recount_copies else []
-    opens = drop_copies(usable_events(events, OPENED).select(*EVENT_KEY, *day))
+    opens = drop_copies(usable_events(events, OPENED).select(*columns(*EVENT_KEY, *day)))
     others = usable_events(drop_failures(events).where(~is_open()))
     return as_entries(with_times(opens), *day).unionByName(as_entries(others, *day))
 
 
 def as_entries(events: DataFrame, *also: str) -> DataFrame:
     """Each of ``usable_events`` as the state that it would leave on its own."""
-    opens = is_open().cast("long").alias("open_count")
-    return events.select(*also, *PAIR, opens, F.col("event_date").alias("last_event_date"))
+    return events.select(*columns(*also, *PAIR), *_entry())
 
 
 def add_up(entries: DataFrame, *also: str) -> DataFrame:
     """Per pair, and per value of the columns ``also``: all opens and the latest date."""
-    return entries.groupBy(*also, *PAIR).agg(
-        F.sum("open_count").alias("open_count"), F.max("last_event_date").alias("last_event_date")
-    )
+    return entries.groupBy(*columns(*also, *PAIR)).agg(*_opens_and_latest_date())
 
 
 def daily_activity(events: DataFrame) -> DataFrame:
@@ -131,9 +130,7 @@ def state_on(versions: DataFrame, day: date) -> DataFrame:
 
 def summarize_state(state: DataFrame, *also: str | Column) -> DataFrame:
     """``users`` and ``opens`` per campaign and last-activity date: all that a report needs."""
-    return state.groupBy(*also, "campaign", "last_event_date").agg(
-        F.count("*").alias("users"), F.sum("open_count").alias("opens")
-    )
+    return state.groupBy(*also, *columns("campaign", "last_event_date")).agg(*_users_and_opens())
 
 
 def summaries_by_date(versions: DataFrame, days: list[date]) -> DataFrame:
@@ -172,3 +169,19 @@ def double_counted_opens(events: DataFrame) -> DataFrame:
         )
         .where(F.col("first_wrong_date").isNotNull())
     )
+
+
+@cache
+def _entry() -> tuple[Column, Column]:
+    return is_open().cast("long").alias("open_count"), F.col("event_date").alias("last_event_date")
+
+
+@cache
+def _opens_and_latest_date() -> tuple[Column, Column]:
+    latest = F.max("last_event_date").alias("last_event_date")
+    return F.sum("open_count").alias("open_count"), latest
+
+
+@cache
+def _users_and_opens() -> tuple[Column, Column]:
+    return F.count("*").alias("users"), F.sum("open_count").alias("opens")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dripmeter.functions.names import columns
 from dripmeter.run_dates import format_run_date
 from dripmeter.schemas import DATE, struct
 from dripmeter.sources.filesystem import Location
@@ -20,7 +21,7 @@ _READING = {**_FORMAT, "multiLine": True, "nullValue": "\0null\0", "mode": "FAIL
 
 def write_csv(report: DataFrame, folder: Location, order_by: list[str]) -> None:
     """Write a report of about one row per campaign as a single ordered file."""
-    ordered = report.coalesce(1).sortWithinPartitions(*order_by)
+    ordered = report.coalesce(1).sortWithinPartitions(*columns(*order_by))
     ordered.write.mode("overwrite").options(**_WRITING, **MARK_SUCCESS).csv(folder.path)
 
 
@@ -48,7 +49,7 @@ class DatedReport:
         self.order_by = order_by
 
     def publish(self, day: date, report: DataFrame) -> None:
-        write_csv(report.select(*self.row.names), self.folder_of(day), self.order_by)
+        write_csv(report.select(*columns(*self.row.names)), self.folder_of(day), self.order_by)
 
     def fill(self, reports: DataFrame, date_column: str, days: list[date]) -> None:
         """Publish ``days`` for the first time, in one job."""

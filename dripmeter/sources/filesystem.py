@@ -37,9 +37,8 @@ class Location:
         filesystem, path = self.resolve()
         if not filesystem.exists(path):
             return []
-        matching = _java_class(self.spark, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        entries = filesystem.listStatus(path, matching)
-        paths = _java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        entries = filesystem.listStatus(path, _glob_filter(self.spark, pattern))
+        paths = _java_method(self.spark, "org.apache.hadoop.fs.FileUtil", "stat2Paths")(entries)
         return sorted(_base_names(self.spark, paths))
 
     def is_file(self) -> bool:
@@ -73,8 +72,7 @@ class Location:
 
     def resolve(self):
         """The Hadoop file system and path behind this location."""
-        path = _java_class(self.spark, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return _resolve(self.spark, self.path)
 
     def _resolve_unchecked(self):
         """Like ``resolve``, without local checksum files, which cannot have every name."""
@@ -86,10 +84,32 @@ class Location:
 
 def _base_names(spark: SparkSession, paths) -> list[str]:
     """The last part of each path in a Java array, fetched in one call rather than one by one."""
-    joined = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    joined = _java_method(spark, "scala.Predef", "genericWrapArray")(paths).mkString("\0")
     return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
 
+# Each lookup below is a round trip to the JVM, and none depends on what is stored.
+@lru_cache(maxsize=1024)
+def _resolve(spark: SparkSession, address: str):
+    path = _java_class(spark, "org.apache.hadoop.fs.Path")(address)
+    return path.getFileSystem(_hadoop_settings(spark)), path
+
+
+@lru_cache(maxsize=8)
+def _hadoop_settings(spark: SparkSession):
+    return spark._jsc.hadoopConfiguration()
+
+
+@lru_cache(maxsize=64)
+def _glob_filter(spark: SparkSession, pattern: str):
+    return _java_class(spark, "org.apache.hadoop.fs.GlobFilter")(pattern)
+
+
+@lru_cache(maxsize=64)
+def _java_method(spark: SparkSession, owner: str, name: str):
+    return getattr(_java_class(spark, owner), name)
+
+
 @lru_cache(maxsize=64)
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)

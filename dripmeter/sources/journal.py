@@ -1,5 +1,7 @@
 """The record of which dates were run, and which runs came to their end."""
 
+import fnmatch
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from dripmeter.sources.filesystem import Location
@@ -7,6 +9,33 @@ from dripmeter.sources.filesystem import Location
 _RESENDS_SKIPPED = "resends.skipped"
 
 
+@dataclass(frozen=True)
+class _Markers:
+    """One listing of a journal, so that an answer costs one request and stems from one moment."""
+
+    names: list[str]
+
+    def current_run(self) -> str:
+        return f"{len(fnmatch.filter(self.names, '*.finished')):06d}"
+
+    def opened_on(self) -> date | None:
+        return max(self.dates("*.opened"), default=None)
+
+    def started(self) -> list[date]:
+        return self.dates("*.started")
+
+    def unfinished(self) -> list[date]:
+        return self.dates(f"{self.current_run()}.*.started")
+
+    def outdated(self) -> list[date]:
+        unfinished = self.unfinished()
+        return [day for day in self.started() if day >= unfinished[0]] if unfinished else []
+
+    def dates(self, pattern: str) -> list[date]:
+        names = fnmatch.filter(self.names, pattern)
+        return sorted({date.fromisoformat(name.split(".")[-2]) for name in names})
+
+
 class RunJournal:
     """A folder of empty marker files that are only ever added.
 
@@ -22,12 +51,12 @@ class RunJournal:
         (self.folder / f"{day}.opened").touch()
 
     def start(self, *days: date) -> None:
-        number = self._current()
+        number = self._markers().current_run()
         for day in sorted(days):
             (self.folder / f"{number}.{day}.started").touch()
 
     def finish(self) -> None:
-        (self.folder / f"{self._current()}.finished").touch()
+        (self.folder / f"{self._markers().current_run()}.finished").touch()
 
     def skip_resends(self) -> None:
         (self.folder / _RESENDS_SKIPPED).touch()
@@ -36,18 +65,19 @@ class RunJournal:
         return (self.folder / _RESENDS_SKIPPED).exists()
 
     def opened_on(self) -> date | None:
-        return max(self._dates("*.opened"), default=None)
+        return self._markers().opened_on()
 
     def days(self) -> list[date]:
         """Every date for which a run was ever started, in order."""
-        return self._dates("*.started")
+        return self._markers().started()
 
     def unfinished_days(self) -> list[date]:
-        return self._dates(f"{self._current()}.*.started")
+        return self._markers().unfinished()
 
     def skipped_days(self) -> list[date]:
         """The dates without a run that lie between others, or between an import and a run."""
-        covered = [*self._dates("*.opened"), *self.days()]
+        markers = self._markers()
+        covered = [*markers.dates("*.opened"), *markers.started()]
         return [
             earlier + timedelta(days=offset)
             for earlier, later in zip(covered, covered[1:])
@@ -56,17 +86,12 @@ class RunJournal:
 
     def outdated_days(self) -> list[date]:
         """The dates whose state and report an unfinished run has yet to bring up to date."""
-        unfinished = self.unfinished_days()
-        return [day for day in self.days() if day >= unfinished[0]] if unfinished else []
+        return self._markers().outdated()
 
     def last_settled_day(self) -> date | None:
         """The latest date whose state can be trusted; ``None`` before day one."""
-        settled = set(self.days()) - set(self.outdated_days())
-        return max(settled) if settled else self.opened_on()
-
-    def _current(self) -> str:
-        return f"{len(self.folder.names('*.finished')):06d}"
+        markers = self._markers()
+        return max(set(markers.started()) - set(markers.outdated()), default=markers.opened_on())
 
-    def _dates(self, pattern: str) -> list[date]:
-        names = self.folder.names(pattern)
-        return sorted({date.fromisoformat(name.split(".")[-2]) for name in names})
+    def _markers(self) -> _Markers:
+        return _Markers(self.folder.names())

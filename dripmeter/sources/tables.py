@@ -7,13 +7,14 @@ from which it can be redone.
 import math
 from collections.abc import Callable
 from datetime import date
-from functools import partial
+from functools import lru_cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dripmeter.concurrency import run_together
+from dripmeter.functions.names import columns
 from dripmeter.schemas import DATE, struct
 from dripmeter.sources.filesystem import Location, StorageError
 
@@ -44,7 +45,7 @@ def read(folder: Location, schema: StructType) -> DataFrame:
 
 
 def _shaped(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows if rows.columns == schema.names else rows.select(*schema.names)
+    return rows if rows.columns == schema.names else rows.select(*columns(*schema.names))
 
 
 def save(rows: DataFrame, folder: Location, *partition_by: str) -> DataFrame:
@@ -64,8 +65,13 @@ def clustered(rows: DataFrame, column: str, folders: float = math.inf) -> DataFr
 
 def empty(folder: Location, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return folder.spark.range(0).select(*columns).limit(0)
+    return _no_rows(folder.spark, schema).toDF(*schema.names)
+
+
+@lru_cache(maxsize=64)
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = [F.lit(None).cast(field.dataType) for field in schema]
+    return spark.range(0).select(*nulls).limit(0)
 
 
 def require_finished(folder: Location) -> Location:
