@@ -20,9 +20,10 @@ from dripmeter.schemas import ARCHIVED_FILES, ENGAGEMENT_FEED, INT, LONG, TEXT,
 from dripmeter.sources import scratch
 from dripmeter.sources.csv_reports import read_csv, write_csv
 from dripmeter.sources.filesystem import Location, StorageError
+from dripmeter.sources.journal import RunJournal
 from dripmeter.sources.landing import read_files, restore_files
 from dripmeter.sources.shelves import RollingShelves
-from dripmeter.sources.tables import BatchLog, RollingTable, SettlingTable
+from dripmeter.sources.tables import BatchLog, RollingTable, SettlingTable, empty
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.files import land, put
 from tests.support.rows import day, events, frame, moment, opened, snapshot, snapshots, states
@@ -200,3 +201,24 @@ def test_retiring_twice_moves_nothing_more(folder):
         tables.retire(catalog, day(40))
         assert rows_of(tables.archived(), "campaign") == [("gone",)]
         assert rows_of(tables.active(), "campaign") == [("recent",), ("unknown",)]
+
+
+def test_the_journal_answers_from_one_listing(folder, monkeypatch):
+    journal = RunJournal(folder)
+    journal.open_on(day(1))
+    assert journal.last_settled_day() == day(1)
+    journal.start(day(2), day(3), day(5))
+    journal.finish()
+    journal.start(day(3))
+
+    listed, names = [], Location.names
+    monkeypatch.setattr(Location, "names", lambda at: listed.append(at) or names(at))
+    assert journal.last_settled_day() == day(2)
+    assert journal.outdated_days() == [day(3), day(5)]
+    assert journal.skipped_days() == [day(4)]
+    assert len(listed) == 3
+
+
+def test_two_empty_tables_of_one_schema_can_be_told_apart(folder):
+    left, right = empty(folder, NUMBERS), empty(folder, NUMBERS)
+    assert left.join(right, left["id"] < right["id"], "full").select(right["id"]).isEmpty()
