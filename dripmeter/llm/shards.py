@@ -32,6 +32,8 @@ NO_ID = np.iinfo(np.int64).max
 ROW_OVERHEAD_BYTES = 64
 # The copies of a text share a shard, unless they would fill more than this part of it.
 HEAVY_SHARE = 1 / 4
+# Spreading fewer occurrences of a key than these costs more than it saves.
+SMALLEST_CROWD = 256
 
 _PACKETS = "shard long, topic string, packet binary"
 _PACKET_FIELDS = pa.schema({"shard": pa.int64(), "topic": pa.string(), "packet": pa.binary()})
@@ -52,6 +54,11 @@ class Layout:
     fan_out: int = 512
     crowd: int = 1 << 14
 
+    def crowd_for(self, held_bytes: float) -> int:
+        """The ``crowd`` for shards that hold only ``held_bytes``, which fewer records outweigh."""
+        in_proportion = math.ceil(self.crowd * held_bytes / self.shard_bytes)
+        return min(self.crowd, max(SMALLEST_CROWD, in_proportion))
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -142,7 +149,8 @@ class Shards:
         rows = rows.withColumn("hash", F.xxhash64(TEXT))
 
         weights = _weigh(rows, layout.shard_bytes * HEAVY_SHARE)
-        needed = math.ceil((weights.agg(F.sum("bytes")).first()[0] or 0) / layout.shard_bytes)
+        self.total_bytes = weights.agg(F.sum("bytes")).first()[0] or 0
+        needed = math.ceil(self.total_bytes / layout.shard_bytes)
         least = max(needed, shuffle_partitions(docs.sparkSession))
         self._routes = Routes.between(least, layout.fan_out)
         self.count = self._routes.radix**self._routes.hops

@@ -68,7 +68,8 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("window must be positive")
     shards = Shards(docs, layout)
-    anchors = _BlockAnchors(window, (window + 1) // 2, shards.count, layout.crowd)
+    crowd = layout.crowd_for(shards.total_bytes / shards.count)
+    anchors = _BlockAnchors(window, (window + 1) // 2, shards.count, crowd)
     hits = shards.scan(anchors.hits, tally(shards, anchors.probes))
     extended = shards.combine(anchors.extend, shards.combine(anchors.extend, hits))
     added = f"n_words long, n_removed long, removed {SPANS}, kept binary"

@@ -116,3 +116,16 @@ def test_a_text_and_a_passage_that_each_fill_a_third_of_the_rows(spark):
     layout = Layout(shard_bytes=20_000, crowd=100)
     assert_bytes_removed(spark, docs, 200, layout)
     assert_passages_removed(spark, docs, 13, layout)
+
+
+def test_fewer_occurrences_make_a_crowd_in_emptier_shards():
+    layout = Layout(shard_bytes=8000, crowd=4000)
+    assert [layout.crowd_for(held) for held in (9000, 8000, 2000, 0)] == [4000, 4000, 1000, 256]
+    assert CRAMPED.crowd_for(0) == 3
+
+
+def test_a_passage_that_is_a_crowd_only_beside_small_shards(spark):
+    chance = random.Random(7)
+    passage = prose(chance, 30)
+    docs = [(n, f"{prose(chance, 9)} {passage} {prose(chance, 9)}") for n in range(300)]
+    assert_passages_removed(spark, docs, 13)
