@@ -17,6 +17,7 @@ from dripmeter.operators.events import (
     with_times,
 )
 from dripmeter.operators.inboxes import Inboxes, per_user
+from dripmeter.partitions import in_portions
 from dripmeter.schemas import EVENT_KEY, PAIR, USER_STATE
 
 # The last-activity date of a state for which no real date is known.
@@ -48,7 +49,12 @@ def add_up(entries: DataFrame, *also: str) -> DataFrame:
 
 def daily_activity(events: DataFrame) -> DataFrame:
     """Each ``file_date``'s change to user state, from raw events."""
-    return add_up(activity_entries(events, recount_copies=True), "file_date")
+    keys = ["file_date", *PAIR]
+    opened_at = F.when(is_open(), F.col("eventTimestamp")).alias("opened_at")
+    filed = usable_events(drop_failures(events)).select(*keys, opened_at, "event_date")
+    opens = F.count_distinct("opened_at").alias("open_count")
+    latest = F.max("event_date").alias("last_event_date")
+    return in_portions(filed, keys, lambda rows: rows.groupBy(*keys).agg(opens, latest))
 
 
 def activity_as_received(events: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from dripmeter import schemas
 from dripmeter.concurrency import run_together
-from dripmeter.functions.times import valid_on
 from dripmeter.operators.campaigns import daily_snapshots
 from dripmeter.operators.completion import REPORT_ORDER, reports_by_date, reports_from_summaries
 from dripmeter.operators.events import defective_events
@@ -24,6 +23,7 @@ from dripmeter.operators.state import (
     state_versions,
     summaries_by_date,
 )
+from dripmeter.partitions import spread
 from dripmeter.plans.resends import first_opens
 from dripmeter.plans.store import ReceivedFeed, Store
 from dripmeter.run_dates import distinct_dates
@@ -101,18 +101,17 @@ def derive_all_dates(store: Store) -> None:
     days, opened_on = store.journal.days(), store.journal.opened_on()
     activity = store.activity.read()
     touched = activity.select("file_date", store.states.shelf()).distinct()
-    touched = touched.withColumnRenamed("file_date", "as_of_date")
-    shelves = dict(touched.groupBy("as_of_date").agg(F.collect_list("shelf")).collect())
+    shelves = dict(touched.groupBy("file_date").agg(F.collect_list("shelf")).collect())
     if opened_on:
         opening = store.states.read(opened_on).withColumn("file_date", F.lit(opened_on))
         dated = F.greatest("last_event_date", F.lit(UNDATED))
         activity = activity.unionByName(opening).withColumn("last_event_date", dated)
 
     def states_and_reports() -> None:
-        versions = state_versions(activity).select("*", store.states.shelf())
-        states = versions.join(touched, "shelf").where(valid_on(F.col("as_of_date")))
-        store.states.fill(states, opened_on, {day: set(shelves.get(day, ())) for day in days})
-        store.summaries.fill(summaries_by_date(state_versions(activity), days), days)
+        changed = {day: set(shelves.get(day, ())) for day in days}
+        versions = state_versions(spread(activity, *schemas.PAIR))
+        versions = store.states.fill(versions, opened_on, changed)
+        store.summaries.fill(summaries_by_date(versions, days), days)
         reports = reports_from_summaries(store.summaries.read(), store.campaign_history())
         store.engagement_report.fill(reports, "report_date", days)
 

@@ -28,9 +28,9 @@ def erase_users(store: Store, users: DataFrame, new_root: Location) -> Store:
     digests = users.select(user_digest().alias("digest")).dropna().union(store.erased_digests())
     save(digests.distinct(), clean.erased_users)
     copies = [
-        partial(new.fill, clean.without_erased(old.read()), stored)
+        partial(new.fill_from, old, clean.without_erased)
         for old, new in zip(store.dated_tables(), clean.dated_tables())
-        if (stored := old.days())
+        if old.days()
     ]
     if opened_on:
         clean.begin_opening(opened_on, skip_resends)

@@ -11,6 +11,7 @@ from dripmeter import schemas
 from dripmeter.operators.campaigns import one_per_day
 from dripmeter.operators.completion import REPORT_ORDER
 from dripmeter.operators.state import add_activity, merge_state, summarize_state
+from dripmeter.partitions import source_bytes
 from dripmeter.schemas import TEXT, Feed, struct
 from dripmeter.sources.csv_reports import DatedReport
 from dripmeter.sources.filesystem import Location, StorageError
@@ -18,6 +19,9 @@ from dripmeter.sources.journal import RunJournal
 from dripmeter.sources.shelves import ShelvedTable, on_shelves
 from dripmeter.sources.tables import DatedTable, empty, read
 
+# About a million digests. Sending them to every executor is cheaper than shuffling all records.
+BROADCAST_DIGEST_BYTES = 32 << 20
+
 
 class ReceivedFeed:
     """The Parquet copy of a feed's files, which spares every later step the JSON parsing."""
@@ -136,7 +140,10 @@ class Store:
         """Leave out the rows of users who were erased from this root."""
         if "userId" not in rows.columns or not self.erased_users.exists():
             return rows
-        return rows.join(self.erased_digests(), user_digest() == F.col("digest"), "left_anti")
+        digests = self.erased_digests()
+        if source_bytes(digests) <= BROADCAST_DIGEST_BYTES:
+            digests = F.broadcast(digests)
+        return rows.join(digests, user_digest() == F.col("digest"), "left_anti")
 
     def blank_erased(self, contents: DataFrame) -> DataFrame:
         """Like ``without_erased`` for unpacked files, each of which must keep a row."""

@@ -3,6 +3,9 @@
 Every row lies on a shelf, by the hash of its campaign. A version's folder holds the shelves that
 changed, and a manifest that names the earlier folders with the others. So a campaign that has ended
 is never read or written again, and the manifest's size does not depend on the data.
+
+Dates that are stored in one go share a history instead, which holds each row once with the dates
+for which it is valid. Their folders have a manifest as well, and a mark in place of the rows.
 """
 
 import json
@@ -16,13 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dripmeter.schemas import INT, struct
+from dripmeter.functions.times import valid_on
+from dripmeter.schemas import DATE, INT, struct
 from dripmeter.sources import tables
 from dripmeter.sources.filesystem import Location, StorageError
 
 # Many more than there are campaigns, so that few share one.
 CAMPAIGN_SHELVES = 4096
 _MANIFEST = "_SHELVES"
+_HISTORY = "history"
+_IN_HISTORY = "_IN_HISTORY"
 
 Version = date | int | str
 
@@ -46,6 +52,7 @@ class ShelvedTable:
 
     def __init__(self, folder: Location, label: str, row: StructType, lanes: int = 1):
         self.folder, self.label, self.row, self.lanes = folder, label, row, lanes
+        self._history = folder / _HISTORY
 
     def shelf(self) -> Column:
         lane = f"pmod(hash(userId), {self.lanes})" if self.lanes > 1 else "0"
@@ -56,8 +63,15 @@ class ShelvedTable:
 
     def read(self, version: Version | None, shelves: set[int] | None = None) -> DataFrame:
         """The rows of ``version``, or those on some of its ``shelves``; none without a version."""
-        parts = []
-        for layer in self.layers(version):
+        layers = list(self.layers(version))
+        shared, parts = self._in_history(layers), []
+        if shared:
+            # The shelves of the older layers had not changed by the date of the newest.
+            current = frozenset().union(*(layer.current for layer in shared))
+            rows = self._read_history().where(valid_on(F.lit(shared[0].version).cast(DATE)))
+            wanted = current if shelves is None else current & shelves
+            parts.append(rows.where(on_shelves(wanted)).select(*self.row.names))
+        for layer in (layer for layer in layers if layer not in shared):
             if wanted := layer.current if shelves is None else layer.current & shelves:
                 path = tables.require_finished(self.folder_of(layer.version)).path
                 rows = self.folder.spark.read.schema(struct(self.row, shelf=INT)).parquet(path)
@@ -80,19 +94,22 @@ class ShelvedTable:
         everything = set(range(CAMPAIGN_SHELVES * self.lanes))
         self._seal(version, base, everything if shelves is None else shelves)
 
-    def fill(self, rows: DataFrame, base: Version | None, shelves: dict[Version, set[int]]) -> None:
-        """Store in one job the new versions in ``shelves``, each on top of the one before.
+    def fill(
+        self, history: DataFrame, base: Version | None, shelves: dict[date, set[int]]
+    ) -> DataFrame:
+        """Store in one job the first dates after ``base``, given the ``shelves`` that each changes.
 
-        ``rows`` name their version in the column ``label``.
+        Rows of ``history`` hold from ``valid_from`` until ``valid_to``. Returns them as stored.
         """
-        labelled = rows.select(*self.row.names, self.shelf(), self.label)
-        arranged = tables.clustered(labelled, self.label).sortWithinPartitions(self.label, "shelf")
-        writer = arranged.write.mode("append").options(**tables.PARQUET_LAYOUT)
-        writer.parquet(self.folder.path, partitionBy=self.label)
-        for version, written in shelves.items():
-            (self.folder_of(version) / tables.SUCCESS_MARKER).touch()
-            self._seal(version, base, written)
-            base = version
+        spans = history.select(*self.row.names, "valid_from", "valid_to", self.shelf())
+        # In this order, a reader of a late date skips the row groups that were superseded by then.
+        tables.write(spans.sortWithinPartitions("valid_to", "shelf"), self._history)
+        for day, written in shelves.items():
+            (self.folder_of(day) / _IN_HISTORY).touch()
+            (self.folder_of(day) / tables.SUCCESS_MARKER).touch()
+            self._seal(day, base, written)
+            base = day
+        return self._read_history().drop("shelf")
 
     def layers(self, version: Version | None) -> Iterator[Layer]:
         """The folders that make up ``version``, newest first."""
@@ -109,11 +126,24 @@ class ShelvedTable:
     def has(self, version: Version) -> bool:
         """Whether none of the folders that ``version`` needs has been left to expire."""
         stored = {name.removeprefix(f"{self.label}=") for name in self.folder.names()}
-        return str(version) in stored and all(x.version in stored for x in self.layers(version))
+        if str(version) not in stored:
+            return False
+        layers = list(self.layers(version))
+        if _HISTORY not in stored and self._in_history(layers):
+            return False
+        return all(layer.version in stored for layer in layers)
 
     def folder_of(self, version: Version) -> Location:
         return self.folder / f"{self.label}={version}"
 
+    def _in_history(self, layers: list[Layer]) -> list[Layer]:
+        """A date that was stored again has lost its mark, and holds its own rows."""
+        return [x for x in layers if (self.folder_of(x.version) / _IN_HISTORY).exists()]
+
+    def _read_history(self) -> DataFrame:
+        schema = struct(self.row, valid_from=DATE, valid_to=DATE, shelf=INT)
+        return tables.read(tables.require_finished(self._history), schema)
+
     def _seal(self, version: Version, base: Version | None, shelves: set[int]) -> None:
         below = [(x.version, sorted(x.written)) for x in self.layers(base) if x.current - shelves]
         manifest = json.dumps([(str(version), sorted(shelves)), *below])

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from dripmeter.concurrency import run_together
 from dripmeter.functions.names import columns
 from dripmeter.schemas import DATE, struct
+from dripmeter.session import with_defaults
 from dripmeter.sources.filesystem import Location, StorageError
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -30,6 +31,8 @@ PARQUET_LAYOUT = {
 }
 # Every task leaves a file in each folder. Up to this many, that is cheaper than another shuffle.
 FEW_FOLDERS = 16
+# A task sorts its rows by folder before writing. Those of a split of the default size would spill.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "1m"}
 
 
 def write(rows: DataFrame, folder: Location) -> None:
@@ -94,18 +97,20 @@ class DatedTable:
 
     def replace_days(self, rows: DataFrame, days: float = math.inf) -> None:
         """Replace every date in ``rows``, in one job. ``days`` is their number, if it is known."""
-        (
-            clustered(rows.select(*self.row.names, self.date_column), self.date_column, days)
-            .write.mode("overwrite")
-            .options(partitionOverwriteMode="dynamic", **PARQUET_LAYOUT)
-            .parquet(self.folder.path, partitionBy=self.date_column)
-        )
+        dated = rows.select(*self.row.names, self.date_column)
+        self._write_days(clustered(dated, self.date_column, days))
 
     def fill(self, rows: DataFrame, days: list[date]) -> None:
         """Start the table with ``days`` in one job, as if each had been stored by ``replace``."""
         self.replace_days(rows, len(days))
-        for day in days:
-            (self.folder_of(day) / SUCCESS_MARKER).touch()
+        self._mark_finished(days)
+
+    def fill_from(self, source: "DatedTable", keep: Callable[[DataFrame], DataFrame]) -> None:
+        """``fill`` with ``keep(rows of source)``, which lie by date already and need no shuffle."""
+        folder = Location(with_defaults(source.folder.spark, SMALL_SPLITS), source.folder.path)
+        rows = keep(DatedTable(folder, source.date_column, source.row).read())
+        self._write_days(rows.select(*self.row.names, self.date_column))
+        self._mark_finished(source.days())
 
     def read(self) -> DataFrame:
         """All dates, with the date column. Filters on that column skip whole folders."""
@@ -123,6 +128,14 @@ class DatedTable:
     def folder_of(self, day: date) -> Location:
         return self.folder / f"{self.date_column}={day.isoformat()}"
 
+    def _write_days(self, rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.options(**PARQUET_LAYOUT).parquet(self.folder.path, partitionBy=self.date_column)
+
+    def _mark_finished(self, days: list[date]) -> None:
+        for day in days:
+            (self.folder_of(day) / SUCCESS_MARKER).touch()
+
 
 class BatchLog:
     """A growing table with one folder per batch, so that a repeated batch replaces itself."""

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from dripmeter.plans import daily
-from dripmeter.plans.backfill import import_history
+from dripmeter.plans.backfill import backfill_days, import_history
 from dripmeter.plans.erasure import erase_users
 from dripmeter.plans.event_log import EventLog
 from dripmeter.plans.export import export_users
@@ -18,7 +18,17 @@ from dripmeter.sources.filesystem import StorageError
 from dripmeter.sources.scratch import discard, new_folder
 from tests.support.compare import rows_of
 from tests.support.files import files_under, land, put
-from tests.support.rows import day, events, frame, listing, opened, snapshot, snapshots, states
+from tests.support.rows import (
+    day,
+    events,
+    frame,
+    listing,
+    listings,
+    opened,
+    snapshot,
+    snapshots,
+    states,
+)
 
 
 def users(*names: str | None):
@@ -71,6 +81,28 @@ def test_an_erased_user_is_nowhere_and_no_run_brings_them_back(folder):
         erase_users(old, users("bob"), clean.root)
 
 
+def test_erasure_stores_an_unchanged_state_once_and_every_date_stays_readable(folder, tmp_path):
+    log = events(
+        opened("bob"), opened("cy"), opened("dee", "c2"), *[opened(on=on) for on in (1, 2, 3)]
+    )
+    old, lists = Store(folder / "old"), listings(listing())
+    backfill_days(old, log, lists)
+    clean = erase_users(old, users("bob"), folder / "clean")
+
+    files = Path(clean.states.folder.path).rglob("*.parquet")
+    assert sum(pq.read_metadata(path).num_rows for path in files) == 5
+    idle = [("cy", "c1", 1, day(1)), ("dee", "c2", 1, day(1))]
+    for on in (1, 2, 3):
+        assert rows_of(clean.states.read(day(on))) == [("ann", "c1", on, day(on)), *idle]
+
+    daily.run_on_records(clean, day(2), events(opened(on=2), opened(on=2, second=1)), lists)
+    assert rows_of(clean.states.read(day(1))) == [("ann", "c1", 1, day(1)), *idle]
+    assert rows_of(clean.states.read(day(3))) == [("ann", "c1", 4, day(3)), *idle]
+
+    Path(clean.states.folder.path, "history").rename(tmp_path / "expired")
+    assert rows_of(clean.current_state()) == [("ann", "c1", 4, day(3)), *idle]
+
+
 def test_redaction_cuts_out_records_and_leaves_every_other_byte(folder):
     kept, bob = '{"userId": 7, "n": 1.50, "x": {"userId": "bob"}, "é": "}"}', '{"userId": "bob"}'
     files = {
