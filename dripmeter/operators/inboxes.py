@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from dripmeter.operators.events import usable_events, with_times
 from dripmeter.operators.timelines import Measure, with_earlier, with_earlier_by_hour
+from dripmeter.partitions import SAMPLED_SHARE, spread, tasks_for
 from dripmeter.schemas import EVENT_KEY, PAIR
 from dripmeter.session import shuffle_partitions
 
-SAMPLED_SHARE = 0.01
 # So few rows strain no task, whatever their share of the input.
 HARMLESS_ROWS = 5_000
 
@@ -34,7 +34,7 @@ class Inboxes:
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each user's share of ``rows`` into one task, if it fits. Narrow the rows first."""
-        return rows if self.flooded else rows.repartition("userId")
+        return rows if self.flooded else spread(rows, "userId")
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """``gather`` the different ``rows``.
@@ -75,7 +75,7 @@ def flooded_users(rows: DataFrame) -> list[str]:
 
     That leaves at most two per partition, however large the input is.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions = max(shuffle_partitions(rows.sparkSession), tasks_for(rows))
     sample = rows.select("userId").dropna().sample(SAMPLED_SHARE, seed=1)
     largest = (
         sample.rollup("userId")

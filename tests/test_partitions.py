@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from dripmeter import partitions
 from dripmeter.functions.actions import DELIVERED, OPENED
-from dripmeter.operators import state
+from dripmeter.operators import inboxes, messages, state
 from dripmeter.sources.tables import save
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 
 ROWS = 3000
 
@@ -57,3 +57,10 @@ def test_daily_activity_is_added_up_in_portions(log, shrink_portions):
     activity = state.daily_activity(log.union(log))
     assert rows_of(activity) == expected
     assert largest_task(activity) < len(expected) / 12
+
+
+def test_message_loads_are_counted_in_portions(log, shrink_portions):
+    expected = rows_of(messages.open_rates_by_load(log))
+    shrink_portions()
+    assert_same_rows(messages.open_rates_by_load(log), expected)
+    assert largest_task(inboxes.per_user(log, messages.delivered_messages)) < ROWS / 15
