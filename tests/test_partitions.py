@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from dripmeter import partitions
 from dripmeter.functions.actions import DELIVERED, OPENED
+from dripmeter.models import open_propensity
 from dripmeter.operators import inboxes, messages, state
 from dripmeter.sources.tables import save
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.rows import day
 
 ROWS = 3000
 
@@ -64,3 +66,11 @@ def test_message_loads_are_counted_in_portions(log, shrink_portions):
     shrink_portions()
     assert_same_rows(messages.open_rates_by_load(log), expected)
     assert largest_task(inboxes.per_user(log, messages.delivered_messages)) < ROWS / 15
+
+
+def test_deliveries_are_described_for_the_model_in_portions(log, shrink_portions, monkeypatch):
+    expected = rows_of(open_propensity.score_deliveries(log, day(15)).drop("probability"))
+    shrink_portions()
+    described = results_of(monkeypatch, open_propensity, "per_user")
+    assert rows_of(open_propensity.score_deliveries(log, day(15)).drop("probability")) == expected
+    assert largest_task(described[0]) < ROWS / 15
