@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from dripmeter.functions.actions import is_failure
 from dripmeter.functions.times import leading_date, leading_second, starts_with_time
+from dripmeter.partitions import in_portions
 from dripmeter.schemas import EVENT_KEY
 
 
 def drop_copies(events: DataFrame) -> DataFrame:
     """Keep one row per event, or per event and ``file_date`` if the rows have one."""
-    return events.dropDuplicates(EVENT_KEY + file_date_if_any(events))
+    keys = EVENT_KEY + file_date_if_any(events)
+    return in_portions(events, keys, lambda rows: rows.dropDuplicates(keys))
 
 
 def drop_failures(events: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def usable_events(events: DataFrame, *actions: str) -> DataFrame:
 
 def unique_events(events: DataFrame, *actions: str) -> DataFrame:
     """Like ``usable_events``, with each event once, however many files brought it."""
-    return with_times(usable_events(events, *actions).select(*EVENT_KEY).distinct())
+    return with_times(drop_copies(usable_events(events, *actions).select(*EVENT_KEY)))
 
 
 def with_times(events: DataFrame) -> DataFrame:

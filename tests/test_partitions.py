@@ -8,9 +8,10 @@ from dripmeter import partitions
 from dripmeter.functions.actions import DELIVERED, OPENED
 from dripmeter.models import open_propensity
 from dripmeter.operators import inboxes, messages, state
+from dripmeter.operators.events import drop_copies, unique_events
 from dripmeter.sources.tables import save
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.rows import day
+from tests.support.rows import day, events, opened
 
 ROWS = 3000
 
@@ -74,3 +75,13 @@ def test_deliveries_are_described_for_the_model_in_portions(log, shrink_portions
     described = results_of(monkeypatch, open_propensity, "per_user")
     assert rows_of(open_propensity.score_deliveries(log, day(15)).drop("probability")) == expected
     assert largest_task(described[0]) < ROWS / 15
+
+
+def test_copies_are_dropped_in_portions_even_if_one_event_floods_the_log(log, shrink_portions):
+    flood = events(*[opened(None)] * 500)
+    expected = rows_of(log.unionByName(flood).distinct())
+    shrink_portions()
+    cleaned = drop_copies(log.unionByName(flood))
+    assert rows_of(cleaned) == expected
+    assert largest_task(cleaned) < ROWS / 15
+    assert largest_task(unique_events(log)) < ROWS / 15
