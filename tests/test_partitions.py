@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from dripmeter import partitions
 from dripmeter.functions.actions import DELIVERED, OPENED
 from dripmeter.models import open_propensity
-from dripmeter.operators import inboxes, messages, state
+from dripmeter.operators import delivery, inboxes, messages, state
 from dripmeter.operators.events import drop_copies, unique_events
 from dripmeter.sources.tables import save
 from tests.support.compare import assert_same_rows, rows_of
@@ -85,3 +85,11 @@ def test_copies_are_dropped_in_portions_even_if_one_event_floods_the_log(log, sh
     assert rows_of(cleaned) == expected
     assert largest_task(cleaned) < ROWS / 15
     assert largest_task(unique_events(log)) < ROWS / 15
+
+
+def test_reach_is_credited_in_portions(log, shrink_portions, monkeypatch):
+    expected = rows_of(delivery.delivery_rollup(log))
+    shrink_portions()
+    user_days = results_of(monkeypatch, delivery, "per_user")
+    assert_same_rows(delivery.delivery_rollup(log), expected)
+    assert largest_task(user_days[0]) < user_days[0].count() / 12
