@@ -12,7 +12,7 @@ from dripmeter.schemas import EVENTS, TEXT, struct
 from dripmeter.sources.filesystem import Location
 from dripmeter.sources.scratch import temporary_folder
 from dripmeter.sources.tables import BatchLog, save
-from dripmeter.streaming.horizon import first_sightings, refusal
+from dripmeter.streaming.horizon import first_sightings, refusal, refusal_of_timely
 from dripmeter.streaming.job import MergingJob
 
 
@@ -52,9 +52,10 @@ class EventJob(MergingJob):
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         reached = self._date_reached_before(batch)
-        accepted = F.col("reason").isNull()
-        wanted = F.when(F.col("is_first"), accepted).otherwise(~accepted | self.may_repeat())
-        judged = rows.withColumn("reason", refusal(reached)).where(wanted).drop("is_first")
+        is_first, accepted = F.col("is_first"), F.col("reason").isNull()
+        reason = F.when(is_first, refusal_of_timely(reached)).otherwise(refusal(reached))
+        wanted = F.when(is_first, accepted).otherwise(~accepted | self.may_repeat())
+        judged = rows.withColumn("reason", reason).where(wanted).drop("is_first")
 
         with temporary_folder(self.folder.spark, "batch") as folder:
             judged = save(judged, folder / "rows")

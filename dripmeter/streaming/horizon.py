@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dripmeter.functions.times import date_to_second, leading_date, second_to_date
 from dripmeter.operators.events import event_defect, usable_events
-from dripmeter.schemas import EVENT_KEY
+from dripmeter.schemas import EVENTS, PAIR
 
 HORIZON_DAYS = 7
 
@@ -29,32 +29,30 @@ def timely_events(events: DataFrame, *actions: str) -> DataFrame:
 def refusal(date_reached: date | None) -> Column:
     """Why a raw row cannot count in a stream that has reached a ``file_date``; null if it can."""
     lag = _lag()
+    untimely = F.when(lag < 0, "future_dated").when(lag > HORIZON_DAYS, "too_late")
+    return F.coalesce(event_defect(), untimely, refusal_of_timely(date_reached))
+
+
+def refusal_of_timely(date_reached: date | None) -> Column:
+    """``refusal`` for one of ``timely_events``, which has passed the other checks already."""
     behind = F.datediff(F.lit(date_reached).cast("date"), leading_date(F.col("eventTimestamp")))
-    untimely = (
-        F.when(lag < 0, "future_dated")
-        .when(lag > HORIZON_DAYS, "too_late")
-        .when(behind > HORIZON_DAYS, "out_of_order")
-    )
-    return F.coalesce(event_defect(), untimely)
+    return F.when(behind > HORIZON_DAYS, "out_of_order")
 
 
 def first_sightings(events: DataFrame) -> DataFrame:
-    """Each timely event of a stream once, in update mode.
+    """Each timely event of a stream once, with the ``file_date`` of a copy in its first batch.
 
-    Unlike ``dropDuplicates`` on a stream, an aggregate combines rows before the shuffle, so a flood
-    of copies does not meet in one task. An event is new if only one batch has seen it, and a batch
-    is known by its ``current_timestamp``, which stays the same when it is redone. Spark forgets an
-    event when no timely copy can come: a day after the horizon, since a file covers a whole day.
+    Rows pass the state store one by one, so no task holds its share of a batch in memory. Spark
+    forgets an event when no timely copy can come: a day after the horizon, since a file covers a
+    whole day. Keys start with the time, so that events which arrive together are stored together.
     """
-    is_new = F.min("batch_time") == F.max("batch_time")
+    day = F.timestamp_seconds(date_to_second(F.col("event_date")))
     return (
         timely_events(events)
-        .withColumns({"clock": F.timestamp_seconds("second"), "batch_time": F.current_timestamp()})
-        .withWatermark("clock", f"{HORIZON_DAYS + 1} days")
-        .groupBy(*EVENT_KEY, "clock")
-        .agg(F.max("file_date").alias("file_date"), is_new.alias("is_new"))
-        .where("is_new")
-        .drop("clock", "is_new")
+        .select(*EVENTS.names, day.alias("day"))
+        .withWatermark("day", f"{HORIZON_DAYS + 1} days")
+        .dropDuplicates(["day", "eventTimestamp", *PAIR, "action"])
+        .drop("day")
     )
 
 

@@ -175,3 +175,14 @@ def test_a_late_open_unites_two_sessions(folder):
     assert job.read().count() == 2
     feed(job, events(opened(campaign="c2", second=1800, filed=8)))
     assert rows_of(job.read()) == [("ann", moment(1), moment(1, 3600), 3, 2)]
+
+
+def test_copies_are_found_without_holding_a_batch_in_memory(folder, capsys):
+    job, rows = EventIntake(folder), events(opened(), opened(), opened(filed=2))
+    rows.write.parquet((folder / "feed").path)
+    query = job.start(watch_table(folder / "feed", rows.schema), availableNow=True)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and "Aggregate" not in plan
+    assert rows_of(job.read(), "event_time") == [(moment(1),)]
