@@ -108,7 +108,7 @@ def _streaming_job(options: argparse.Namespace) -> tuple[MergingJob, DataFrame]:
     if options.job == "catalog":
         return totals.CampaignCatalog(folder), watch_table(watched, schemas.LISTINGS)
 
-    events = watch_table(watched, schemas.EVENTS)
+    events = watch_table(watched, schemas.EVENTS, scheduled=True)
     if options.job in _EVENT_JOBS:
         return _EVENT_JOBS[options.job](folder), events
     if not options.listings:

@@ -16,11 +16,19 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A job that starts from a log of changes must first redo each write of its last batches.
+STATE_IN_SNAPSHOTS = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false"
+}
 
 
-def watch_table(folder: Location, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that appear in ``folder``, at any depth."""
-    reader = with_defaults(folder.spark, _stream_settings(folder.spark)).readStream
+def watch_table(folder: Location, schema: StructType, scheduled: bool = False) -> DataFrame:
+    """The rows of the Parquet files that appear in ``folder``, at any depth.
+
+    A ``scheduled`` job stops whenever it has caught up, so it saves its state ready to be loaded.
+    """
+    settings = _stream_settings(folder.spark) | (STATE_IN_SNAPSHOTS if scheduled else {})
+    reader = with_defaults(folder.spark, settings).readStream
     return reader.schema(schema).parquet(folder.path, recursiveFileLookup=True)
 
 

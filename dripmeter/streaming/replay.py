@@ -30,7 +30,7 @@ def replay_table(table: DataFrame, job: MergingJob, instalments: int = INSTALMEN
         staged = [folder / f"staged-{number}" for number in range(len(parts))]
         run_together(spark, [partial(write, *each) for each in zip(parts, staged)])
         feed = (folder / "feed").make_folder()
-        stream = watch_table(feed, table.schema)
+        stream = watch_table(feed, table.schema, scheduled=True)
         for number, instalment in enumerate(staged):
             instalment.move_to(feed / f"instalment-{number}")
             job.catch_up(stream)

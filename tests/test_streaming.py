@@ -186,3 +186,12 @@ def test_copies_are_found_without_holding_a_batch_in_memory(folder, capsys):
     plan = capsys.readouterr().out
     assert "StreamingDeduplicate" in plan and "Aggregate" not in plan
     assert rows_of(job.read(), "event_time") == [(moment(1),)]
+
+
+def test_a_job_that_stops_after_each_batch_resumes_from_a_snapshot(folder, monkeypatch):
+    monkeypatch.setattr(watch, "is_local", lambda _: False)
+    job = totals.HourlyCounts(folder)
+    replay_table(events(opened(), opened(filed=2), delivered(filed=2)), job)
+    assert rows_of(job.read()) == [("c1", moment(1), 1, 1, 0)]
+    assert any(Path(folder.path).rglob("1.zip"))
+    assert not any(Path(folder.path).rglob("*.changelog"))
