@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dripmeter.functions.times import leading_date
+from dripmeter.partitions import in_portions
 from dripmeter.run_dates import distinct_dates
 from dripmeter.schemas import DATE, EVENT_KEY, INT, TEXT, struct
 from dripmeter.sources import tables
@@ -17,10 +18,13 @@ class EventLedger:
 
     Copies have the same timestamp, so the ledger is shelved by the week that the timestamp names
     and new events are compared with their own shelves only. Shelves are reused in turn, which
-    bounds the number of folders even if wrong clocks name any date at all.
+    bounds the number of folders even if wrong clocks name any date at all. Of those shelves, only
+    the entries are shuffled that share a slot, a hash of the second, with one of the new events.
     """
 
     SHELVES = 256
+    # The slots in use are broadcast, so their number is bounded.
+    SLOTS = 2**21
     _NO_DATE = -1
 
     def __init__(self, folder: Location):
@@ -32,11 +36,19 @@ class EventLedger:
         Doing so twice adds nothing, and doing so after a failed write adds what is still missing.
         """
         shelf = self._shelf_of(leading_date(F.col("eventTimestamp")))
-        new = events.groupBy(*EVENT_KEY).agg(F.min("file_date").alias("first_file_date"))
+        seen = events.select(*EVENT_KEY, "file_date", F.lit(False).alias("is_known"))
         if self.folder.exists():
             shelves = events.agg(F.collect_set(shelf)).first()[0]
-            known = self._shelved().where(F.col("shelf").isin(shelves))
-            new = new.join(known, [new[name].eqNullSafe(known[name]) for name in EVENT_KEY], "anti")
+            slot = F.pmod(F.hash(F.substring("eventTimestamp", 1, 19)), F.lit(self.SLOTS))
+            slots = F.broadcast(events.select(slot.alias("slot")).distinct())
+            known = (
+                self._shelved()
+                .where(F.col("shelf").isin(shelves))
+                .join(slots, slot == F.col("slot"), "semi")
+                .select(*EVENT_KEY, F.lit(True).alias("is_known"))
+            )
+            seen = seen.unionByName(known, allowMissingColumns=True)
+        new = in_portions(seen, EVENT_KEY, _unknown_events)
         weeks = len(distinct_dates(events.select("file_date"))) / 7
         shelved = tables.clustered(new.withColumn("shelf", shelf), "shelf", weeks)
         writer = shelved.write.mode("append").options(**tables.PARQUET_LAYOUT)
@@ -51,3 +63,12 @@ class EventLedger:
     def _shelf_of(self, day: Column) -> Column:
         week = F.floor(F.unix_date(day) / 7)
         return F.coalesce(F.pmod(week, F.lit(self.SHELVES)), F.lit(self._NO_DATE)).cast("int")
+
+
+def _unknown_events(seen: DataFrame) -> DataFrame:
+    return (
+        seen.groupBy(*EVENT_KEY)
+        .agg(F.min("file_date").alias("first_file_date"), F.bool_or("is_known").alias("is_known"))
+        .where(~F.col("is_known"))
+        .drop("is_known")
+    )

@@ -9,6 +9,7 @@ from dripmeter.functions.actions import DELIVERED, OPENED
 from dripmeter.models import open_propensity
 from dripmeter.operators import delivery, inboxes, messages, state
 from dripmeter.operators.events import drop_copies, unique_events
+from dripmeter.plans import ledger
 from dripmeter.sources.tables import save
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import day, events, opened
@@ -93,3 +94,17 @@ def test_reach_is_credited_in_portions(log, shrink_portions, monkeypatch):
     user_days = results_of(monkeypatch, delivery, "per_user")
     assert_same_rows(delivery.delivery_rollup(log), expected)
     assert largest_task(user_days[0]) < user_days[0].count() / 12
+
+
+def test_the_ledger_compares_late_events_with_few_of_its_entries(log, folder, monkeypatch):
+    book = ledger.EventLedger(folder / "ledger")
+    book.admit(log)
+    compared, original = [], ledger.in_portions
+    monkeypatch.setattr(
+        ledger, "in_portions", lambda rows, *args: compared.append(rows) or original(rows, *args)
+    )
+    copies = log.where("userId IN ('1', '500', '900')").withColumn("file_date", F.lit(day(40)))
+    book.admit(copies.unionByName(events(opened(filed=40))))
+    assert compared[0].count() < 30
+    assert book.read().count() == ROWS + 1
+    assert rows_of(book.read().where(F.col("first_file_date") == day(40)), "userId") == [("ann",)]
