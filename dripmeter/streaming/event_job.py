@@ -44,16 +44,17 @@ class EventJob(MergingJob):
         return self._refused.read()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        rows = stream.select(*EVENTS.names, F.lit(False).alias("is_first"))
+        reason = refusal().alias("reason")
+        rows = stream.select(*EVENTS.names, reason, F.lit(False).alias("is_first"))
         if (remembered := self.counts_once()) is None:
             return rows
-        firsts = first_sightings(stream.where(remembered))
-        return rows.unionByName(firsts.withColumn("is_first", F.lit(True)))
+        firsts = first_sightings(stream.where(remembered)).withColumn("is_first", F.lit(True))
+        return rows.unionByName(firsts, allowMissingColumns=True)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         reached = self._date_reached_before(batch)
         is_first, accepted = F.col("is_first"), F.col("reason").isNull()
-        reason = F.when(is_first, refusal_of_timely(reached)).otherwise(refusal(reached))
+        reason = F.coalesce("reason", refusal_of_timely(reached))
         wanted = F.when(is_first, accepted).otherwise(~accepted | self.may_repeat())
         judged = rows.withColumn("reason", reason).where(wanted).drop("is_first")
 

@@ -26,15 +26,15 @@ def timely_events(events: DataFrame, *actions: str) -> DataFrame:
     return usable_events(events, *actions).where(is_timely())
 
 
-def refusal(date_reached: date | None) -> Column:
-    """Why a raw row cannot count in a stream that has reached a ``file_date``; null if it can."""
+def refusal() -> Column:
+    """Why a raw row is not one of ``timely_events``; null if it is."""
     lag = _lag()
     untimely = F.when(lag < 0, "future_dated").when(lag > HORIZON_DAYS, "too_late")
-    return F.coalesce(event_defect(), untimely, refusal_of_timely(date_reached))
+    return F.coalesce(event_defect(), untimely)
 
 
 def refusal_of_timely(date_reached: date | None) -> Column:
-    """``refusal`` for one of ``timely_events``, which has passed the other checks already."""
+    """Why a timely event cannot count once a stream has reached a ``file_date``; null if it can."""
     behind = F.datediff(F.lit(date_reached).cast("date"), leading_date(F.col("eventTimestamp")))
     return F.when(behind > HORIZON_DAYS, "out_of_order")
 

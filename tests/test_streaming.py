@@ -195,3 +195,14 @@ def test_a_job_that_stops_after_each_batch_resumes_from_a_snapshot(folder, monke
     assert rows_of(job.read()) == [("c1", moment(1), 1, 1, 0)]
     assert any(Path(folder.path).rglob("1.zip"))
     assert not any(Path(folder.path).rglob("*.changelog"))
+
+
+def test_opens_are_remembered_to_the_end_of_the_horizon_and_no_longer(folder):
+    job, first = totals.LiveUserState(folder), {"on": 1, "second": 86399}
+    feed(job, events(opened(**first), opened(on=8, second=86399)))
+    feed(job, events(opened(on=8)))
+    feed(job, events(opened(**first, filed=8), opened(on=9)))
+    feed(job, events(opened(on=9)))
+    assert rows_of(job.read()) == [("ann", "c1", 4, day(9))]
+    assert job.quarantine().isEmpty()
+    assert folder.spark.read.format("statestore").load(job.checkpoint.path).count() == 3
