@@ -5,15 +5,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dripmeter.functions.times import DAY, period_of, second_to_date, second_to_time
+from dripmeter.functions.times import DAY, HOUR, period_of, second_to_date, second_to_time
 from dripmeter.models.logistic import daily_cycle, fit_probability, smoothed_log_odds
 from dripmeter.operators.inboxes import Inboxes, per_user
 from dripmeter.operators.messages import delivered_messages, is_answered
+from dripmeter.partitions import spread
 from dripmeter.schemas import PAIR
 from dripmeter.sources.scratch import materialize
 
 # At the start of a day, outcomes are known for the deliveries of this many days before it.
 SETTLED_AFTER_DAYS = 2
+USER_RECORDS = {"pair": PAIR, "user": ["userId"]}
 
 
 def score_deliveries(events: DataFrame, cutoff: date, days: int = 7) -> DataFrame:
@@ -58,23 +60,37 @@ def _with_user_records(inboxes: Inboxes) -> DataFrame:
         .where(is_answered(DAY) | ~is_opening)
         .withColumn("second", period_of(happened, DAY) * DAY)
     )
-    records = []
-    for record, keys in {"pair": PAIR, "user": ["userId"]}.items():
-        counts = {
-            f"{record}_deliveries": (F.sum, (~is_opening).cast("int")),
-            f"{record}_opens": (F.sum, is_opening.cast("int")),
-        }
-        moments = inboxes.with_earlier(moments, keys, **counts)
-        records += [F.zeroifnull(name).alias(name) for name in counts]
+    if inboxes.flooded:
+        # Even a day of one inbox may overload a task, so its records are kept on hourly totals.
+        mark = [*PAIR, "second", "real_hour", "is_opening"]
+        hourly = moments.withColumn("real_hour", period_of(happened, HOUR))
+        hourly = materialize(hourly.select(*mark, "sent", "wait"), "flooded-moments")
+        totals = _with_earlier_days(inboxes, hourly.groupBy(*mark).count(), F.col("count"))
+        moments = spread(hourly, *mark, tasks=inboxes.tasks).join(totals, mark)
+    else:
+        moments = _with_earlier_days(inboxes, moments, F.lit(1))
+    records = [f"{record}_{count}" for record in USER_RECORDS for count in ("deliveries", "opens")]
     return moments.where(~is_opening).select(
         *PAIR,
         sent.alias("second"),
         second_to_date(sent).alias("event_date"),
         is_answered(DAY).alias("answered"),
-        *records,
+        *[F.zeroifnull(name).alias(name) for name in records],
     )
 
 
+def _with_earlier_days(inboxes: Inboxes, moments: DataFrame, messages: Column) -> DataFrame:
+    """Add the ``USER_RECORDS`` to ``moments``, each of which stands for so many ``messages``."""
+    is_opening = F.col("is_opening")
+    for record, keys in USER_RECORDS.items():
+        counts = {
+            f"{record}_deliveries": (F.sum, F.when(~is_opening, messages)),
+            f"{record}_opens": (F.sum, F.when(is_opening, messages)),
+        }
+        moments = inboxes.with_earlier(moments, keys, **counts)
+    return moments
+
+
 def _campaign_records(deliveries: DataFrame) -> DataFrame:
     settled = (
         Window.partitionBy("campaign")

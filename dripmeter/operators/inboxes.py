@@ -8,13 +8,14 @@ routes give the same rows: which one a user takes affects only the speed.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dripmeter.operators.events import usable_events, with_times
 from dripmeter.operators.timelines import Measure, with_earlier, with_earlier_by_hour
-from dripmeter.partitions import SAMPLED_SHARE, spread, tasks_for
+from dripmeter.partitions import SAMPLED_SHARE, spread, tasks_by_count, tasks_for
 from dripmeter.schemas import EVENT_KEY, PAIR
 from dripmeter.session import shuffle_partitions
 
@@ -29,6 +30,11 @@ class Inboxes:
     rows: DataFrame
     flooded: bool
 
+    @cached_property
+    def tasks(self) -> int:
+        """How many tasks these users' rows fill."""
+        return tasks_by_count(self.rows)
+
     def where(self, condition: Column) -> "Inboxes":
         return Inboxes(self.rows.where(condition), self.flooded)
 
@@ -56,8 +62,9 @@ class Inboxes:
         self, rows: DataFrame, keys: list[str], *ties: str, **measures: Measure
     ) -> DataFrame:
         """``timelines.with_earlier``, in the form that suits these users."""
-        look_back = with_earlier_by_hour if self.flooded else with_earlier
-        return look_back(rows, keys, *ties, **measures)
+        if self.flooded:
+            return with_earlier_by_hour(rows, keys, *ties, tasks=self.tasks, **measures)
+        return with_earlier(rows, keys, *ties, **measures)
 
 
 def per_user(rows: DataFrame, work: Callable[[Inboxes], DataFrame]) -> DataFrame:

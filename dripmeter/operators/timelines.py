@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dripmeter.functions.times import HOUR, WEEK, period_of
+from dripmeter.partitions import spread
 
 # An aggregate that can be applied to its own partial results, and the value to aggregate.
 Measure = tuple[Callable[[str], Column], Column]
@@ -27,9 +28,9 @@ def with_earlier(rows: DataFrame, keys: list[str], *ties: str, **measures: Measu
 
 
 def with_earlier_by_hour(
-    rows: DataFrame, keys: list[str], *ties: str, **measures: Measure
+    rows: DataFrame, keys: list[str], *ties: str, tasks: int = 1, **measures: Measure
 ) -> DataFrame:
-    """``with_earlier`` for keys that are too large for one task.
+    """``with_earlier`` for keys that are too large for one task, spread over ``tasks``.
 
     Each hour is a window of its own, led by a helper row with the totals of the hours before it.
     """
@@ -40,7 +41,7 @@ def with_earlier_by_hour(
         .withColumns(_taken_over(_earlier_rows(keys, "hour"), measures))
     )
     return (
-        hourly.unionByName(carried, allowMissingColumns=True)
+        spread(hourly.unionByName(carried, allowMissingColumns=True), *keys, "hour", tasks=tasks)
         .withColumns(_taken_over(_earlier_rows([*keys, "hour"], "second", *ties), measures))
         .where(F.col("second").isNotNull())
         .drop("hour")

@@ -29,9 +29,15 @@ def tasks_for(rows: DataFrame) -> int:
     return math.ceil(source_bytes(rows) / BYTES_PER_TASK)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Bring the rows of each key together, in as many tasks as their sources call for."""
-    return _shuffled(rows, tasks_for(rows), *keys)
+def tasks_by_count(rows: DataFrame) -> int:
+    """``tasks_for`` rows that may be any share of their sources. Counts them if those are large."""
+    tasks = tasks_for(rows)
+    return tasks if _is_few(rows, tasks) else math.ceil(rows.count() / ROWS_PER_TASK)
+
+
+def spread(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+    """Bring the rows of each key together, in ``tasks`` or as many as their sources call for."""
+    return _shuffled(rows, tasks_for(rows) if tasks is None else tasks, *keys)
 
 
 def in_portions(

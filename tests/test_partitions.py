@@ -32,6 +32,12 @@ def log(spark, folder):
     return save(rows, folder / "log")
 
 
+@pytest.fixture
+def flooded_log(log, folder):
+    """The same events, all in one inbox."""
+    return save(log.withColumn("userId", F.lit("flood")), folder / "flooded")
+
+
 @pytest.fixture
 def shrink_portions(monkeypatch, log):
     """Gives a function after which the log counts as thirty tasks' worth."""
@@ -78,6 +84,20 @@ def test_deliveries_are_described_for_the_model_in_portions(log, shrink_portions
     assert largest_task(described[0]) < ROWS / 15
 
 
+def test_a_flooded_inbox_is_described_in_portions(flooded_log, shrink_portions, monkeypatch):
+    described = results_of(monkeypatch, open_propensity, "per_user")
+    followed = results_of(monkeypatch, open_propensity, "delivered_messages")
+    expected = rows_of(open_propensity.score_deliveries(flooded_log, day(15)))
+    shrink_portions()
+    monkeypatch.setattr(inboxes, "flooded_users", lambda _: ["flood"])
+    assert_same_rows(open_propensity.score_deliveries(flooded_log, day(15)), expected)
+    assert rows_of(described[1]) == rows_of(described[0])
+    assert largest_task(followed[-1]) < ROWS / 15
+    assert largest_task(described[1]) < ROWS / 15
+    days = described[1].withColumn("task", F.spark_partition_id()).groupBy("event_date")
+    assert min(tasks for _, tasks in days.agg(F.count_distinct("task")).collect()) > 5
+
+
 def test_copies_are_dropped_in_portions_even_if_one_event_floods_the_log(log, shrink_portions):
     flood = events(*[opened(None)] * 500)
     expected = rows_of(log.unionByName(flood).distinct())
