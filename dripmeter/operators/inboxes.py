@@ -2,7 +2,7 @@
 
 Ordinary users are shuffled once, by id. Every aggregate and window whose keys include ``userId``
 then runs where the rows already are. A flooded inbox would overload one task that way, so it takes
-a second route, on which rows are combined before each shuffle and windows are cut into hours. Both
+a second route, on which copies are dropped in portions and windows are cut into hours. Both
 routes give the same rows: which one a user takes affects only the speed.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dripmeter.operators.events import usable_events, with_times
 from dripmeter.operators.timelines import Measure, with_earlier, with_earlier_by_hour
-from dripmeter.partitions import SAMPLED_SHARE, spread, tasks_by_count, tasks_for
+from dripmeter.partitions import SAMPLED_SHARE, in_portions, spread, tasks_by_count, tasks_for
 from dripmeter.schemas import EVENT_KEY, PAIR
 from dripmeter.session import shuffle_partitions
 
@@ -49,7 +49,7 @@ class Inboxes:
         which puts copies next to each other. A window in that order needs no further sort.
         """
         if self.flooded:
-            return rows.distinct()
+            return in_portions(rows, rows.columns, lambda portion: portion.distinct())
         in_order = Window.partitionBy(*PAIR).orderBy(*rows.drop(*PAIR).columns)
         is_first = F.row_number().over(in_order) == F.rank().over(in_order)
         return self.gather(rows).withColumn("is_first", is_first).where("is_first").drop("is_first")

@@ -116,6 +116,18 @@ def test_reach_is_credited_in_portions(log, shrink_portions, monkeypatch):
     assert largest_task(user_days[0]) < user_days[0].count() / 12
 
 
+def test_a_flooded_inbox_is_rolled_up_in_portions(flooded_log, shrink_portions, monkeypatch):
+    copies = events(*[opened("flood")] * 500)
+    resent = flooded_log.union(flooded_log).unionByName(copies)
+    expected = rows_of(delivery.delivery_rollup(resent))
+    shrink_portions()
+    monkeypatch.setattr(inboxes, "flooded_users", lambda _: ["flood"])
+    unique = results_of(monkeypatch, inboxes.Inboxes, "unique_events")
+    assert_same_rows(delivery.delivery_rollup(resent), expected)
+    assert unique[-1].count() == ROWS + 1
+    assert largest_task(unique[-1]) < ROWS / 15
+
+
 def test_the_ledger_compares_late_events_with_few_of_its_entries(log, folder, monkeypatch):
     book = ledger.EventLedger(folder / "ledger")
     book.admit(log)
